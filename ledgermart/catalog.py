@@ -20,6 +20,10 @@ PACKAGES = (
     "cleaning",
     "marts",
     "quality",
+    "analytics",
+    "incremental",
+    "streaming",
+    "models",
 )
 
 

@@ -21,7 +21,7 @@ from ledgermart.cleaning.cancellations import (
 from ledgermart.cleaning.classify import RULE_FLAGS, classify
 from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, first_copies
 from ledgermart.cleaning.names import NAME, product_profiles, with_product_names
-from ledgermart.cleaning.normalize import NORMALIZED_COLUMNS, with_clean_values
+from ledgermart.cleaning.normalize import NORMALIZED_COLUMNS, with_clean_code, with_clean_values
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.operators.numbering import rank_index, with_rank
 from ledgermart.operators.skew import with_group_totals
@@ -54,9 +54,8 @@ def settle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     def typed_survivors(lines: DataFrame, partition: Sequence[str]) -> DataFrame:
         return classify(first_copies(lines, partition), rules)
 
-    counted = with_group_totals(
-        with_match_key(kept(raw)), MATCH_KEY, leg_counts(), prepare=typed_survivors
-    )
+    keyed = with_match_key(with_clean_code(kept(raw)))
+    counted = with_group_totals(keyed, MATCH_KEY, leg_counts(), prepare=typed_survivors)
     return with_clean_values(relabel_cancelled(counted), rules)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type, with_type
-from ledgermart.cleaning.normalize import line_amount, with_clean_code
+from ledgermart.cleaning.normalize import line_amount
 from ledgermart.functions.dates import invoice_day
 from ledgermart.functions.money import to_cents
 from ledgermart.schema import CANCELLED, RETURN, ROW_ID, SALE, TRADE_TYPES
@@ -23,8 +23,8 @@ GROUP_COLUMNS = ("customer_id_norm", *MATCH_KEY[1:])
 
 
 def with_match_key(lines: DataFrame) -> DataFrame:
-    """Add the derived columns of the `MATCH_KEY` to raw lines."""
-    return with_clean_code(lines).withColumns(
+    """Add the derived columns of the `MATCH_KEY` to lines that have a clean code."""
+    return lines.withColumns(
         {
             "invoice_day": invoice_day(),
             "abs_quantity": F.abs("quantity"),

@@ -22,20 +22,37 @@ PROFILE_INPUTS = (
     "line_type",
 )
 
+_VARIANT = (CODE, "description_norm", "is_description_placeholder")
 
-def product_profiles(settled: DataFrame) -> DataFrame:
-    """One row per code, the null code included, with its activity and its elected name.
 
-    Every line votes for its description unless that is a placeholder. Sales and returns decide
-    if they cast a vote (`name_source` trade), otherwise all lines do (fallback). A tie goes to
-    the smallest description. Without a vote, or without a code, the name is unknown (none).
-    """
-    variants = settled.groupBy(CODE, "description_norm", "is_description_placeholder").agg(
-        F.count("*").alias("lines"),
-        F.count_if(is_type(*TRADE_TYPES)).alias("trade_lines"),
-        F.min(invoice_day()).alias("first_day"),
-        F.max(invoice_day()).alias("last_day"),
+def ballots(settled: DataFrame, weight: int = 1) -> DataFrame:
+    """Each line as a vote for its description. A weight of -1 takes an earlier vote back."""
+    return settled.select(
+        *_VARIANT,
+        F.lit(weight).cast("bigint").alias("lines"),
+        (is_type(*TRADE_TYPES).cast("bigint") * weight).alias("trade_lines"),
+        invoice_day().alias("first_day"),
+        invoice_day().alias("last_day"),
+    )
+
+
+def tally(votes: DataFrame) -> DataFrame:
+    """Add up `ballots`, or earlier tallies, per code and description."""
+    return votes.groupBy(*_VARIANT).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("trade_lines").alias("trade_lines"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
     )
+
+
+def elect(variants: DataFrame) -> DataFrame:
+    """From a `tally`: one row per code, the null code included, with its activity and name.
+
+    Placeholders cannot win. Sales and returns decide if they cast a vote (`name_source` trade),
+    otherwise all lines do (fallback). A tie goes to the smallest description. Without a vote,
+    or without a code, the name is unknown (none).
+    """
     untraded = F.col("trade_lines") == 0
     standing = F.struct(
         untraded.alias("untraded"),
@@ -61,6 +78,11 @@ def product_profiles(settled: DataFrame) -> DataFrame:
     ).drop("winner")
 
 
+def product_profiles(settled: DataFrame) -> DataFrame:
+    """Hold the election among settled lines."""
+    return elect(tally(ballots(settled)))
+
+
 def product_names(settled: DataFrame) -> DataFrame:
     """Just the code and its elected name."""
     return product_profiles(settled).select(CODE, NAME)

@@ -28,3 +28,9 @@ def month_number(day: Column) -> Column:
 def seconds_text(moment: Column) -> Column:
     """A timestamp as yyyy-MM-dd HH:mm:ss."""
     return F.substring_index(moment.cast("string"), ".", 1)
+
+
+def hour_start(moment: Column) -> Column:
+    """The start of the clock hour that a timestamp falls into."""
+    day_and_hour = F.substring_index(moment.cast("string"), ":", 1)
+    return F.concat(day_and_hour, F.lit(":00:00")).cast("timestamp_ntz")

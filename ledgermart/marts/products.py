@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_service_code
@@ -15,6 +15,7 @@ from ledgermart.functions.text import whole_words_pattern
 from ledgermart.operators.skew import lookup
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import OTHER, ROW_ID, SERVICE_CATEGORY, UNKNOWN_PRODUCT
+from ledgermart.sources.tables import read_table
 
 CATEGORY = "product_category"
 
@@ -48,6 +49,11 @@ def ranked_categories(category_rules: DataFrame) -> list[Category]:
     return [Category(row[CATEGORY], row["keywords"] or ()) for row in rows]
 
 
+def read_categories(spark: SparkSession, data_dir: str) -> list[Category]:
+    """The `ranked_categories` of a data folder."""
+    return ranked_categories(read_table(spark, data_dir, "category_rules"))
+
+
 def categorize(
     products: DataFrame, categories: Sequence[Category], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

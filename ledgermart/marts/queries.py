@@ -19,7 +19,7 @@ from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import country_dimension, country_spellings
 from ledgermart.marts.facts import RETURNS_FACT, SALES_FACT, SERVICE_FACT
 from ledgermart.marts.integrity import dimension_keys, missing_keys
-from ledgermart.marts.products import Category, categorize, product_dimension, ranked_categories
+from ledgermart.marts.products import Category, categorize, product_dimension, read_categories
 from ledgermart.marts.star import Star, in_key_order
 from ledgermart.marts.summaries import category_metrics
 from ledgermart.operators.staging import scratch_scope, stage
@@ -44,14 +44,14 @@ def fact_service_lines(spark: SparkSession, data_dir: str, output: str | None =
 
 def fact_daily_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the measures of each day, country, channel and category."""
-    categories = _categories(spark, data_dir)
+    categories = read_categories(spark, data_dir)
     return _publish_fact(spark, data_dir, output, "fact_daily_summary", categories)
 
 
 def dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each code with its name, category and activity."""
     profiles = product_profiles(settle(read_export(spark, data_dir)))
-    products = product_dimension(profiles, _categories(spark, data_dir))
+    products = product_dimension(profiles, read_categories(spark, data_dir))
     return _publish(products, output, "dim_product")
 
 
@@ -80,14 +80,14 @@ def dim_category_metrics(
     """Publish the return rate of each category, net of flagged, repeated and cancelled lines."""
     with scratch_scope(spark):
         lines = stage(settle(read_export(spark, data_dir)).select(*PROFILE_INPUTS, "line_amount"))
-        products = categorize(product_names(lines), _categories(spark, data_dir))
+        products = categorize(product_names(lines), read_categories(spark, data_dir))
         return _publish(category_metrics(lines, products), output, "dim_category_metrics")
 
 
 def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that the keywords in its name give each code."""
     names = product_names(settle(read_export(spark, data_dir))).where(F.col(CODE).isNotNull())
-    return categorize(names.select(CODE, NAME), _categories(spark, data_dir))
+    return categorize(names.select(CODE, NAME), read_categories(spark, data_dir))
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +120,6 @@ def star_key_integrity(spark: SparkSession, data_dir: str, strict: bool = False)
     return missing_keys(read_table(spark, data_dir, "delivered_lines"), known, strict=strict)
 
 
-def _categories(spark: SparkSession, data_dir: str) -> list[Category]:
-    return ranked_categories(read_table(spark, data_dir, "category_rules"))
-
-
 def _identified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymous lines neither repeat nor cancel an identified one, so they are left unread."""
     return settle(customers.identified(read_export(spark, data_dir)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgermart.sinks.layout import Layout
 
@@ -16,3 +19,10 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
 def save(table: DataFrame, output: str | None, layer: str, name: str) -> DataFrame:
     """Write one table to its place below the root `output` and return it as read back."""
     return write_parquet(table, Layout.at(table.sparkSession, output).path(layer, name))
+
+
+def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of written parts, also of none."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
