@@ -66,6 +66,8 @@ def suggest_categories(products: DataFrame, categories: Sequence[Category]) -> D
 
 
 def other_words(name: Column, categories: Sequence[Category]) -> Column:
-    """The words of a name that belong to no keyword of any category."""
+    """The distinct words of a name, less those of every keyword that matches it."""
     keywords = chain.from_iterable(category.keywords for category in categories)
-    return words(F.regexp_replace(name, whole_words_pattern(keywords), " "))
+    # Looking ahead consumes nothing, so keywords that overlap are all found.
+    matches = F.regexp_extract_all(name, F.lit(f"(?=({whole_words_pattern(keywords)}))"), 1)
+    return F.array_except(words(name), words(F.array_join(matches, " ")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from ledgermart.cleaning.classify import is_type
 from ledgermart.functions.dates import invoice_day
 from ledgermart.functions.money import money_sum, to_cents
 from ledgermart.marts.customers import CUSTOMER
-from ledgermart.models.training import as_vector
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import together
 from ledgermart.schema import SALE
@@ -23,6 +24,9 @@ MEASURES = ("days_since_last", "order_count", "total_revenue")
 # K-means can settle in a poor optimum, so it starts from several seeds.
 _SEEDS = (0, 1, 2)
 
+# A fit ends once no centre moves further than this, in standard deviations.
+_SETTLED_SHIFT = 0.005
+
 
 def segment_customers(settled: DataFrame, segments: int = 4) -> DataFrame:
     """Cluster the identified buyers by recency, orders and revenue with k-means.
@@ -31,15 +35,13 @@ def segment_customers(settled: DataFrame, segments: int = 4) -> DataFrame:
     mean revenue.
     """
     buyers = with_days_since_last(stage(_buyers(settled)))
-    points = stage(buyers.withColumn("features", as_vector(_standardized_logs(buyers))))
-    if points.isEmpty():
-        return points.select(CUSTOMER, *MEASURES, F.lit(1).alias("segment"))
+    points = stage(buyers.withColumn("point", F.array(*_standardized_logs(buyers))))
+    clustered = points.withColumn("cluster", _nearest(_centres(points, segments)))
 
-    clustered = _best_model(points, segments).transform(points)
-    means = clustered.groupBy("prediction").agg(F.avg("total_revenue").alias("mean")).collect()
-    poorest_first = [row.prediction for row in sorted(means, key=lambda row: row["mean"])]
-    segment = F.array_position(F.lit(poorest_first), F.col("prediction")).cast("int")
-    return clustered.select(CUSTOMER, *MEASURES, segment.alias("segment"))
+    means = clustered.groupBy("cluster").agg(F.avg("total_revenue").alias("mean")).collect()
+    poorest_first = [row.cluster for row in sorted(means, key=lambda row: (row.mean, row.cluster))]
+    segment = F.array_position(F.lit(poorest_first).cast("array<bigint>"), F.col("cluster"))
+    return clustered.select(CUSTOMER, *MEASURES, segment.cast("int").alias("segment"))
 
 
 def _buyers(settled: DataFrame) -> DataFrame:
@@ -64,12 +66,27 @@ def _standardized_logs(buyers: DataFrame) -> list[Column]:
     ]
 
 
-def _best_model(points: DataFrame, segments: int) -> KMeansModel:
-    """Of the starts that fill the most segments, the one with the tightest clusters."""
-    starts = (KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3) for seed in _SEEDS)
-    models = together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+def _centres(points: DataFrame, segments: int) -> list[Sequence[float]]:
+    """The centres of the start that fills the most segments and has the tightest clusters."""
+    distinct = points.select("point").distinct().take(segments + 1)
+    if len(distinct) <= segments:
+        return sorted(row.point for row in distinct)
+
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    starts = (KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED_SHIFT) for seed in _SEEDS)
+    models = together(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
 
     def rating(model: KMeansModel) -> tuple[int, float]:
         return sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost
 
-    return max(models, key=rating)
+    return [centre.tolist() for centre in max(models, key=rating).clusterCenters()]
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    distances = F.array(
+        *(
+            sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+            for centre in centres
+        )
+    ).cast("array<double>")
+    return F.array_position(distances, F.array_min(distances))

@@ -20,11 +20,6 @@ def held_out(*identity: str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(_FOLDS)) == 0
 
 
-def as_vector(columns: Sequence[Column | str]) -> Column:
-    """Numeric columns as the feature vector that MLlib expects."""
-    return array_to_vector(F.array(*columns).cast("array<double>"))
-
-
 def fit_probability(
     examples: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
 ) -> Column:
@@ -34,7 +29,7 @@ def fit_probability(
     is nothing to tell apart, and it is their smoothed share.
     """
     prepared = examples.select(
-        as_vector(features).alias("features"),
+        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         F.col(label).cast("double").alias("label"),
         (F.lit(1) if weight is None else weight).alias("weight"),
     )

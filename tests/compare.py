@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ledgermart.definitions import definition
@@ -40,6 +41,12 @@ def defined_rows(name: str, data_dir) -> list[tuple]:
         return connection.sql(definition(name)).fetchall()
 
 
+def defined_frame(name: str, data_dir) -> pd.DataFrame:
+    """The same rows as a pandas frame."""
+    with connect(data_dir) as connection:
+        return connection.sql(definition(name)).df()
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir) -> None:
     """The result has the columns, types and rows of the named SQL definition."""
     with connect(data_dir) as connection:

@@ -174,8 +174,10 @@ def add_file(folder, table: str, rows: Sequence[dict]) -> Path:
     home = Path(folder) / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     path = home / f"part-{len(list(home.iterdir())):03d}.parquet"
-    pq.write_table(arrow_table(rows, TABLE_TYPES[table]), path)
-    return path
+    # A running stream must never see half a file.
+    draft = home / "_draft"
+    pq.write_table(arrow_table(rows, TABLE_TYPES[table]), draft)
+    return draft.rename(path)
 
 
 def data_folder(folder, lines: Iterable[dict] = (), **tables: Sequence[dict]) -> str:
