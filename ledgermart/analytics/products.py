@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
 from ledgermart.cleaning.names import CODE, NAME
+from ledgermart.cleaning.normalize import with_clean_code, with_clean_description
 from ledgermart.functions.money import cents_total, from_micros, to_cents
 from ledgermart.marts.products import CATEGORY
 from ledgermart.marts.summaries import product_trade
@@ -15,6 +16,7 @@ from ledgermart.operators.cooccurrence import frequent_pairs
 from ledgermart.operators.edits import one_edit_pairs
 from ledgermart.operators.skew import with_group_totals
 from ledgermart.operators.staging import stage
+from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import SALE, TRADE_TYPES
 
 
@@ -64,15 +66,14 @@ def bought_together(settled: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def code_families(settled: DataFrame) -> DataFrame:
+def code_families(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group the traded codes that shared descriptions connect, through chains of any length.
 
     A family is named after its smallest code. Each code is linked only to the smallest code of
     each of its descriptions, which connects the same codes as linking all of them would.
     """
-    named_trade = is_type(*TRADE_TYPES) & ~F.col("is_description_placeholder")
-    uses = stage(settled.where(named_trade).select(CODE, "description_norm").dropna().distinct())
-    links = with_group_totals(uses, ["description_norm"], {"b": F.min(CODE)})
+    uses = stage(_description_uses(settled.where(is_type(*TRADE_TYPES)), rules).dropna())
+    links = with_group_totals(uses, ["description"], {"b": F.min(CODE)})
     components = connected_components(links.select(F.col(CODE).alias("a"), "b"))
     families = with_group_totals(
         components, ["component"], {"family_id": F.min("node"), "family_size": F.count("*")}
@@ -85,13 +86,9 @@ def code_families(settled: DataFrame) -> DataFrame:
     )
 
 
-def near_descriptions(lines: DataFrame) -> DataFrame:
+def near_descriptions(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of real descriptions one typing error apart, and whether they share a code."""
-    uses = stage(
-        lines.groupBy(F.col("description_norm").alias("description"), CODE)
-        .agg(F.count_if(~F.col("is_description_placeholder")).alias("rows"))
-        .where(F.col("rows") > 0)
-    )
+    uses = stage(_description_uses(lines, rules))
     descriptions = uses.groupBy("description").agg(
         F.sum("rows").alias("rows"), F.count(CODE).alias("codes")
     )
@@ -111,3 +108,14 @@ def near_descriptions(lines: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg((F.count("commoner_rows") > 0).alias("share_code"))
     )
+
+
+def _description_uses(lines: DataFrame, rules: Rules) -> DataFrame:
+    """The `rows` of each clean code and clean `description` that is no placeholder."""
+    spellings = with_clean_code(lines.groupBy("stock_code", "description").count())
+    return (
+        with_clean_description(spellings, rules)
+        .where(~F.col("is_description_placeholder"))
+        .groupBy(F.col("description_norm").alias("description"), CODE)
+        .agg(F.sum("count").alias("rows"))
+    )

@@ -8,7 +8,6 @@ from ledgermart.analytics import customers, products, returns, revenue, rollups
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.duplicates import first_copies
 from ledgermart.cleaning.names import PROFILE_INPUTS, product_names
-from ledgermart.cleaning.normalize import normalize
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_dimension, country_spellings
 from ledgermart.marts.customers import customer_revenues, exact_quartiles, identified, with_tiers
@@ -96,4 +95,4 @@ def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions one typing error apart, which cleaning leaves as separate variants."""
-    return products.near_descriptions(normalize(first_copies(kept(read_export(spark, data_dir)))))
+    return products.near_descriptions(first_copies(kept(read_export(spark, data_dir))))

@@ -16,7 +16,7 @@ from ledgermart.marts.products import CATEGORY, with_category
 from ledgermart.operators.cubes import cube_distinct_counts
 from ledgermart.operators.skew import join_on
 from ledgermart.operators.staging import stage
-from ledgermart.schema import ROW_ID, SALE
+from ledgermart.schema import OTHER, ROW_ID, SALE
 
 _FILTERS = ("month", "region", "channel", CATEGORY)
 
@@ -49,8 +49,10 @@ def cross_filter_totals(settled: DataFrame, products: DataFrame, countries: Data
             total("units").alias("sales_quantity"),
         )
     )
+    # The category rules bound this list.
+    categories = sorted({OTHER, *(row[0] for row in products.select(CATEGORY).distinct().collect())})
     for name, entity in (("sales_orders", "invoice"), ("sales_customers", "customer_id_norm")):
-        counts = cube_distinct_counts(orders, _FILTERS, entity, name)
+        counts = cube_distinct_counts(orders, _FILTERS, categories, entity, name)
         totals = join_on(totals, counts, ["grouping", *_FILTERS], "left").fillna({name: 0})
 
     mask = F.lpad(F.bin(2 ** len(_FILTERS) - 1 - F.col("grouping")), len(_FILTERS), "0")

@@ -7,7 +7,7 @@ number and product name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,13 +18,13 @@ from ledgermart.cleaning.cancellations import (
     relabel_cancelled,
     with_match_key,
 )
-from ledgermart.cleaning.classify import RULE_FLAGS, classify
-from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, first_copies
-from ledgermart.cleaning.names import NAME, product_profiles, with_product_names
+from ledgermart.cleaning.classify import RULE_FLAGS, classify, with_rule_flags
+from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, without_copies
+from ledgermart.cleaning.names import CODE, NAME, product_profiles, with_product_names
 from ledgermart.cleaning.normalize import NORMALIZED_COLUMNS, with_clean_code, with_clean_values
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.operators.numbering import rank_index, with_rank
-from ledgermart.operators.skew import with_group_totals
+from ledgermart.operators.skew import Groups
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import together
 from ledgermart.rules import DEFAULT_RULES, Rules
@@ -32,7 +32,9 @@ from ledgermart.schema import RAW_COLUMNS, ROW_ID
 
 RECORD_ID = "raw_record_id"
 
-_DERIVED = (*NORMALIZED_COLUMNS, *DUPLICATE_FLAGS, *RULE_FLAGS, "line_type", "is_service_line")
+_TYPE_COLUMNS = ("line_type", "is_service_line")
+_OUTCOME_COLUMNS = (ROW_ID, *RAW_COLUMNS, CODE, *DUPLICATE_FLAGS, *_TYPE_COLUMNS)
+_DERIVED = (*NORMALIZED_COLUMNS, *DUPLICATE_FLAGS, *RULE_FLAGS, *_TYPE_COLUMNS)
 SETTLED_COLUMNS = (ROW_ID, *RAW_COLUMNS, *_DERIVED)
 AUDITED_COLUMNS = (ROW_ID, *RAW_COLUMNS, RECORD_ID, *_DERIVED, NAME)
 
@@ -50,13 +52,19 @@ def settle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Copies of a line share its match key, so partitioning by that key serves both steps.
     Copies go first: a sale entered twice would otherwise unbalance its own cancellation.
     """
+    groups = without_copies(Groups.of(with_match_key(with_clean_code(kept(raw))), MATCH_KEY))
+    counted = groups.transform(partial(classify, rules=rules)).with_totals(leg_counts())
+    return with_clean_values(relabel_cancelled(counted), rules)
 
-    def typed_survivors(lines: DataFrame, partition: Sequence[str]) -> DataFrame:
-        return classify(first_copies(lines, partition), rules)
 
-    keyed = with_match_key(with_clean_code(kept(raw)))
-    counted = with_group_totals(keyed, MATCH_KEY, leg_counts(), prepare=typed_survivors)
-    return with_clean_values(relabel_cancelled(counted), rules)
+def stage_settled(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `SETTLED_COLUMNS` over a stored table, for readers that pass over them repeatedly.
+
+    Only what took the shuffle is stored. The rest follows from each row, and is computed only
+    for the reader that asks for it.
+    """
+    stored = stage(settle(raw, rules).select(*_OUTCOME_COLUMNS))
+    return with_rule_flags(with_clean_values(stored, rules), rules).select(*SETTLED_COLUMNS)
 
 
 def record_index(raw: DataFrame) -> DataFrame:
@@ -73,8 +81,8 @@ def audit(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Audit:
     """Build the audited layer. The settled lines are staged, as naming reads them twice."""
 
     def settle_and_elect() -> tuple[DataFrame, DataFrame]:
-        lines = stage(settle(raw, rules).select(*SETTLED_COLUMNS))
-        return lines, stage(product_profiles(lines))
+        lines = stage_settled(raw, rules)
+        return lines, stage(product_profiles(lines, rules))
 
     (settled, products), index = together(
         raw.sparkSession, settle_and_elect, lambda: record_index(raw)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.counting import holds
-from ledgermart.functions.text import squeeze_upper
+from ledgermart.functions.text import strip
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import RETURN, SALE, TRADE_TYPES
 
@@ -76,7 +76,7 @@ def with_rule_flags(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         "is_test": code.isin(*rules.test_codes),
     }
     return (
-        lines.withColumn("_invoice", squeeze_upper("invoice"))
+        lines.withColumn("_invoice", F.upper(strip("invoice")))
         .withColumns({name: holds(flags[name]) for name in RULE_FLAGS})
         .drop("_invoice")
     )

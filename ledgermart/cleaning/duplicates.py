@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.skew import with_group_totals
+from ledgermart.functions.counting import holds
+from ledgermart.operators.skew import Groups, with_group_totals
 from ledgermart.schema import BUSINESS_KEY, FLAG, RAW_COLUMNS, ROW_ID
 
 DUPLICATE_FLAGS = ("is_duplicate", "is_business_duplicate")
 
+_FIRST_ROWS = {"_first_flagged": True, "_first_unflagged": False, "_first_unmarked": None}
+
 
 def with_duplicate_flags(lines: DataFrame) -> DataFrame:
     """Mark each line that repeats an earlier one, keeping all lines.
@@ -19,48 +23,55 @@ def with_duplicate_flags(lines: DataFrame) -> DataFrame:
     `is_duplicate` compares every raw column; `is_business_duplicate` ignores the quarantine flag.
     One grouping on the business key answers both.
     """
-    flag, row = F.col(FLAG), F.col(ROW_ID)
-    firsts = {
-        "_first_flagged": F.min(F.when(flag, row)),
-        "_first_unflagged": F.min(F.when(~flag, row)),
-        "_first_unmarked": F.min(F.when(flag.isNull(), row)),
-    }
-    first_alike = (
-        F.when(flag, F.col("_first_flagged"))
-        .when(~flag, F.col("_first_unflagged"))
-        .otherwise(F.col("_first_unmarked"))
-    )
-    return (
-        with_group_totals(lines, BUSINESS_KEY, firsts)
-        .withColumns(
-            {"is_duplicate": row > first_alike, "is_business_duplicate": row > F.least(*firsts)}
-        )
-        .drop(*firsts)
-    )
+    return _flag_later_rows(with_group_totals(lines, BUSINESS_KEY, _first_rows()))
 
 
 def first_copies(lines: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
-    """Keep the earliest of the lines that are equal in all raw columns, with `DUPLICATE_FLAGS`.
+    """Keep the earliest of the lines that are equal in all raw columns.
 
     This is an aggregation, so a huge group of copies shrinks before it is shuffled. `shared`
-    names columns on which business duplicates agree; if the lines are already partitioned by
-    one of them, nothing is shuffled. Other columns are taken from the surviving line.
+    names further columns on which copies agree; any others are taken from the surviving line.
     """
     keys = list(dict.fromkeys([*shared, *RAW_COLUMNS]))
     carried = [name for name in lines.columns if name not in (*keys, ROW_ID)]
     survivors = lines.groupBy(*keys).agg(
         F.min(ROW_ID).alias(ROW_ID), *(F.min_by(name, ROW_ID).alias(name) for name in carried)
     )
-    # Survivors with one business key differ in the flag, so there are at most three of them.
-    same_business = Window.partitionBy(*(key for key in keys if key != FLAG))
-    return survivors.select(
-        *lines.columns,
-        F.lit(False).alias("is_duplicate"),
-        (F.col(ROW_ID) > F.min(ROW_ID).over(same_business)).alias("is_business_duplicate"),
-    )
+    return survivors.select(*lines.columns)
+
+
+def without_copies(groups: Groups) -> Groups:
+    """Drop later copies from groups that hold all business duplicates of their lines.
+
+    Ordinary groups need no further shuffle for this. The survivors get the `DUPLICATE_FLAGS`.
+    """
+    alike = Window.partitionBy(*dict.fromkeys([*groups.columns, *BUSINESS_KEY]))
+
+    def survivors(lines: DataFrame) -> DataFrame:
+        firsts = {name: first.over(alike) for name, first in _first_rows().items()}
+        return _flag_later_rows(lines.withColumns(firsts)).where(~F.col("is_duplicate"))
+
+    return groups.transform_hot(partial(first_copies, shared=groups.columns)).transform(survivors)
 
 
 def repeated_rows(lines: DataFrame, key: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Every line that shares `key` with another, the first copy included."""
     counted = with_group_totals(lines, key, {"_copies": F.count("*")})
     return counted.where(F.col("_copies") > 1).drop("_copies")
+
+
+def _first_rows() -> dict[str, Column]:
+    """Aggregates over the lines with one business key: the first row of each flag value."""
+    return {
+        name: F.min(F.when(F.col(FLAG).eqNullSafe(flag), F.col(ROW_ID)))
+        for name, flag in _FIRST_ROWS.items()
+    }
+
+
+def _flag_later_rows(lines: DataFrame) -> DataFrame:
+    row = F.col(ROW_ID)
+    flags = {
+        "is_duplicate": ~holds(row.isin(*map(F.col, _FIRST_ROWS))),
+        "is_business_duplicate": row > F.least(*_FIRST_ROWS),
+    }
+    return lines.withColumns(flags).drop(*_FIRST_ROWS)

@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
+from ledgermart.cleaning.normalize import with_clean_description
 from ledgermart.functions.dates import invoice_day
 from ledgermart.operators.skew import lookup
+from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import ROW_ID, TRADE_TYPES, UNKNOWN_PRODUCT
 
 CODE = "stock_code_norm"
 NAME = "product_name_canonical"
 
 # What `product_profiles` reads from settled lines.
-PROFILE_INPUTS = (
-    CODE,
-    "description_norm",
-    "is_description_placeholder",
-    "invoice_date",
-    "line_type",
-)
-
-_VARIANT = (CODE, "description_norm", "is_description_placeholder")
+PROFILE_INPUTS = (CODE, "description", "invoice_date", "line_type")
 
 
 def ballots(settled: DataFrame, weight: int = 1) -> DataFrame:
     """Each line as a vote for its description. A weight of -1 takes an earlier vote back."""
     return settled.select(
-        *_VARIANT,
+        CODE,
+        "description",
         F.lit(weight).cast("bigint").alias("lines"),
         (is_type(*TRADE_TYPES).cast("bigint") * weight).alias("trade_lines"),
         invoice_day().alias("first_day"),
@@ -36,9 +33,9 @@ def ballots(settled: DataFrame, weight: int = 1) -> DataFrame:
     )
 
 
-def tally(votes: DataFrame) -> DataFrame:
-    """Add up `ballots`, or earlier tallies, per code and description."""
-    return votes.groupBy(*_VARIANT).agg(
+def tally(votes: DataFrame, per: Sequence[str] = ("description",)) -> DataFrame:
+    """Add up `ballots`, or earlier tallies, per code and description as it was typed."""
+    return votes.groupBy(CODE, *per).agg(
         F.sum("lines").alias("lines"),
         F.sum("trade_lines").alias("trade_lines"),
         F.min("first_day").alias("first_day"),
@@ -46,13 +43,16 @@ def tally(votes: DataFrame) -> DataFrame:
     )
 
 
-def elect(variants: DataFrame) -> DataFrame:
+def elect(spellings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """From a `tally`: one row per code, the null code included, with its activity and name.
 
     Placeholders cannot win. Sales and returns decide if they cast a vote (`name_source` trade),
     otherwise all lines do (fallback). A tie goes to the smallest description. Without a vote,
     or without a code, the name is unknown (none).
     """
+    # Cleaning the distinct spellings is far cheaper than cleaning every line.
+    cleaned = with_clean_description(spellings, rules)
+    variants = tally(cleaned, per=("description_norm", "is_description_placeholder"))
     untraded = F.col("trade_lines") == 0
     standing = F.struct(
         untraded.alias("untraded"),
@@ -78,14 +78,14 @@ def elect(variants: DataFrame) -> DataFrame:
     ).drop("winner")
 
 
-def product_profiles(settled: DataFrame) -> DataFrame:
+def product_profiles(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hold the election among settled lines."""
-    return elect(tally(ballots(settled)))
+    return elect(tally(ballots(settled)), rules)
 
 
-def product_names(settled: DataFrame) -> DataFrame:
+def product_names(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Just the code and its elected name."""
-    return product_profiles(settled).select(CODE, NAME)
+    return product_profiles(settled, rules).select(CODE, NAME)
 
 
 def with_product_names(

@@ -31,18 +31,22 @@ def with_clean_code(lines: DataFrame) -> DataFrame:
     return lines.withColumn("stock_code_norm", squeeze_upper("stock_code"))
 
 
+def with_clean_description(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add `description_norm`, and whether it is missing, empty or wholly an operator's note."""
+    is_placeholder = F.coalesce("description_norm", F.lit("")).isin("", *rules.operator_notes)
+    cleaned = lines.withColumn("description_norm", squeeze_upper("description"))
+    return cleaned.withColumn("is_description_placeholder", is_placeholder)
+
+
 def with_clean_values(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the normalized columns other than the code."""
-    squeezed = lines.withColumns(
-        {"description_norm": squeeze_upper("description"), "country_norm": squeeze("country")}
-    )
+    squeezed = with_clean_description(lines, rules).withColumn("country_norm", squeeze("country"))
     return squeezed.withColumns(
         {
             "country_norm": resolve_alias(F.col("country_norm"), rules),
             "channel_norm": F.coalesce(F.lower(squeeze("channel")), F.lit(rules.unknown_channel)),
             "customer_id_norm": customer_label(F.col("customer_id"), rules),
             "line_amount": line_amount(),
-            "is_description_placeholder": is_placeholder(F.col("description_norm"), rules),
         }
     )
 
@@ -72,8 +76,3 @@ def customer_label(customer_id: Column, rules: Rules = DEFAULT_RULES) -> Column:
         .when(whole == customer_id, whole.cast("string"))
         .otherwise(F.raise_error(complaint))
     )
-
-
-def is_placeholder(description: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a clean description is missing, empty or wholly an operator's note."""
-    return F.coalesce(description, F.lit("")).isin("", *rules.operator_notes)

@@ -15,17 +15,23 @@ _NEVER = "(?!)"
 
 def squeeze(text: Column | str) -> Column:
     """Turn each run of white space into one space and trim the ends. Null stays null."""
-    return F.trim(F.regexp_replace(text, f"(?U){_SPACE}+", " "))
+    value = _column(text)
+    # Most text is printable ASCII with single spaces, which is cheaper to see than to rewrite.
+    tidy = ~value.contains("  ") & value.rlike(r"\A[ -~]*\z")
+    return F.trim(F.when(tidy, value).otherwise(F.regexp_replace(value, f"(?U){_SPACE}+", " ")))
 
 
 def squeeze_upper(text: Column | str) -> Column:
-    """The form in which codes, descriptions and invoice prefixes are compared."""
+    """The form in which codes and descriptions are compared."""
     return F.upper(squeeze(text))
 
 
 def strip(text: Column | str) -> Column:
     """Trim white space of every kind from both ends, leaving the inside alone."""
-    return F.regexp_replace(text, rf"(?U)\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+    value = _column(text)
+    first, last = (F.substring(value, place, 1).between("!", "~") for place in (1, -1))
+    ends = rf"(?U)\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
+    return F.when(first & last, value).otherwise(F.regexp_replace(value, ends, ""))
 
 
 def has_outer_space(text: Column) -> Column:
@@ -55,5 +61,9 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def _literal(phrase: str) -> str:
     return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in phrase)

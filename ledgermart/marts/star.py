@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import CODE, NAME, PROFILE_INPUTS, product_profiles
+from ledgermart.cleaning.normalize import with_clean_description
 from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import COUNTRY, country_dimension, require_known_countries
 from ledgermart.marts.customers import customer_dimension
@@ -79,8 +80,9 @@ class Star:
         rules: Rules = DEFAULT_RULES,
     ) -> Star:
         """Settle an export, storing only the columns that the marts read."""
-        lines = stage(settle(raw, rules).select(*MART_INPUTS))
-        return cls.from_lines(lines, product_profiles(lines), country_regions, categories, rules)
+        lines = with_clean_description(stage(settle(raw, rules).select(*MART_INPUTS)), rules)
+        profiles = product_profiles(lines, rules)
+        return cls.from_lines(lines, profiles, country_regions, categories, rules)
 
     @classmethod
     def from_lines(

@@ -1,18 +1,61 @@
-"""Exact distinct counts in every cell of a cube."""
+"""Exact distinct counts in every cell of a cube.
+
+A plain cube repeats each row for every subset of the dimensions, and a distinct count must shuffle
+all those copies. Here the values of the last dimension are packed into bits first, so an entity has
+one row where it had several, and only the other dimensions multiply rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.bits import WORD_BITS, bit_of, word_of
+
 
 def cube_distinct_counts(
-    rows: DataFrame, dimensions: Sequence[str], entity: str, name: str
+    rows: DataFrame, dimensions: Sequence[str], last_values: Sequence[str], entity: str, name: str
 ) -> DataFrame:
-    """The number of distinct non-null entities per cell, with Spark's `grouping` id."""
-    seen = rows.select(*dimensions, entity).distinct()
-    return seen.cube(*dimensions).agg(
-        F.grouping_id().alias("grouping"), F.count_distinct(entity).alias(name)
+    """Per cell that has any: the number of distinct non-null entities, as column `name`.
+
+    `last_values` lists every value of the last dimension, which must be few and not null.
+    Column `grouping` is the `grouping_id` that a cube over the dimensions gives the cell.
+    """
+    *outer, last = dimensions
+    slot = F.array_position(F.lit(list(last_values)), F.col(last)) - 1
+    words = [f"_word_{index}" for index in range(len(last_values) // WORD_BITS + 1)]
+    packed = (
+        rows.where(F.col(entity).isNotNull())
+        .groupBy(entity, *outer)
+        .agg(
+            *(
+                F.bit_or(F.when(word_of(slot) == index, bit_of(slot))).alias(word)
+                for index, word in enumerate(words)
+            )
+        )
+    )
+
+    subsets = [chosen for size in range(len(outer) + 1) for chosen in combinations(outer, size)]
+    rolled = packed.groupingSets([(entity, *chosen) for chosen in subsets], entity, *outer).agg(
+        F.grouping_id().alias("grouping"), *(F.bit_or(word).alias(word) for word in words)
+    )
+
+    per_value = (
+        F.sum(F.getbit(words[index // WORD_BITS], F.lit(index % WORD_BITS)))
+        for index in range(len(last_values))
+    )
+    counted = rolled.groupBy("grouping", *outer).agg(F.array(*per_value, F.count("*")).alias(name))
+    value = F.get(F.lit(list(last_values)), F.col("slot"))
+    return (
+        counted.select("grouping", *outer, F.posexplode(name).alias("slot", name))
+        .where(F.col(name) > 0)
+        .select(
+            (F.col("grouping") * 2 + value.isNull().cast("int")).alias("grouping"),
+            *outer,
+            value.alias(last),
+            name,
+        )
     )

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermart.functions.bits import bit_of, bits_below, word_of
 from ledgermart.operators.staging import stage
 
 
@@ -37,27 +38,17 @@ def rank_index(rows: DataFrame, id_column: str) -> DataFrame:
 
     One row covers 64 neighbouring ids: a bit for each one present, and the count of smaller ids.
     """
-    blocks = rows.groupBy(F.shiftright(id_column, 6).alias("_block")).agg(
-        F.bit_or(_bit(id_column)).alias("_present")
-    )
-    return with_running_offset(blocks, ["_block"], F.bit_count("_present"), "_before")
+    ids = F.col(id_column)
+    words = rows.groupBy(word_of(ids).alias("_word")).agg(F.bit_or(bit_of(ids)).alias("_present"))
+    return with_running_offset(words, ["_word"], F.bit_count("_present"), "_before")
 
 
 def with_rank(rows: DataFrame, index: DataFrame, id_column: str, name: str) -> DataFrame:
     """Add, as column `name`, each id's position from 1 among the ids of a `rank_index`."""
-    at_or_above = F.call_function("shiftleft", F.lit(-1).cast("bigint"), _place(id_column))
-    smaller = F.bit_count(F.col("_present").bitwiseAND(F.bitwise_not(at_or_above)))
+    ids = F.col(id_column)
     return (
-        rows.withColumn("_block", F.shiftright(id_column, 6))
-        .join(index, "_block", "left")
-        .withColumn(name, F.col("_before") + smaller + 1)
+        rows.withColumn("_word", word_of(ids))
+        .join(index, "_word", "left")
+        .withColumn(name, F.col("_before") + bits_below(F.col("_present"), ids) + 1)
         .drop(*index.columns)
     )
-
-
-def _place(id_column: str) -> Column:
-    return F.col(id_column).bitwiseAND(63).cast("int")
-
-
-def _bit(id_column: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(id_column))

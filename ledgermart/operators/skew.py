@@ -8,6 +8,7 @@ only how the work is spread, never what comes out.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,45 +24,73 @@ _SLICES_PER_PARTITION = 4
 _GROUP = "_group"
 _SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys with the most rows. Runs one small job over the key columns."""
-    hits = rows.sample(_PROBE_RATE, seed=0).groupBy(F.xxhash64(*keys).alias(_GROUP)).count()
+    # Unlike `sample`, a filter moves below the projections that compute the keys.
+    hits = rows.where(F.rand(0) < _PROBE_RATE).groupBy(F.xxhash64(*keys).alias(_GROUP)).count()
     crowded = hits.where(F.col("count") >= HOT_KEY_ROWS * _PROBE_RATE)
     return [row[_GROUP] for row in crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Mapping[str, Column],
-    prepare: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
-) -> DataFrame:
-    """Put aggregates of each row's group on the row. Null keys form groups.
-
-    Ordinary groups are totalled by a window. Hot groups never meet in one task: they are
-    aggregated where they lie, and their totals, one row per hot key, are broadcast back.
+@dataclass(frozen=True)
+class Groups:
+    """Rows grouped by key, with those of hot keys held apart. Null keys form groups.
 
-    `prepare(rows, columns)` runs before the totals are taken. If it groups by `columns` and
-    something more, it shares the window's shuffle. `rows` is probed, so it should be a scan.
+    Ordinary groups are shuffled once, and every window over `columns`, or over those and more,
+    runs on that partitioning. The rows of hot groups, if there are any, stay where they are.
     """
-    columns = [_GROUP, *keys]
-    hot = hot_keys(rows, keys)
-    hashed = rows.withColumn(_GROUP, F.xxhash64(*keys))
 
-    ordinary = hashed.where(~_is_hot(hot)) if hot else hashed
-    if prepare:
-        ordinary = prepare(ordinary.repartition(_GROUP), columns)
-    group = Window.partitionBy(*columns)
-    result = ordinary.withColumns({name: total.over(group) for name, total in totals.items()})
+    keys: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Probe the rows, which should be cheap to read, and split them."""
+        hashes = hot_keys(rows, keys)
+        hashed = rows.withColumn(_GROUP, F.xxhash64(*keys))
+        if not hashes:
+            return cls(keys, hashed.repartition(_GROUP), None)
+        is_hot = _is_hot(hashes)
+        return cls(keys, hashed.where(~is_hot).repartition(_GROUP), hashed.where(is_hot))
+
+    @property
+    def columns(self) -> list[str]:
+        """The keys, led by their hash, which is far cheaper to sort by."""
+        return [_GROUP, *self.keys]
+
+    def transform(self, step: Step) -> Groups:
+        """Apply a step to all rows."""
+        return replace(self.transform_hot(step), ordinary=step(self.ordinary))
+
+    def transform_hot(self, step: Step) -> Groups:
+        """Apply a step, such as a pre-aggregation, to the rows of hot groups only."""
+        return self if self.hot is None else replace(self, hot=step(self.hot))
+
+    def with_totals(self, totals: Mapping[str, Column]) -> DataFrame:
+        """All rows, each with the named aggregates of its group.
+
+        Ordinary groups are totalled by a window. Hot groups never meet in one task: they are
+        aggregated in place, and their totals, a row for each of `MAX_HOT_KEYS` at most, are
+        broadcast back.
+        """
+        group = Window.partitionBy(*self.columns)
+        rows = self.ordinary.withColumns({name: each.over(group) for name, each in totals.items()})
+        if self.hot is not None:
+            named = (total.alias(name) for name, total in totals.items())
+            sums = self.hot.groupBy(*self.keys).agg(*named)
+            rows = rows.unionByName(join_on(self.hot, F.broadcast(sums), self.keys, "left"))
+        return rows.drop(_GROUP)
 
-    if hot:
-        crowded = hashed.where(_is_hot(hot))
-        if prepare:
-            crowded = prepare(crowded, columns)
-        sums = crowded.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-        result = result.unionByName(join_on(crowded, F.broadcast(sums), keys, "left"))
-    return result.drop(_GROUP)
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Put the named aggregates of each row's group on the row, however large the group is."""
+    return Groups.of(rows, keys).with_totals(totals)
 
 
 def lookup(
@@ -101,6 +130,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits; leave a larger one alone.
+
+    Scans are split by bytes, which underrates input that takes much work per byte.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, by)
+
+
 def _is_hot(hashes: Sequence[int]) -> Column:
     return F.expr(f"{_GROUP} IN ({', '.join(f'{value}L' for value in hashes)})")
 

@@ -20,7 +20,14 @@ from ledgermart.plans.raw_audit import FINDINGS_TABLE, audit_export
 from ledgermart.plans.star_run import StarRun, run_summary
 from ledgermart.quality.bundle import QA_TABLES, publish_input_checks, publish_output_checks
 from ledgermart.quality.reconciliation import line_type_totals, qa_summary, stage_counts
-from ledgermart.sinks.bundle import Published, manifest, open_tables, publish_bundle, table_shapes
+from ledgermart.sinks.bundle import (
+    Published,
+    agreed_counts,
+    manifest,
+    open_tables,
+    publish_bundle,
+    table_shapes,
+)
 from ledgermart.sinks.csv import read_csv, write_csv
 from ledgermart.sinks.layout import Layout
 from ledgermart.sinks.sheets import SHEET_ROWS, export_sheets
@@ -58,17 +65,14 @@ def qa_bundle_publish(spark: SparkSession, data_dir: str, output: str | None = N
 
     with scratch_scope(spark):
         late, early = together(spark, output_checks, lambda: publish_input_checks(raw, layout))
-    written = {**early, **late}
-    return stack(
-        written[name].rows.select(
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(name).alias("table_name"),
-            F.lit(layout.relative_path("qa", name)).alias("parquet_path"),
-            F.lit(layout.relative_path("qa", name, "csv")).alias("csv_path"),
-            F.count("*").alias("row_count"),
-        )
-        for ordinal, name in enumerate(QA_TABLES, start=1)
+    name = F.col("table_name")
+    paths = (
+        F.concat(F.lit(f"{layout.qa}/"), name, F.lit(f".{kind}")).alias(f"{kind}_path")
+        for kind in ("parquet", "csv")
     )
+    ordinal = F.array_position(F.lit(list(QA_TABLES)), name).cast("int")
+    counts = agreed_counts(manifest([*early.values(), *late.values()]))
+    return counts.select(ordinal.alias("ordinal"), name, *paths, "row_count")
 
 
 def run_summary_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
