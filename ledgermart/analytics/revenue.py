@@ -42,7 +42,7 @@ def monthly_trend(settled: DataFrame) -> DataFrame:
         )
     )
     months = date_dimension(traded).select("month_start", "year_month", "is_last_incomplete_month")
-    earlier = traded.select(F.add_months("month_start", 1).alias("month_start"), net.alias("before"))
+    earlier = traded.select(F.add_months("month_start", 1), net).toDF("month_start", "before")
     growth = F.try_divide(net - F.col("before"), F.abs("before"))
     return (
         months.distinct()

@@ -50,7 +50,8 @@ def cross_filter_totals(settled: DataFrame, products: DataFrame, countries: Data
         )
     )
     # The category rules bound this list.
-    categories = sorted({OTHER, *(row[0] for row in products.select(CATEGORY).distinct().collect())})
+    in_use = products.select(CATEGORY).distinct().collect()
+    categories = sorted({OTHER, *(row[CATEGORY] for row in in_use)})
     for name, entity in (("sales_orders", "invoice"), ("sales_customers", "customer_id_norm")):
         counts = cube_distinct_counts(orders, _FILTERS, categories, entity, name)
         totals = join_on(totals, counts, ["grouping", *_FILTERS], "left").fillna({name: 0})

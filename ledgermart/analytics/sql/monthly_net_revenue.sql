@@ -6,8 +6,8 @@ WITH months AS (
          coalesce(-sum(booked_amount) FILTER (line_type = 'discount'), 0)::DOUBLE
            AS discounts_amount,
          coalesce(sum(booked_amount) FILTER (line_type = 'shipping'), 0)::DOUBLE AS shipping_amount,
-         coalesce(sum(booked_amount) FILTER (line_type IN ('sale', 'return', 'discount')), 0)::DOUBLE
-           AS net_revenue
+         coalesce(sum(booked_amount) FILTER (line_type IN ('sale', 'return', 'discount')),
+                  0)::DOUBLE AS net_revenue
   FROM dim_date
   LEFT JOIN settled_lines ON invoice_day = dim_date.date
   GROUP BY ALL

@@ -22,7 +22,7 @@ def finite(number: Column) -> Column:
 def to_places(number: Column, places: int) -> Column:
     """Scale, take the nearest whole number with halves to even, and scale back.
 
-    This is how NumPy rounds; Spark's `round` and `bround` work on decimal text and give other
+    NumPy does the same; Spark's `round` and `bround` work on decimal text and give other
     cents. Adding zero drops the sign of a negative zero.
     """
     scale = float(10**places)

@@ -20,7 +20,7 @@ from ledgermart.marts.countries import country_dimension, country_spellings
 from ledgermart.marts.facts import RETURNS_FACT, SALES_FACT, SERVICE_FACT
 from ledgermart.marts.integrity import dimension_keys, missing_keys
 from ledgermart.marts.products import Category, categorize, product_dimension, read_categories
-from ledgermart.marts.star import Star, in_key_order
+from ledgermart.marts.star import Star
 from ledgermart.marts.summaries import category_metrics
 from ledgermart.operators.staging import scratch_scope, stage
 from ledgermart.sinks.parquet import save
@@ -126,7 +126,7 @@ def _identified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(mart: DataFrame, output: str | None, name: str) -> DataFrame:
-    return save(in_key_order(mart, name), output, "processed", name)
+    return save(mart, output, "processed", name)
 
 
 def _publish_fact(
@@ -139,4 +139,4 @@ def _publish_fact(
     regions = read_table(spark, data_dir, "country_regions")
     with scratch_scope(spark):
         star = Star.from_raw(read_export(spark, data_dir), regions, categories)
-        return save(star.mart(name), output, "processed", name)
+        return _publish(star.mart(name), output, name)

@@ -7,17 +7,16 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermart.cleaning.audited import settle
-from ledgermart.cleaning.names import CODE, NAME, PROFILE_INPUTS, product_profiles
+from ledgermart.cleaning.names import NAME, PROFILE_INPUTS, product_profiles
 from ledgermart.cleaning.normalize import with_clean_description
 from ledgermart.marts.calendar import date_dimension
-from ledgermart.marts.countries import COUNTRY, country_dimension, require_known_countries
+from ledgermart.marts.countries import country_dimension, require_known_countries
 from ledgermart.marts.customers import customer_dimension
 from ledgermart.marts.facts import LINE_FACTS, line_fact
-from ledgermart.marts.products import CATEGORY, Category, product_dimension
-from ledgermart.marts.summaries import DAILY_KEY, category_metrics, daily_summary
+from ledgermart.marts.products import Category, product_dimension
+from ledgermart.marts.summaries import category_metrics, daily_summary
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import for_each, together
 from ledgermart.rules import DEFAULT_RULES, Rules
@@ -48,19 +47,6 @@ MART_INPUTS = (
     "is_service_line",
 )
 
-_SORT_KEYS = {
-    "fact_daily_summary": DAILY_KEY,
-    "dim_product": (CODE,),
-    "dim_country": (COUNTRY,),
-    "dim_category_metrics": (CATEGORY,),
-}
-
-
-def in_key_order(mart: DataFrame, name: str) -> DataFrame:
-    """Sort the marts that people browse by their key, nulls last; leave the others alone."""
-    keys = _SORT_KEYS.get(name)
-    return mart.orderBy(*map(F.asc_nulls_last, keys)) if keys else mart
-
 
 @dataclass(frozen=True)
 class Star:
@@ -115,15 +101,15 @@ class Star:
         if name in LINE_FACTS:
             names = None if NAME in self.lines.columns else self.products
             return line_fact(self.lines, name, self.countries, names)
-        build = {
+        builders = {
             "fact_daily_summary": lambda: daily_summary(self.lines, self.products, self.countries),
             "dim_product": lambda: self.products,
             "dim_customer": lambda: customer_dimension(self.lines, self.rules),
             "dim_date": lambda: date_dimension(self.lines),
             "dim_country": lambda: self.countries,
             "dim_category_metrics": lambda: category_metrics(self.lines, self.products),
-        }[name]
-        return in_key_order(build(), name)
+        }
+        return builders[name]()
 
     def builders(self, names: Sequence[str] = MART_NAMES) -> dict[str, Callable[[], DataFrame]]:
         """The marts as calls still to be made, so that they can be built side by side."""

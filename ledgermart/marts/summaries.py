@@ -14,10 +14,24 @@ from ledgermart.marts.countries import COUNTRY, with_region
 from ledgermart.marts.facts import booked_micros
 from ledgermart.marts.products import CATEGORY, with_category
 from ledgermart.operators.skew import join_on
-from ledgermart.schema import CANCELLED, OTHER, RETURN, SALE, TRADE_TYPES
+from ledgermart.schema import CANCELLED, OTHER, RETURN, ROW_ID, SALE, TRADE_TYPES
 
 DAILY_KEY = ("invoice_date", COUNTRY, "channel", CATEGORY)
 
+# What `daily_summary` reads from settled lines.
+DAILY_INPUTS = (
+    ROW_ID,
+    "invoice",
+    "invoice_date",
+    CODE,
+    "customer_id_norm",
+    "country_norm",
+    "channel_norm",
+    "quantity",
+    "line_amount",
+    "line_type",
+)
+
 
 def daily_summary(settled: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Sales, returns, shipping, discounts and cancellations side by side, per `DAILY_KEY`.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.skew import lookup
+from ledgermart.operators.skew import lookup, shuffle_partitions
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import together
 
@@ -86,9 +86,8 @@ def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     ).withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
 
     # A fixed partition count stops Spark from merging small inputs whose output is large.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        placed.repartition(partitions, "basket", "low", "high")
+        placed.repartition(shuffle_partitions(placed), "basket", "low", "high")
         .groupBy("basket", "low", "high")
         .agg(F.collect_list(F.struct("id", "spare", "strip")).alias("entries"))
     )

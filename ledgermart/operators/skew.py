@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on.
+# A key is hot if it has this many rows and would fill a quarter of an average partition.
 HOT_KEY_ROWS = 10_000
 
-# Only the largest keys are treated as hot. Any other key holds under a thousandth of the rows.
+# Beyond this many, the smaller hot keys take the ordinary route. Each has under 0.05% of the rows.
 MAX_HOT_KEYS = 2_048
 
 _PROBE_RATE = 0.005
@@ -30,9 +31,11 @@ Step = Callable[[DataFrame], DataFrame]
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys with the most rows. Runs one small job over the key columns."""
     # Unlike `sample`, a filter moves below the projections that compute the keys.
-    hits = rows.where(F.rand(0) < _PROBE_RATE).groupBy(F.xxhash64(*keys).alias(_GROUP)).count()
-    crowded = hits.where(F.col("count") >= HOT_KEY_ROWS * _PROBE_RATE)
-    return [row[_GROUP] for row in crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    probed = rows.where(F.rand(0) < _PROBE_RATE).select(F.xxhash64(*keys).alias(_GROUP))
+    crowded = probed.rollup(_GROUP).count().where(F.col("count") >= HOT_KEY_ROWS * _PROBE_RATE)
+    hits = dict(crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    slice_hits = hits.pop(None, 0) / _slices(rows)
+    return [key for key, count in hits.items() if count >= slice_hits]
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,7 @@ def lookup(
     if not hot:
         return join_on(rows, table, keys, how)
 
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = F.when(_is_hot(hot), slices).otherwise(1)
+    width = F.when(_is_hot(hot), _slices(rows)).otherwise(1)
     dealt = rows.withColumn(_GROUP, F.xxhash64(*keys)).withColumn(
         _SALT, F.pmod(F.xxhash64(spread_by), width).cast("int")
     )
@@ -131,12 +133,23 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; leave a larger one alone.
+    """Give every core a share of an input too small to fill them all; leave a larger one alone.
 
     Scans are split by bytes, which underrates input that takes much work per byte.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, by)
+    if _estimated_bytes(scan) >= cores * _settings(scan).filesMaxPartitionBytes():
+        return scan
+    return scan.repartition(cores, by)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle before merging small ones."""
+    return _settings(rows).numShufflePartitions()
+
+
+def _slices(rows: DataFrame) -> int:
+    return _SLICES_PER_PARTITION * shuffle_partitions(rows)
 
 
 def _is_hot(hashes: Sequence[int]) -> Column:
@@ -144,6 +157,14 @@ def _is_hot(hashes: Sequence[int]) -> Column:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself goes by. PySpark has no public call for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame) -> Any:
+    """The session's SQL settings, with sizes such as 10MB already parsed."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart import files
-from ledgermart.marts.facts import LINE_FACTS
-from ledgermart.marts.products import ranked_categories
+from ledgermart.marts.products import read_categories
 from ledgermart.marts.star import MART_NAMES, Star
 from ledgermart.operators.reshape import stack
 from ledgermart.operators.staging import scratch_scope
@@ -30,7 +29,7 @@ from ledgermart.sinks.bundle import (
 )
 from ledgermart.sinks.csv import read_csv, write_csv
 from ledgermart.sinks.layout import Layout
-from ledgermart.sinks.sheets import SHEET_ROWS, export_sheets
+from ledgermart.sinks.sheets import export_sheets
 from ledgermart.sources.tables import read_export, read_table, table_path
 
 
@@ -101,12 +100,12 @@ def bi_csv_export(spark: SparkSession, data_dir: str, output: str | None = None)
 
     def export(name: str, fact: DataFrame) -> DataFrame:
         path = layout.path("processed", name, "csv")
-        write_csv(fact, path, rows_per_file=SHEET_ROWS - 1)
+        write_csv(fact, path)
         return read_csv(spark, path, fact.columns)
 
     regions = read_table(spark, data_dir, "country_regions")
     with scratch_scope(spark):
-        facts = Star.from_raw(read_export(spark, data_dir), regions).marts(LINE_FACTS)
+        facts = Star.from_raw(read_export(spark, data_dir), regions).line_facts()
         return stack(for_each(spark, facts, export).values())
 
 
@@ -127,7 +126,7 @@ def _star_run(spark: SparkSession, data_dir: str, output: str | None) -> StarRun
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    categories = ranked_categories(read_table(spark, data_dir, "category_rules"))
+    categories = read_categories(spark, data_dir)
     regions = read_table(spark, data_dir, "country_regions")
     return Star.from_raw(read_export(spark, data_dir), regions, categories)
 

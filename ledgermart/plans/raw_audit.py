@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgermart.marts.countries import country_spellings
 from ledgermart.operators.staging import scratch_scope, stage
 from ledgermart.parallel import together
 from ledgermart.quality import flags, profiles
@@ -29,7 +30,7 @@ def audit_export(
         "raw_missingness": partial(profiles.missingness, raw),
         "text_noise_summary": partial(profiles.text_noise, raw),
         "last_month_summary": partial(profiles.last_month, raw),
-        "country_normalization": partial(profiles.country_mapping, raw, rules),
+        "country_normalization": partial(country_spellings, raw, rules),
         "extreme_rows": partial(extreme_rows, raw, _EXTREME_ROWS),
         "return_signal_overlap": partial(profiles.return_signals, raw, rules),
         "co_missingness": partial(profiles.channel_gaps, raw),

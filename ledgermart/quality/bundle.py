@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ledgermart.cleaning.duplicates import repeated_rows
 from ledgermart.cleaning.quarantine import kept, quarantined
+from ledgermart.marts.countries import country_spellings
 from ledgermart.parallel import together
 from ledgermart.quality import profiles
 from ledgermart.quality.reconciliation import line_type_totals, stage_counts
@@ -53,7 +54,7 @@ def publish_input_checks(
         **{name: partial(raw.where, test) for name, test in slice_conditions(rules).items()},
         "stock_description_issues": partial(profiles.description_conflicts, kept(raw)),
         "text_noise_summary": partial(profiles.text_noise, raw),
-        "country_normalization": partial(profiles.country_mapping, kept(raw), rules),
+        "country_normalization": partial(country_spellings, kept(raw), rules),
         "extreme_rows": partial(extreme_rows, raw),
         "last_month_summary": partial(profiles.last_month, raw),
         QUARANTINE_TABLE: partial(quarantined, raw),

@@ -11,7 +11,6 @@ from ledgermart.functions.dates import invoice_day, seconds_text
 from ledgermart.functions.money import to_places
 from ledgermart.functions.sketches import distinct_sketch
 from ledgermart.functions.text import has_outer_space, has_repeated_space, squeeze_upper
-from ledgermart.marts.countries import country_spellings
 from ledgermart.operators.reshape import labelled_rows
 from ledgermart.quality.slices import has_prefix
 from ledgermart.rules import DEFAULT_RULES, Rules
@@ -61,15 +60,14 @@ def approximate_profile(raw: DataFrame) -> DataFrame:
 
 
 def missingness(raw: DataFrame) -> DataFrame:
-    """Nulls per raw column, the worst first. Despite its name, `missing_pct` is a fraction."""
+    """Nulls per raw column. Despite its name, `missing_pct` is a fraction."""
 
     def measures(name: str) -> list[Column]:
         missing = F.count("*") - F.count(name)
         return [missing, to_places(F.try_divide(missing, F.count("*")), 6)]
 
     entries = {name: measures(name) for name in RAW_COLUMNS}
-    report = raw.select(labelled_rows("column_name", ["missing_count", "missing_pct"], entries))
-    return report.sortWithinPartitions(F.desc("missing_count"), "column_name")
+    return raw.select(labelled_rows("column_name", ["missing_count", "missing_pct"], entries))
 
 
 def text_noise(raw: DataFrame) -> DataFrame:
@@ -112,16 +110,9 @@ def description_conflicts(lines: DataFrame) -> DataFrame:
         .groupBy("issue_type", "entity")
         .agg(F.count_distinct("variant").alias("variant_count"))
         .where(F.col("variant_count") > 1)
-        .orderBy("issue_type", F.desc("variant_count"), F.asc_nulls_last("entity"))
     )
 
 
-def country_mapping(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Which raw country spellings became which clean names, by clean name."""
-    order = map(F.asc_nulls_last, ("country_norm", "country_raw"))
-    return country_spellings(lines, rules).orderBy(*order)
-
-
 def return_signals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row on how far credit-note numbers and negative quantities agree."""
     credit_note, quantity = holds(has_prefix(rules.credit_note_prefix)), F.col("quantity")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.duplicates import repeated_rows
 from ledgermart.cleaning.quarantine import kept
+from ledgermart.marts.countries import country_spellings
 from ledgermart.marts.star import Star
 from ledgermart.quality import flags, profiles, slices
 from ledgermart.quality.reconciliation import line_type_totals, stage_counts
 from ledgermart.schema import BUSINESS_KEY
+from ledgermart.sinks.order import in_reading_order
 from ledgermart.sources.tables import read_export, read_table
 
 # Service codes are many and varied, so more of their lines are shown.
@@ -92,8 +94,8 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing values of each raw column."""
-    return profiles.missingness(read_export(spark, data_dir))
+    """The missing values of each raw column, the worst first."""
+    return in_reading_order(profiles.missingness(read_export(spark, data_dir)), "raw_missingness")
 
 
 def text_noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +120,20 @@ def co_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_description_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflicts between codes and descriptions among the unquarantined lines."""
-    return profiles.description_conflicts(kept(read_export(spark, data_dir)))
+    conflicts = profiles.description_conflicts(kept(read_export(spark, data_dir)))
+    return in_reading_order(conflicts, "stock_description_issues")
 
 
 def country_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country spellings of the unquarantined lines, and what they became."""
-    return profiles.country_mapping(kept(read_export(spark, data_dir)))
+    spellings = country_spellings(kept(read_export(spark, data_dir)))
+    return in_reading_order(spellings, "country_normalization")
 
 
 def line_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited lines, money and units of each final type."""
-    return line_type_totals(settle(read_export(spark, data_dir)))
+    totals = line_type_totals(settle(read_export(spark, data_dir)))
+    return in_reading_order(totals, "line_type_summary")
 
 
 def raw_processed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

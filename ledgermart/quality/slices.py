@@ -56,8 +56,8 @@ def extreme_rows(raw: DataFrame, top: int = 20) -> DataFrame:
     """The lines with the largest quantities and those with the largest prices, of either sign."""
     shown = raw.drop("invoice_date", FLAG)
     return stack(
-        _first_rows(shown.dropna(subset=metric), "extreme_metric", metric, top, F.abs(metric).desc())
-        for metric in ("quantity", "price")
+        _first_rows(shown.dropna(subset=name), "extreme_metric", name, top, F.abs(name).desc())
+        for name in ("quantity", "price")
     )
 
 

@@ -11,7 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

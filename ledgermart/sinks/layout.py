@@ -24,7 +24,7 @@ class Layout:
     qa: str = "data/qa"
     audit: str = "data/audit"
     sheets: str = "data/sheets"
-    summary: str = "reports/pipeline_run_summary.json"
+    summary: str = "reports/run_summary.json"
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Layout:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermart.sinks.layout import Layout
+from ledgermart.sinks.order import in_reading_order
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
@@ -18,7 +19,8 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
 
 def save(table: DataFrame, output: str | None, layer: str, name: str) -> DataFrame:
     """Write one table to its place below the root `output` and return it as read back."""
-    return write_parquet(table, Layout.at(table.sparkSession, output).path(layer, name))
+    path = Layout.at(table.sparkSession, output).path(layer, name)
+    return write_parquet(in_reading_order(table, name), path)
 
 
 def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:

@@ -11,11 +11,9 @@ from ledgermart.errors import SheetOverflowError
 from ledgermart.functions.counting import total
 from ledgermart.operators.reshape import stack
 from ledgermart.parallel import for_each
-from ledgermart.sinks.csv import read_csv, write_csv
+from ledgermart.sinks.csv import SHEET_ROWS, read_csv, write_csv
 from ledgermart.sinks.layout import Layout
-
-# The rows of one sheet, its header included.
-SHEET_ROWS = 1_048_576
+from ledgermart.sinks.order import in_reading_order
 
 
 def export_sheets(
@@ -37,7 +35,7 @@ def export_sheets(
 
     def export(name: str, table: DataFrame) -> DataFrame:
         path = layout.path("sheets", name, "csv")
-        write_csv(table, path, rows_per_file=capacity)
+        write_csv(in_reading_order(table, name), path, rows_per_file=capacity)
         records = read_csv(spark, path, table.columns)
         return (
             records.groupBy("_metadata.file_name")

@@ -142,16 +142,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on each row the first time its key arrives. Rows with one key must be equal.
+    """Pass on each row the first time its key arrives. Rows with one key must be equal."""
+    return thin_out_copies(rows).dropDuplicates(list(key))
 
-    Spark's streaming deduplication sends every copy to the task that owns the key. So copies are
-    first thinned out where they are read, and a flood of one line cannot swamp that task.
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each chunk of rows, in the task that reads them.
+
+    Streaming deduplication has no such step of its own: it sends every copy to the one task that
+    owns the key, which a flood of one line would swamp.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+    def distinct_rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            table = pa.Table.from_batches([chunk])
             distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+    return rows.mapInArrow(distinct_rows, rows.schema)

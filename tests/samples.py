@@ -111,7 +111,8 @@ _AWKWARD = {
 }
 _NUMBER_TEXTS = [
     *("12", "12.0", " 6 ", "+3", "-4", "1e2", ".5", "7.", "1.5", "1.5E-2", "-0", "1e19", "1e999"),
-    *("12d", "1,200", "0x10", "Infinity", "-", ".", "1 2", "\t3", "3\n", "٣", "NA", "nan", "", None),
+    *("12d", "1,200", "0x10", "Infinity", "-", ".", "1 2", "\t3", "3\n", "٣"),
+    *("NA", "nan", "", None),
 ]
 _CELL_TEXTS = {
     "quantity": _NUMBER_TEXTS,

@@ -113,9 +113,8 @@ def test_a_missing_column_fails_at_once_but_the_flag_is_optional(spark):
 
 
 def test_rules_can_be_overridden(spark):
-    rules = Rules.from_settings(
-        {"shipping_codes": ["SHIP"], "test_codes": [], "bad_debt_prefix": "W", "country_aliases": {}}
-    )
+    codes = {"shipping_codes": ["SHIP"], "test_codes": []}
+    rules = Rules.from_settings({**codes, "bad_debt_prefix": "W", "country_aliases": {}})
     lines = [line(stock_code="ship"), line(stock_code="POST"), line(invoice="W1")]
     assert final_types(spark, lines, rules) == ["shipping", "sale", "bad_debt"]
 

@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows, defined_frame, defined_rows
 
 @pytest.fixture(params=["sample", "messy", "empty"])
 def data_dir(request, data_root, messy_dir, empty_dir):
-    return {"sample": str(data_root / "sf0.1"), "messy": messy_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": str(data_root / "sf0.1"), "messy": messy_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def close_to(exact):

@@ -25,7 +25,7 @@ def evaluate(spark, function, values):
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.text([*WHITE_SPACE, *"aéß🎁​﻿\x00" * 3], max_size=8), min_size=40))
+@given(st.lists(st.text([*WHITE_SPACE, *"aéß🎁\u200b\ufeff\x00" * 3], max_size=8), min_size=40))
 def test_white_space_is_what_python_takes_it_to_be(spark, values):
     def everything(value):
         checks = (text.squeeze_upper, text.strip, text.has_outer_space, text.has_repeated_space)

@@ -71,7 +71,8 @@ def test_invoice_totals_stay_within_each_fact(worked):
 
 
 def test_price_and_amount_are_rounded_separately(worked):
-    assert (8, 0.12, 1.0) in pick(worked["fact_sales_lines"], "quantity", "unit_price", "line_amount")
+    sales = pick(worked["fact_sales_lines"], "quantity", "unit_price", "line_amount")
+    assert (8, 0.12, 1.0) in sales
 
 
 def test_the_calendar_fills_gaps_and_marks_an_unfinished_month(spark, worked):
@@ -83,7 +84,8 @@ def test_the_calendar_fills_gaps_and_marks_an_unfinished_month(spark, worked):
     ]
     moments = (datetime(2020, 2, 28, 18), datetime(2020, 2, 29, 9))
     days = date_dimension(export(spark, [line(invoice_date=moment) for moment in moments]))
-    assert pick(days.collect(), "month_name", "is_last_incomplete_month") == [("February", False)] * 2
+    marks = pick(days.collect(), "month_name", "is_last_incomplete_month")
+    assert marks == [("February", False)] * 2
 
 
 def test_equal_revenues_are_all_top_and_the_anonymous_row_always_exists(spark):
@@ -96,7 +98,8 @@ def test_equal_revenues_are_all_top_and_the_anonymous_row_always_exists(spark):
 
 
 def test_the_facts_partition_the_audited_lines(messy, messy_dir):
-    assert sum(len(messy[fact]) for fact in LINE_FACTS) == len(defined_rows("audited_lines", messy_dir))
+    audited = defined_rows("audited_lines", messy_dir)
+    assert sum(len(messy[fact]) for fact in LINE_FACTS) == len(audited)
 
 
 @pytest.mark.parametrize(
@@ -118,7 +121,7 @@ def test_the_summaries_add_up_to_the_sales_fact(messy):
     assert sum(row.category_revenue_total for row in messy["dim_category_metrics"]) == sold
 
 
-def test_a_mart_is_written_in_key_order_and_replaces_the_last(spark, messy_dir, worked_dir, tmp_path):
+def test_a_mart_replaces_the_last_one_in_key_order(spark, messy_dir, worked_dir, tmp_path):
     queries.dim_product(spark, worked_dir, tmp_path)
     queries.dim_product(spark, messy_dir, tmp_path)
     stored = pq.read_table(tmp_path / "data/processed/dim_product.parquet")["stock_code_norm"]

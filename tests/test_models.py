@@ -64,8 +64,8 @@ def test_every_real_product_gets_a_suggestion_that_depends_on_its_name(spark, me
     assert not rows.is_test[rows.rule_category == "Other"].any()
     assert set(rows.suggested_category) <= set(rows.rule_category[~rows.is_test]) - {"Other"}
     assert rows.confidence.between(0, 1).all()
-    per_name = rows.groupby("product_name_canonical")[["is_test", "suggested_category", "confidence"]]
-    assert (per_name.nunique() == 1).all(axis=None)
+    per_name = rows.groupby("product_name_canonical").nunique()
+    assert (per_name[["is_test", "suggested_category", "confidence"]] == 1).all(axis=None)
 
 
 def test_without_labelled_products_nothing_is_suggested(spark, tmp_path):
@@ -188,8 +188,8 @@ def test_the_forecast_covers_every_category_and_day(spark, messy_dir):
 
 
 def test_the_backtest_learns_the_week_and_nothing_from_its_own_days(spark):
-    days = [date(2024, 3, 20) - timedelta(age) for age in range(49)]
-    rows = [("Garden", day, day.weekday() * (50.0 if age < 28 else 10.0)) for age, day in enumerate(days)]
+    levels = {date(2024, 3, 20) - timedelta(age): 50.0 if age < 28 else 10.0 for age in range(49)}
+    rows = [("Garden", day, day.weekday() * level) for day, level in levels.items()]
     sales = spark.createDataFrame(rows, ["product_category", "invoice_date", "sales_amount"])
     for row in forecast_month(sales.where("sales_amount > 0")).collect():
         level = 10 if row.is_backtest else 50

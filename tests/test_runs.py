@@ -15,7 +15,7 @@ from tests.compare import assert_matches_definition, assert_same_rows, defined_r
 from tests.samples import data_folder, line, worked_lines
 from tests.workbook_samples import upload, workbook_of
 
-SUMMARY = "reports/pipeline_run_summary.json"
+SUMMARY = "reports/run_summary.json"
 DEFINED_AS = {"retail_audited_lines": "audited_lines", "rnd_filtered_rows": "quarantine_split"}
 PUBLISHED = [*(("processed", name) for name in MART_NAMES), *(("qa", name) for name in QA_TABLES)]
 
@@ -60,7 +60,9 @@ def test_both_formats_hold_the_same_number_of_records(rerun, layer, name):
 )
 def test_summaries_are_stored_in_reading_order(rerun, table, order):
     stored = pq.read_table(rerun / f"data/{table}.parquet")
-    keys = [(key.lstrip("-"), "descending" if key[0] == "-" else "ascending") for key in order.split()]
+    keys = [
+        (key[1:], "descending") if key[0] == "-" else (key, "ascending") for key in order.split()
+    ]
     assert stored.equals(stored.sort_by(keys))
 
 
@@ -104,10 +106,11 @@ def test_the_command_line_runs_on_a_folder_of_files_with_own_rules(spark, empty_
     assert main(list(map(str, arguments)), spark) == 0
     counts = json.loads((root / SUMMARY).read_text())["qa_summary"]["line_type_counts"]
     assert counts == {"cancelled_sale": 2, "shipping": 1}
-    assert {path.name for path in (root / "marts").iterdir()} == {f"{n}.parquet" for n in MART_NAMES}
+    written = {path.name for path in (root / "marts").iterdir()}
+    assert written == {f"{name}.parquet" for name in MART_NAMES}
 
 
-def test_a_missing_source_gives_exit_code_1_and_names_the_places(spark, empty_dir, tmp_path, caplog):
+def test_a_missing_source_exits_with_1_and_names_the_places(spark, empty_dir, tmp_path, caplog):
     sources = [str(tmp_path / "here"), str(tmp_path / "there")]
     arguments = ["run", "--data", empty_dir, "--output", str(tmp_path), "--workbooks", *sources]
     assert main(arguments, spark) == 1

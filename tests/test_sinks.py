@@ -4,10 +4,13 @@ import csv
 import math
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgermart import files
 from ledgermart.errors import SheetOverflowError
+from ledgermart.sinks.bundle import Published, agreed_counts, manifest, publish
 from ledgermart.sinks.csv import read_csv, write_csv
 from ledgermart.sinks.keyed import KeyedTable, differences
 from ledgermart.sinks.layout import Layout
@@ -60,6 +63,23 @@ def test_csv_quotes_only_where_needed_and_keeps_text_intact(spark, tmp_path):
     )
 
 
+def test_a_table_of_many_files_keeps_its_order_in_both_formats(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = spark.range(2000).selectExpr("repeat(md5(string(id)), 1 + id % 5) AS country_name")
+    publish(names, Layout(str(tmp_path)), "qa", "dim_country", csv=True)
+    in_parquet = pq.read_table(tmp_path / "data/qa/dim_country.parquet")[0].to_pylist()
+    contents = csv_bytes(tmp_path / "data/qa/dim_country.csv")
+    in_csv = [name for content in contents for name in content.decode().splitlines()[1:]]
+    assert len(contents) > 1
+    assert in_csv == in_parquet == sorted(row[0] for row in names.collect())
+
+
+def test_formats_that_disagree_fail_the_count(spark):
+    table = Published("qa", "torn", {"parquet": spark.range(3), "csv": spark.range(2)})
+    with pytest.raises(PySparkException, match="different numbers of records: torn"):
+        agreed_counts(manifest([table])).collect()
+
+
 def test_sheet_files_respect_the_limit_and_lose_no_row(spark, tmp_path):
     sizes = {"empty": 0, "full": 9, "over": 10, "large": 95}
     tables = {

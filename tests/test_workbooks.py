@@ -11,7 +11,15 @@ from ledgermart.sources.queries import typed_coercion, workbook_ingest, workbook
 from ledgermart.sources.workbooks import SHEET_NAME, as_export, first_existing
 from tests.compare import assert_same_rows
 from tests.samples import data_folder, line, messy_lines, numbered
-from tests.workbook_samples import HEADER_ROW, RawCell, inline, number, upload, workbook, workbook_of
+from tests.workbook_samples import (
+    HEADER_ROW,
+    RawCell,
+    inline,
+    number,
+    upload,
+    workbook,
+    workbook_of,
+)
 
 
 def folder_of(tmp_path, **contents: bytes) -> str:
