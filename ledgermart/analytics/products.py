@@ -14,7 +14,7 @@ from ledgermart.marts.summaries import product_trade
 from ledgermart.operators.components import connected_components
 from ledgermart.operators.cooccurrence import frequent_pairs
 from ledgermart.operators.edits import one_edit_pairs
-from ledgermart.operators.skew import with_group_totals
+from ledgermart.operators.skew import lookup, with_group_totals
 from ledgermart.operators.staging import stage
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import SALE, TRADE_TYPES
@@ -103,7 +103,7 @@ def near_descriptions(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         F.when(a_is_rarer, b).otherwise(a).alias("commoner"),
     )
     return (
-        pairs.join(uses.toDF("rarer", CODE, "rarer_rows"), "rarer")
+        lookup(uses.toDF("rarer", CODE, "rows"), pairs, ["rarer"], spread_by=CODE, how="inner")
         .join(uses.toDF("commoner", CODE, "commoner_rows"), ["commoner", CODE], "left")
         .groupBy(*pair)
         .agg((F.count("commoner_rows") > 0).alias("share_code"))

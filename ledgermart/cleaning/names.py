@@ -11,6 +11,7 @@ from ledgermart.cleaning.classify import is_type
 from ledgermart.cleaning.normalize import with_clean_description
 from ledgermart.functions.dates import invoice_day
 from ledgermart.operators.skew import lookup
+from ledgermart.operators.staging import stage
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import ROW_ID, TRADE_TYPES, UNKNOWN_PRODUCT
 
@@ -50,9 +51,7 @@ def elect(spellings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     otherwise all lines do (fallback). A tie goes to the smallest description. Without a vote,
     or without a code, the name is unknown (none).
     """
-    # Cleaning the distinct spellings is far cheaper than cleaning every line.
-    cleaned = with_clean_description(spellings, rules)
-    variants = tally(cleaned, per=("description_norm", "is_description_placeholder"))
+    variants = _variants(spellings, rules)
     untraded = F.col("trade_lines") == 0
     standing = F.struct(
         untraded.alias("untraded"),
@@ -88,9 +87,31 @@ def product_names(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return product_profiles(settled, rules).select(CODE, NAME)
 
 
+def outvoted_descriptions(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each description of a code that is not its name, with how much and when it was used."""
+    spellings = stage(tally(ballots(settled)))
+    names = elect(spellings, rules).select(CODE, NAME)
+    variants = _variants(spellings, rules).where(F.col(CODE).isNotNull())
+    named = lookup(variants, names, [CODE], spread_by="description_norm", probe=spellings)
+    return named.where(F.col("description_norm") != F.col(NAME)).withColumnsRenamed(
+        {
+            "lines": "line_count",
+            "trade_lines": "trade_line_count",
+            "first_day": "first_seen_date",
+            "last_day": "last_seen_date",
+        }
+    )
+
+
 def with_product_names(
     lines: DataFrame, products: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
     """Put each code's name on its lines, neither losing nor multiplying any."""
     named = lookup(lines, products.select(CODE, NAME), [CODE], spread_by=ROW_ID, probe=probe)
     return named.fillna({NAME: UNKNOWN_PRODUCT})
+
+
+def _variants(spellings: DataFrame, rules: Rules) -> DataFrame:
+    """A tally per clean description. Cleaning spellings is far cheaper than cleaning lines."""
+    cleaned = with_clean_description(spellings, rules)
+    return tally(cleaned, per=("description_norm", "is_description_placeholder"))

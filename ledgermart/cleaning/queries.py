@@ -9,7 +9,7 @@ from ledgermart.cleaning.audited import RECORD_ID, audit, record_index, settle,
 from ledgermart.cleaning.cancellations import cancelled_lines
 from ledgermart.cleaning.classify import RULE_FLAGS, classify, with_rule_flags
 from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, first_copies, with_duplicate_flags
-from ledgermart.cleaning.names import CODE, NAME, product_profiles
+from ledgermart.cleaning.names import CODE, NAME, outvoted_descriptions, product_profiles
 from ledgermart.cleaning.normalize import NORMALIZED_COLUMNS, normalize, with_clean_code
 from ledgermart.cleaning.quarantine import kept, quarantined
 from ledgermart.operators.staging import scratch_scope
@@ -66,6 +66,11 @@ def canonical_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.where(F.col(CODE).isNotNull()).select(CODE, NAME, "name_source", "vote_count")
 
 
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptions that lost to each code's name: renamings, typos and operators' notes."""
+    return outvoted_descriptions(settle(read_export(spark, data_dir)))
+
+
 def audited_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the audited layer and return it as read back."""
     with scratch_scope(spark):

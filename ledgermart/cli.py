@@ -5,20 +5,24 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart import files
 from ledgermart.catalog import all_queries
-from ledgermart.errors import LedgerError
+from ledgermart.errors import InconsistentStarError, LedgerError
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import CustomerMart, DailySummaryMart, keep_current
+from ledgermart.marts.consistency import consistency_report
 from ledgermart.marts.products import read_categories
+from ledgermart.marts.star import MART_NAMES
+from ledgermart.operators.sizing import size_shuffles_for
 from ledgermart.plans.raw_audit import FINDINGS_TABLE, audit_export
 from ledgermart.plans.star_run import StarRun
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.session import build_session
+from ledgermart.sinks.bundle import open_tables
 from ledgermart.sinks.layout import Layout
 from ledgermart.sinks.parquet import write_parquet
 from ledgermart.sources.tables import read_export, read_table, table_path
@@ -26,7 +30,9 @@ from ledgermart.sources.workbooks import SHEET_NAME
 
 log = logging.getLogger("ledgermart")
 
-_LAYERS = ("raw", "interim", "processed", "qa")
+Job = Callable[[SparkSession, argparse.Namespace], None]
+
+_LAYERS = ("raw", "interim", "processed", "qa", "audit")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -54,14 +60,29 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    on_data = argparse.ArgumentParser(add_help=False)
-    on_data.add_argument("--data", required=True, help="folder of the input tables")
-    on_data.add_argument("--master", help="Spark master; by default that of spark-submit")
-    job = argparse.ArgumentParser(add_help=False, parents=[on_data])
-    job.add_argument("--output", required=True, help="root folder of the outputs")
-    job.add_argument("--rules", help="JSON file that overrides business rules")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; by default that of spark-submit")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--data", required=True, help="folder of the input tables")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--rules", help="JSON file that overrides business rules")
+    outputs = argparse.ArgumentParser(add_help=False)
+    outputs.add_argument("--output", required=True, help="root folder of the outputs")
+    for layer in _LAYERS:
+        outputs.add_argument(
+            f"--{layer}-dir",
+            dest=layer,
+            default=getattr(Layout, layer),
+            help=f"folder of the {layer} layer below the root (default: %(default)s)",
+        )
+
+    def command(job: Job, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = job.__name__.lstrip("_"), inspect.getdoc(job)
+        added = commands.add_parser(name, parents=[session, *groups], help=purpose)
+        added.set_defaults(job=job)
+        return added
 
-    run = commands.add_parser("run", parents=[job], help="publish the audited star schema")
+    run = command(_run, inputs, outputs, rules)
     run.add_argument(
         "--workbooks",
         nargs="+",
@@ -71,63 +92,71 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--sheet", default=SHEET_NAME, help="sheet that holds the lines")
     run.add_argument("--strict", action="store_true", help="fail on a rejected workbook or row")
     run.add_argument("--no-csv", action="store_true", help="write Parquet only")
-    for layer in _LAYERS:
-        run.add_argument(
-            f"--{layer}-dir",
-            dest=layer,
-            default=getattr(Layout, layer),
-            help=f"folder of the {layer} layer below the root (default: %(default)s)",
-        )
-    run.set_defaults(job=_run)
-
-    audit = commands.add_parser("audit", parents=[job], help="audit the untouched export")
-    audit.set_defaults(job=_audit)
 
-    merge = commands.add_parser("merge", parents=[job], help="apply new deliveries to a ledger")
-    merge.set_defaults(job=_merge)
+    command(_audit, inputs, outputs, rules)
+    command(_check, outputs)
+    command(_sql, outputs).add_argument("statement", help="Spark SQL that names marts as tables")
+    merge = command(_merge, inputs, rules)
+    merge.add_argument("--output", required=True, help="folder of the ledger and its marts")
 
-    query = commands.add_parser("query", parents=[on_data], help="run one query and show its rows")
+    query = command(_query, inputs)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="folder that keeps what the query writes or returns")
     query.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    query.set_defaults(job=_query)
 
-    commands.add_parser("list", help="list the queries")
+    commands.add_parser("list", help="List the queries.")
     return parser
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the audited layer, the marts, the QA tables and a summary."""
     run = StarRun(
         category_rules=read_table(spark, options.data, "category_rules"),
         country_regions=read_table(spark, options.data, "country_regions"),
-        layout=Layout(options.output, **{layer: getattr(options, layer) for layer in _LAYERS}),
+        layout=_layout(options),
         rules=_rules(spark, options),
         csv=not options.no_csv,
     )
     if options.workbooks:
         run.from_workbooks(options.workbooks, options.sheet, options.strict)
     else:
-        source = table_path(options.data, "invoice_lines")
-        run.from_lines(spark.read.parquet(source), source)
+        run.from_lines(_export(spark, options), table_path(options.data, "invoice_lines"))
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
-    raw = read_export(spark, options.data)
-    reports = audit_export(raw, Layout(options.output), _rules(spark, options), csv=True)
-    reports[FINDINGS_TABLE].rows.show(truncate=False)
+    """Audit the untouched export."""
+    raw, rules = _export(spark, options), _rules(spark, options)
+    audit_export(raw, _layout(options), rules, csv=True)[FINDINGS_TABLE].rows.show(truncate=False)
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check the keys and totals of the published marts against each other."""
+    report = consistency_report(open_tables(spark, _layout(options), "processed", MART_NAMES))
+    if failed := report.where("violations > 0").collect():
+        raise InconsistentStarError(f"Failed checks: {sorted(map(tuple, failed))}")
+    log.info("The marts agree with each other")
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement over the published marts."""
+    for name, mart in open_tables(spark, _layout(options), "processed", MART_NAMES).items():
+        mart.createOrReplaceTempView(name)
+    spark.sql(options.statement).show(truncate=False)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply new deliveries to the audited layer, the daily summary and the customers."""
     ledger = Ledger(spark, options.output, _rules(spark, options))
     regions = read_table(spark, options.data, "country_regions")
     summary = DailySummaryMart(ledger, read_categories(spark, options.data), regions)
     deliveries = read_table(spark, options.data, "delivered_lines")
     marts = [summary, CustomerMart(ledger)]
-    merged = keep_current(ledger, read_export(spark, options.data), deliveries, marts)
+    merged = keep_current(ledger, _export(spark, options), deliveries, marts)
     log.info("Merged deliveries: %s", merged or "none")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one query and show its first rows."""
     query = all_queries()[options.name]
     if "output" in inspect.signature(query).parameters:
         result = query(spark, options.data, output=options.output)
@@ -143,6 +172,16 @@ def _list_queries() -> None:
         print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lines = read_export(spark, options.data)
+    size_shuffles_for(lines)
+    return lines
+
+
+def _layout(options: argparse.Namespace) -> Layout:
+    return Layout(options.output, **{layer: getattr(options, layer) for layer in _LAYERS})
+
+
 def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
     if not options.rules:
         return DEFAULT_RULES

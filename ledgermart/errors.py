@@ -21,6 +21,10 @@ class UnknownKeyError(LedgerError, ValueError):
     """Lines carry keys that a dimension lacks."""
 
 
+class InconsistentStarError(LedgerError, ValueError):
+    """The published marts contradict each other."""
+
+
 class SheetOverflowError(LedgerError, ValueError):
     """A table that must fit one spreadsheet sheet has too many rows."""
 

@@ -26,12 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` made absolute, with its scheme."""
-    system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = locate(spark, folder)

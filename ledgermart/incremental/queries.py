@@ -17,6 +17,7 @@ from ledgermart.incremental.marts import (
     MaintainedMart,
     keep_current,
 )
+from ledgermart.incremental.reconciliation import delivery_fates
 from ledgermart.marts.products import read_categories
 from ledgermart.operators.staging import scratch_folder
 from ledgermart.sources.tables import read_export, read_table
@@ -61,6 +62,15 @@ def customer_dimension_upsert(
     return customers.with_previous_tier()
 
 
+def delivery_reconciliation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the deliveries, and show what became of the rows of each."""
+    ledger = Ledger(spark, output or scratch_folder(spark))
+    _apply_deliveries(ledger, data_dir)
+    return delivery_fates(ledger, read_table(spark, data_dir, "delivered_lines"))
+
+
 def _apply_deliveries(ledger: Ledger, data_dir: str, *marts: MaintainedMart) -> None:
     deliveries = read_table(ledger.spark, data_dir, "delivered_lines")
     keep_current(ledger, read_export(ledger.spark, data_dir), deliveries, marts)

@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.skew import lookup, shuffle_partitions
+from ledgermart.operators.sizing import shuffle_partitions
+from ledgermart.operators.skew import lookup
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import together
 
 TILE_ITEMS = 128
 OVERSIZED_ITEMS = 2_000
 
+_SIDES = (("a", "b"), ("b", "a"))
+
 
 def frequent_pairs(
     contents: DataFrame,
@@ -56,11 +59,16 @@ def frequent_pairs(
         counted = _count_with_prefixes(stage(members), oversized, min_baskets, tile_items)
 
     pairs = stage(counted.where(F.col("shared") >= min_baskets).select("a", "b", "shared"))
+    return _with_items(pairs, items)
+
+
+def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace both ids of each pair by the item and its baskets, the smaller item first."""
     named = pairs
-    for side, other in ("ab", "ba"):
-        details = items.select(F.col("id").alias(side), F.struct("item", "baskets").alias(side * 2))
+    for side, other in _SIDES:
+        details = items.select("id", F.struct("item", "baskets")).toDF(side, f"about_{side}")
         named = lookup(named, details, [side], spread_by=other, probe=pairs)
-    first, second = F.least("aa", "bb"), F.greatest("aa", "bb")
+    first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
     return named.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
@@ -134,7 +142,7 @@ def _count_with_prefixes(
         )
     )
     checked = checks
-    for side, other in ("ab", "ba"):
+    for side, other in _SIDES:
         holders = members.where(oversized).select(
             "basket", F.col("id").alias(side), F.lit(True).alias(f"holds_{side}")
         )

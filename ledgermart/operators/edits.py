@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermart.operators.sizing import shuffle_partitions
 from ledgermart.operators.staging import stage
 
 
@@ -45,7 +46,9 @@ def _patterns(numbered: DataFrame, column: str) -> DataFrame:
     in_place, shifted = F.col("_in_place"), F.col("_shifted")
     # The empty character at the end is the place of a blank after the last one.
     characters = F.array_append(F.split(column, ""), "")
-    terms = numbered.select("_id", F.posexplode(characters).alias("_at", "_character")).select(
+    # Partitioning whole texts spares the window a shuffle of all their characters.
+    texts = numbered.repartition(shuffle_partitions(numbered), "_id")
+    terms = texts.select("_id", F.posexplode(characters).alias("_at", "_character")).select(
         "_id",
         "_at",
         F.xxhash64("_character", "_at").alias("_in_place"),

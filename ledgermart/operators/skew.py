@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermart.operators.sizing import fits_broadcast, shuffle_partitions
+
 # A key is hot if it has this many rows and would fill a quarter of an average partition.
 HOT_KEY_ROWS = 10_000
 
@@ -105,13 +106,13 @@ def lookup(
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key. A null key matches a null key.
+    """Join rows to a table with one row, or few, per key. A null key matches a null key.
 
     A table under the session's broadcast threshold is left for Spark to broadcast. A larger one
     is joined by shuffle, with the rows of each hot key dealt over many slices by the column
     `spread_by`. `probe` names a cheaper frame with the same keys, if `rows` is costly to compute.
     """
-    hot = [] if _fits_broadcast(table) else hot_keys(rows if probe is None else probe, keys)
+    hot = [] if fits_broadcast(table) else hot_keys(rows if probe is None else probe, keys)
     if not hot:
         return join_on(rows, table, keys, how)
 
@@ -132,39 +133,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of an input too small to fill them all; leave a larger one alone.
-
-    Scans are split by bytes, which underrates input that takes much work per byte.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(scan) >= cores * _settings(scan).filesMaxPartitionBytes():
-        return scan
-    return scan.repartition(cores, by)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session gives a shuffle before merging small ones."""
-    return _settings(rows).numShufflePartitions()
-
-
 def _slices(rows: DataFrame) -> int:
     return _SLICES_PER_PARTITION * shuffle_partitions(rows)
 
 
 def _is_hot(hashes: Sequence[int]) -> Column:
     return F.expr(f"{_GROUP} IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself goes by. PySpark has no public call for it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _settings(rows: DataFrame) -> Any:
-    """The session's SQL settings, with sizes such as 10MB already parsed."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart import files
 from ledgermart.errors import SettingError
+from ledgermart.session import is_local
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -52,10 +53,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise SettingError("Set spark.checkpoint.dir to a folder that every executor can reach")

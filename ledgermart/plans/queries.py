@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart import files
+from ledgermart.marts.consistency import consistency_report
 from ledgermart.marts.products import read_categories
 from ledgermart.marts.star import MART_NAMES, Star
 from ledgermart.operators.reshape import stack
@@ -88,10 +89,12 @@ def run_summary_json(spark: SparkSession, data_dir: str, output: str | None = No
 
 def mart_read_back(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the marts as Parquet, open them by name and report their shapes."""
-    layout = Layout.at(spark, output)
-    with scratch_scope(spark):
-        publish_bundle(spark, _star(spark, data_dir).builders(), layout, "processed", csv=False)
-    return table_shapes(open_tables(spark, layout, "processed", MART_NAMES))
+    return table_shapes(_published_marts(spark, data_dir, output))
+
+
+def star_consistency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the marts as Parquet, and check their keys and totals against each other."""
+    return consistency_report(_published_marts(spark, data_dir, output))
 
 
 def bi_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -131,6 +134,15 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
     return Star.from_raw(read_export(spark, data_dir), regions, categories)
 
 
+def _published_marts(
+    spark: SparkSession, data_dir: str, output: str | None
+) -> dict[str, DataFrame]:
+    layout = Layout.at(spark, output)
+    with scratch_scope(spark):
+        publish_bundle(spark, _star(spark, data_dir).builders(), layout, "processed", csv=False)
+    return open_tables(spark, layout, "processed", MART_NAMES)
+
+
 def _summary_entries(spark: SparkSession, path: str) -> DataFrame:
     """Flatten the counts of a stored summary; a group of counts gives one entry for each."""
     document = spark.read.schema("qa_summary map<string, string>").json(path, multiLine=True)

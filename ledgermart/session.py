@@ -24,3 +24,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's own Spark process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.operators.skew import spread
+from ledgermart.operators.sizing import spread
 from ledgermart.sinks.layout import Layout
 from ledgermart.sources.landing import land_cell_texts, land_workbooks
 from ledgermart.sources.tables import read_table

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermart import files
+from ledgermart.session import is_local
 from ledgermart.sinks.keyed import DELETED, KeyedTable
 from ledgermart.sinks.parquet import read_parts
 
@@ -64,9 +65,8 @@ class AppendSink(StreamSink):
         self.partition_by = partition_by
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.stream.schema).parquet(self.table_path).select(
-            *self.stream.columns
-        )
+        stored = self.spark.read.schema(self.stream.schema).parquet(self.table_path)
+        return stored.select(*self.stream.columns)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.format("parquet").option("path", self.table_path)
@@ -99,9 +99,13 @@ class UpsertSink(StreamSink):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts. Those the user has set are kept."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

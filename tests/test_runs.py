@@ -8,9 +8,14 @@ import pytest
 
 from ledgermart.catalog import all_queries
 from ledgermart.cli import main
+from ledgermart.marts.consistency import consistency_report
 from ledgermart.marts.star import MART_NAMES
+from ledgermart.operators.staging import stage
 from ledgermart.plans import queries
 from ledgermart.quality.bundle import QA_TABLES
+from ledgermart.sinks.bundle import open_tables
+from ledgermart.sinks.layout import Layout
+from ledgermart.sinks.parquet import save
 from tests.compare import assert_matches_definition, assert_same_rows, defined_rows
 from tests.samples import data_folder, line, worked_lines
 from tests.workbook_samples import upload, workbook_of
@@ -80,6 +85,39 @@ def test_the_summary_names_the_source_and_every_file(rerun, messy_dir):
     assert sum(counts["fact_row_counts"].values()) == counts["deduped_row_count"]
 
 
+def test_the_published_star_passes_its_checks_and_answers_sql(spark, rerun, capsys):
+    assert main(["check", "--output", str(rerun)], spark) == 0
+    statement = "SELECT region FROM dim_country WHERE country_name = 'Ireland'"
+    assert main(["sql", "--output", str(rerun), statement], spark) == 0
+    assert "Western Europe" in capsys.readouterr().out
+
+
+def test_the_checks_find_each_kind_of_damage(spark, worked_dir, tmp_path):
+    assert queries.star_consistency(spark, worked_dir, tmp_path).where("violations > 0").isEmpty()
+    marts = open_tables(spark, Layout(str(tmp_path)), "processed", MART_NAMES)
+    damaged = {
+        **marts,
+        "dim_country": marts["dim_country"].union(marts["dim_country"].where("is_uk")),
+        "dim_customer": marts["dim_customer"].where("customer_id NOT IN ('1', '2')"),
+        "fact_return_lines": marts["fact_return_lines"].where("invoice_id != 'C1009'"),
+        "fact_daily_summary": marts["fact_daily_summary"].where("channel != 'app'"),
+    }
+    assert_same_rows(
+        consistency_report(damaged).where("violations > 0").collect(),
+        [
+            ("dim_country", "repeated_keys", 1),
+            ("dim_customer", "missing_keys", 2),
+            ("dim_product", "line_counts_differ", 1),
+            ("fact_daily_summary", "returns_differ", 1),
+            ("fact_daily_summary", "sales_differ", 1),
+            ("dim_category_metrics", "sales_differ", 1),
+        ],
+    )
+
+    save(stage(damaged["dim_customer"]), str(tmp_path), "processed", "dim_customer")
+    assert main(["check", "--output", str(tmp_path)], spark) == 1
+
+
 def test_workbooks_give_the_star_of_their_lines_however_they_are_split(spark, worked_dir, tmp_path):
     lines = worked_lines()
     uploads = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.catalog import all_queries
 from ledgermart.cleaning.audited import settle
-from ledgermart.operators import skew
+from ledgermart.operators import sizing, skew
 from ledgermart.operators.staging import stage
 from ledgermart.sources.tables import read_export
 from ledgermart.streaming.jobs import thin_out_copies
@@ -146,3 +146,19 @@ def test_reports_read_only_the_columns_they_need(spark, messy_dir, capsys):
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir()))
     assert all(f"{shared}/" in name for name in stage(spark.range(3)).inputFiles())
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_user_has(spark, configure, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda _: 2**36)
+    configure({setting: "5"})
+    sizing.size_shuffles_for(spark.range(1))
+    assert spark.conf.get(setting) == "5"
+    spark.conf.unset(setting)
+    sizing.size_shuffles_for(spark.range(1))
+    assert spark.conf.get(setting) == "4096"
+
+
+def test_a_top_ten_is_cut_down_before_it_is_shuffled(spark, messy_dir, capsys):
+    plan = plan_of(QUERIES["top_products_by_category"](spark, messy_dir), capsys)
+    assert steps(plan, "WindowGroupLimit") == 2
