@@ -113,9 +113,11 @@ def near_descriptions(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def _description_uses(lines: DataFrame, rules: Rules) -> DataFrame:
     """The `rows` of each clean code and clean `description` that is no placeholder."""
     spellings = with_clean_code(lines.groupBy("stock_code", "description").count())
+    # Filtering by placeholder would be pushed down to the lines, and clean each of them.
+    real_rows = F.sum(F.when(~F.col("is_description_placeholder"), F.col("count")))
     return (
         with_clean_description(spellings, rules)
-        .where(~F.col("is_description_placeholder"))
         .groupBy(F.col("description_norm").alias("description"), CODE)
-        .agg(F.sum("count").alias("rows"))
+        .agg(real_rows.alias("rows"))
+        .where(F.col("rows") > 0)
     )

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from ledgermart.errors import InconsistentStarError, LedgerError
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import CustomerMart, DailySummaryMart, keep_current
 from ledgermart.marts.consistency import consistency_report
+from ledgermart.marts.facts import LINE_FACTS
 from ledgermart.marts.products import read_categories
 from ledgermart.marts.star import MART_NAMES
 from ledgermart.operators.sizing import size_shuffles_for
@@ -92,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--sheet", default=SHEET_NAME, help="sheet that holds the lines")
     run.add_argument("--strict", action="store_true", help="fail on a rejected workbook or row")
     run.add_argument("--no-csv", action="store_true", help="write Parquet only")
+    run.add_argument("--by-month", action="store_true", help="partition the line facts by month")
 
     command(_audit, inputs, outputs, rules)
     command(_check, outputs)
@@ -110,10 +113,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the audited layer, the marts, the QA tables and a summary."""
+    partitions = dict.fromkeys(LINE_FACTS, "year_month") if options.by_month else {}
     run = StarRun(
         category_rules=read_table(spark, options.data, "category_rules"),
         country_regions=read_table(spark, options.data, "country_regions"),
-        layout=_layout(options),
+        layout=replace(_layout(options), partitions=partitions),
         rules=_rules(spark, options),
         csv=not options.no_csv,
     )

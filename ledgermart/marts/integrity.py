@@ -15,6 +15,7 @@ from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import COUNTRY, country_spellings, refuse_countries
 from ledgermart.marts.customers import CUSTOMER
 from ledgermart.operators.reshape import labelled_rows, stack
+from ledgermart.operators.skew import join_on
 from ledgermart.rules import DEFAULT_RULES, Rules
 
 DIMENSION_KEYS = {
@@ -73,7 +74,8 @@ def missing_keys(
         )
         for name, key in DIMENSION_KEYS.items()
     )
-    missing = used.join(known, ["dimension", "missing_key"], "left_anti")
+    # A plain join would push a null check, and with it the cleaning, below each `distinct`.
+    missing = join_on(used, known, ["dimension", "missing_key"], "left_anti")
     if strict:
         countries = missing.where(F.col("dimension") == "dim_country")
         refuse_countries(countries.select(F.col("missing_key").alias(COUNTRY)))

@@ -52,10 +52,10 @@ def frequent_pairs(
     known = lookup(contents, items.drop("baskets"), ["item"], spread_by="basket", how="inner")
     members = lookup(known, large, ["basket"], spread_by="id", probe=contents)
 
-    if large.where(size > oversized_items).isEmpty():
+    oversized = size > oversized_items
+    if large.where(oversized).isEmpty():
         counted = _count_in_tiles(members.withColumn("spare", F.lit(0)), tile_items)
     else:
-        oversized = size > oversized_items
         counted = _count_with_prefixes(stage(members), oversized, min_baskets, tile_items)
 
     pairs = stage(counted.where(F.col("shared") >= min_baskets).select("a", "b", "shared"))
@@ -81,7 +81,8 @@ def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
 def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     """Per pair of ids a < b: the baskets `shared` among these rows, and the lesser `spare`.
 
-    A basket's items are hashed into strips, and a tile is where two strips cross.
+    An item's `spare` is the number of baskets it sits out. A basket's items are hashed into strips
+    of about `tile_items`, and a tile is where two strips cross, so no collected list outgrows two.
     """
     strips = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1)).cast("int")
     own, other = F.col("strip"), F.col("other")
@@ -100,10 +101,12 @@ def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
         .agg(F.collect_list(F.struct("id", "spare", "strip")).alias("entries"))
     )
     x, y = F.col("x"), F.col("y")
+    # Two items of one strip meet in all its tiles, but count only where it crosses itself.
+    belongs_here = x["strip"] + y["strip"] == F.col("low") + F.col("high")
     return (
         tiles.withColumn("x", F.explode("entries"))
         .withColumn("y", F.explode("entries"))
-        .where((x["id"] < y["id"]) & (x["strip"] + y["strip"] == F.col("low") + F.col("high")))
+        .where((x["id"] < y["id"]) & belongs_here)
         .groupBy(x["id"].alias("a"), y["id"].alias("b"))
         .agg(F.count("*").alias("shared"), F.max(F.least(x["spare"], y["spare"])).alias("spare"))
     )

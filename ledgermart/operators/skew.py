@@ -126,6 +126,11 @@ def lookup(
     return join_on(dealt.drop(_GROUP), copied.drop(_GROUP), [*keys, _SALT], how).drop(_SALT)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose key is in a table of keys: a `lookup` that adds no columns."""
+    return lookup(rows, keys, keys.columns, spread_by=spread_by, how="left_semi")
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null equals null. The result holds the keys of `left`."""
     aliases = {key: f"_right_{key}" for key in keys}

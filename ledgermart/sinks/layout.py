@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,8 @@ class Layout:
     audit: str = "data/audit"
     sheets: str = "data/sheets"
     summary: str = "reports/run_summary.json"
+    # The tables whose Parquet files lie in a folder per value of a column.
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Layout:

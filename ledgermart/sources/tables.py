@@ -40,7 +40,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one of the input tables with its declared columns."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), TABLE_TYPES[name])
+    path = files.first_existing(spark, [table_path(data_dir, name)])
+    return conform(spark.read.parquet(path), TABLE_TYPES[name])
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, because each changes the session's settings while it does.
+_STARTING = Lock()
+
 
 class StreamSink(ABC):
     """A stream together with the folder that it maintains."""
@@ -40,7 +44,7 @@ class StreamSink(ABC):
         """Start the stream. It looks for input `every` interval, or stops once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self.progress_path).trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.start()
 
     def drain(self) -> DataFrame:

@@ -47,13 +47,15 @@ def defined_frame(name: str, data_dir) -> pd.DataFrame:
         return connection.sql(definition(name)).df()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir) -> None:
-    """The result has the columns, types and rows of the named SQL definition."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir) -> int:
+    """The result has the columns, types and rows of the named definition. Returns their number."""
     with connect(data_dir) as connection:
         expected = connection.sql(definition(name))
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

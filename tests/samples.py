@@ -210,7 +210,7 @@ def worked_lines() -> list[dict]:
 
 
 def messy_lines(count: int, seed: int) -> list[dict]:
-    """Shuffled lines whose row ids have gaps and start below zero. A tenth are copies."""
+    """Shuffled lines whose row ids have gaps and start below zero. Some are copies or rare."""
     chance = random.Random(seed)
     lines = []
     for _ in range(count):
@@ -218,6 +218,8 @@ def messy_lines(count: int, seed: int) -> list[dict]:
             name: chance.choice((_AWKWARD if chance.random() < 0.15 else _ORDINARY)[name])
             for name in RAW_COLUMNS
         }
+        if chance.random() < 0.03:
+            values["stock_code"] = f"rare {chance.randrange(1000)}"
         if lines and chance.random() < 0.1:
             values = {**chance.choice(lines), "rnd": values["rnd"]}
         lines.append(values)

@@ -55,12 +55,15 @@ def test_worked_customers(worked):
 
 
 def test_worked_return_rates(worked):
-    assert [tuple(row) for row in worked["dim_category_metrics"]] == [
-        ("Kitchen", 55.0, 25.0, 1, 45.45),
-        ("Lighting", 5.0, 5.0, 1, 100.0),
-        ("Other", 1.0, -2.0, 2, -200.0),
-        ("Storage", 6.0, 6.0, 1, 100.0),
-    ]
+    assert_same_rows(
+        worked["dim_category_metrics"],
+        [
+            ("Kitchen", 55.0, 25.0, 1, 45.45),
+            ("Lighting", 5.0, 5.0, 1, 100.0),
+            ("Other", 1.0, -2.0, 2, -200.0),
+            ("Storage", 6.0, 6.0, 1, 100.0),
+        ],
+    )
 
 
 def test_invoice_totals_stay_within_each_fact(worked):

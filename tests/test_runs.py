@@ -61,6 +61,7 @@ def test_both_formats_hold_the_same_number_of_records(rerun, layer, name):
         ("qa/line_type_summary", "-row_count"),
         ("processed/fact_daily_summary", "invoice_date country_name channel product_category"),
         ("processed/dim_country", "country_name"),
+        ("processed/dim_category_metrics", "product_category"),
     ],
 )
 def test_summaries_are_stored_in_reading_order(rerun, table, order):
@@ -140,12 +141,14 @@ def test_the_command_line_runs_on_a_folder_of_files_with_own_rules(spark, empty_
 
     arguments = ["run", "--data", empty_dir, "--output", root, "--rules", tmp_path / "rules.json"]
     arguments += ["--workbooks", tmp_path / "absent", inbox, "--strict"]
-    arguments += ["--no-csv", "--processed-dir", "marts"]
+    arguments += ["--no-csv", "--by-month", "--processed-dir", "marts"]
     assert main(list(map(str, arguments)), spark) == 0
     counts = json.loads((root / SUMMARY).read_text())["qa_summary"]["line_type_counts"]
     assert counts == {"cancelled_sale": 2, "shipping": 1}
     written = {path.name for path in (root / "marts").iterdir()}
     assert written == {f"{name}.parquet" for name in MART_NAMES}
+    assert (root / "marts/fact_service_lines.parquet/year_month=2024-01").is_dir()
+    assert main(["check", "--output", str(root), "--processed-dir", "marts"], spark) == 0
 
 
 def test_a_missing_source_exits_with_1_and_names_the_places(spark, empty_dir, tmp_path, caplog):

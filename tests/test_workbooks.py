@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from ledgermart.errors import RejectedInputError, SourceNotFoundError
+from ledgermart.files import first_existing
 from ledgermart.schema import RAW_COLUMNS
 from ledgermart.sources.queries import typed_coercion, workbook_ingest, workbook_validation
-from ledgermart.sources.workbooks import SHEET_NAME, as_export, first_existing
+from ledgermart.sources.workbooks import SHEET_NAME, as_export
 from tests.compare import assert_same_rows
 from tests.samples import data_folder, line, messy_lines, numbered
 from tests.workbook_samples import (
