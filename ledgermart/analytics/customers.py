@@ -7,28 +7,43 @@ from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
 from ledgermart.functions.dates import invoice_day, month_number, year_month
-from ledgermart.functions.money import cents_total, from_micros, micros
-from ledgermart.marts.customers import ANONYMOUS_TIER, CUSTOMER
+from ledgermart.functions.money import cents_total, from_micros, micros, money_sum
+from ledgermart.marts.customers import (
+    ANONYMOUS_TIER,
+    CUSTOMER,
+    customer_revenues,
+    exact_quartiles,
+    tier,
+)
 from ledgermart.marts.facts import booked_micros
 from ledgermart.operators.skew import lookup
 from ledgermart.operators.staging import stage
-from ledgermart.schema import RETURN, ROW_ID, SALE, TRADE_TYPES
-
-
-def tier_contribution(settled: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Each tier's buyers, orders, sales, returns and share of sales, quarter by quarter."""
-    trade = settled.where(is_type(*TRADE_TYPES) & F.col("invoice_date").isNotNull())
-    tier_of = tiers.select(F.col(CUSTOMER).alias("customer_id_norm"), "customer_tier")
-    period = ("year", "quarter")
-    invoices = (
-        lookup(trade, tier_of, ["customer_id_norm"], spread_by=ROW_ID)
-        .fillna({"customer_tier": ANONYMOUS_TIER})
-        .withColumns({"year": F.year(invoice_day()), "quarter": F.quarter(invoice_day())})
-        .groupBy(*period, "customer_tier", "customer_id_norm", "invoice", "line_type")
-        .agg(F.sum(booked_micros()).alias("booked"))
+from ledgermart.schema import RETURN, SALE, TRADE_TYPES
+
+
+def tier_contribution(settled: DataFrame) -> DataFrame:
+    """Each tier's buyers, orders, sales, returns and share of sales, quarter by quarter.
+
+    The tiers are those of the customer dimension, from the revenue of the whole period.
+    """
+    period, buyer = ("year", "quarter"), "customer_id_norm"
+    invoices = stage(
+        settled.withColumns({"year": F.year(invoice_day()), "quarter": F.quarter(invoice_day())})
+        .groupBy(*period, buyer, "is_anonymous_customer", "invoice", "line_type")
+        .agg(
+            money_sum(F.col("line_amount")).alias("line_amount"),
+            F.sum(booked_micros()).alias("booked"),
+        )
+    )
+    revenues = stage(customer_revenues(invoices))
+    tiers = revenues.select(CUSTOMER, tier(exact_quartiles(revenues))).toDF(buyer, "customer_tier")
+
+    trade = invoices.where(is_type(*TRADE_TYPES) & F.col("year").isNotNull())
+    tiered = lookup(trade, tiers, [buyer], spread_by="invoice").fillna(
+        {"customer_tier": ANONYMOUS_TIER}
     )
-    totals = invoices.groupBy(*period, "customer_tier").agg(
-        F.count_distinct(F.when(is_type(SALE), F.col("customer_id_norm"))).alias("buyers"),
+    totals = tiered.groupBy(*period, "customer_tier").agg(
+        F.count_distinct(F.when(is_type(SALE), F.col(buyer))).alias("buyers"),
         F.count_distinct(F.when(is_type(SALE), F.col("invoice"))).alias("order_count"),
         cents_total(F.col("booked"), is_type(SALE)).alias("sales_amount"),
         cents_total(-F.col("booked"), is_type(RETURN)).alias("returns_amount"),

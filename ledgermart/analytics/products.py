@@ -10,7 +10,6 @@ from ledgermart.cleaning.names import CODE, NAME
 from ledgermart.cleaning.normalize import with_clean_code, with_clean_description
 from ledgermart.functions.money import cents_total, from_micros, to_cents
 from ledgermart.marts.products import CATEGORY
-from ledgermart.marts.summaries import product_trade
 from ledgermart.operators.components import connected_components
 from ledgermart.operators.cooccurrence import frequent_pairs
 from ledgermart.operators.edits import one_edit_pairs
@@ -20,15 +19,11 @@ from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import SALE, TRADE_TYPES
 
 
-def best_sellers(settled: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
-    """The products of each category with the highest revenue net of returns."""
+def best_sellers(trade: DataFrame, top: int = 10) -> DataFrame:
+    """Of `traded_products`, those of each category with the highest revenue net of returns."""
     sold, returned = F.col("sold"), F.col("returned")
-    sellers = stage(
-        product_trade(settled)
-        .where(F.col("sale_lines") > 0)
-        .join(products.select(CODE, NAME, CATEGORY), CODE)
-        .withColumn("net_revenue", to_cents(from_micros(sold + returned)))
-    )
+    net = to_cents(from_micros(sold + returned))
+    sellers = stage(trade.where(F.col("sale_lines") > 0).withColumn("net_revenue", net))
     category_sales = sellers.groupBy(CATEGORY).agg(cents_total(sold).alias("category_sales"))
     # Spark keeps each task's best rows per category before it shuffles for this window.
     ranking = Window.partitionBy(CATEGORY).orderBy(F.desc("net_revenue"), CODE)

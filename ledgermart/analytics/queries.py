@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.analytics import customers, products, returns, revenue, rollups
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.duplicates import first_copies
-from ledgermart.cleaning.names import PROFILE_INPUTS, product_names
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_dimension, country_spellings
-from ledgermart.marts.customers import customer_revenues, exact_quartiles, identified, with_tiers
-from ledgermart.marts.products import categorize, read_categories
+from ledgermart.marts.customers import identified
+from ledgermart.marts.products import read_categories
 from ledgermart.marts.star import Star
+from ledgermart.marts.summaries import traded_products
 from ledgermart.operators.staging import scratch_scope, stage
-from ledgermart.schema import ROW_ID
 from ledgermart.sinks.parquet import save
 from ledgermart.sources.tables import read_export, read_table
 
@@ -55,10 +54,7 @@ def approx_distinct_rollup(
 
 def customer_tier_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each quarter's business comes from each tier and from anonymous buyers."""
-    needed = ("customer_id_norm", "is_anonymous_customer", "invoice", "invoice_date", "line_type")
-    lines = stage(settle(read_export(spark, data_dir)).select(ROW_ID, *needed, "line_amount"))
-    revenues = stage(customer_revenues(lines))
-    return customers.tier_contribution(lines, with_tiers(revenues, exact_quartiles(revenues)))
+    return customers.tier_contribution(settle(read_export(spark, data_dir)))
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +74,8 @@ def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products of each category with the highest revenue net of returns."""
-    lines = stage(settle(read_export(spark, data_dir)).select(*PROFILE_INPUTS, "line_amount"))
-    categorized = categorize(product_names(lines), read_categories(spark, data_dir))
-    return products.best_sellers(lines, categorized)
+    trade = traded_products(settle(read_export(spark, data_dir)), read_categories(spark, data_dir))
+    return products.best_sellers(trade)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

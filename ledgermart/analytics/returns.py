@@ -9,7 +9,7 @@ from ledgermart.cleaning.classify import is_type
 from ledgermart.cleaning.names import CODE
 from ledgermart.functions.counting import holds
 from ledgermart.functions.dates import invoice_day
-from ledgermart.operators.skew import lookup
+from ledgermart.operators.skew import having_keys, lookup
 from ledgermart.operators.staging import stage
 from ledgermart.schema import RETURN, ROW_ID, SALE, TRADE_TYPES
 
@@ -19,17 +19,20 @@ _KEY = ("customer_id", CODE, "day")
 def match_returns(settled: DataFrame) -> DataFrame:
     """For each return, the customer's latest sale of that code on or before its day, if any.
 
-    This as-of join never pairs returns with all earlier sales. Lines shrink to one row per
-    customer, code and day, and the last sale is carried forward over those days.
+    This as-of join never pairs returns with all earlier sales. The lines of what a customer has
+    returned shrink to one row per code and day, and the last sale is carried forward over those.
     """
     trade = stage(
         settled.where(is_type(*TRADE_TYPES))
         .withColumn("day", invoice_day())
         .select(ROW_ID, *_KEY, "quantity", "price", "line_type")
     )
+    returns = trade.where(is_type(RETURN))
+    returned = stage(returns.select("customer_id", CODE).dropna().distinct())
+
     sale_row = F.when(is_type(SALE), F.col(ROW_ID))
     days = (
-        trade.dropna(subset=_KEY)
+        having_keys(trade.dropna(subset=_KEY), returned, spread_by=ROW_ID)
         .groupBy(*_KEY)
         .agg(
             F.bool_or(is_type(RETURN)).alias("has_return"),
@@ -48,7 +51,7 @@ def match_returns(settled: DataFrame) -> DataFrame:
 
     sale = F.col("sale")
     in_full = (F.col("quantity") == -sale["quantity"]) & (F.col("price") == sale["price"])
-    return lookup(trade.where(is_type(RETURN)), latest, _KEY, spread_by=ROW_ID).select(
+    return lookup(returns, latest, _KEY, spread_by=ROW_ID).select(
         F.col(ROW_ID).alias("return_row"),
         sale[ROW_ID].alias("sale_row"),
         F.datediff("day", sale["day"]).alias("days_to_return"),

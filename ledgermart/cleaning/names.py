@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
@@ -22,69 +22,66 @@ NAME = "product_name_canonical"
 PROFILE_INPUTS = (CODE, "description", "invoice_date", "line_type")
 
 
-def ballots(settled: DataFrame, weight: int = 1) -> DataFrame:
+def product_profiles(
+    settled: DataFrame, rules: Rules = DEFAULT_RULES, summing: Sequence[str] = ()
+) -> DataFrame:
+    """One row per code, the null code included, with its activity and its elected name.
+
+    `summing` names columns of the lines to add up per code in the same pass.
+    """
+    return elect(tally(ballots(settled, summing=summing), summing), rules, summing)
+
+
+def product_names(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Just the code and its elected name."""
+    return product_profiles(settled, rules).select(CODE, NAME)
+
+
+def ballots(settled: DataFrame, weight: int = 1, summing: Sequence[str] = ()) -> DataFrame:
     """Each line as a vote for its description. A weight of -1 takes an earlier vote back."""
     return settled.select(
         CODE,
         "description",
-        F.lit(weight).cast("bigint").alias("lines"),
-        (is_type(*TRADE_TYPES).cast("bigint") * weight).alias("trade_lines"),
-        invoice_day().alias("first_day"),
-        invoice_day().alias("last_day"),
+        F.lit(weight).cast("bigint").alias("line_count"),
+        (is_type(*TRADE_TYPES).cast("bigint") * weight).alias("trade_line_count"),
+        invoice_day().alias("first_seen_date"),
+        invoice_day().alias("last_seen_date"),
+        *summing,
     )
 
 
-def tally(votes: DataFrame, per: Sequence[str] = ("description",)) -> DataFrame:
+def tally(votes: DataFrame, summing: Sequence[str] = ()) -> DataFrame:
     """Add up `ballots`, or earlier tallies, per code and description as it was typed."""
-    return votes.groupBy(CODE, *per).agg(
-        F.sum("lines").alias("lines"),
-        F.sum("trade_lines").alias("trade_lines"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
+    return votes.groupBy(CODE, "description").agg(*_combined(summing))
 
 
-def elect(spellings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """From a `tally`: one row per code, the null code included, with its activity and name.
+def elect(
+    spellings: DataFrame, rules: Rules = DEFAULT_RULES, summing: Sequence[str] = ()
+) -> DataFrame:
+    """Pick each code's name from a `tally`.
 
     Placeholders cannot win. Sales and returns decide if they cast a vote (`name_source` trade),
     otherwise all lines do (fallback). A tie goes to the smallest description. Without a vote,
     or without a code, the name is unknown (none).
     """
-    variants = _variants(spellings, rules)
-    untraded = F.col("trade_lines") == 0
-    standing = F.struct(
-        untraded.alias("untraded"),
-        (-F.when(untraded, F.col("lines")).otherwise(F.col("trade_lines"))).alias("minus_votes"),
-        F.col("description_norm").alias("name"),
-    )
+    untraded = F.col("trade_line_count") == 0
+    votes = F.when(untraded, F.col("line_count")).otherwise(F.col("trade_line_count"))
+    standing = F.struct(untraded.alias("untraded"), (-votes).alias("behind"), "description_norm")
     eligible = F.col(CODE).isNotNull() & ~F.col("is_description_placeholder")
-    products = variants.groupBy(CODE).agg(
-        F.count("description_norm").alias("description_variant_count"),
-        F.sum("lines").alias("source_row_count"),
-        F.min("first_day").alias("first_seen_date"),
-        F.max("last_day").alias("last_seen_date"),
-        F.min(F.when(eligible, standing)).alias("winner"),
-    )
-    winner = F.col("winner")
+    winner = F.min(F.when(eligible, standing))
     source = F.when(winner.isNull(), "none").when(winner["untraded"], "fallback").otherwise("trade")
-    return products.withColumns(
-        {
-            NAME: F.coalesce(winner["name"], F.lit(UNKNOWN_PRODUCT)),
-            "name_source": source,
-            "vote_count": F.coalesce(-winner["minus_votes"], F.lit(0)),
-        }
-    ).drop("winner")
-
-
-def product_profiles(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Hold the election among settled lines."""
-    return elect(tally(ballots(settled)), rules)
-
-
-def product_names(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Just the code and its elected name."""
-    return product_profiles(settled, rules).select(CODE, NAME)
+    return (
+        _variants(spellings, rules, summing)
+        .groupBy(CODE)
+        .agg(
+            F.coalesce(winner["description_norm"], F.lit(UNKNOWN_PRODUCT)).alias(NAME),
+            source.alias("name_source"),
+            F.coalesce(-winner["behind"], F.lit(0)).alias("vote_count"),
+            F.count("description_norm").alias("description_variant_count"),
+            *_combined(summing),
+        )
+        .withColumnRenamed("line_count", "source_row_count")
+    )
 
 
 def outvoted_descriptions(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -93,14 +90,7 @@ def outvoted_descriptions(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     names = elect(spellings, rules).select(CODE, NAME)
     variants = _variants(spellings, rules).where(F.col(CODE).isNotNull())
     named = lookup(variants, names, [CODE], spread_by="description_norm", probe=spellings)
-    return named.where(F.col("description_norm") != F.col(NAME)).withColumnsRenamed(
-        {
-            "lines": "line_count",
-            "trade_lines": "trade_line_count",
-            "first_day": "first_seen_date",
-            "last_day": "last_seen_date",
-        }
-    )
+    return named.where(F.col("description_norm") != F.col(NAME))
 
 
 def with_product_names(
@@ -111,7 +101,19 @@ def with_product_names(
     return named.fillna({NAME: UNKNOWN_PRODUCT})
 
 
-def _variants(spellings: DataFrame, rules: Rules) -> DataFrame:
+def _variants(spellings: DataFrame, rules: Rules, summing: Sequence[str] = ()) -> DataFrame:
     """A tally per clean description. Cleaning spellings is far cheaper than cleaning lines."""
-    cleaned = with_clean_description(spellings, rules)
-    return tally(cleaned, per=("description_norm", "is_description_placeholder"))
+    return (
+        with_clean_description(spellings, rules)
+        .groupBy(CODE, "description_norm", "is_description_placeholder")
+        .agg(*_combined(summing))
+    )
+
+
+def _combined(summing: Sequence[str]) -> list[Column]:
+    """Aggregates that merge ballots or tallies and keep their column names."""
+    return [
+        *(F.sum(name).alias(name) for name in ("line_count", "trade_line_count", *summing)),
+        F.min("first_seen_date").alias("first_seen_date"),
+        F.max("last_seen_date").alias("last_seen_date"),
+    ]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.audited import settle
-from ledgermart.cleaning.names import CODE, NAME, PROFILE_INPUTS, product_names, product_profiles
+from ledgermart.cleaning.names import CODE, product_names, product_profiles
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts import customers
 from ledgermart.marts.calendar import date_dimension
@@ -21,7 +21,7 @@ from ledgermart.marts.facts import RETURNS_FACT, SALES_FACT, SERVICE_FACT
 from ledgermart.marts.integrity import dimension_keys, missing_keys
 from ledgermart.marts.products import Category, categorize, product_dimension, read_categories
 from ledgermart.marts.star import Star
-from ledgermart.marts.summaries import category_metrics
+from ledgermart.marts.summaries import category_metrics, traded_products
 from ledgermart.operators.staging import scratch_scope, stage
 from ledgermart.sinks.parquet import save
 from ledgermart.sources.tables import read_export, read_table
@@ -78,16 +78,14 @@ def dim_category_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the return rate of each category, net of flagged, repeated and cancelled lines."""
-    with scratch_scope(spark):
-        lines = stage(settle(read_export(spark, data_dir)).select(*PROFILE_INPUTS, "line_amount"))
-        products = categorize(product_names(lines), read_categories(spark, data_dir))
-        return _publish(category_metrics(lines, products), output, "dim_category_metrics")
+    trade = traded_products(settle(read_export(spark, data_dir)), read_categories(spark, data_dir))
+    return _publish(category_metrics(trade), output, "dim_category_metrics")
 
 
 def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that the keywords in its name give each code."""
     names = product_names(settle(read_export(spark, data_dir))).where(F.col(CODE).isNotNull())
-    return categorize(names.select(CODE, NAME), read_categories(spark, data_dir))
+    return categorize(names, read_categories(spark, data_dir))
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

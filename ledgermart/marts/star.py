@@ -16,7 +16,7 @@ from ledgermart.marts.countries import country_dimension, require_known_countrie
 from ledgermart.marts.customers import customer_dimension
 from ledgermart.marts.facts import LINE_FACTS, line_fact
 from ledgermart.marts.products import Category, product_dimension
-from ledgermart.marts.summaries import category_metrics, daily_summary
+from ledgermart.marts.summaries import category_metrics, daily_summary, trade_of
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import for_each, together
 from ledgermart.rules import DEFAULT_RULES, Rules
@@ -107,7 +107,7 @@ class Star:
             "dim_customer": lambda: customer_dimension(self.lines, self.rules),
             "dim_date": lambda: date_dimension(self.lines),
             "dim_country": lambda: self.countries,
-            "dim_category_metrics": lambda: category_metrics(self.lines, self.products),
+            "dim_category_metrics": lambda: category_metrics(trade_of(self.products, self.lines)),
         }
         return builders[name]()
 

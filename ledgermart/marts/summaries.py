@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
-from ledgermart.cleaning.names import CODE
+from ledgermart.cleaning.names import CODE, NAME, product_profiles
 from ledgermart.functions.counting import total
 from ledgermart.functions.dates import invoice_day, year_month
 from ledgermart.functions.money import cents_total, to_cents
 from ledgermart.marts.countries import COUNTRY, with_region
 from ledgermart.marts.facts import booked_micros
-from ledgermart.marts.products import CATEGORY, with_category
+from ledgermart.marts.products import CATEGORY, Category, categorize, with_category
 from ledgermart.operators.skew import join_on
-from ledgermart.schema import CANCELLED, OTHER, RETURN, ROW_ID, SALE, TRADE_TYPES
+from ledgermart.rules import DEFAULT_RULES, Rules
+from ledgermart.schema import CANCELLED, RETURN, ROW_ID, SALE
 
 DAILY_KEY = ("invoice_date", COUNTRY, "channel", CATEGORY)
+TRADE_COLUMNS = ("sale_lines", "return_lines", "sold", "returned")
 
 # What `daily_summary` reads from settled lines.
 DAILY_INPUTS = (
@@ -76,25 +80,40 @@ def daily_summary(settled: DataFrame, products: DataFrame, countries: DataFrame)
     return with_region(dated, countries, spread_by="invoice_date")
 
 
-def product_trade(settled: DataFrame) -> DataFrame:
-    """Per traded code: its sale and return lines, and their signed amounts in millionths."""
-    return (
-        settled.where(is_type(*TRADE_TYPES))
-        .groupBy(CODE)
-        .agg(
-            F.count_if(is_type(SALE)).alias("sale_lines"),
-            F.count_if(is_type(RETURN)).alias("return_lines"),
-            total(booked_micros(), is_type(SALE)).alias("sold"),
-            total(booked_micros(), is_type(RETURN)).alias("returned"),
-        )
+def with_trade(settled: DataFrame) -> DataFrame:
+    """Add the `TRADE_COLUMNS`: what a line adds to sales and returns, in lines and millionths."""
+    sale, back = is_type(SALE), is_type(RETURN)
+    return settled.withColumns(
+        {
+            "sale_lines": sale.cast("int"),
+            "return_lines": back.cast("int"),
+            "sold": F.when(sale, booked_micros()).otherwise(0),
+            "returned": F.when(back, booked_micros()).otherwise(0),
+        }
     )
 
 
-def category_metrics(settled: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, returns and return rate of each category that has a sale or a return."""
-    traded = join_on(product_trade(settled), products.select(CODE, CATEGORY), [CODE], "left")
+def traded_products(
+    settled: DataFrame, categories: Sequence[Category], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each code's name, category and `TRADE_COLUMNS`, from a single pass over the lines."""
+    profiles = product_profiles(with_trade(settled), rules, summing=TRADE_COLUMNS)
+    return categorize(profiles, categories, rules).select(CODE, NAME, CATEGORY, *TRADE_COLUMNS)
+
+
+def trade_of(products: DataFrame, settled: DataFrame) -> DataFrame:
+    """The `TRADE_COLUMNS` of each code, for products that are already named and categorized."""
+    sums = with_trade(settled).groupBy(CODE).sum(*TRADE_COLUMNS).toDF(CODE, *TRADE_COLUMNS)
+    return join_on(products, sums, [CODE], "inner")
+
+
+def category_metrics(trade: DataFrame) -> DataFrame:
+    """Revenue, returns and return rate of each category that has a sale or a return.
+
+    `trade` is the result of `traded_products` or of `trade_of`.
+    """
     totals = (
-        traded.fillna({CATEGORY: OTHER})
+        trade.where(F.col("sale_lines") + F.col("return_lines") > 0)
         .groupBy(CATEGORY)
         .agg(
             cents_total(F.col("sold")).alias("category_revenue_total"),
