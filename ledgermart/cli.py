@@ -28,7 +28,7 @@ from ledgermart.sinks.bundle import open_tables
 from ledgermart.sinks.layout import Layout
 from ledgermart.sinks.parquet import write_parquet
 from ledgermart.sources.tables import read_export, read_table, table_path
-from ledgermart.sources.workbooks import SHEET_NAME
+from ledgermart.sources.workbooks import SHEET_NAME, read_workbooks
 
 log = logging.getLogger("ledgermart")
 
@@ -122,6 +122,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         csv=not options.no_csv,
     )
     if options.workbooks:
+        size_shuffles_for(read_workbooks(spark, files.first_existing(spark, options.workbooks)))
         run.from_workbooks(options.workbooks, options.sheet, options.strict)
     else:
         run.from_lines(_export(spark, options), table_path(options.data, "invoice_lines"))

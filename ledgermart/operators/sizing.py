@@ -26,24 +26,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def size_shuffles_for(lines: DataFrame) -> None:
-    """Fit the session's shuffles to a stored table of lines, unless the user has sized them."""
-    spark = lines.sparkSession
+def size_shuffles_for(source: DataFrame) -> None:
+    """Fit the session's shuffles to a job's stored input, unless the user has sized them."""
+    spark = source.sparkSession
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        by_size = min(estimated_bytes(lines) // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        by_size = min(estimated_bytes(source) // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
         by_cores = 2 * spark.sparkContext.defaultParallelism
         spark.conf.set("spark.sql.shuffle.partitions", max(by_size, by_cores))
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of an input too small to fill them all; leave a larger one alone.
+def fills_cores(scan: DataFrame) -> bool:
+    """Whether the input is large enough to give every core a full split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(scan) >= cores * _settings(scan).filesMaxPartitionBytes()
 
-    Scans are split by bytes, which underrates input that takes much work per byte.
-    """
+
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of a small input that takes much work per byte."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) >= cores * _settings(scan).filesMaxPartitionBytes():
-        return scan
-    return scan.repartition(cores, by)
+    return scan if fills_cores(scan) else scan.repartition(cores, by)
 
 
 def _settings(rows: DataFrame) -> Any:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.operators.sizing import spread
 from ledgermart.sinks.layout import Layout
 from ledgermart.sources.landing import land_cell_texts, land_workbooks
 from ledgermart.sources.tables import read_table
-from ledgermart.sources.workbooks import validate
+from ledgermart.sources.workbooks import share_out, validate
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each uploaded workbook for the expected sheet and columns."""
-    return validate(spread(read_table(spark, data_dir, "workbook_files"), "file_path"))
+    return validate(share_out(read_table(spark, data_dir, "workbook_files")))
 
 
 def workbook_ingest(

@@ -29,7 +29,7 @@ from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import FLAG, OTHER, RAW_COLUMNS, RETURN, SALE, TRADE_TYPES
 from ledgermart.sinks.keyed import DELETED
 from ledgermart.sources.coercion import REJECTED_FOR
-from ledgermart.sources.workbooks import SHEET_NAME, decode
+from ledgermart.sources.workbooks import SHEET_NAME, decode, share_out
 from ledgermart.streaming.sinks import AppendSink, UpsertSink
 
 OUTCOME = "outcome"
@@ -46,7 +46,7 @@ def workbook_landing(workbooks: DataFrame, folder: str, sheet: str = SHEET_NAME)
         .when(F.col(REJECTED_FOR).isNull(), "invoice_lines")
         .otherwise("rejected_rows")
     )
-    decoded = decode(workbooks.dropDuplicates(["file_path"]), sheet)
+    decoded = decode(share_out(workbooks.dropDuplicates(["file_path"])), sheet)
     return AppendSink(decoded.withColumn(OUTCOME, outcome), folder, partition_by=[OUTCOME])
 
 

@@ -75,7 +75,8 @@ def test_each_destination_has_its_own_folder(spark, tmp_path):
     assert folders == {"sales", "returns", "service", "quarantine"}
 
 
-def test_streamed_workbooks_equal_the_batch_load(spark, data_root, tmp_path):
+def test_streamed_workbooks_equal_the_batch_load(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgermart.sources.workbooks._STREAM_SHARE_BYTES", 4_000)
     sample = str(data_root / "sf0.01")
     uploads = pq.read_table(f"{sample}/workbook_files.parquet").to_pylist()
     data = data_folder(tmp_path / "data", workbook_files=[*uploads[::2], upload("bad", b"")])
@@ -86,6 +87,8 @@ def test_streamed_workbooks_equal_the_batch_load(spark, data_root, tmp_path):
     expected = workbook_ingest(spark, sample)
     assert landed.dtypes == expected.dtypes
     assert_same_rows(landed.collect(), expected.collect())
+    reports = pq.read_table(tmp_path / "store/table/outcome=workbooks")["file_path"]
+    assert len(reports) > len(reports.unique()), "large workbooks are read in several shares"
 
 
 def test_a_watched_folder_loads_old_files_and_outlives_broken_ones(spark, tmp_path):

@@ -4,12 +4,23 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.errors import RejectedInputError, SourceNotFoundError
 from ledgermart.files import first_existing
+from ledgermart.operators.staging import stage
 from ledgermart.schema import RAW_COLUMNS
 from ledgermart.sources.queries import typed_coercion, workbook_ingest, workbook_validation
-from ledgermart.sources.workbooks import SHEET_NAME, as_export
+from ledgermart.sources.tables import read_table
+from ledgermart.sources.workbooks import (
+    SHEET_NAME,
+    as_export,
+    decode,
+    share_out,
+    split_intake,
+    validate,
+)
+from ledgermart.sources.xlsx import Sheet
 from tests.compare import assert_same_rows
 from tests.samples import data_folder, line, messy_lines, numbered
 from tests.workbook_samples import (
@@ -170,6 +181,36 @@ def test_a_strict_load_fails_on_any_reject_and_writes_nothing(spark, tmp_path, c
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("addresses", [True, False])
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_the_shares_of_a_sheet_hold_each_row_once(count, addresses):
+    rows = [[each[name] for name in RAW_COLUMNS] for each in messy_lines(count, seed=0)]
+    sheet = Sheet(workbook({SHEET_NAME: [HEADER_ROW, *rows]}, addresses=addresses), SHEET_NAME)
+    whole = list(sheet.rows())
+    assert len(whole) == count + 1
+    for shares in (2, 3, 17, 1001):
+        assert [row for share in range(shares) for row in sheet.rows(share, shares)] == whole
+
+
+def test_a_large_workbook_is_read_by_several_tasks_and_rejected_as_a_whole(spark, tmp_path):
+    lines = [line(quantity=units) for units in range(600)]
+    torn = [*lines[:300], line(price=RawCell("n", "<v>1")), *lines[300:]]
+    data = folder_of(tmp_path, good=workbook_of(lines), torn=workbook_of(torn))
+    shared = share_out(read_table(spark, data, "workbook_files"), min_share_bytes=1)
+    tasks = shared.where("file_path = 'good'").select(F.spark_partition_id()).collect()
+    assert len(tasks) == len(set(tasks)) > 1
+
+    assert_same_rows(
+        validate(shared).collect(),
+        [("good", "ok", None, True, 600), ("torn", "unreadable", None, None, None)],
+    )
+    loaded = split_intake(stage(decode(shared))).invoice_lines
+    assert_same_rows(
+        loaded.select("file_path", "sheet_row", "quantity").collect(),
+        [("good", units + 2, units) for units in range(600)],
+    )
+
+
 def test_lines_are_ordered_by_path_then_sheet_row(spark, tmp_path):
     paths = ["B", "a", "a b", "～", "🎁"]
     books = {path: workbook_of(line(invoice=f"{path}/{n}") for n in range(11)) for path in paths}
