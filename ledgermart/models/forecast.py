@@ -15,9 +15,8 @@ from ledgermart.schema import SALE
 
 BACKTEST_DAYS = 28
 
-# A category's level is taken from the last twelve weeks, the patterns from the last two years.
+# A category's level is taken from the last twelve weeks, the patterns from the whole history.
 _LEVEL_DAYS = 84
-_PATTERN_DAYS = 730
 
 
 def daily_category_sales(settled: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,39 +37,60 @@ def forecast_month(daily_sales: DataFrame) -> DataFrame:
     backtest learns only from the days before it, and later days from everything. The calendar
     and the category rules bound every table here.
     """
-    sales = stage(daily_sales)
-    day, age, amount = F.col("invoice_date"), F.col("age"), F.col("sales_amount")
+    sales, day = stage(daily_sales), F.col("invoice_date")
     first, latest = (F.lit(end).cast("date") for end in sales.agg(F.min(day), F.max(day)).first())
-    backtest_start = F.date_sub(latest, BACKTEST_DAYS - 1)
-    start = F.least(F.greatest(first, F.date_sub(backtest_start, _PATTERN_DAYS)), backtest_start)
     last_known = F.date_sub(latest, F.when(F.col("is_backtest"), BACKTEST_DAYS).otherwise(0))
-
-    def typical(value: Column, *per: Column | str) -> Column:
-        known = (age >= 0) & (day >= first)
-        return F.median(F.when(known, value)).over(Window.partitionBy("is_backtest", *per))
-
-    # With under a year of history, a month's factor would only repeat the recent level.
-    has_seasons = F.datediff(last_known, first) >= 365
-    season = typical(F.try_divide("day_total", "weekday"), F.month(day))
-    recent_share = F.when(age < _LEVEL_DAYS, F.try_divide(amount, "shape"))
-    modelled = (
-        sales.select(CATEGORY)
-        .distinct()
-        .withColumn("invoice_date", F.explode(F.sequence(start, F.last_day(latest))))
-        .join(sales, [CATEGORY, "invoice_date"], "left")
-        .fillna({"sales_amount": 0.0})
+    both_runs = (
+        _with_quiet_days(sales, first, latest)
         .withColumn("is_backtest", F.explode(F.lit([True, False])))
         .withColumn("age", F.datediff(last_known, day))
-        .withColumn("day_total", F.sum(amount).over(Window.partitionBy("is_backtest", day)))
-        .withColumn("weekday", typical(F.col("day_total"), F.dayofweek(day)))
-        .withColumn("season", F.coalesce(F.when(has_seasons, season), F.lit(1.0)))
-        .withColumn("shape", F.col("weekday") * F.col("season"))
-        .withColumn("share", F.coalesce(typical(recent_share, CATEGORY), F.lit(0.0)))
     )
-    return modelled.where((age < 0) & (F.col("is_backtest") == (day <= latest))).select(
+    modelled = _with_forecast(both_runs, history_days=F.datediff(last_known, first))
+    wanted = (F.col("age") < 0) & (F.col("is_backtest") == (day <= latest))
+    return modelled.where(wanted).select(
         CATEGORY,
         day,
         "is_backtest",
-        F.when(F.col("is_backtest"), amount).alias("actual_amount"),
-        F.coalesce(F.col("shape") * F.col("share"), F.lit(0.0)).alias("forecast_amount"),
+        F.when(F.col("is_backtest"), F.col("sales_amount")).alias("actual_amount"),
+        "forecast_amount",
+    )
+
+
+def _with_quiet_days(sales: DataFrame, first: Column, latest: Column) -> DataFrame:
+    """Every category on every day to learn from or to forecast, with 0 where it sold nothing.
+
+    Earlier weeks without any sale are closures or gaps, and say nothing about a trading week.
+    """
+    monday = F.trunc("invoice_date", "week")
+    trading = F.sequence(F.greatest(monday, first), F.least(F.date_add(monday, 6), latest))
+    ahead = F.sequence(F.date_sub(latest, BACKTEST_DAYS - 1), F.last_day(latest))
+    weeks = sales.select(trading.alias("days")).distinct()
+    return (
+        weeks.select(F.explode(F.concat("days", ahead)).alias("invoice_date"))
+        .distinct()
+        .withColumn("categories", sales.select(F.collect_set(CATEGORY)).scalar())
+        .select(F.explode("categories").alias(CATEGORY), "invoice_date")
+        .join(sales, [CATEGORY, "invoice_date"], "left")
+        .fillna({"sales_amount": 0.0})
+    )
+
+
+def _with_forecast(days: DataFrame, history_days: Column) -> DataFrame:
+    """Add `forecast_amount`. Each run learns from its days whose `age` is not negative."""
+    amount, known = F.col("sales_amount"), F.col("age").between(0, history_days)
+
+    def typical(value: Column, per: Column | str) -> Column:
+        return F.median(F.when(known, value)).over(Window.partitionBy("is_backtest", per))
+
+    day_total = F.sum(amount).over(Window.partitionBy("is_backtest", "invoice_date"))
+    monthly = typical(F.try_divide("day_total", "weekday"), F.month("invoice_date"))
+    # With under a year of trading weeks, a month's factor would rest on chance.
+    known_days = F.count_if(known).over(Window.partitionBy("is_backtest", CATEGORY))
+    season = F.coalesce(F.when(known_days >= 365, monthly), F.lit(1.0))
+    share = typical(F.when(F.col("age") < _LEVEL_DAYS, F.try_divide(amount, "shape")), CATEGORY)
+    return (
+        days.withColumn("day_total", day_total)
+        .withColumn("weekday", typical(F.col("day_total"), F.dayofweek("invoice_date")))
+        .withColumn("shape", F.col("weekday") * season)
+        .withColumn("forecast_amount", F.coalesce(F.col("shape") * share, F.lit(0.0)))
     )

@@ -116,11 +116,13 @@ def lookup(
     if not hot:
         return join_on(rows, table, keys, how)
 
+    # Equal numbers of different types hash differently, so both sides use the types of the rows.
+    group = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     width = F.when(_is_hot(hot), _slices(rows)).otherwise(1)
-    dealt = rows.withColumn(_GROUP, F.xxhash64(*keys)).withColumn(
+    dealt = rows.withColumn(_GROUP, group).withColumn(
         _SALT, F.pmod(F.xxhash64(spread_by), width).cast("int")
     )
-    copied = table.withColumn(_GROUP, F.xxhash64(*keys)).withColumn(
+    copied = table.withColumn(_GROUP, group).withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), width - 1))
     )
     return join_on(dealt.drop(_GROUP), copied.drop(_GROUP), [*keys, _SALT], how).drop(_SALT)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
@@ -28,6 +28,8 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -194,3 +194,10 @@ def test_the_backtest_learns_the_week_and_nothing_from_its_own_days(spark):
     for row in forecast_month(sales.where("sales_amount > 0")).collect():
         level = 10 if row.is_backtest else 50
         assert row.forecast_amount == pytest.approx(row.invoice_date.weekday() * level)
+
+
+def test_one_mistyped_year_does_not_drown_the_forecast_in_empty_days(spark):
+    days = [date(1924, 3, 5), *(date(2024, 3, 20) - timedelta(age) for age in range(70))]
+    rows = [("Garden", day, 10.0) for day in days]
+    sales = spark.createDataFrame(rows, ["product_category", "invoice_date", "sales_amount"])
+    assert {row.forecast_amount for row in forecast_month(sales).collect()} == {10.0}

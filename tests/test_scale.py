@@ -59,6 +59,12 @@ def test_a_hot_group_is_totalled_without_meeting_in_one_task(lopsided):
     assert largest_share(right) < 0.1
 
 
+def test_a_hot_key_is_found_in_a_table_of_another_key_type(lopsided):
+    rows = lopsided.fillna({"key": 0})
+    table = rows.select(F.col("key").cast("int")).distinct()
+    assert skew.having_keys(rows, table, spread_by="id").count() == ROWS
+
+
 def test_a_lookup_deals_a_hot_key_over_all_tasks(lopsided):
     table = lopsided.select("key").distinct().withColumn("found", F.coalesce("key", F.lit(-1)))
     joined = skew.lookup(lopsided, table, ["key"], spread_by="id")
