@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +35,8 @@ def labelled_rows(
 
 
 def row_counts(labels: Sequence[str], tables: Mapping[tuple, DataFrame]) -> DataFrame:
-    """One row per table, also an empty one: the values of its `labels`, and its `row_count`.
-
-    All tables are counted in a single stage.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    counts = (
-        stack(table.selectExpr(f"{index} AS _table") for index, table in enumerate(tables.values()))
-        .groupBy("_table")
-        .agg(F.count("*").alias("row_count"))
+    """One row per table, also an empty one: the values of its `labels`, and its `row_count`."""
+    return stack(
+        table.select(*map(F.lit, values), F.count("*")).toDF(*labels, "row_count")
+        for values, table in tables.items()
     )
-    names = [{"_table": index, **dict(zip(labels, values))} for index, values in enumerate(tables)]
-    listed = spark.createDataFrame(pa.Table.from_pylist(names))
-    return listed.join(counts, "_table", "left").fillna({"row_count": 0}).drop("_table")
