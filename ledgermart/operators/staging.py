@@ -8,17 +8,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart import files
 from ledgermart.errors import SettingError
-from ledgermart.session import is_local
+from ledgermart.session import is_local, overriding
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -46,10 +50,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them and return a scan of the stored copy."""
+    return _store(rows, _scope.get())
+
+
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and free every table and shuffle that it needed on the way."""
+    outer = _scope.get()
+    with scratch_scope(spark), overriding(spark, _FREE_SHUFFLES):
+        return _store(job(), outer)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `stage` returned, such as those of a loop's earlier passes."""
+    for table in tables:
+        system, location = files.locate(table.sparkSession, _staged_paths.pop(table))
+        system.delete(location, True)
+
+
+def _store(rows: DataFrame, folder: str | None) -> DataFrame:
     spark = rows.sparkSession
-    path = files.join(_scope.get() or scratch_folder(spark), uuid.uuid4().hex)
+    path = files.join(folder or scratch_folder(spark), uuid.uuid4().hex)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[stored] = path
+    return stored
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting, the value that every open `overriding` block found.
+_overridden: dict[tuple[int, str], list[str | None]] = defaultdict(list)
+_overriding_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,6 +33,24 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings until this block, and any that overlaps it, has ended."""
+    with _overriding_lock:
+        for name, value in settings.items():
+            _overridden[id(spark), name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overriding_lock:
+            for name in settings:
+                if (earlier := _overridden[id(spark), name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's own Spark process."""
     master = spark.sparkContext.master
