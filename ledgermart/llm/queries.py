@@ -11,12 +11,14 @@ from ledgermart.llm.divergence import judge_quality
 from ledgermart.llm.hamming_search import nearest_codes, sign_code
 from ledgermart.llm.licences import scan_licences
 from ledgermart.llm.packing import pack_pieces
+from ledgermart.llm.pitman_yor import score_documents
 from ledgermart.llm.simhash import near_duplicate_groups
 from ledgermart.llm.stages import source_mix_plan
 from ledgermart.llm.tokenizing import token_pieces
 from ledgermart.llm.url_rules import ALLOW, BLOCK, judge_urls
 from ledgermart.operators.staging import stage
 
+LANGUAGE_MODEL_FOLDS = 7
 SHARDS = 40
 QUERY_EVERY = 100
 
@@ -40,6 +42,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a Pitman-Yor language model from six sevenths of the documents and score them all."""
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
+    scores = score_documents(read_documents(spark, data_dir), learn_from=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten embeddings whose signs differ least from those of every hundredth one."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
