@@ -63,8 +63,8 @@ def quality_verdict(text: Column | str, rules: QualityRules = QualityRules()) ->
 
     `base_failed` marks too few or too many repeated words, so a null or empty text fails. Any
     other text is kept if it is within both limits of some profile. No language label is needed:
-    `language` names the profile that fits best, the alphabetically first on a tie. The distance
-    of an empty histogram is null.
+    `language` names the fitting profile that knows most of the text's terms, then the nearest,
+    then the alphabetically first. The distance of an empty histogram is null.
     """
     whole = T.or_empty(text)
 
@@ -134,12 +134,16 @@ def _fit(seen: Column, language: str, profile: LanguageProfile, rules: QualityRu
         removed = F.octet_length(common) - F.octet_length(F.replace(common, spaced))
         return removed / F.octet_length(spaced)
 
-    def term_distance(counts: Column) -> Column:
-        with_rest = F.array_append(counts, terms - T.total(counts))
-        return jensen_shannon_distance(with_rest, terms, shares)
+    def compare(counts: Column) -> Column:
+        rest = terms - T.total(counts)
+        return F.array(
+            jensen_shannon_distance(seen["classes"], characters, profile.class_shares),
+            jensen_shannon_distance(F.array_append(counts, rest), terms, shares),
+            rest,
+        )
 
-    def judge(distances: Column) -> Column:
-        by_class, by_term = distances[0], distances[1]
+    def judge(compared: Column) -> Column:
+        by_class, by_term, unknown_terms = (compared[at] for at in range(3))
         # Characters of one class come in runs, so the terms are the independent observations.
         class_limit = _widened(rules.max_character_distance, len(profile.class_shares), terms)
         term_limit = _widened(rules.max_term_distance, len(shares), terms)
@@ -148,14 +152,14 @@ def _fit(seen: Column, language: str, profile: LanguageProfile, rules: QualityRu
         )
         return F.struct(
             diverges.alias("diverges"),
+            unknown_terms.alias("unknown_terms"),
             by_term.alias("term_distance"),
             by_class.alias("character_distance"),
             F.lit(language).alias("language"),
         )
 
     counts = F.transform(F.lit([f" {term} " for term in profile.term_shares]), occurrences)
-    by_class = jensen_shannon_distance(seen["classes"], characters, profile.class_shares)
-    return T.let(F.array(by_class, T.let(counts, term_distance)), judge)
+    return T.let(T.let(counts, compare), judge)
 
 
 def _widened(limit: float, bins: int, size: Column) -> Column:
