@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ledgermart.definitions import definition
-from ledgermart.sources.tables import TABLE_TYPES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,11 +26,9 @@ SPARK_TYPES = {
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
-    for name in TABLE_TYPES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(path.stem)
     return connection
 
 
