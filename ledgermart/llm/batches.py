@@ -22,6 +22,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for first, end in runs((np.cumsum(sizes) - sizes) // block_bytes):
             yield batch.slice(first, end - first)
+            # Workers outlive their tasks and share an executor's memory, so none may hoard.
+            pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import sys
 from collections.abc import Iterator
 
@@ -26,8 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BLOCK_BYTES = 2**22
-_REMEMBERED_WORDS = 2**19
+_BLOCK_BYTES = 2**21
+_REMEMBERED_WORDS = 2**18
 _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 64
 _ID = np.dtype("<u4")
@@ -35,6 +36,7 @@ _PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def token_pieces(
@@ -53,16 +55,20 @@ def token_pieces(
     their own pieces. Special tokens spelled out in a text are ordinary text.
 
     `tokenizer_file` is a `tokenizers` JSON file, by default the byte-level one in TOKENIZER_DIR.
-    It travels with the tasks, so executors need no copy.
+    Executors need no copy of it.
     """
     if capacity < 1:
         raise SettingError("A sequence must hold at least one token")
-    definition = json.dumps(files.read_json(docs.sparkSession, tokenizer_file or _default_file()))
+    spark = docs.sparkSession
+    definition = json.dumps(files.read_json(spark, tokenizer_file or _default_file()))
+    # A broadcast is loaded once per worker process, and its size is that of the vocabulary.
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for block in text_blocks(batches, _BLOCK_BYTES):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(tokenizer.value)
             ids, sizes = encoder.encode(block["text"])
             owners, pieces = _cut(np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)
             yield pa.record_batch({key: block.column(0).take(owners), **pieces})
@@ -74,12 +80,13 @@ def token_pieces(
 class Encoder:
     """Gives exactly the tokenizer's ids, but spares it the words it has already seen.
 
-    A byte-level tokenizer never merges across the space before a word, so texts are cut there and
-    each distinct word is encoded once. Any other kind of tokenizer gets whole texts.
+    A byte-level tokenizer never merges a word with what precedes its space, or with the stop or
+    comma after it. So texts are cut there, and each distinct word is encoded once. Any other kind
+    of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -152,7 +159,7 @@ def _default_file() -> str:
 
 
 def _split_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts, without copying, before each space that precedes a word.
+    """Cut the texts, without copying, before a word's space and after its last letter.
 
     Also returns the index of each text's first part, and then the number of parts.
     """
@@ -163,6 +170,8 @@ def _split_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_cut[spaces] = ~_MAY_OPEN_SPACE[content[spaces + 1]]
+    marks = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    is_cut[marks + 1] = _IS_LETTER[content[marks]]
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
