@@ -1,14 +1,12 @@
 """The sparse matrix of bigrams, cut into a square grid of tiles that each fit a task.
 
 A bigram's tile is the row of its context and the column of its word, so even the commonest word is
-spread over a whole row or column. Bigrams travel in compressed parcels, one per block of texts and
-tile, which takes a third of the bytes and a fraction of the time of one shuffled row each. Words
-are known by their 64-bit hashes.
+spread over a whole row or column, and no word is in more tiles than that. Words are known by their
+64-bit hashes.
 """
 
 from __future__ import annotations
 
-import struct
 import sys
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -20,17 +18,16 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from ledgermart.llm.batches import runs, text_blocks
+from ledgermart.llm.batches import text_blocks
+from ledgermart.llm.parcels import PARCEL_FIELDS, chunks, pack, send, unpack
 from ledgermart.llm.seating import scrambled
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 2**23
-_BIGRAMS_PER_CHUNK = 2**19
-_SHAPE = "<ii"
 _TILE_FIELDS = (
-    "tile long, tokens long, vocabulary array<long>, bigrams binary, "
-    "repeated_vocabulary array<long>, repeated_bigrams binary"
+    "tile long, tokens long, vocabulary binary, bigrams binary, "
+    "repeated_vocabulary binary, repeated_bigrams binary"
 )
 
 
@@ -45,10 +42,10 @@ class Tile:
     @classmethod
     def of(cls, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Tile:
         """Add up the counts of equal bigrams."""
-        vocabulary = np.sort(pc.unique(pa.chunked_array([contexts, words])))
-        cells = positions(contexts, vocabulary) * len(vocabulary) + positions(words, vocabulary)
+        vocabulary, places = grouped(np.concatenate([contexts, words]))
+        cells = places[: len(words)] * len(vocabulary) + places[len(words) :]
         distinct, group = np.unique(cells, return_inverse=True)
-        return cls(vocabulary, distinct, np.bincount(group, counts).astype(np.int64))
+        return cls(vocabulary, distinct, group_sums(group, [counts], len(distinct))[0])
 
     @classmethod
     def stored(cls, vocabulary: np.ndarray, bigrams: bytes) -> Tile:
@@ -56,9 +53,13 @@ class Tile:
         gaps, counts = unpack(bigrams)
         return cls(vocabulary, np.cumsum(gaps), counts)
 
-    def packed(self) -> bytes:
-        """Cells and counts, for a binary column."""
-        return pack([np.diff(self.cells, prepend=0), self.counts])
+    def packed(self) -> tuple[bytes, bytes]:
+        """The vocabulary and the bigrams, for binary columns."""
+        return pack([self.vocabulary]), pack([np.diff(self.cells, prepend=0), self.counts])
+
+    def where(self, wanted: np.ndarray) -> Tile:
+        """Some of the bigrams, over the same vocabulary."""
+        return Tile(self.vocabulary, self.cells[wanted], self.counts[wanted])
 
     def indices(self) -> tuple[np.ndarray, np.ndarray]:
         """The places of each bigram's context and word in the vocabulary."""
@@ -72,82 +73,62 @@ class Tile:
 def bigram_parcels(texts: DataFrame, side: int, slices: Mapping[int, int]) -> DataFrame:
     """Parcels of (context, word, label, times) for rows with a `text` and an integer `label`.
 
-    A tile named in `slices` has its bigrams dealt by label over that many slices.
+    The target is the tile. One named in `slices` has its bigrams dealt by label over that many
+    targets, a whole grid apart.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         widths = np.ones(side**2, np.int32)
         widths[list(slices)] = list(slices.values())
-        widest = int(widths.max())
         for block in text_blocks(batches, _BLOCK_BYTES):
             found = _distinct_bigrams(block["text"], block["label"].to_numpy())
-            tiles = found[0] % side * side + found[1] % side
-            targets = tiles * widest + scrambled(found[2]) % widths[tiles]
-            order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
-            groups = [order[first:end] for first, end in runs(targets[order])]
-            tile, part = np.divmod(targets[[group[0] for group in groups]], widest)
-            content = [pack(found.take(group, axis=1)) for group in groups]
-            yield pa.record_batch({"tile": tile, "slice": part, "content": content})
+            targets = found[0] % side * side + found[1] % side
+            crowded = np.flatnonzero(widths[targets] > 1)
+            targets[crowded] += scrambled(found[2, crowded]) % widths[targets[crowded]] * side**2
+            yield send(targets, found, hashes=2)
 
-    return texts.mapInArrow(deal, "tile long, slice long, content binary")
+    return texts.mapInArrow(deal, PARCEL_FIELDS)
 
 
 def count_tiles(texts: DataFrame, side: int) -> DataFrame:
     """Count the bigrams of the texts labelled 1. Those labelled 0 only add their words.
 
-    A row holds a tile's `tokens` of both kinds, its sorted `vocabulary` and packed `bigrams`, and
-    the same two for just the bigrams that were counted more than once.
+    A row holds a tile's `tokens` of both kinds, its sorted `vocabulary` and its `bigrams`, and the
+    same two for just the bigrams that were counted more than once.
     """
 
     def merge(key: tuple, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, tokens = Tile.of(*np.empty((3, 0), np.int64)), 0
-        for contexts, words, counted, times in chunks(parcels):
-            tile = Tile.of(*np.hstack([tile.entries(), [contexts, words, counted * times]]))
+        parts, tokens = [], 0
+        contents = (content for batch in parcels for content in batch["content"])
+        for contexts, words, counted, times in chunks(contents):
+            # However many parcels a hot bigram fills, only a few chunks are held at a time.
+            if len(parts) > 2:
+                parts = [Tile.of(*np.hstack(parts)).entries()]
+            parts.append(np.stack([contexts, words, counted * times]))
             tokens += times.sum()
-        seen = Tile(tile.vocabulary, tile.cells[tile.counts > 0], tile.counts[tile.counts > 0])
-        repeated = Tile.of(*seen.entries().compress(seen.counts > 1, axis=1))
-        yield pa.record_batch(
-            {
-                "tile": [key[0].as_py()],
-                "tokens": [tokens],
-                "vocabulary": [seen.vocabulary],
-                "bigrams": [seen.packed()],
-                "repeated_vocabulary": [repeated.vocabulary],
-                "repeated_bigrams": [repeated.packed()],
-            }
-        )
-
-    return bigram_parcels(texts, side, {}).groupBy("tile").applyInArrow(merge, _TILE_FIELDS)
-
-
-def chunks(parcels: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The contents of parcels, joined into one or more matrices of bounded size."""
-    held, size = [np.empty((4, 0), np.int64)], 0
-    for content in (content for batch in parcels for content in batch["content"]):
-        if size >= _BIGRAMS_PER_CHUNK:
-            yield np.hstack(held)
-            held, size = [], 0
-        held.append(unpack(content.as_py()))
-        size += held[-1].shape[1]
-    yield np.hstack(held)
-
-
-def pack(rows: Iterable[np.ndarray]) -> bytes:
-    """A matrix of integers as compressed bytes."""
-    matrix = np.ascontiguousarray(rows, np.int64)
-    return struct.pack(_SHAPE, *matrix.shape) + pa.compress(matrix.ravel(), "zstd", asbytes=True)
-
-
-def unpack(content: bytes) -> np.ndarray:
-    """The inverse of `pack`."""
-    height, width = struct.unpack_from(_SHAPE, content)
-    data = pa.decompress(content[struct.calcsize(_SHAPE) :], 8 * height * width, "zstd")
-    return np.frombuffer(data, np.int64).reshape(height, width)
-
-
-def positions(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-    """The place of each value among the distinct ones, or -1."""
-    return pc.index_in(values, pa.array(distinct)).fill_null(-1).to_numpy().astype(np.int64)
+        tile = Tile.of(*np.hstack(parts))
+        repeated = Tile.of(*tile.where(tile.counts > 1).entries())
+        row = (key[0].as_py(), tokens, *tile.where(tile.counts > 0).packed(), *repeated.packed())
+        names = [field.split()[0] for field in _TILE_FIELDS.split(",")]
+        yield pa.record_batch([[value] for value in row], names)
+
+    return bigram_parcels(texts, side, {}).groupBy("target").applyInArrow(merge, _TILE_FIELDS)
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks[coded.indices.to_numpy()]
+
+
+def group_sums(groups: np.ndarray, rows: Iterable[np.ndarray], count: int) -> np.ndarray:
+    """For each row of integers, its exact sum in each of `count` groups."""
+    rows = list(rows)
+    sums = np.zeros((len(rows), count), np.int64)
+    for into, row in zip(sums, rows):
+        np.add.at(into, groups, row.astype(np.int64, copy=False))
+    return sums
 
 
 def _distinct_bigrams(texts: pa.Array, labels: np.ndarray) -> np.ndarray:

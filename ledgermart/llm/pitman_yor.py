@@ -6,7 +6,10 @@ Gibbs chains run side by side, and their predictive probabilities are averaged.
 
 A sweep reseats every dish given the other counts of the sweep before, as distributed samplers do
 (Newman and others, 2009), then the parent, and then draws the contexts' strength. A bigram seen
-once always has one table, so only repeated ones take part. Counts stay in Spark tables.
+once always has one table, so only repeated ones take part.
+
+Bigrams live in tiles and words in as many shards. In each sweep the tiles send the shards their
+tables per word, and the shards answer with each word's totals. Only histograms are collected.
 """
 
 from __future__ import annotations
@@ -14,29 +17,36 @@ from __future__ import annotations
 import json
 import math
 import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.errors import SettingError
-from ledgermart.llm import bigram_tiles, seating
-from ledgermart.llm.bigram_tiles import Tile, chunks, pack, positions, unpack
-from ledgermart.llm.seating import draw_tables, scrambled
+from ledgermart.llm.bigram_tiles import Tile, bigram_parcels, count_tiles, group_sums, grouped
+from ledgermart.llm.parcels import PARCEL_FIELDS, chunks, pack, send, unpack
+from ledgermart.llm.seating import draw_strength, draw_tables, scrambled
 from ledgermart.llm.text import or_empty
+from ledgermart.operators.reshape import stack
 from ledgermart.operators.staging import release, stage, stage_result
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NULL_KEY = -(2**63)
 _BYTES_PER_TOKEN = 6
-_PARTIAL_FIELDS = "label long, n_tokens long, n_known long, base_score double, score double"
+_NO_REPLY = -1
+_SHARD_FIELDS = f"{PARCEL_FIELDS}, number long, value long, words long"
+_SUMS = ("label", "n_tokens", "n_known", "base_loss", "loss")
+
+# Log probabilities are added as whole multiples of this, which is exact in any order.
+_LOG_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -50,10 +60,6 @@ class Sampler:
     seed: int = 0
     tokens_per_tile: int = 2**21
 
-    def columns(self, *counts: str) -> list[str]:
-        """The names under which these counts are kept, one for each chain."""
-        return [f"{count}_{chain}" for count in counts for chain in range(self.chains)]
-
     def keys(self, sweep: int, dishes: np.ndarray) -> np.ndarray:
         """The source of chance for each chain and dish in a sweep."""
         streams = (self.seed * (self.sweeps + 1) + sweep) * self.chains + np.arange(self.chains)
@@ -71,14 +77,24 @@ class _Totals:
     parent_customers: np.ndarray
     parent_tables: np.ndarray
 
+    @classmethod
+    def of(cls, sampler: Sampler, sweep: int, histograms: list[Counter]) -> _Totals:
+        """From how many words have each value of each of their numbers."""
+        counts, keys = histograms[0], sampler.keys(sweep, np.zeros(1, np.int64))
+        chains = zip(histograms[1:], keys)
+        drawn = [draw_strength(counts, tables, sampler.discount, key) for tables, key in chains]
+        sums = np.array([[sum(value * n for value, n in each.items())] for each in histograms])
+        _, customers, tables = np.split(sums[1:], 3)
+        return cls(sampler, sums.item(0), counts.total(), np.vstack(drawn), customers, tables)
+
     def base_weight(self) -> np.ndarray:
         """The weight of a new table in the parent."""
         opening = self.sampler.parent_strength + self.sampler.discount * self.parent_tables
         return opening / (self.known_words + 1)
 
-    def weights(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def weights(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's weight of a new table as a context, and its probability in the parent."""
-        context_tables, customers, tables = np.split(numbers, 3)
+        context_tables, customers, tables = np.split(words[2:], 3)
         served = customers - self.sampler.discount * tables + self.base_weight()
         parent = served / (self.sampler.parent_strength + self.parent_customers)
         return self.strength + self.sampler.discount * context_tables, parent
@@ -110,209 +126,207 @@ def score_documents(
     def scored() -> DataFrame:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 1
         side = math.ceil(math.sqrt(size / _BYTES_PER_TOKEN / sampler.tokens_per_tile))
-        tiles = stage(bigram_tiles.count_tiles(labelled(learn_from.eqNullSafe(True)), side))
-        model, totals = _sample(tiles, sampler)
+        tiles = stage(count_tiles(labelled(learn_from.eqNullSafe(True)), side))
+        model, totals = _sample(tiles, side**2, sampler)
         texts = labelled(F.coalesce(key, F.lit(_NULL_KEY)))
-        sums = _score(texts, side, model, totals)
-        return sums.select(
+        score = -F.col("loss") * _LOG_UNIT
+        return _score(texts, side, model, totals).select(
             F.nullif("label", F.lit(_NULL_KEY)).alias(key),
             "n_tokens",
             "n_known",
             F.lit(totals.tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            "score",
-            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+            (-F.col("base_loss") * _LOG_UNIT).alias("base_score"),
+            score.alias("score"),
+            F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
     return stage_result(docs.sparkSession, scored)
 
 
-def _sample(tiles: DataFrame, sampler: Sampler) -> tuple[DataFrame, _Totals]:
-    """Run the sweeps. Returns each tile's `bigrams`, `tables` and `words`, and the last totals."""
-    tallied = ["count", *sampler.columns("context_tables", "parent_customers")]
-    fields = ", ".join(f"{name} long" for name in ["word", *tallied])
-    sums = [F.sum(name).alias(name) for name in tallied]
-
-    def tallies(seated: DataFrame) -> DataFrame:
-        return seated.mapInArrow(partial(_tally, sampler, tallied), fields)
-
-    singles = tiles.select("vocabulary", "bigrams", F.lit(None).cast("binary").alias("tables"))
-    fixed = stage(tallies(singles).groupBy("word").agg(*sums))
-    recurring, rare = stage(fixed.where("count > 1")), fixed.where("count <= 1")
-    rare = rare.withColumns(dict.fromkeys(sampler.columns("parent_tables"), F.col("count")))
-    rare_histograms = _histograms(rare)
-
-    repeats = tiles.select("tile", "tokens", "repeated_vocabulary", "repeated_bigrams")
-    repeats = repeats.toDF("tile", "tokens", "vocabulary", "bigrams")
-    words, totals = _start(sampler, recurring, rare_histograms)
-    previous = []
-    for sweep in range(1, sampler.sweeps + 1):
-        seated = stage(
-            repeats.groupBy("tile")
-            .cogroup(_words_by_tile(repeats, words).groupBy("home"))
-            .applyInArrow(_reseater(totals, sweep), f"{repeats.schema.toDDL()}, tables binary")
-        )
-        summed = tallies(seated).unionByName(recurring).groupBy("word").agg(*sums)
-        words = stage(_seat_in_parent(summed, totals, sweep))
-        totals = _totals(sampler, sweep, _histograms(words), rare_histograms)
-        release(*previous)
-        previous = [seated, words]
-
-    def packed(key: tuple, rows: pa.Table) -> pa.Table:
-        return pa.table({"tile": [key[0].as_py()], "words": [pack(_matrix(rows))]})
-
-    routed = _words_by_tile(tiles, words.unionByName(rare)).groupBy("home")
-    views = stage(routed.applyInArrow(packed, "tile long, words binary"))
-    model = tiles.select("tile", "tokens", "bigrams").unionByName(views, allowMissingColumns=True)
-    model = stage(model.unionByName(seated.select("tile", "tables"), allowMissingColumns=True))
-    release(tiles, fixed, recurring, views, *previous)
-    return model, totals
-
-
-def _start(
-    sampler: Sampler, recurring: DataFrame, rare_histograms: dict[str, Counter]
-) -> tuple[DataFrame, _Totals]:
-    """Counts for the first sweep: the tables of single bigrams, and one more for each word."""
-    one_more = {name: F.col(name) + 1 for name in recurring.columns[2:]}
-    one = dict.fromkeys(sampler.columns("parent_tables"), F.lit(1).cast("long"))
-    words = recurring.withColumns(one_more | one)
-    return words, _totals(sampler, 0, _histograms(words), rare_histograms)
-
-
-def _words_by_tile(tiles: DataFrame, words: DataFrame) -> DataFrame:
-    """The counts of each tile's words. A word is in at most one row and one column of tiles."""
-    needed = tiles.select(F.col("tile").alias("home"), F.explode("vocabulary").alias("word"))
-    return needed.join(words, "word")
+def _sample(tiles: DataFrame, shards: int, sampler: Sampler) -> tuple[DataFrame, _Totals]:
+    """Run the sweeps. Returns each tile's `bigrams`, `tables` and `words`, and the last totals.
 
+    A word's numbers are its hash, its count, and for each chain its tables as a context, its
+    customers in the parent and their tables.
+    """
 
-def _matrix(words: pa.Table) -> np.ndarray:
-    """Rows of `_words_by_tile` in the order of the vocabulary, a matrix row for each column."""
-    numbers = np.stack([column.to_numpy() for column in words.drop_columns("home").columns])
-    return numbers.take(np.argsort(numbers[0]), axis=1)
+    def tallies(rows: DataFrame, reply: bool) -> DataFrame:
+        return rows.mapInArrow(partial(_tally, sampler.chains, shards, reply), PARCEL_FIELDS)
+
+    def at_shards(work: Callable[[np.ndarray], pa.Table], *parcels: DataFrame) -> DataFrame:
+        def in_shard(rows: pa.Table) -> pa.Table:
+            return work(np.hstack(list(chunks(rows["content"]))))
+
+        return stage(stack(parcels).groupBy("target").applyInArrow(in_shard, _SHARD_FIELDS))
+
+    every = tiles.select("tile", "vocabulary", "bigrams")
+    fixed = at_shards(partial(_keep_recurring, shards), tallies(every, reply=False))
+    once = _histograms(fixed, 1)[0]
+
+    repeated = (F.col(f"repeated_{name}").alias(name) for name in ("vocabulary", "bigrams"))
+    seated = stage(tiles.select("tile", *repeated, F.lit(None).cast("binary").alias("tables")))
+    numbers = 1 + 3 * sampler.chains
+    totals = _Totals.of(sampler, 0, [once] * numbers)
+    for sweep in range(sampler.sweeps + 1):
+        is_last = sweep == sampler.sweeps
+        singles = tallies(every, reply=True) if is_last else _parcels(fixed)
+        work = partial(_seat_in_parent, totals, sweep)
+        words = at_shards(work, singles, tallies(seated, reply=not is_last))
+        totals = _Totals.of(sampler, sweep, [once + each for each in _histograms(words, numbers)])
+        if not is_last:
+            earlier, seated = seated, stage(_reseated(seated, _parcels(words), totals, sweep + 1))
+            release(words, earlier)
+
+    parts = [
+        tiles.select("tile", "tokens", "bigrams"),
+        seated.select("tile", "tables"),
+        _parcels(words).toDF("tile", "words"),
+    ]
+    model = stage(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    release(tiles, fixed, seated, words)
+    return model, totals
 
 
 def _tally(
-    sampler: Sampler, names: list[str], batches: Iterator[pa.RecordBatch]
+    chains: int, shards: int, reply: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sum each tile's tables by word. A row without any gives counts, and single bigrams' tables."""
-    for batch in batches:
-        for vocabulary, bigrams, stored in zip(batch["vocabulary"], batch["bigrams"], batch["tables"]):
-            tile = Tile.stored(vocabulary.values.to_numpy(), bigrams.as_py())
-            contexts, words = tile.indices()
-            if stored.is_valid:
-                counts, tables = np.zeros_like(tile.counts), unpack(stored.as_py())
-            else:
-                counts, tables = tile.counts, [tile.counts == 1] * sampler.chains
-            terms = [(words, counts), *((by, row) for by in (contexts, words) for row in tables)]
-            sums = [np.bincount(*term, len(tile.vocabulary)).astype(np.int64) for term in terms]
-            yield pa.record_batch([tile.vocabulary, *sums], ["word", *names])
-
-
-def _reseater(totals: _Totals, sweep: int):
-    def reseat(row: pa.Table, tile_words: pa.Table) -> pa.Table:
-        numbers = _matrix(tile_words)
-        tile = Tile.stored(numbers[0], row["bigrams"][0].as_py())
-        contexts, words = tile.indices()
-        opening, parent = totals.weights(numbers[2:])
-        dishes = scrambled(tile.vocabulary)[contexts] + tile.vocabulary[words]
-        weights, sampler = opening[:, contexts] * parent[:, words], totals.sampler
-        tables = draw_tables(tile.counts, weights, sampler.discount, sampler.keys(sweep, dishes))
-        return row.append_column("tables", [[pack(tables)]])
-
-    return reseat
-
-
-def _seat_in_parent(words: DataFrame, totals: _Totals, sweep: int) -> DataFrame:
-    sampler = totals.sampler
-
-    def tables(chain: int, customers: str) -> Column:
-        @F.arrow_udf("long")
-        def drawn(dishes: pa.Array, counts: pa.Array) -> pa.Array:
-            keys = sampler.keys(sweep, dishes.to_numpy())[[chain]]
-            weights = np.broadcast_to(totals.base_weight()[chain], keys.shape)
-            return pa.array(draw_tables(counts.to_numpy(), weights, sampler.discount, keys)[0])
-
-        return drawn("word", customers)
-
-    names = zip(sampler.columns("parent_tables"), sampler.columns("parent_customers"))
-    return words.withColumns({name: tables(at, of) for at, (name, of) in enumerate(names)})
-
-
-def _histograms(words: DataFrame) -> dict[str, Counter]:
-    """How many words have each value of each count. N tokens allow fewer than √(2N) + 1 values."""
-    found = defaultdict(Counter)
-    values = words.unpivot("word", None, "name", "value").groupBy("name", "value").count()
-    for name, value, count in values.collect():
-        found[name][value] = count
-    return found
+    """Send each word's shard its sums in a tile, followed by the tile if that awaits a reply.
+
+    Rows of all bigrams give the counts and the tables of single bigrams. Rows of repeated ones
+    give their `tables`, which before the first sweep are one each.
+    """
+    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+        tile = Tile.stored(unpack(row["vocabulary"])[0], row["bigrams"])
+        (contexts, words), size = tile.indices(), len(tile.vocabulary)
+        if "tables" in row:
+            counts = np.zeros_like(tile.counts)
+            tables = unpack(row["tables"]) if row["tables"] else [counts + 1] * chains
+        else:
+            counts, tables = tile.counts, [tile.counts == 1] * chains
+        terms = ((words, [counts]), (contexts, tables), (words, tables))
+        sums = (group_sums(by, values, size) for by, values in terms)
+        sender = np.full(size, row["tile"] if reply else _NO_REPLY)
+        yield send(tile.vocabulary % shards, np.vstack([tile.vocabulary, *sums, sender]))
+
+
+def _keep_recurring(shards: int, tallies: np.ndarray) -> pa.Table:
+    """What no sweep changes. A word seen once has 1 for every number, so it is only counted."""
+    words, _ = _summed(tallies[:-1])
+    recurring = words.compress(words[1] > 1, axis=1)
+    records = np.vstack([recurring, np.full_like(recurring[0], _NO_REPLY)])
+    return _with_histogram(send(recurring[0] % shards, records), [words[1, words[1] == 1]])
+
+
+def _seat_in_parent(totals: _Totals, sweep: int, tallies: np.ndarray) -> pa.Table:
+    """Draw the parent's tables for a shard's words, and tell the tiles their numbers."""
+    (words, group), senders, sampler = _summed(tallies[:-1]), tallies[-1], totals.sampler
+    customers, keys = words[-sampler.chains :], sampler.keys(sweep, words[0])
+    weights = np.broadcast_to(totals.base_weight(), keys.shape).reshape(1, -1)
+    tables = draw_tables(customers.ravel(), weights, sampler.discount, keys.reshape(1, -1))
+    words = np.vstack([words, tables.reshape(customers.shape)])
+    asked = senders != _NO_REPLY
+    replies = send(senders[asked], words.take(group[asked], axis=1))
+    return _with_histogram(replies, words[1:].compress(words[1] > 1, axis=1))
+
+
+def _reseated(seated: DataFrame, replies: DataFrame, totals: _Totals, sweep: int) -> DataFrame:
+    def reseat(row: pa.Table, parcels: pa.Table) -> pa.Table:
+        sampler = totals.sampler
+        tables = np.empty((sampler.chains, 0))
+        if len(parcels):
+            numbers = _in_vocabulary_order(parcels["content"])
+            tile = Tile.stored(numbers[0], row["bigrams"][0].as_py())
+            (contexts, words), (opening, parent) = tile.indices(), totals.weights(numbers)
+            dishes = scrambled(tile.vocabulary)[contexts] + tile.vocabulary[words]
+            keys = sampler.keys(sweep, dishes)
+            weights = opening.take(contexts, axis=1) * parent.take(words, axis=1)
+            tables = draw_tables(tile.counts, weights, sampler.discount, keys)
+        return row.drop_columns("tables").append_column("tables", [[pack(tables)]])
+
+    both = seated.groupBy("tile").cogroup(replies.groupBy("target"))
+    return both.applyInArrow(reseat, seated.schema)
+
+
+def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records added up by their first field, and the place of each record among the sums."""
+    keys, group = grouped(records[0])
+    return np.vstack([keys, group_sums(group, records[1:], len(keys))]), group
+
+
+def _in_vocabulary_order(replies: pa.ChunkedArray) -> np.ndarray:
+    numbers = np.hstack(list(chunks(replies)))
+    return numbers.take(np.argsort(numbers[0], kind="stable"), axis=1)
+
+
+def _with_histogram(parcels: pa.RecordBatch, rows: Iterable[np.ndarray]) -> pa.Table:
+    """A shard's result: its parcels, and how many of its words have each value of each number."""
+    bars = (np.unique(row, return_counts=True) for row in rows)
+    tables = [
+        pa.table({"number": np.full_like(values, number), "value": values, "words": words})
+        for number, (values, words) in enumerate(bars)
+    ]
+    return pa.concat_tables([pa.table(parcels), *tables], promote_options="default")
 
 
-def _totals(sampler: Sampler, sweep: int, *parts: dict[str, Counter]) -> _Totals:
-    def histogram(name: str) -> Counter:
-        return sum((part[name] for part in parts), Counter())
+def _parcels(shards: DataFrame) -> DataFrame:
+    return shards.select("target", "content").dropna()
 
-    def total(name: str) -> int:
-        return sum(value * words for value, words in histogram(name).items())
 
-    counts, keys = histogram("count"), sampler.keys(sweep, np.zeros(1, np.int64))
-    strength = [
-        [seating.draw_strength(counts, histogram(name), sampler.discount, key)]
-        for name, key in zip(sampler.columns("context_tables"), keys)
-    ]
-    return _Totals(
-        sampler,
-        tokens=total("count"),
-        known_words=counts.total() - counts[0],
-        strength=np.array(strength),
-        parent_customers=np.array([[total(name)] for name in sampler.columns("parent_customers")]),
-        parent_tables=np.array([[total(name)] for name in sampler.columns("parent_tables")]),
-    )
+def _histograms(shards: DataFrame, numbers: int) -> list[Counter]:
+    """The shards' histograms added up. N tokens allow fewer than √(2N) + 1 values in each."""
+    found = [Counter() for _ in range(numbers)]
+    bars = shards.dropna(subset="number").groupBy("number", "value").sum("words")
+    for number, value, words in bars.collect():
+        found[number][value] = words
+    return found
 
 
 def _score(texts: DataFrame, side: int, model: DataFrame, totals: _Totals) -> DataFrame:
-    """Bring the texts' bigrams to their tiles. A crowded tile is copied to several slices."""
+    """Bring the texts' bigrams to their tiles, a crowded one in slices, and add up by text."""
     share = F.floor(F.col("tokens") / totals.sampler.tokens_per_tile)
     slices = dict(model.where(share > 1).select("tile", share).collect())
     widths = F.from_json(F.lit(json.dumps(slices)), "map<string, long>")
-    last = F.coalesce(F.try_element_at(widths, F.col("tile").cast("string")), F.lit(1)) - 1
-    copies = model.withColumn("slice", F.explode(F.sequence(F.lit(0), last)))
-    partial_sums = (
-        bigram_tiles.bigram_parcels(texts, side, slices)
-        .groupBy("tile", "slice")
-        .cogroup(copies.groupBy("tile", "slice"))
-        .applyInArrow(lambda parcels, parts: _score_tile(parcels, parts, totals), _PARTIAL_FIELDS)
-    )
-    sums = (F.sum(name).alias(name) for name in partial_sums.columns[1:])
-    return partial_sums.groupBy("label").agg(*sums)
-
-
-def _score_tile(parcels: pa.Table, model: pa.Table, totals: _Totals) -> pa.Table:
-    def stored(name: str) -> bytes:
-        return model[name].drop_null()[0].as_py()
-
-    numbers = unpack(stored("words"))
-    tile, counts = Tile.stored(numbers[0], stored("bigrams")), numbers[1]
-    opening, parent = totals.weights(numbers[2:])
+    width = F.coalesce(F.try_element_at(widths, F.col("tile").cast("string")), F.lit(1))
+    targets = F.sequence("tile", width * side**2 - 1, F.lit(side**2))
+    copies = model.withColumn("copy", F.explode(targets))
+
+    def in_tile(parcels: pa.Table, parts: pa.Table) -> pa.Table:
+        sums = _tile_sums(parcels["content"], parts, totals)
+        return pa.table(send(scrambled(sums[0]) % side**2, sums))
+
+    def of_texts(parcels: pa.Table) -> pa.Table:
+        sums, _ = _summed(np.hstack([_summed(chunk)[0] for chunk in chunks(parcels["content"])]))
+        return pa.table(dict(zip(_SUMS, sums)))
+
+    asked = bigram_parcels(texts, side, slices).groupBy("target").cogroup(copies.groupBy("copy"))
+    answered = asked.applyInArrow(in_tile, PARCEL_FIELDS).groupBy("target")
+    return answered.applyInArrow(of_texts, ", ".join(f"{name} long" for name in _SUMS))
+
+
+def _tile_sums(parcels: pa.ChunkedArray, model: pa.Table, totals: _Totals) -> np.ndarray:
+    """The `_SUMS` of each text's bigrams in one tile."""
+    bigrams, seated = (model[name].drop_null()[0].as_py() for name in ("bigrams", "tables"))
+    numbers = _in_vocabulary_order(model["words"].drop_null())
+    tile, counts = Tile.stored(numbers[0], bigrams), numbers[1]
+    opening, parent = totals.weights(numbers)
     # A last column of zeros stands for every bigram that was never seen.
     customers = np.append(tile.counts, 0)
     tables = np.tile(np.sign(customers), (totals.sampler.chains, 1))
-    tables[:, customers > 1] = unpack(stored("tables"))
-    add_one = np.log10((counts + 1) / (totals.tokens + totals.known_words + 1))
-
-    def sums(contexts: np.ndarray, words: np.ndarray, labels: np.ndarray, times: np.ndarray):
-        context, word = positions(contexts, tile.vocabulary), positions(words, tile.vocabulary)
-        bigram = positions(context * len(tile.vocabulary) + word, tile.cells)
-        served = customers[bigram] - totals.sampler.discount * tables[:, bigram]
-        backed_off = opening[:, context] * parent[:, word]
-        probability = ((served + backed_off) / (totals.strength + counts[context])).mean(axis=0)
-        columns = {
-            "n_tokens": times,
-            "n_known": times * (counts[word] > 0),
-            "base_score": times * add_one[word],
-            "score": times * np.log10(probability),
-        }
-        grouped = pa.table({"label": labels, **columns}).group_by("label", use_threads=False)
-        summed = grouped.aggregate([(name, "sum") for name in columns])
-        return summed.rename_columns({f"{name}_sum": name for name in columns})
-
-    return pa.concat_tables(sums(*chunk) for chunk in chunks(parcels.to_batches()))
+    tables[:, customers > 1] = unpack(seated)
+    base_loss = _loss((counts + 1) / (totals.tokens + totals.known_words + 1))
+    vocabulary, cells = pd.Index(tile.vocabulary), pd.Index(tile.cells)
+
+    sums = [np.empty((len(_SUMS), 0), np.int64)]
+    for contexts, words, labels, times in chunks(parcels):
+        context, word = vocabulary.get_indexer(contexts), vocabulary.get_indexer(words)
+        bigram = cells.get_indexer(context * len(vocabulary) + word)
+        served = customers[bigram] - totals.sampler.discount * tables.take(bigram, axis=1)
+        served += opening.take(context, axis=1) * parent.take(word, axis=1)
+        loss = _loss((served / (totals.strength + counts[context])).mean(axis=0))
+        per_token = (1, counts[word] > 0, base_loss[word], loss)
+        sums.append(_summed(np.stack([labels, *(times * value for value in per_token)]))[0])
+    return _summed(np.hstack(sums))[0]
+
+
+def _loss(probability: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log10(probability) / _LOG_UNIT).astype(np.int64)

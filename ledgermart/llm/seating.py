@@ -92,8 +92,8 @@ def draw_strength(
         base = math.lgamma(start)
         return math.fsum(n * (math.lgamma(start + count) - base) for count, n in histogram.items())
 
-    fit = np.array([rising(x / discount, tables) - rising(x, customers) for x in _STRENGTHS.tolist()])
-    cumulative = np.exp(fit - fit.max()).cumsum()
+    fit = [rising(x / discount, tables) - rising(x, customers) for x in _STRENGTHS.tolist()]
+    cumulative = np.exp(np.array(fit) - max(fit)).cumsum()
     return _STRENGTHS[np.searchsorted(cumulative, uniform(key) * cumulative[-1])].item()
 
 
