@@ -24,7 +24,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_held_out(folds: int = LABEL_FOLDS) -> Column:
-    """Whether the checksum of `doc_id` puts a document in the one fold that no model learns from."""
+    """Whether the checksum of `doc_id` puts a document in the fold that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == HELD_OUT_FOLD
 
 

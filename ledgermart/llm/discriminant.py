@@ -8,7 +8,7 @@ factors then score any number of documents as a column expression.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -166,6 +166,6 @@ def _regularised(
 
     def shrunk(each: GaussianClass) -> GaussianClass:
         blended = (1 - pooling) * each.covariance + pooling * pooled
-        return GaussianClass(each.prior, each.mean, (1 - shrinkage) * blended + shrinkage * diagonal)
+        return replace(each, covariance=(1 - shrinkage) * blended + shrinkage * diagonal)
 
     return {name: shrunk(each) for name, each in classes.items()}

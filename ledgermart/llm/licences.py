@@ -80,9 +80,8 @@ def licence_matches(
         def compared(template: Column) -> Column:
             shared = F.size(F.array_intersect(known, template["bigrams"]))
             negated = -dice(shared, size, F.size(template["bigrams"]))
-            return F.struct(
-                negated.alias("dice"), template["licence"].alias("licence"), passage.alias("passage")
-            )
+            licence = template["licence"].alias("licence")
+            return F.struct(negated.alias("dice"), licence, passage.alias("passage"))
 
         best = F.array_min(F.transform(F.filter(catalogue, has_fitting_size), compared))
         return F.when(dice(F.size(known), size, F.size(known)) >= min_dice, best)

@@ -92,7 +92,8 @@ def source_targets(
         if now_full == full or raised is None:
             break
         level, full = max(level, raised), now_full
-    return sources.select("source", size, F.least(weight * level, max_copies * size).alias("target"))
+    target = F.least(weight * level, max_copies * size)
+    return sources.select("source", size, target.alias("target"))
 
 
 def plan_mix(
@@ -127,7 +128,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFram
 
 
 def _balanced_rates(cells: DataFrame, cap: int) -> DataFrame:
-    """The cells with their `rate`. Sources taken not at all or to the cap leave nothing to solve."""
+    """The cells with their `rate`. That of a source taken not at all or to the cap is fixed."""
     target, most = F.col("target"), cap * F.col("source_size")
     words, taken, width = cells.agg(
         F.sum("mass"),

@@ -41,11 +41,8 @@ def pack_pieces(
 
     def packed() -> DataFrame:
         # Storing the numbers fixes them, so a retried task deals the same lots.
-        numbered = stage(
-            rows.select(
-                F.monotonically_increasing_id().alias("number"), "length", F.struct("*").alias("row")
-            )
-        )
+        number = F.monotonically_increasing_id().alias("number")
+        numbered = stage(rows.select(number, "length", F.struct("*").alias("row")))
         fits = F.col("length").between(1, capacity)
         count, fitting = numbered.agg(F.count("*"), F.count_if(fits)).first()
         if fitting < count:

@@ -28,7 +28,8 @@ def test_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
     # Weights 1, 2, 3, 1, 2. "a" goes over its cap only with what "z" and null cannot take.
     expected = {"B": 350, "a": 270, "z": 30, "é": 350, None: 0}
     assert {row.source: row.target for row in targets_of(measured).collect()} == expected
-    assert all(row.target == 3 * row.source_size for row in targets_of(measured, budget=9).collect())
+    unreachable = targets_of(measured, budget=9).collect()
+    assert all(row.target == 3 * row.source_size for row in unreachable)
 
 
 def test_rates_equal_iterative_scaling_and_copies_meet_the_targets(spark):

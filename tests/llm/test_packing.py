@@ -16,7 +16,8 @@ from ledgermart.llm.packing import assemble_sequences, pack_pieces, sum_of_squar
 from ledgermart.llm.tokenizing import Encoder, token_pieces
 from tests.llm.samples import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000.,'!7aZé漢😀\u0301—", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000.,'!7aZé漢😀\u0301—"]
+FRAGMENTS += ["  ", "'s", " the", "<|endoftext|>"]
 
 
 def load(name="byte_bpe_50k.json"):
@@ -64,7 +65,8 @@ def test_sequences_give_every_document_back(spark):
         sequence = sequences[row.sequence_id]
         assert sequence["keys"][sequence.offsets.index(row.offset)] == row.doc_id
         assert row.start == len(restored[row.doc_id]) and (row.length == 64 or row.piece == 0)
-        restored[row.doc_id] += np.frombuffer(sequence.ids, "<u4")[row.offset :][: row.length].tolist()
+        ids = np.frombuffer(sequence.ids, "<u4")
+        restored[row.doc_id] += ids[row.offset : row.offset + row.length].tolist()
     plain = load().encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert restored == [[*encoding.ids, 0] for encoding in plain]
     sizes = [len(row.ids) // 4 for row in sequences.values()]

@@ -61,9 +61,9 @@ def test_every_change_of_up_to_two_bits_leaves_a_shared_key(spark):
 
 @pytest.mark.parametrize(("distance", "crowded"), [(2, 10_000), (2, 3), (1, 1)])
 def test_links_connect_what_all_pairs_would(spark, distance, crowded):
-    chance = random.Random(1)
+    chance, bits = random.Random(1), [1 << bit for bit in range(0, 64, 3)]
     prints = {
-        signed(centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(1, 4))))
+        signed(centre ^ sum(chance.sample(bits, chance.randint(1, 4))))
         for centre in (0, 2**64 - 1, chance.getrandbits(64))
         for _ in range(70)
     }

@@ -65,4 +65,5 @@ def test_no_pages_no_rules_and_a_faulty_rule(spark):
 
 def test_the_query_equals_its_definition(spark, data_root):
     folder = data_root / "sf0.01"
-    assert assert_matches_definition(queries.url_verdicts(spark, str(folder)), "url_verdicts", folder)
+    judged = queries.url_verdicts(spark, str(folder))
+    assert assert_matches_definition(judged, "url_verdicts", folder) > 0
