@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,6 +45,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, list[str], int]]:
+    """Every file at or below `path`, hidden or not: its URI, names from `path` down, and bytes."""
+    system, location = locate(spark, path)
+    above = system.makeQualified(location).toString().rpartition("/")[0]
+    folders = [location]
+    while folders:
+        for entry in system.listStatus(folders.pop()):
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            else:
+                uri = entry.getPath().toString()
+                yield uri, uri.removeprefix(f"{above}/").split("/"), entry.getLen()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse one small UTF-8 JSON file."""
     system, location = locate(spark, path)

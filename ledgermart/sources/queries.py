@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.sinks.layout import Layout
 from ledgermart.sources.landing import land_cell_texts, land_workbooks
 from ledgermart.sources.tables import read_table
-from ledgermart.sources.workbooks import share_out, validate
+from ledgermart.sources.workbooks import validate
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each uploaded workbook for the expected sheet and columns."""
-    return validate(share_out(read_table(spark, data_dir, "workbook_files")))
+    return validate(read_table(spark, data_dir, "workbook_files"))
 
 
 def workbook_ingest(

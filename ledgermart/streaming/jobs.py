@@ -29,7 +29,7 @@ from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import FLAG, OTHER, RAW_COLUMNS, RETURN, SALE, TRADE_TYPES
 from ledgermart.sinks.keyed import DELETED
 from ledgermart.sources.coercion import REJECTED_FOR
-from ledgermart.sources.workbooks import SHEET_NAME, decode, share_out
+from ledgermart.sources.workbooks import SHEET_NAME, Intake, decode, passed_over, split_intake
 from ledgermart.streaming.sinks import AppendSink, UpsertSink
 
 OUTCOME = "outcome"
@@ -37,19 +37,33 @@ LATE_AFTER_DAYS = 7
 
 
 def workbook_landing(workbooks: DataFrame, folder: str, sheet: str = SHEET_NAME) -> AppendSink:
-    """Load each uploaded path once. `split_intake` sorts the table into lines and rejects.
+    """Load each uploaded path once. `landed_intake` sorts the table into lines and rejects.
 
-    Lines, rejected rows and workbook reports land in a folder each, under a single commit.
+    Lines, rejected rows and workbook reports land in a folder each, under a single commit. A
+    workbook is checked to its end first, so a torn one leaves nothing but its report.
     """
     outcome = (
         F.when(F.col("sheet_row").isNull(), "workbooks")
         .when(F.col(REJECTED_FOR).isNull(), "invoice_lines")
         .otherwise("rejected_rows")
     )
-    decoded = decode(share_out(workbooks.dropDuplicates(["file_path"])), sheet)
+    decoded = decode(workbooks.dropDuplicates(["file_path"]), sheet, check_first=True)
     return AppendSink(decoded.withColumn(OUTCOME, outcome), folder, partition_by=[OUTCOME])
 
 
+def landed_intake(landing: AppendSink, inbox: str | None = None) -> Intake:
+    """What a `workbook_landing` has accepted and rejected so far.
+
+    Name a watched folder as `inbox`. Its empty and hidden files, which no stream is ever shown,
+    then count as rejected for as long as they lie there.
+    """
+    decoded = landing.read().drop(OUTCOME)
+    if inbox is not None:
+        unseen = passed_over(landing.spark, inbox).join(decoded, "file_path", "left_anti")
+        decoded = decoded.unionByName(decode(unseen))
+    return split_intake(decoded)
+
+
 def line_routing(deliveries: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> AppendSink:
     """Clean and classify each delivered line once, and file it under its `destination`."""
     destination = (

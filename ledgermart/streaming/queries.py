@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.operators.staging import scratch_folder
 from ledgermart.sources.tables import read_table
-from ledgermart.sources.workbooks import split_intake
 from ledgermart.streaming import jobs
 from ledgermart.streaming.sources import stream_table
 
@@ -20,8 +19,9 @@ def stream_workbook_landing(
 ) -> DataFrame:
     """Load each uploaded workbook exactly once, and return the accepted lines."""
     uploads = stream_table(spark, data_dir, "workbook_files")
-    landed = jobs.workbook_landing(uploads, output or scratch_folder(spark)).drain()
-    return split_intake(landed.drop(jobs.OUTCOME)).invoice_lines
+    landing = jobs.workbook_landing(uploads, output or scratch_folder(spark))
+    landing.drain()
+    return jobs.landed_intake(landing).invoice_lines
 
 
 def stream_line_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

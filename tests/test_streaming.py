@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgermart.sources.queries import workbook_ingest
-from ledgermart.sources.workbooks import split_intake
 from ledgermart.streaming import jobs, queries
 from ledgermart.streaming.sources import stream_table, stream_workbook_folder
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.samples import add_file, data_folder, delivery, line, numbered
-from tests.workbook_samples import upload, workbook_of
+from tests.workbook_samples import RawCell, upload, workbook_of
 
 STREAMED_TABLE = {
     "stream_line_routing": "delivered_lines",
@@ -75,11 +74,11 @@ def test_each_destination_has_its_own_folder(spark, tmp_path):
     assert folders == {"sales", "returns", "service", "quarantine"}
 
 
-def test_streamed_workbooks_equal_the_batch_load(spark, data_root, tmp_path, monkeypatch):
-    monkeypatch.setattr("ledgermart.sources.workbooks._STREAM_SHARE_BYTES", 4_000)
+def test_streamed_workbooks_equal_the_batch_load(spark, data_root, tmp_path):
+    torn = upload("torn", workbook_of([line()] * 2_500 + [line(price=RawCell("n", "<v>1"))]))
     sample = str(data_root / "sf0.01")
     uploads = pq.read_table(f"{sample}/workbook_files.parquet").to_pylist()
-    data = data_folder(tmp_path / "data", workbook_files=[*uploads[::2], upload("bad", b"")])
+    data = data_folder(tmp_path / "data", workbook_files=[*uploads[::2], upload("bad", b""), torn])
     queries.stream_workbook_landing(spark, data, tmp_path / "store")
     lose_last_commit(tmp_path / "store")
     add_file(data, "workbook_files", uploads)
@@ -87,8 +86,8 @@ def test_streamed_workbooks_equal_the_batch_load(spark, data_root, tmp_path, mon
     expected = workbook_ingest(spark, sample)
     assert landed.dtypes == expected.dtypes
     assert_same_rows(landed.collect(), expected.collect())
-    reports = pq.read_table(tmp_path / "store/table/outcome=workbooks")["file_path"]
-    assert len(reports) > len(reports.unique()), "large workbooks are read in several shares"
+    stored = pq.read_table(tmp_path / "store/table/outcome=invoice_lines")["file_path"]
+    assert "torn" not in stored.to_pylist()
 
 
 def test_a_watched_folder_loads_old_files_and_outlives_broken_ones(spark, tmp_path):
@@ -98,15 +97,19 @@ def test_a_watched_folder_loads_old_files_and_outlives_broken_ones(spark, tmp_pa
 
     def land():
         uploads = stream_workbook_folder(spark, inbox, files_per_batch=1)
-        return split_intake(jobs.workbook_landing(uploads, tmp_path / "store").drain())
+        landing = jobs.workbook_landing(uploads, tmp_path / "store")
+        landing.drain()
+        return jobs.landed_intake(landing, inbox)
 
+    (inbox / "_hidden.xlsx").write_bytes(content)
+    (inbox / "empty.xlsx").touch()
     (inbox / "broken.xlsx").write_bytes(content[:100])
     (inbox / "new.xlsx").write_bytes(content)
     land()
     (inbox / "old.xlsx").write_bytes(content)
     os.utime(inbox / "old.xlsx", (10**9, 10**9))
     names = [sorted(Path(row.file_path).stem for row in part.collect()) for part in land()]
-    assert names == [["new", "old"], ["new", "old"], ["broken"]]
+    assert names == [["new", "old"], ["new", "old"], ["_hidden", "broken", "empty"]]
 
 
 def test_a_table_that_is_one_file_can_be_streamed(spark, data_root):

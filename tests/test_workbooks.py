@@ -1,26 +1,18 @@
 """Validation and loading of workbooks and cell texts."""
 
 import math
+import tracemalloc
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgermart.errors import RejectedInputError, SourceNotFoundError
 from ledgermart.files import first_existing
-from ledgermart.operators.staging import stage
 from ledgermart.schema import RAW_COLUMNS
+from ledgermart.sinks.layout import Layout
+from ledgermart.sources.landing import land_workbooks
 from ledgermart.sources.queries import typed_coercion, workbook_ingest, workbook_validation
-from ledgermart.sources.tables import read_table
-from ledgermart.sources.workbooks import (
-    SHEET_NAME,
-    as_export,
-    decode,
-    share_out,
-    split_intake,
-    validate,
-)
-from ledgermart.sources.xlsx import Sheet
+from ledgermart.sources.workbooks import SHEET_NAME, as_export, read_workbooks, unpack_workbook
 from tests.compare import assert_same_rows
 from tests.samples import data_folder, line, messy_lines, numbered
 from tests.workbook_samples import (
@@ -115,6 +107,8 @@ def test_every_kind_of_cell_is_read_for_what_it_means(spark, tmp_path):
         ("invoice_date", RawCell("d", "<v>2024-03-10T02:30:00</v>"), datetime(2024, 3, 10, 2, 30)),
         ("rnd", True, True),
         ("rnd", "true", True),
+        ("rnd", number("1.0"), True),
+        ("rnd", 0, False),
         ("rnd", None, None),
     ]
     data = folder_of(tmp_path, book=workbook_of(line(**{name: cell}) for name, cell, _ in cases))
@@ -152,7 +146,8 @@ def test_rejects_are_set_aside_with_their_reasons(spark, tmp_path):
         line(invoice_date="45000"),
         line(invoice_date=1e12),
         line(customer_id=7.25),
-        line(rnd=1),
+        line(rnd=2),
+        line(rnd="1"),
     ]
     data = folder_of(tmp_path, book=workbook_of(lines), broken=b"no archive")
     assert [row.sheet_row for row in workbook_ingest(spark, data, tmp_path).collect()] == [2]
@@ -163,6 +158,7 @@ def test_rejects_are_set_aside_with_their_reasons(spark, tmp_path):
         ("invoice_date", "45000"),
         ("invoice_date", "1000000000000.0"),
         ("customer_id", "7.25"),
+        ("rnd", "2"),
         ("rnd", "1"),
     ]
     books = spark.read.parquet(f"{tmp_path}/data/raw/rejected_workbooks.parquet")
@@ -181,36 +177,61 @@ def test_a_strict_load_fails_on_any_reject_and_writes_nothing(spark, tmp_path, c
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("addresses", [True, False])
-@pytest.mark.parametrize("count", [0, 1, 200])
-def test_the_shares_of_a_sheet_hold_each_row_once(count, addresses):
-    rows = [[each[name] for name in RAW_COLUMNS] for each in messy_lines(count, seed=0)]
-    sheet = Sheet(workbook({SHEET_NAME: [HEADER_ROW, *rows]}, addresses=addresses), SHEET_NAME)
-    whole = list(sheet.rows())
-    assert len(whole) == count + 1
-    for shares in (2, 3, 17, 1001):
-        assert [row for share in range(shares) for row in sheet.rows(share, shares)] == whole
-
-
-def test_a_large_workbook_is_read_by_several_tasks_and_rejected_as_a_whole(spark, tmp_path):
-    lines = [line(quantity=units) for units in range(600)]
-    torn = [*lines[:300], line(price=RawCell("n", "<v>1")), *lines[300:]]
-    data = folder_of(tmp_path, good=workbook_of(lines), torn=workbook_of(torn))
-    shared = share_out(read_table(spark, data, "workbook_files"), min_share_bytes=1)
-    tasks = shared.where("file_path = 'good'").select(F.spark_partition_id()).collect()
-    assert len(tasks) == len(set(tasks)) > 1
-
+@pytest.mark.parametrize("count", [20, 12_000])
+def test_markup_that_looks_like_a_row_is_no_row_at_any_size(spark, tmp_path, count):
+    decoys = {
+        "price": RawCell("n", '<!-- </row><row r="0"> --><v>2.5</v>'),
+        "description": RawCell("inlineStr", '<is><t><![CDATA[<row r="1">]]></t></is>'),
+    }
+    book = workbook_of(line(quantity=units, **decoys) for units in range(count))
+    data = folder_of(tmp_path, book=book)
+    assert workbook_validation(spark, data).collect() == [("book", "ok", None, True, count)]
     assert_same_rows(
-        validate(shared).collect(),
-        [("good", "ok", None, True, 600), ("torn", "unreadable", None, None, None)],
-    )
-    loaded = split_intake(stage(decode(shared))).invoice_lines
-    assert_same_rows(
-        loaded.select("file_path", "sheet_row", "quantity").collect(),
-        [("good", units + 2, units) for units in range(600)],
+        workbook_ingest(spark, data).select("sheet_row", "quantity", "description").collect(),
+        [(units + 2, units, '<row r="1">') for units in range(count)],
     )
 
 
+def test_rows_are_passed_on_before_their_sheet_ends_and_not_held():
+    book = workbook_of([line()] * 20_000 + [line(price=RawCell("n", "<v>1"))])
+    tracemalloc.start()
+    batches = unpack_workbook("torn", book, SHEET_NAME)
+    seen = [(len(batch), batch["status"][0].as_py()) for batch in batches]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert seen[:19] == [(1_000, None)] * 19 and seen[-1] == (1, "unreadable")
+    assert peak_bytes < 5 * 2**20
+
+
+def test_a_workbook_torn_near_its_end_is_rejected_as_a_whole(spark, tmp_path):
+    torn = workbook_of([line()] * 2_500 + [line(price=RawCell("n", "<v>1"))])
+    data = folder_of(tmp_path, good=workbook_of([line()]), torn=torn)
+    assert [row.file_path for row in workbook_ingest(spark, data).collect()] == ["good"]
+
+
+def test_no_workbook_in_a_folder_is_passed_over_in_silence(spark, tmp_path):
+    inbox, content = tmp_path / "in box", workbook_of([line()])
+    for name in ("a.xlsx", "_y=1/d.xlsx", "_b.xlsx", ".e.XLSX", "_2023/c.xlsx", "_notes.txt"):
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_bytes(content)
+    (inbox / "empty.xlsx").touch()
+
+    def land(strict):
+        return land_workbooks(read_workbooks(spark, str(inbox)), Layout(tmp_path), strict=strict)
+
+    def name_of(row):
+        return row.file_path.rpartition("in box/")[2]
+
+    intake = land(strict=False)
+    assert sorted(map(name_of, intake.invoice_lines.collect())) == ["_y=1/d.xlsx", "a.xlsx"]
+    assert {name_of(row): row.status for row in intake.rejected_workbooks.collect()} == {
+        **dict.fromkeys(["_b.xlsx", ".e.XLSX", "_2023/c.xlsx"], "hidden_name"),
+        "empty.xlsx": "unreadable",
+    }
+    with pytest.raises(RejectedInputError, match="4 workbooks"):
+        land(strict=True)
+
+
 def test_lines_are_ordered_by_path_then_sheet_row(spark, tmp_path):
     paths = ["B", "a", "a b", "～", "🎁"]
     books = {path: workbook_of(line(invoice=f"{path}/{n}") for n in range(11)) for path in paths}
