@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +13,10 @@ from ledgermart.cleaning.names import CODE, NAME
 from ledgermart.functions.text import whole_words_pattern, words
 from ledgermart.marts.products import CATEGORY, Category
 from ledgermart.models.training import held_out
+from ledgermart.operators.skew import lookup
 from ledgermart.operators.staging import stage
 from ledgermart.schema import OTHER, UNKNOWN_PRODUCT
 
-# Bounds the model, which holds one weight per word and category.
-_VOCABULARY_WORDS = 2**18
-
-# Every name carries this token, so that the vocabulary is never empty.
-_ANY_NAME = "<name>"
-
 
 def suggest_categories(products: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Learn from the categorized products with naive Bayes, and suggest a category for each.
@@ -40,23 +32,21 @@ def suggest_categories(products: DataFrame, categories: Sequence[Category]) -> D
             CODE,
             "rule_category",
             (labelled & held_out(NAME)).alias("is_test"),
-            F.array_append(other_words(F.col(NAME), categories), _ANY_NAME).alias("words"),
+            other_words(F.col(NAME), categories).alias("words"),
         )
     )
     training = examples.where(labelled & ~F.col("is_test"))
     # The category rules bound this list.
-    labels = sorted(row[0] for row in training.select("rule_category").distinct().collect())
+    per_category = training.groupBy("rule_category").agg(F.count("*"), F.sum(F.size("words")))
+    sizes = sorted(per_category.collect())
 
     scored, suggestion, confidence = examples, F.lit(None), F.lit(None)
-    if labels:
-        counter = CountVectorizer(
-            inputCol="words", outputCol="features", binary=True, vocabSize=_VOCABULARY_WORDS
-        )
-        label = F.array_position(F.lit(labels), F.col("rule_category")) - 1
-        model = Pipeline(stages=[counter, NaiveBayes()]).fit(training.withColumn("label", label))
-        scored = model.transform(examples)
-        suggestion = F.get(F.lit(labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+    if sizes:
+        scored = _with_log_odds(examples, training, sizes).withColumn("best", F.array_max("odds"))
+        place = F.array_position("odds", F.col("best")).cast("int")
+        suggestion = F.element_at(F.lit([label for label, _, _ in sizes]), place)
+        shares = F.transform("odds", lambda odds: F.exp(odds - F.col("best")))
+        confidence = 1 / F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
     return scored.select(
         CODE,
         "rule_category",
@@ -72,3 +62,34 @@ def other_words(name: Column, categories: Sequence[Category]) -> Column:
     # Looking ahead consumes nothing, so keywords that overlap are all found.
     matches = F.regexp_extract_all(name, F.lit(f"(?=({whole_words_pattern(keywords)}))"), 1)
     return F.array_except(words(name), words(F.array_join(matches, " ")))
+
+
+def _with_log_odds(examples: DataFrame, training: DataFrame, sizes: Sequence[tuple]) -> DataFrame:
+    """Add the `odds` of each category of `sizes`, which gives its names and words in training.
+
+    The model is a table with a row per word, so it holds every word however many there are.
+    """
+    labels = F.lit([label for label, _, _ in sizes])
+    uses = F.map_from_entries(F.collect_list(F.struct("rule_category", "count")))
+    evidence = F.transform(labels, lambda label: F.log1p(F.zeroifnull(F.col("uses")[label])))
+    model = stage(
+        training.select("rule_category", F.explode("words").alias("word"))
+        .groupBy("word", "rule_category")
+        .count()
+        .groupBy("word")
+        .agg(uses.alias("uses"))
+        .select("word", evidence.alias("evidence"))
+    )
+    vocabulary = max(1, model.count())
+    priors = F.lit([math.log(names + 1) for _, names, _ in sizes])
+    lengths = F.lit([math.log(length + vocabulary) for _, _, length in sizes])
+
+    def add_word(odds: Column, word: Column) -> Column:
+        return F.transform(odds, lambda so_far, at: so_far + word["evidence"][at] - lengths[at])
+
+    asked = examples.withColumn("word", F.explode_outer("words")).drop("words")
+    known = F.when(F.col("evidence").isNotNull(), F.struct("word", "evidence"))
+    # Adding in the order of the words gives equal names equal odds, to the last bit.
+    odds = F.aggregate(F.sort_array(F.collect_list(known)), priors, add_word)
+    answered = lookup(asked, model, ["word"], spread_by=CODE)
+    return answered.groupBy(CODE, "rule_category", "is_test").agg(odds.alias("odds"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
 from ledgermart.functions.dates import invoice_day
-from ledgermart.functions.money import cents_total
+from ledgermart.functions.money import cents_total, to_cents
 from ledgermart.marts.facts import booked_micros
 from ledgermart.marts.products import CATEGORY, with_category
 from ledgermart.operators.staging import stage
@@ -15,8 +15,12 @@ from ledgermart.schema import SALE
 
 BACKTEST_DAYS = 28
 
-# A category's level is taken from the last twelve weeks, the patterns from the whole history.
-_LEVEL_DAYS = 84
+# A day's weight halves with this many days of age: in a category's level, and in the patterns.
+_LEVEL_HALF_LIFE = 56
+_PATTERN_HALF_LIFE = 730
+
+# A month's factor starts from this many ordinary days, so little evidence leaves it near 1.
+_PRIOR_DAYS = 60
 
 
 def daily_category_sales(settled: DataFrame, products: DataFrame) -> DataFrame:
@@ -32,10 +36,10 @@ def daily_category_sales(settled: DataFrame, products: DataFrame) -> DataFrame:
 def forecast_month(daily_sales: DataFrame) -> DataFrame:
     """Forecast each category to the end of the latest month, and backtest the last 28 days.
 
-    A forecast is the typical total of its weekday, times its month's seasonal factor, times the
-    category's recent share. All three are medians, which one huge order cannot move. The
-    backtest learns only from the days before it, and later days from everything. The calendar
-    and the category rules bound every table here.
+    A forecast is a factor for its weekday, times one for its month, times the category's level.
+    All three weigh every earlier day, recent ones most. The backtest learns only from the days
+    before it, and later days from everything. The calendar and the category rules bound every
+    table here.
     """
     sales, day = stage(daily_sales), F.col("invoice_date")
     first, latest = (F.lit(end).cast("date") for end in sales.agg(F.min(day), F.max(day)).first())
@@ -44,30 +48,26 @@ def forecast_month(daily_sales: DataFrame) -> DataFrame:
         _with_quiet_days(sales, first, latest)
         .withColumn("is_backtest", F.explode(F.lit([True, False])))
         .withColumn("age", F.datediff(last_known, day))
+        .withColumn("is_known", day.between(first, last_known))
+        .withColumn("week", F.floor(F.col("age") / 7))
     )
-    modelled = _with_forecast(both_runs, history_days=F.datediff(last_known, first))
+    modelled = _with_level(_with_shape(both_runs))
     wanted = (F.col("age") < 0) & (F.col("is_backtest") == (day <= latest))
     return modelled.where(wanted).select(
         CATEGORY,
         day,
         "is_backtest",
         F.when(F.col("is_backtest"), F.col("sales_amount")).alias("actual_amount"),
-        "forecast_amount",
+        to_cents(F.zeroifnull(F.col("shape") * F.col("level"))).alias("forecast_amount"),
     )
 
 
 def _with_quiet_days(sales: DataFrame, first: Column, latest: Column) -> DataFrame:
-    """Every category on every day to learn from or to forecast, with 0 where it sold nothing.
-
-    Earlier weeks without any sale are closures or gaps, and say nothing about a trading week.
-    """
-    monday = F.trunc("invoice_date", "week")
-    trading = F.sequence(F.greatest(monday, first), F.least(F.date_add(monday, 6), latest))
-    ahead = F.sequence(F.date_sub(latest, BACKTEST_DAYS - 1), F.last_day(latest))
-    weeks = sales.select(trading.alias("days")).distinct()
+    """Every category on every day to learn from or to forecast, with 0 where it sold nothing."""
+    start = F.least(first, F.date_sub(latest, BACKTEST_DAYS - 1))
     return (
-        weeks.select(F.explode(F.concat("days", ahead)).alias("invoice_date"))
-        .distinct()
+        sales.sparkSession.tvf.explode(F.sequence(start, F.last_day(latest)))
+        .toDF("invoice_date")
         .withColumn("categories", sales.select(F.collect_set(CATEGORY)).scalar())
         .select(F.explode("categories").alias(CATEGORY), "invoice_date")
         .join(sales, [CATEGORY, "invoice_date"], "left")
@@ -75,22 +75,55 @@ def _with_quiet_days(sales: DataFrame, first: Column, latest: Column) -> DataFra
     )
 
 
-def _with_forecast(days: DataFrame, history_days: Column) -> DataFrame:
-    """Add `forecast_amount`. Each run learns from its days whose `age` is not negative."""
-    amount, known = F.col("sales_amount"), F.col("age").between(0, history_days)
+def _with_shape(days: DataFrame) -> DataFrame:
+    """Add the `pace` of each week, its mean daily total, and the `shape`: weekday times month."""
+    day_total = F.sum("sales_amount").over(Window.partitionBy("is_backtest", "invoice_date"))
+    pace = F.col("pace")
+    weight = F.when(pace > 0, _recency(_PATTERN_HALF_LIFE))
 
-    def typical(value: Column, per: Column | str) -> Column:
-        return F.median(F.when(known, value)).over(Window.partitionBy("is_backtest", per))
+    def mean(value: Column, *group: Column, prior: int = 0) -> Column:
+        return F.try_divide(_known_sum(weight * value, *group), _known_sum(weight, *group) + prior)
 
-    day_total = F.sum(amount).over(Window.partitionBy("is_backtest", "invoice_date"))
-    monthly = typical(F.try_divide("day_total", "weekday"), F.month("invoice_date"))
-    # With under a year of trading weeks, a month's factor would rest on chance.
-    known_days = F.count_if(known).over(Window.partitionBy("is_backtest", CATEGORY))
-    season = F.coalesce(F.when(known_days >= 365, monthly), F.lit(1.0))
-    share = typical(F.when(F.col("age") < _LEVEL_DAYS, F.try_divide(amount, "shape")), CATEGORY)
+    weekday = mean(F.try_divide("day_total", pace), F.dayofweek("invoice_date"))
+    season = F.exp(F.zeroifnull(mean(F.col("lift"), F.month("invoice_date"), prior=_PRIOR_DAYS)))
     return (
         days.withColumn("day_total", day_total)
-        .withColumn("weekday", typical(F.col("day_total"), F.dayofweek("invoice_date")))
-        .withColumn("shape", F.col("weekday") * season)
-        .withColumn("forecast_amount", F.coalesce(F.col("shape") * share, F.lit(0.0)))
+        .withColumn("pace", F.avg(F.when(F.col("is_known"), F.col("day_total"))).over(_per("week")))
+        .withColumn("lift", F.log(pace) - mean(F.log(pace)))
+        .withColumn("shape", F.coalesce(weekday, F.lit(1.0)) * season)
     )
+
+
+def _with_level(days: DataFrame) -> DataFrame:
+    """Add the `level`: the share of weeks with a sale, times the median such week (after Croston).
+
+    A week is measured by its sales over its shape. So a category that rarely sells keeps a fair
+    level, and one huge order cannot move it. The longer a run of weeks in which nothing at all
+    sold, the less they weigh, as that is a closure or a gap rather than weak demand.
+    """
+    ratio, is_quiet = F.col("ratio"), F.col("pace") == 0
+    weekly = (_known_sum(F.col(name), "week") for name in ("sales_amount", "shape"))
+    quiet_weeks = F.when(is_quiet, F.count_if(is_quiet).over(_per("run")) / 7)
+    weight = _recency(_LEVEL_HALF_LIFE) / F.pow(F.greatest(quiet_weeks, F.lit(1)), 2)
+    selling = F.when(F.col("is_known") & (ratio > 0), F.col("weight"))
+    is_upper = F.sum(selling).over(_per().orderBy(ratio)) >= _known_sum(selling) / 2
+    median = F.min(F.when(F.col("is_upper"), ratio)).over(_per())
+    return (
+        days.withColumn("ratio", F.try_divide(*weekly))
+        .withColumn("run", F.count_if(~is_quiet).over(_per().orderBy("age")))
+        .withColumn("weight", weight)
+        .withColumn("is_upper", is_upper)
+        .withColumn("level", median * F.try_divide(*map(_known_sum, (selling, F.col("weight")))))
+    )
+
+
+def _per(*group: Column | str) -> WindowSpec:
+    return Window.partitionBy("is_backtest", CATEGORY, *group)
+
+
+def _known_sum(value: Column, *group: Column | str) -> Column:
+    return F.sum(F.when(F.col("is_known"), value)).over(_per(*group))
+
+
+def _recency(half_life: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life)

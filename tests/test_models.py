@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.audited import settle
 from ledgermart.marts.products import Category
 from ledgermart.models import queries
-from ledgermart.models.categories import other_words
+from ledgermart.models.categories import other_words, suggest_categories
 from ledgermart.models.forecast import forecast_month
 from ledgermart.models.quarantine import score_flags
 from ledgermart.models.repeat_purchase import score_repeat_buyers
@@ -201,3 +201,30 @@ def test_one_mistyped_year_does_not_drown_the_forecast_in_empty_days(spark):
     rows = [("Garden", day, 10.0) for day in days]
     sales = spark.createDataFrame(rows, ["product_category", "invoice_date", "sales_amount"])
     assert {row.forecast_amount for row in forecast_month(sales).collect()} == {10.0}
+
+
+@pytest.mark.parametrize("history_days", [150, 364, 366, 900])
+def test_a_category_that_rarely_sells_gets_a_fair_total(spark, history_days):
+    intervals = {"Daily": 1, "Every third day": 3, "Every third week": 21}
+    rows = [
+        (category, date(2024, 3, 3) - timedelta(age), 10.0 * interval)
+        for category, interval in intervals.items()
+        for age in range(0, history_days, interval)
+    ]
+    sales = spark.createDataFrame(rows, ["product_category", "invoice_date", "sales_amount"])
+    totals = forecast_month(sales).groupBy("product_category", "is_backtest").sum("forecast_amount")
+    assert [row[2] for row in totals.collect()] == pytest.approx([280] * 6, rel=0.2)
+
+
+def test_every_word_of_a_vast_vocabulary_counts(spark):
+    # Each category has 140,000 common words, and those that give the products away are the rarest.
+    def name(prefix, words):
+        return " ".join(f"{prefix}{number}" for number in range(words))
+
+    rows = [(f"{kind}{n}", name(kind, 140_000 + n), kind) for kind in "AB" for n in range(3)]
+    rows += [(f"{kind}-{n}", f"RARE{kind}{n} THING", kind) for kind in "AB" for n in range(9)]
+    rows += [(kind, name(f"RARE{kind}", 9), "Other") for kind in "AB"]
+    columns = ["stock_code_norm", "product_name_canonical", "product_category"]
+    products = spark.createDataFrame(rows, columns).withColumn("is_service_code", F.lit(False))
+    others = suggest_categories(products, []).where("rule_category = 'Other'")
+    assert dict(others["stock_code_norm", "suggested_category"].collect()) == {"A": "A", "B": "B"}
