@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from ledgermart.errors import SettingError
+from ledgermart.schema import BUSINESS_KEY, RAW_COLUMNS
 
 # Notes that operators type in place of a product name.
 OPERATOR_NOTES = (
@@ -69,6 +70,15 @@ class Rules:
     home_country: str = "United Kingdom"
     anonymous_customer: str = "ANONYMOUS"
     unknown_channel: str = "unknown"
+    # The raw columns that mark business duplicates. Those are reported, but never dropped.
+    business_key: tuple[str, ...] = BUSINESS_KEY
+
+    def __post_init__(self) -> None:
+        key = self.business_key
+        if unknown := [str(name) for name in key if name not in RAW_COLUMNS]:
+            raise SettingError(f"The business key names no raw column: {', '.join(unknown)}")
+        if not key or len(set(key)) < len(key):
+            raise SettingError("The business key must name at least one column, and each once")
 
     @property
     def service_codes(self) -> tuple[str, ...]:
@@ -86,19 +96,22 @@ class Rules:
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Rules:
         """The default rules, overridden by the entries of a parsed JSON document."""
-        unknown = sorted(set(settings) - {rule.name for rule in fields(cls)})
+        return cls().overridden(settings)
+
+    def overridden(self, settings: Mapping[str, Any]) -> Rules:
+        """These rules with the entries of a parsed JSON document; omitted ones keep their value."""
+        unknown = sorted(set(settings) - {rule.name for rule in fields(self)})
         if unknown:
             raise SettingError(f"Unknown rules: {', '.join(unknown)}")
         values = {
             name: tuple(value) if isinstance(value, list) else value
             for name, value in settings.items()
         }
-        defaults = cls()
         for name, value in values.items():
-            example = getattr(defaults, name)
+            example = getattr(self, name)
             if not isinstance(value, type(example)):
                 raise SettingError(f"Rule {name} must have the shape of {example!r}")
-        return cls(**values)
+        return replace(self, **values)
 
 
 DEFAULT_RULES = Rules()
