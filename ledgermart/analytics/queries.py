@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.analytics import customers, products, returns, revenue, rollups
+from ledgermart.analytics import customers, prices, products, returns, revenue, rollups
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.duplicates import first_copies
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_dimension, country_spellings
-from ledgermart.marts.customers import identified
 from ledgermart.marts.products import read_categories
 from ledgermart.marts.star import Star
 from ledgermart.marts.summaries import traded_products
-from ledgermart.operators.staging import scratch_scope, stage
+from ledgermart.operators.staging import frees_scratch, scratch_scope, stage
 from ledgermart.sinks.parquet import save
-from ledgermart.sources.tables import read_export, read_table
+from ledgermart.sources.tables import read_export, read_identified, read_table
 
 
 def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +28,13 @@ def cleaning_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_bridge(raw, settle(raw))
 
 
+@frees_scratch
 def order_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical order size at home and abroad, month by month."""
     return revenue.order_values(settle(read_export(spark, data_dir)))
 
 
+@frees_scratch
 def sales_cross_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sales, orders and customers for every combination of the dashboard's filters."""
     regions = read_table(spark, data_dir, "country_regions")
@@ -52,6 +53,7 @@ def approx_distinct_rollup(
         return rollups.period_estimates(save(sketches, output, "processed", "daily_sketches"))
 
 
+@frees_scratch
 def customer_tier_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each quarter's business comes from each tier and from anonymous buyers."""
     return customers.tier_contribution(settle(read_export(spark, data_dir)))
@@ -59,14 +61,15 @@ def customer_tier_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and accumulated revenue of customers by the month of their first purchase."""
-    return customers.cohorts(settle(identified(read_export(spark, data_dir))))
+    return customers.cohorts(settle(read_identified(spark, data_dir)))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each identified customer comes back, and how long they have been silent."""
-    return customers.purchase_gaps(settle(identified(read_export(spark, data_dir))))
+    return customers.purchase_gaps(settle(read_identified(spark, data_dir)))
 
 
+@frees_scratch
 def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest sale that each remaining return could reverse."""
     return returns.match_returns(settle(read_export(spark, data_dir)))
@@ -78,16 +81,24 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.best_sellers(trade)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's usual price, and the periods in which it held."""
+    return prices.price_periods(settle(read_export(spark, data_dir)))
+
+
+@frees_scratch
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five sales invoices."""
     return products.bought_together(settle(read_export(spark, data_dir)))
 
 
+@frees_scratch
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes linked by shared descriptions: products that were recoded or entered twice."""
     return products.code_families(settle(read_export(spark, data_dir)))
 
 
+@frees_scratch
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions one typing error apart, which cleaning leaves as separate variants."""
     return products.near_descriptions(first_copies(kept(read_export(spark, data_dir))))

@@ -11,6 +11,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermart.cleaning.cancellations import (
     MATCH_KEY,
@@ -19,19 +20,23 @@ from ledgermart.cleaning.cancellations import (
     with_match_key,
 )
 from ledgermart.cleaning.classify import RULE_FLAGS, classify, with_rule_flags
-from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, without_copies
+from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, with_business_flag, without_copies
 from ledgermart.cleaning.names import CODE, NAME, product_profiles, with_product_names
 from ledgermart.cleaning.normalize import NORMALIZED_COLUMNS, with_clean_code, with_clean_values
 from ledgermart.cleaning.quarantine import kept
+from ledgermart.functions.money import MAX_AMOUNT
 from ledgermart.operators.numbering import rank_index, with_rank
-from ledgermart.operators.skew import Groups
+from ledgermart.operators.skew import Groups, hot_keys
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import together
 from ledgermart.rules import DEFAULT_RULES, Rules
-from ledgermart.schema import RAW_COLUMNS, ROW_ID
+from ledgermart.schema import BUSINESS_KEY, RAW_COLUMNS, ROW_ID
 
 RECORD_ID = "raw_record_id"
 
+# Two larger quantities could overflow their sum.
+MAX_QUANTITY = 2**62 - 1
+
 _TYPE_COLUMNS = ("line_type", "is_service_line")
 _OUTCOME_COLUMNS = (ROW_ID, *RAW_COLUMNS, CODE, *DUPLICATE_FLAGS, *_TYPE_COLUMNS)
 _DERIVED = (*NORMALIZED_COLUMNS, *DUPLICATE_FLAGS, *RULE_FLAGS, *_TYPE_COLUMNS)
@@ -51,10 +56,15 @@ def settle(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Copies of a line share its match key, so partitioning by that key serves both steps.
     Copies go first: a sale entered twice would otherwise unbalance its own cancellation.
+    Only a business key other than the default takes a second shuffle.
     """
-    groups = without_copies(Groups.of(with_match_key(with_clean_code(kept(raw))), MATCH_KEY))
+    keyed = _refusing_oversized(with_match_key(with_clean_code(kept(raw))))
+    groups = without_copies(Groups.of(keyed, MATCH_KEY))
     counted = groups.transform(partial(classify, rules=rules)).with_totals(leg_counts())
-    return with_clean_values(relabel_cancelled(counted), rules)
+    settled = relabel_cancelled(counted)
+    if set(rules.business_key) != set(BUSINESS_KEY):
+        settled = with_business_flag(settled, rules.business_key, hot_keys(raw, rules.business_key))
+    return with_clean_values(settled, rules)
 
 
 def stage_settled(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,3 +99,12 @@ def audit(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Audit:
     )
     lines = with_record_ids(with_product_names(settled, products), index)
     return Audit(lines.select(*AUDITED_COLUMNS), products)
+
+
+def _refusing_oversized(keyed: DataFrame) -> DataFrame:
+    """Fail at a line too large to be added up, while its row is still known."""
+    amount = F.col("abs_amount")
+    oversized = (amount >= MAX_AMOUNT) | ~F.col("quantity").between(-MAX_QUANTITY, MAX_QUANTITY)
+    complaint = f"The quantity or amount of {ROW_ID} %s is too large; correct or quarantine it"
+    refusal = F.raise_error(F.format_string(complaint, F.col(ROW_ID).cast("string")))
+    return keyed.withColumn("abs_amount", F.when(oversized, refusal).otherwise(amount))

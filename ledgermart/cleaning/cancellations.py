@@ -24,10 +24,12 @@ GROUP_COLUMNS = ("customer_id_norm", *MATCH_KEY[1:])
 
 def with_match_key(lines: DataFrame) -> DataFrame:
     """Add the derived columns of the `MATCH_KEY` to lines that have a clean code."""
+    quantity = F.col("quantity")
     return lines.withColumns(
         {
             "invoice_day": invoice_day(),
-            "abs_quantity": F.abs("quantity"),
+            # The least long has no opposite, so it stands for itself.
+            "abs_quantity": F.when(quantity == -(2**63), quantity).otherwise(F.abs(quantity)),
             "abs_amount": to_cents(F.abs(line_amount())),
         }
     )

@@ -26,6 +26,15 @@ def with_duplicate_flags(lines: DataFrame) -> DataFrame:
     return _flag_later_rows(with_group_totals(lines, BUSINESS_KEY, _first_rows()))
 
 
+def with_business_flag(
+    lines: DataFrame, key: Sequence[str], hot: Sequence[int] | None = None
+) -> DataFrame:
+    """Set `is_business_duplicate` by any key: true if an earlier line has the same one."""
+    firsts = with_group_totals(lines, key, {"_first": F.min(ROW_ID)}, hot)
+    is_later = F.col(ROW_ID) > F.col("_first")
+    return firsts.withColumn("is_business_duplicate", is_later).drop("_first")
+
+
 def first_copies(lines: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
     """Keep the earliest of the lines that are equal in all raw columns.
 

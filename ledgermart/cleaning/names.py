@@ -46,7 +46,7 @@ def ballots(settled: DataFrame, weight: int = 1, summing: Sequence[str] = ()) ->
         (is_type(*TRADE_TYPES).cast("bigint") * weight).alias("trade_line_count"),
         invoice_day().alias("first_seen_date"),
         invoice_day().alias("last_seen_date"),
-        *summing,
+        *((F.col(name) * weight).alias(name) for name in summing),
     )
 
 

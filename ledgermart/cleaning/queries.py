@@ -17,7 +17,7 @@ from ledgermart.parallel import together
 from ledgermart.schema import RAW_COLUMNS, ROW_ID
 from ledgermart.sinks.layout import AUDITED_TABLE, QUARANTINE_TABLE, Layout
 from ledgermart.sinks.parquet import save, write_parquet
-from ledgermart.sources.tables import read_export
+from ledgermart.sources.tables import read_export, read_identified
 
 
 def quarantine_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_day_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and returns that undo each other within one day."""
-    return cancelled_lines(settle(read_export(spark, data_dir)))
+    return cancelled_lines(settle(read_identified(spark, data_dir)))
 
 
 def canonical_product_names(spark: SparkSession, data_dir: str) -> DataFrame:

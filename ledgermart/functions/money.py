@@ -13,6 +13,10 @@ _MICROS_PER_UNIT = 1_000_000
 # Below this amount a double holds every millionth exactly.
 _EXACT_IN_DOUBLE = 1e9
 
+# From this amount on a double has no decimals, and from the next a sum could exceed 38 digits.
+_WHOLE_IN_DOUBLE = 1e16
+MAX_AMOUNT = 1e28
+
 
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
@@ -40,9 +44,12 @@ def micros(amount: Column) -> Column:
     Ordinary amounts pass through a long, because casting a double to a decimal is slow.
     """
     ordinary = F.rint(amount * float(_MICROS_PER_UNIT)).cast("bigint")
-    huge = amount.cast("decimal(28,6)") * _MICROS_PER_UNIT
-    return F.when(F.abs(amount) < _EXACT_IN_DOUBLE, ordinary.cast("decimal(28,0)")).otherwise(
-        huge.cast("decimal(28,0)")
+    large = amount.cast("decimal(28,6)") * _MICROS_PER_UNIT
+    huge = amount.cast("decimal(29,0)") * _MICROS_PER_UNIT
+    return (
+        F.when(F.abs(amount) < _EXACT_IN_DOUBLE, ordinary.cast("decimal(35,0)"))
+        .when(F.abs(amount) < _WHOLE_IN_DOUBLE, large.cast("decimal(35,0)"))
+        .otherwise(huge.cast("decimal(35,0)"))
     )
 
 

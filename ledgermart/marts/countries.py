@@ -14,8 +14,6 @@ from ledgermart.schema import OTHER
 
 COUNTRY = "country_name"
 
-_NAMES_PER_MESSAGE = 500
-
 
 def country_spellings(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct raw spelling, as `country_raw`, with the `country_norm` it becomes."""
@@ -36,8 +34,14 @@ def country_dimension(
 
 
 def with_region(rows: DataFrame, countries: DataFrame, spread_by: str) -> DataFrame:
-    """Add `region` and `is_uk` from the dimension to rows that have a `country_name`."""
-    return lookup(rows, countries, [COUNTRY], spread_by=spread_by)
+    """Add `region` and `is_uk` from the dimension to rows that have a `country_name`.
+
+    Reading a row's region fails if the dimension lacks its country.
+    """
+    is_unknown = F.col("region").isNull() & F.col(COUNTRY).isNotNull()
+    refusal = F.raise_error(F.concat(F.lit("Country missing from dim_country: "), COUNTRY))
+    located = lookup(rows, countries, [COUNTRY], spread_by=spread_by)
+    return located.withColumn("region", F.when(is_unknown, refusal).otherwise(F.col("region")))
 
 
 def require_known_countries(lines: DataFrame, countries: DataFrame) -> None:
@@ -47,9 +51,6 @@ def require_known_countries(lines: DataFrame, countries: DataFrame) -> None:
 
 
 def refuse_countries(missing: DataFrame) -> None:
-    """Fail, naming them in order, if there is any `country_name` in `missing`."""
-    names = [row[COUNTRY] for row in missing.orderBy(COUNTRY).take(_NAMES_PER_MESSAGE)]
-    if names:
-        unnamed = missing.count() - len(names)
-        more = f" and {unnamed} more" if unnamed else ""
-        raise UnknownKeyError(f"Countries missing from dim_country: {names}{more}")
+    """Fail, naming them all in order, if there is any `country_name` in `missing`."""
+    if names := sorted(row[COUNTRY] for row in missing.collect()):
+        raise UnknownKeyError(f"Countries missing from dim_country: {names}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ _ACTIVITY = (
     "order_count",
     "avg_order_value",
 )
+_FACETS = ("invoice", "channel_norm", "country_norm")
+ACTIVITY_KEY = ("invoice_day", "customer_id_norm", *_FACETS)
 METRIC_COLUMNS = (*_ACTIVITY, "has_returns")
 DIM_CUSTOMER_COLUMNS = (
     *_ACTIVITY,
@@ -59,6 +62,17 @@ def customer_profiles(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     Activity covers lines of every type, revenue only sales. All anonymous buyers share a row,
     whose revenue is left unrounded and which has no channel or country of its own.
     """
+    return profiles_of_activity(invoice_activity(settled), rules)
+
+
+def invoice_activity(settled: DataFrame) -> DataFrame:
+    """The lines' totals per `ACTIVITY_KEY`, which is about one row per invoice."""
+    totals = (combine(value).alias(name) for name, (combine, value) in _measures().items())
+    return settled.withColumn("invoice_day", invoice_day()).groupBy(*ACTIVITY_KEY).agg(*totals)
+
+
+def profiles_of_activity(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `customer_profiles` that follow from all the `invoice_activity` of some customers."""
     anonymous, sold = F.col("is_anonymous_customer"), F.col("sale_lines") > 0
     # Channels are never null, so a customer's channel rows cover each line exactly once.
     per_channel = F.col("channel_norm").isNotNull()
@@ -71,7 +85,7 @@ def customer_profiles(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     main_country = F.min(F.when(F.col("country_norm").isNotNull(), country_standing))
     measured = (
-        _facets(settled)
+        _facets(activity)
         .groupBy(F.col("customer_id_norm").alias(CUSTOMER))
         .agg(
             F.min(F.when(per_channel, channel_standing))["channel_norm"].alias("channel"),
@@ -104,14 +118,22 @@ def customer_profiles(settled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def _facets(settled: DataFrame) -> DataFrame:
+def _facets(activity: DataFrame) -> DataFrame:
     """Each customer's totals per invoice, per channel and per country, in one table.
 
-    The two attributes that a row is not about are null. Lines first shrink to about one row
-    per invoice, and every step pre-aggregates, so a very large customer overloads no task.
+    The two attributes that a row is not about are null. Every step pre-aggregates, so a very
+    large customer overloads no task.
     """
+    sets = [("customer_id_norm", facet) for facet in _FACETS]
+    return activity.groupingSets(sets, "customer_id_norm", *_FACETS).agg(
+        *(combine(name).alias(name) for name, (combine, _) in _measures().items())
+    )
+
+
+def _measures() -> dict[str, tuple[Callable[..., Column], Column]]:
+    """For each total: how its parts combine, and the part that one line gives."""
     sale, row = is_type(SALE), F.col(ROW_ID)
-    measures = {
+    return {
         "lines": (F.sum, F.lit(1)),
         "sale_lines": (F.sum, sale.cast("int")),
         "first_row": (F.min, row),
@@ -122,14 +144,6 @@ def _facets(settled: DataFrame) -> DataFrame:
         "units": (F.sum, F.when(sale, F.col("quantity"))),
         "returned": (F.max, is_type(RETURN)),
     }
-    attributes = ("invoice", "channel_norm", "country_norm")
-    invoices = settled.groupBy("customer_id_norm", *attributes).agg(
-        *(combine(value).alias(name) for name, (combine, value) in measures.items())
-    )
-    sets = [("customer_id_norm", attribute) for attribute in attributes]
-    return invoices.groupingSets(sets, "customer_id_norm", *attributes).agg(
-        *(combine(name).alias(name) for name, (combine, _) in measures.items())
-    )
 
 
 def identified(lines: DataFrame) -> DataFrame:

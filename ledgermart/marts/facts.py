@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,23 @@ def booked_micros() -> Column:
 
 
 def line_fact(
-    lines: DataFrame, fact: str, countries: DataFrame, products: DataFrame | None = None
+    lines: DataFrame,
+    fact: str,
+    countries: DataFrame,
+    products: DataFrame | None = None,
+    *,
+    hot: Sequence[int] | None = None,
+    carrying: Sequence[str] = (),
 ) -> DataFrame:
     """One BI-ready row per line of the named fact, with the totals of its invoice.
 
     The totals cover the invoice's lines in this fact only, and lines without an invoice number
-    count as one invoice. Pass `products` if the lines do not carry product names yet.
+    count as one invoice. Pass `products` if the lines do not carry product names yet, and as `hot`
+    the hot keys of their invoices, if known. `carrying` names further columns to keep.
     """
     own = lines.where(belongs_to(fact))
     totals = {"invoice_micros": F.sum(booked_micros()), "invoice_item_count": F.count("*")}
-    totalled = with_group_totals(own, ["invoice"], totals)
+    totalled = with_group_totals(own, ["invoice"], totals, hot)
     if products is not None:
         totalled = with_product_names(totalled, products, probe=own)
     located = with_region(totalled.withColumnRenamed("country_norm", COUNTRY), countries, ROW_ID)
@@ -67,4 +76,5 @@ def line_fact(
         "region",
         to_cents(from_micros(F.col("invoice_micros"))).alias("invoice_total"),
         "invoice_item_count",
+        *carrying,
     )

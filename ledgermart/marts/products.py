@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_service_code
 from ledgermart.cleaning.names import CODE, NAME
-from ledgermart.errors import SettingError
 from ledgermart.functions.text import whole_words_pattern
 from ledgermart.operators.skew import lookup
 from ledgermart.rules import DEFAULT_RULES, Rules
@@ -19,9 +18,6 @@ from ledgermart.sources.tables import read_table
 
 CATEGORY = "product_category"
 
-# Category rules are written by hand and compiled into one expression.
-MAX_CATEGORIES = 1_000
-
 DIM_PRODUCT_COLUMNS = (
     CODE,
     "description_variant_count",
@@ -42,10 +38,8 @@ class Category(NamedTuple):
 
 
 def ranked_categories(category_rules: DataFrame) -> list[Category]:
-    """The rows of the rule table, the strongest priority first."""
-    rows = category_rules.orderBy("priority", CATEGORY).take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise SettingError(f"The category rules hold more than {MAX_CATEGORIES} categories")
+    """The rows of the hand-written rule table, the strongest priority first."""
+    rows = category_rules.orderBy("priority", CATEGORY).collect()
     return [Category(row[CATEGORY], row["keywords"] or ()) for row in rows]
 
 

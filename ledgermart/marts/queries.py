@@ -19,12 +19,13 @@ from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import country_dimension, country_spellings
 from ledgermart.marts.facts import RETURNS_FACT, SALES_FACT, SERVICE_FACT
 from ledgermart.marts.integrity import dimension_keys, missing_keys
+from ledgermart.marts.invoices import invoice_fact
 from ledgermart.marts.products import Category, categorize, product_dimension, read_categories
 from ledgermart.marts.star import Star
 from ledgermart.marts.summaries import category_metrics, traded_products
 from ledgermart.operators.staging import scratch_scope, stage
 from ledgermart.sinks.parquet import save
-from ledgermart.sources.tables import read_export, read_table
+from ledgermart.sources.tables import read_export, read_identified, read_table
 
 
 def fact_sales_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,6 +49,11 @@ def fact_daily_summary(spark: SparkSession, data_dir: str, output: str | None =
     return _publish_fact(spark, data_dir, output, "fact_daily_summary", categories)
 
 
+def fact_invoices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one row per invoice with its totals by kind of line, and mark those that conflict."""
+    return _publish(invoice_fact(settle(read_export(spark, data_dir))), output, "fact_invoices")
+
+
 def dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each code with its name, category and activity."""
     profiles = product_profiles(settle(read_export(spark, data_dir)))
@@ -90,25 +96,25 @@ def keyword_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity, revenue and returns of each identified customer."""
-    profiles = customers.customer_profiles(_identified_lines(spark, data_dir))
+    profiles = customers.customer_profiles(settle(read_identified(spark, data_dir)))
     return profiles.select(*customers.METRIC_COLUMNS)
 
 
 def customer_primary_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country in which each identified customer buys most often."""
-    profiles = customers.customer_profiles(_identified_lines(spark, data_dir))
+    profiles = customers.customer_profiles(settle(read_identified(spark, data_dir)))
     return profiles.select(customers.CUSTOMER, "primary_country", "is_uk_customer")
 
 
 def customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identified customer's tier by exact revenue quartiles."""
-    revenues = stage(customers.customer_revenues(_identified_lines(spark, data_dir)))
+    revenues = stage(customers.customer_revenues(settle(read_identified(spark, data_dir))))
     return customers.with_tiers(revenues, customers.exact_quartiles(revenues))
 
 
 def approx_customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identified customer's tier by sketched revenue quartiles."""
-    revenues = stage(customers.customer_revenues(_identified_lines(spark, data_dir)))
+    revenues = stage(customers.customer_revenues(settle(read_identified(spark, data_dir))))
     return customers.with_tiers(revenues, customers.approximate_quartiles(revenues))
 
 
@@ -118,11 +124,6 @@ def star_key_integrity(spark: SparkSession, data_dir: str, strict: bool = False)
     return missing_keys(read_table(spark, data_dir, "delivered_lines"), known, strict=strict)
 
 
-def _identified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anonymous lines neither repeat nor cancel an identified one, so they are left unread."""
-    return settle(customers.identified(read_export(spark, data_dir)))
-
-
 def _publish(mart: DataFrame, output: str | None, name: str) -> DataFrame:
     return save(mart, output, "processed", name)
 

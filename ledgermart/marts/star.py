@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import NAME, PROFILE_INPUTS, product_profiles
 from ledgermart.cleaning.normalize import with_clean_description
+from ledgermart.functions.dates import invoice_day
 from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import country_dimension, require_known_countries
 from ledgermart.marts.customers import customer_dimension
 from ledgermart.marts.facts import LINE_FACTS, line_fact
 from ledgermart.marts.products import Category, product_dimension
 from ledgermart.marts.summaries import category_metrics, daily_summary, trade_of
+from ledgermart.operators.skew import hot_keys
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import for_each, together
 from ledgermart.rules import DEFAULT_RULES, Rules
@@ -50,12 +52,25 @@ MART_INPUTS = (
 
 @dataclass(frozen=True)
 class Star:
-    """Stored lines, and the two stored dimensions that other marts look things up in."""
+    """Stored lines, and the two stored dimensions that other marts look things up in.
+
+    Fails, naming them, if the lines hold countries that the country dimension lacks.
+    """
 
     lines: DataFrame
     products: DataFrame
     countries: DataFrame
     rules: Rules = DEFAULT_RULES
+    # The lines' distinct days and countries, and the hot keys of their invoices, if already known.
+    coverage: DataFrame | None = None
+    hot_invoices: Sequence[int] | None = None
+
+    def __post_init__(self) -> None:
+        require_known_countries(self._covered, self.countries)
+
+    @property
+    def _covered(self) -> DataFrame:
+        return self.lines if self.coverage is None else self.coverage
 
     @classmethod
     def from_raw(
@@ -79,33 +94,31 @@ class Star:
         categories: Sequence[Category] = (),
         rules: Rules = DEFAULT_RULES,
     ) -> Star:
-        """Start from stored settled or audited lines and their product profiles.
-
-        Fails if the lines hold a country that did not reach the country dimension.
-        """
+        """Start from stored settled or audited lines and their product profiles."""
 
-        def checked_countries() -> DataFrame:
-            dimension = stage(country_dimension(lines, country_regions, rules))
-            require_known_countries(lines, dimension)
-            return dimension
+        def cover() -> tuple[DataFrame, DataFrame]:
+            seen = lines.select(invoice_day().alias("invoice_date"), "country_norm")
+            coverage = stage(seen.distinct())
+            return coverage, stage(country_dimension(coverage, country_regions, rules))
 
-        products, countries = together(
+        products, (coverage, countries), hot_invoices = together(
             lines.sparkSession,
             lambda: stage(product_dimension(profiles, categories, rules)),
-            checked_countries,
+            cover,
+            lambda: hot_keys(lines, ["invoice"]),
         )
-        return cls(lines, products, countries, rules)
+        return cls(lines, products, countries, rules, coverage, hot_invoices)
 
     def mart(self, name: str) -> DataFrame:
         """One of the `MART_NAMES`, ready to be written."""
         if name in LINE_FACTS:
             names = None if NAME in self.lines.columns else self.products
-            return line_fact(self.lines, name, self.countries, names)
+            return line_fact(self.lines, name, self.countries, names, hot=self.hot_invoices)
         builders = {
             "fact_daily_summary": lambda: daily_summary(self.lines, self.products, self.countries),
             "dim_product": lambda: self.products,
             "dim_customer": lambda: customer_dimension(self.lines, self.rules),
-            "dim_date": lambda: date_dimension(self.lines),
+            "dim_date": lambda: date_dimension(self._covered),
             "dim_country": lambda: self.countries,
             "dim_category_metrics": lambda: category_metrics(trade_of(self.products, self.lines)),
         }

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import PROFILE_INPUTS, product_names
-from ledgermart.marts.customers import identified
 from ledgermart.marts.products import categorize, read_categories
 from ledgermart.models.categories import suggest_categories
 from ledgermart.models.forecast import daily_category_sales, forecast_month
 from ledgermart.models.quarantine import score_flags
 from ledgermart.models.repeat_purchase import score_repeat_buyers
 from ledgermart.models.segments import segment_customers
-from ledgermart.operators.staging import stage
+from ledgermart.operators.staging import frees_scratch, stage
 from ledgermart.schema import ROW_ID
-from ledgermart.sources.tables import read_export
+from ledgermart.sources.tables import read_export, read_identified
 
 
+@frees_scratch
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned category for each product, to review those that the keywords leave in Other."""
     categories = read_categories(spark, data_dir)
@@ -27,9 +27,10 @@ def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of customers by recency, orders and revenue."""
-    return segment_customers(settle(identified(read_export(spark, data_dir))))
+    return segment_customers(settle(read_identified(spark, data_dir)))
 
 
+@frees_scratch
 def quarantine_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw line's probability of carrying the quarantine flag."""
     return score_flags(read_export(spark, data_dir))
@@ -37,9 +38,10 @@ def quarantine_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identified customer's probability of buying again within 90 days."""
-    return score_repeat_buyers(settle(identified(read_export(spark, data_dir))))
+    return score_repeat_buyers(settle(read_identified(spark, data_dir)))
 
 
+@frees_scratch
 def incomplete_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per category to the end of the last month, with a 28-day backtest."""
     settled = settle(read_export(spark, data_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from ledgermart.session import overriding
+
 # Invoice lines grow about fifteenfold from Parquet to memory, so this gives tasks some 250 MB.
 _STORED_BYTES_PER_PARTITION = 16 * 2**20
 _MAX_PARTITIONS = 100_000
@@ -26,13 +29,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def size_shuffles_for(source: DataFrame) -> None:
-    """Fit the session's shuffles to a job's stored input, unless the user has sized them."""
-    spark = source.sparkSession
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        by_size = min(estimated_bytes(source) // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-        by_cores = 2 * spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", max(by_size, by_cores))
+def shuffles_sized_for(source: DataFrame) -> AbstractContextManager:
+    """Within the block, fit shuffles to a job's stored input, unless the user has sized them."""
+    spark, setting = source.sparkSession, "spark.sql.shuffle.partitions"
+    by_size = min(estimated_bytes(source) // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    fitted = max(by_size, 2 * spark.sparkContext.defaultParallelism)
+    return overriding(spark, {setting: spark.conf.get(setting, None) or str(fitted)})
 
 
 def fills_cores(scan: DataFrame) -> bool:

@@ -13,13 +13,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.sizing import fits_broadcast, shuffle_partitions
+from ledgermart.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from ledgermart.operators.staging import stage
 
 # A key is hot if it has this many rows and would fill a quarter of an average partition.
 HOT_KEY_ROWS = 10_000
 
-# Beyond this many, the smaller hot keys take the ordinary route. Each has under 0.05% of the rows.
-MAX_HOT_KEYS = 2_048
+# The stored totals of hot groups are broadcast up to this size, and joined in slices beyond it.
+_HOT_TOTALS_BYTES = 8 * 2**20
 
 _PROBE_RATE = 0.005
 _SLICES_PER_PARTITION = 4
@@ -30,11 +31,16 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys with the most rows. Runs one small job over the key columns."""
+    """The hashes of all hot keys, of which there cannot be more than four per partition.
+
+    Runs one small job over the key columns, unless all rows together would fit any one task.
+    """
+    if fits_broadcast(rows):
+        return []
     # Unlike `sample`, a filter moves below the projections that compute the keys.
     probed = rows.where(F.rand(0) < _PROBE_RATE).select(F.xxhash64(*keys).alias(_GROUP))
     crowded = probed.rollup(_GROUP).count().where(F.col("count") >= HOT_KEY_ROWS * _PROBE_RATE)
-    hits = dict(crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    hits = dict(crowded.orderBy(F.desc("count")).take(_slices(rows) + 1))
     slice_hits = hits.pop(None, 0) / _slices(rows)
     return [key for key, count in hits.items() if count >= slice_hits]
 
@@ -52,9 +58,9 @@ class Groups:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Probe the rows, which should be cheap to read, and split them."""
-        hashes = hot_keys(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None) -> Groups:
+        """Split the rows. Unless their `hot_keys` are given, they should be cheap to probe."""
+        hashes = hot_keys(rows, keys) if hot is None else hot
         hashed = rows.withColumn(_GROUP, F.xxhash64(*keys))
         if not hashes:
             return cls(keys, hashed.repartition(_GROUP), None)
@@ -78,23 +84,29 @@ class Groups:
         """All rows, each with the named aggregates of its group.
 
         Ordinary groups are totalled by a window. Hot groups never meet in one task: they are
-        aggregated in place, and their totals, a row for each of `MAX_HOT_KEYS` at most, are
-        broadcast back.
+        aggregated in place, and their totals are brought back to the rows.
         """
         group = Window.partitionBy(*self.columns)
         rows = self.ordinary.withColumns({name: each.over(group) for name, each in totals.items()})
         if self.hot is not None:
             named = (total.alias(name) for name, total in totals.items())
-            sums = self.hot.groupBy(*self.keys).agg(*named)
-            rows = rows.unionByName(join_on(self.hot, F.broadcast(sums), self.keys, "left"))
+            sums = stage(self.hot.groupBy(*self.keys).agg(*named))
+            if estimated_bytes(sums) <= _HOT_TOTALS_BYTES:
+                totalled = join_on(self.hot, F.broadcast(sums), self.keys, "left")
+            else:
+                totalled = lookup(self.hot, sums, self.keys, spread_by=F.struct(*self.hot.columns))
+            rows = rows.unionByName(totalled)
         return rows.drop(_GROUP)
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Put the named aggregates of each row's group on the row, however large the group is."""
-    return Groups.of(rows, keys).with_totals(totals)
+    return Groups.of(rows, keys, hot).with_totals(totals)
 
 
 def lookup(
@@ -102,7 +114,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: str,
+    spread_by: Column | str,
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,16 @@ def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame
         return _store(job(), outer)
 
 
+def frees_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query, whose first argument is the session, return its `stage_result`."""
+
+    @wraps(query)
+    def staged(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return stage_result(spark, partial(query, spark, *arguments, **options))
+
+    return staged
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that `stage` returned, such as those of a loop's earlier passes."""
     for table in tables:

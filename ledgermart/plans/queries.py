@@ -18,10 +18,15 @@ from ledgermart.operators.staging import scratch_scope
 from ledgermart.parallel import for_each, together
 from ledgermart.plans.raw_audit import FINDINGS_TABLE, audit_export
 from ledgermart.plans.star_run import StarRun, run_summary
-from ledgermart.quality.bundle import QA_TABLES, publish_input_checks, publish_output_checks
+from ledgermart.quality.bundle import (
+    QA_TABLES,
+    export_digest,
+    publish_input_checks,
+    publish_output_checks,
+)
 from ledgermart.quality.reconciliation import line_type_totals, qa_summary, stage_counts
+from ledgermart.rulebook import RuleBook
 from ledgermart.sinks.bundle import (
-    Published,
     agreed_counts,
     manifest,
     open_tables,
@@ -45,8 +50,15 @@ def workbooks_to_star_run(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run the whole job on the uploaded workbooks, and return the published daily summary."""
-    sources = [table_path(data_dir, "workbook_files"), files.join(data_dir, "workbooks")]
-    result = _star_run(spark, data_dir, output).from_workbooks(sources)
+    result = _star_run(spark, data_dir, output).from_workbooks(_workbook_sources(data_dir))
+    return result.tables["fact_daily_summary"].rows
+
+
+def workbook_only_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole job on workbooks alone, by the built-in tables; return the daily summary."""
+    book = RuleBook.of(spark)
+    run = StarRun(book.category_rules, book.country_regions, Layout.at(spark, output))
+    result = run.from_workbooks([*_workbook_sources(data_dir), data_dir])
     return result.tables["fact_daily_summary"].rows
 
 
@@ -58,13 +70,12 @@ def raw_audit_run(spark: SparkSession, data_dir: str, output: str | None = None)
 def qa_bundle_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the quality tables alone, and list their files and rows."""
     raw, layout = read_export(spark, data_dir), Layout.at(spark, output)
-
-    def output_checks() -> dict[str, Published]:
-        star = Star.from_raw(raw, read_table(spark, data_dir, "country_regions"))
-        return publish_output_checks(raw, star.lines, star.line_facts(), layout)
-
+    regions = read_table(spark, data_dir, "country_regions")
     with scratch_scope(spark):
-        late, early = together(spark, output_checks, lambda: publish_input_checks(raw, layout))
+        star, (early, digest) = together(
+            spark, lambda: Star.from_raw(raw, regions), lambda: publish_input_checks(raw, layout)
+        )
+        late = publish_output_checks(digest, star.lines, star.line_facts(), layout)
     name = F.col("table_name")
     paths = (
         F.concat(F.lit(f"{layout.qa}/"), name, F.lit(f".{kind}")).alias(f"{kind}_path")
@@ -80,8 +91,8 @@ def run_summary_json(spark: SparkSession, data_dir: str, output: str | None = No
     raw, layout = read_export(spark, data_dir), Layout.at(spark, output)
     with scratch_scope(spark):
         star = Star.from_raw(raw, read_table(spark, data_dir, "country_regions"))
-        stages = stage_counts(raw, star.lines, star.line_facts())
-        numbers = qa_summary(stages, line_type_totals(star.lines))
+        types = line_type_totals(star.lines)
+        numbers = qa_summary(stage_counts(export_digest(raw), types, star.line_facts()), types)
     document = run_summary(table_path(data_dir, "invoice_lines"), layout, numbers)
     files.write_json(spark, layout.summary_path, document)
     return _summary_entries(spark, layout.summary_path)
@@ -120,6 +131,10 @@ def row_capped_export(
         return export_sheets(_star(spark, data_dir).marts(), Layout.at(spark, output), strict)
 
 
+def _workbook_sources(data_dir: str) -> list[str]:
+    return [table_path(data_dir, "workbook_files"), files.join(data_dir, "workbooks")]
+
+
 def _star_run(spark: SparkSession, data_dir: str, output: str | None) -> StarRun:
     return StarRun(
         category_rules=read_table(spark, data_dir, "category_rules"),

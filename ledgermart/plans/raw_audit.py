@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgermart.marts.countries import country_spellings
+from ledgermart.operators.sizing import shuffles_sized_for
 from ledgermart.operators.staging import scratch_scope, stage
 from ledgermart.parallel import together
 from ledgermart.quality import flags, profiles
@@ -27,10 +28,6 @@ def audit_export(
     direct = {
         "raw_profile": partial(profiles.profile, raw),
         "stock_description_issues": partial(profiles.description_conflicts, raw),
-        "raw_missingness": partial(profiles.missingness, raw),
-        "text_noise_summary": partial(profiles.text_noise, raw),
-        "last_month_summary": partial(profiles.last_month, raw),
-        "country_normalization": partial(country_spellings, raw, rules),
         "extreme_rows": partial(extreme_rows, raw, _EXTREME_ROWS),
         "return_signal_overlap": partial(profiles.return_signals, raw, rules),
         "co_missingness": partial(profiles.channel_gaps, raw),
@@ -40,6 +37,16 @@ def audit_export(
         "quarantine_only_codes": partial(flags.vanishing_codes, raw),
     }
 
+    def publish_from_digest() -> dict[str, Published]:
+        counts = stage(profiles.digest(raw, "country"))
+        reports = {
+            "raw_missingness": partial(profiles.missingness, counts),
+            "text_noise_summary": partial(profiles.text_noise, counts),
+            "last_month_summary": partial(profiles.last_month, counts),
+            "country_normalization": partial(country_spellings, counts, rules),
+        }
+        return publish_bundle(spark, reports, layout, "audit", csv)
+
     def publish_from_census() -> dict[str, Published]:
         counted = stage(flags.census(raw, rules))
         reports = {
@@ -49,8 +56,7 @@ def audit_export(
         }
         return publish_bundle(spark, reports, layout, "audit", csv)
 
-    with scratch_scope(spark):
-        from_census, others = together(
-            spark, publish_from_census, lambda: publish_bundle(spark, direct, layout, "audit", csv)
-        )
-    return {**from_census, **others}
+    publish_others = partial(publish_bundle, spark, direct, layout, "audit", csv)
+    with scratch_scope(spark), shuffles_sized_for(raw):
+        parts = together(spark, publish_from_census, publish_from_digest, publish_others)
+    return {name: table for part in parts for name, table in part.items()}

@@ -6,16 +6,18 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermart.cleaning.duplicates import repeated_rows
-from ledgermart.cleaning.quarantine import kept, quarantined
+from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_spellings
-from ledgermart.parallel import together
+from ledgermart.operators.staging import stage
+from ledgermart.parallel import for_each, together
 from ledgermart.quality import profiles
 from ledgermart.quality.reconciliation import line_type_totals, stage_counts
-from ledgermart.quality.slices import extreme_rows, slice_conditions
+from ledgermart.quality.slices import extreme_rows, row_slices, slice_conditions
 from ledgermart.rules import DEFAULT_RULES, Rules
-from ledgermart.schema import BUSINESS_KEY
+from ledgermart.schema import FLAG
 from ledgermart.sinks.bundle import Published, publish, publish_bundle
 from ledgermart.sinks.layout import QUARANTINE_TABLE, Layout
 
@@ -44,46 +46,61 @@ QA_TABLES = (
 )
 
 
+def export_digest(raw: DataFrame) -> DataFrame:
+    """The stored counts per flag and country spelling, from which five of the tables follow."""
+    return stage(profiles.digest(raw, FLAG, "country"))
+
+
 def publish_input_checks(
     raw: DataFrame, layout: Layout, rules: Rules = DEFAULT_RULES, csv: bool = True
-) -> dict[str, Published]:
-    """Write the 16 tables that need only the export, and so need not wait for the marts."""
-    builders = {
+) -> tuple[dict[str, Published], DataFrame]:
+    """Write the 16 tables that need not wait for the marts. Also returns the `export_digest`."""
+    spark, conditions = raw.sparkSession, slice_conditions(rules)
+    scanning = {
         "raw_profile": partial(profiles.profile, raw),
-        "raw_missingness": partial(profiles.missingness, raw),
-        **{name: partial(raw.where, test) for name, test in slice_conditions(rules).items()},
+        "anonymous_transactions": partial(raw.where, conditions.pop("anonymous_transactions")),
         "stock_description_issues": partial(profiles.description_conflicts, kept(raw)),
-        "text_noise_summary": partial(profiles.text_noise, raw),
-        "country_normalization": partial(country_spellings, kept(raw), rules),
         "extreme_rows": partial(extreme_rows, raw),
-        "last_month_summary": partial(profiles.last_month, raw),
-        QUARANTINE_TABLE: partial(quarantined, raw),
     }
 
+    def write(name: str, table: DataFrame) -> Published:
+        return publish(table, layout, "qa", name, csv)
+
     def publish_duplicates() -> dict[str, Published]:
         # Exact copies are business duplicates too, so they are sought among those alone.
-        alike = repeated_rows(raw, BUSINESS_KEY)
-        business = publish(alike, layout, "qa", "business_duplicate_rows", csv)
-        exact = publish(repeated_rows(business.rows), layout, "qa", "duplicate_rows", csv)
+        business = write("business_duplicate_rows", repeated_rows(raw, rules.business_key))
+        exact = write("duplicate_rows", repeated_rows(business.rows))
         return {table.name: table for table in (exact, business)}
 
-    spark = raw.sparkSession
-    duplicates, others = together(
-        spark, publish_duplicates, lambda: publish_bundle(spark, builders, layout, "qa", csv)
+    def publish_rare_rows() -> dict[str, Published]:
+        return for_each(spark, row_slices(raw, conditions | {QUARANTINE_TABLE: F.col(FLAG)}), write)
+
+    def publish_counts() -> tuple[dict[str, Published], DataFrame]:
+        counts = export_digest(raw)
+        reports = {
+            "raw_missingness": profiles.missingness(counts),
+            "text_noise_summary": profiles.text_noise(counts),
+            "country_normalization": country_spellings(kept(counts), rules),
+            "last_month_summary": profiles.last_month(counts),
+        }
+        return for_each(spark, reports, write), counts
+
+    scan = partial(publish_bundle, spark, scanning, layout, "qa", csv)
+    duplicates, rare, (counted, digest), scanned = together(
+        spark, publish_duplicates, publish_rare_rows, publish_counts, scan
     )
-    return {**duplicates, **others}
+    return duplicates | rare | counted | scanned, digest
 
 
 def publish_output_checks(
-    raw: DataFrame,
+    digest: DataFrame,
     audited: DataFrame,
     facts: Mapping[str, DataFrame],
     layout: Layout,
     csv: bool = True,
 ) -> dict[str, Published]:
-    """Write the two tables that look at the audited lines and the finished facts."""
-    builders = {
-        LINE_TYPES_TABLE: partial(line_type_totals, audited),
-        RECONCILIATION_TABLE: partial(stage_counts, raw, audited, facts),
-    }
-    return publish_bundle(raw.sparkSession, builders, layout, "qa", csv)
+    """Write the two tables that hold the audited lines and the facts against an `export_digest`."""
+    types = publish(line_type_totals(audited), layout, "qa", LINE_TYPES_TABLE, csv)
+    stages = stage_counts(digest, types.rows, facts)
+    reconciliation = publish(stages, layout, "qa", RECONCILIATION_TABLE, csv)
+    return {table.name: table for table in (types, reconciliation)}

@@ -12,6 +12,7 @@ from ledgermart.functions.counting import holds, total
 from ledgermart.functions.dates import invoice_day, year_month
 from ledgermart.functions.money import from_micros, micros, to_places
 from ledgermart.operators.reshape import labelled_rows
+from ledgermart.operators.skew import hot_keys, with_group_totals
 from ledgermart.quality.slices import slice_conditions
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import BUSINESS_KEY, FLAG
@@ -36,11 +37,13 @@ def census(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "business_duplicate_rows": F.col("copies") > 1,
     }
     per_flag = {name: [F.lit(value).cast("boolean"), F.col(name)] for name, value in states.items()}
+    typed = classify(with_clean_code(distinct), rules)
+    lines = typed.select("*", labelled_rows("state", [FLAG, "rows"], per_flag)).where("rows > 0")
+    if set(key := rules.business_key) != set(BUSINESS_KEY):
+        copies = {"copies": F.sum("rows")}
+        lines = with_group_totals(lines.drop("copies"), key, copies, hot_keys(raw, key))
     return (
-        classify(with_clean_code(distinct), rules)
-        .withColumns({name: holds(condition) for name, condition in conditions.items()})
-        .select("*", labelled_rows("state", [FLAG, "rows"], per_flag))
-        .where(F.col("rows") > 0)
+        lines.withColumns({name: holds(condition) for name, condition in conditions.items()})
         .groupBy(FLAG, "line_type", *conditions, (F.col("rows") > 1).alias("duplicate_rows"))
         .agg(F.sum("rows").alias("rows"), F.sum(micros(line_amount()) * F.col("rows")).alias("sum"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.normalize import with_clean_code
-from ledgermart.functions.counting import holds
+from ledgermart.functions.counting import holds, total
 from ledgermart.functions.dates import invoice_day, seconds_text
 from ledgermart.functions.money import to_places
 from ledgermart.functions.sketches import distinct_sketch
@@ -59,37 +59,43 @@ def approximate_profile(raw: DataFrame) -> DataFrame:
     return raw.select(labelled_rows("column_name", columns, entries))
 
 
-def missingness(raw: DataFrame) -> DataFrame:
-    """Nulls per raw column. Despite its name, `missing_pct` is a fraction."""
+def digest(raw: DataFrame, *by: str) -> DataFrame:
+    """The counts behind the three reports below, which one pass over the export gives together."""
+    noise = (F.count_if(test).alias(name) for name, test in _noise_tests().items())
+    return raw.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.max("invoice_date").alias("latest"),
+        *(F.count(name).alias(f"filled_{name}") for name in RAW_COLUMNS),
+        *noise,
+    )
+
+
+def missingness(counts: DataFrame) -> DataFrame:
+    """From a `digest`: nulls per raw column. Despite its name, `missing_pct` is a fraction."""
 
     def measures(name: str) -> list[Column]:
-        missing = F.count("*") - F.count(name)
-        return [missing, to_places(F.try_divide(missing, F.count("*")), 6)]
+        missing = total("row_count") - total(f"filled_{name}")
+        return [missing, to_places(F.try_divide(missing, total("row_count")), 6)]
 
     entries = {name: measures(name) for name in RAW_COLUMNS}
-    return raw.select(labelled_rows("column_name", ["missing_count", "missing_pct"], entries))
+    return counts.select(labelled_rows("column_name", ["missing_count", "missing_pct"], entries))
 
 
-def text_noise(raw: DataFrame) -> DataFrame:
-    """How many descriptions have stray white space, and how many codes have lower case."""
-    description, code = F.col("description"), F.col("stock_code")
-    counts = {
-        "description_trim_changed": [F.count_if(has_outer_space(description))],
-        "description_multiple_spaces": [F.count_if(has_repeated_space(description))],
-        "stock_code_not_upper": [F.count_if(F.upper(code) != code)],
-    }
-    return raw.select(labelled_rows("metric", ["value"], counts))
+def text_noise(counts: DataFrame) -> DataFrame:
+    """From a `digest`: the descriptions with stray white space, and the codes with lower case."""
+    entries = {name: [total(name)] for name in _noise_tests()}
+    return counts.select(labelled_rows("metric", ["value"], entries))
 
 
-def last_month(raw: DataFrame) -> DataFrame:
-    """One row that tells whether the export stops before the end of its last month."""
-    latest = F.max("invoice_date").cast("date")
+def last_month(counts: DataFrame) -> DataFrame:
+    """From a `digest`: one row that tells whether the export stops before its last month does."""
+    latest = F.max("latest").cast("date")
     days = {
         "max_invoice_date": latest,
         "last_month_start": F.trunc(latest, "month"),
         "calendar_month_end": F.last_day(latest),
     }
-    return raw.select(
+    return counts.select(
         *(day.cast("timestamp_ntz").alias(name) for name, day in days.items()),
         (latest == F.last_day(latest)).alias("is_last_month_complete"),
     )
@@ -130,3 +136,12 @@ def channel_gaps(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("customer_id").isNull()).alias("both_missing"),
         F.count("customer_id").alias("only_channel_missing"),
     )
+
+
+def _noise_tests() -> dict[str, Column]:
+    description, code = F.col("description"), F.col("stock_code")
+    return {
+        "description_trim_changed": has_outer_space(description),
+        "description_multiple_spaces": has_repeated_space(description),
+        "stock_code_not_upper": F.upper(code) != code,
+    }

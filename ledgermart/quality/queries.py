@@ -5,16 +5,18 @@ Unless a report says otherwise, it looks at the whole export, flagged and repeat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.duplicates import repeated_rows
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_spellings
 from ledgermart.marts.star import Star
+from ledgermart.operators.staging import frees_scratch
 from ledgermart.quality import flags, profiles, slices
 from ledgermart.quality.reconciliation import line_type_totals, stage_counts
-from ledgermart.schema import BUSINESS_KEY
+from ledgermart.schema import BUSINESS_KEY, FLAG
 from ledgermart.sinks.order import in_reading_order
 from ledgermart.sources.tables import read_export, read_table
 
@@ -58,7 +60,8 @@ def service_code_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced at exactly zero, such as stock movements and free goods."""
-    return _slice(spark, data_dir, "zero_price_rows")
+    # The scan tells a negative zero from zero, so it is given a range that holds both.
+    return _slice(spark, data_dir, "zero_price_rows", F.col("price").between(-1e-30, 1e-30))
 
 
 def anonymous_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +79,10 @@ def extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.extreme_rows(read_export(spark, data_dir))
 
 
+@frees_scratch
 def audit_slice_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first lines of the export and of each slice, in file order."""
-    raw = read_export(spark, data_dir)
-    tables = {"raw": raw, **slices.duplicate_slices(raw), **slices.row_slices(raw)}
-    return slices.previews(tables, PREVIEW_SIZES)
+    return slices.previews(read_export(spark, data_dir), PREVIEW_SIZES)
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +97,18 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of each raw column, the worst first."""
-    return in_reading_order(profiles.missingness(read_export(spark, data_dir)), "raw_missingness")
+    missing = profiles.missingness(profiles.digest(read_export(spark, data_dir)))
+    return in_reading_order(missing, "raw_missingness")
 
 
 def text_noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stray white space in descriptions and lower case in codes."""
-    return profiles.text_noise(read_export(spark, data_dir))
+    return profiles.text_noise(profiles.digest(read_export(spark, data_dir)))
 
 
 def last_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the export stops in the middle of its last month."""
-    return profiles.last_month(read_export(spark, data_dir))
+    return profiles.last_month(profiles.digest(read_export(spark, data_dir)))
 
 
 def return_signal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +139,12 @@ def line_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_reading_order(totals, "line_type_summary")
 
 
+@frees_scratch
 def raw_processed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines at each stage from the export to the facts."""
     raw = read_export(spark, data_dir)
     star = Star.from_raw(raw, read_table(spark, data_dir, "country_regions"))
-    return stage_counts(raw, star.lines, star.line_facts())
+    return stage_counts(profiles.digest(raw, FLAG), line_type_totals(star.lines), star.line_facts())
 
 
 def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,5 +177,7 @@ def quarantine_only_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.vanishing_codes(read_export(spark, data_dir))
 
 
-def _slice(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_export(spark, data_dir).where(slices.slice_conditions()[name])
+def _slice(
+    spark: SparkSession, data_dir: str, name: str, prefilter: Column | None = None
+) -> DataFrame:
+    return read_export(spark, data_dir, prefilter).where(slices.slice_conditions()[name])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.classify import is_service_code
 from ledgermart.cleaning.duplicates import repeated_rows
 from ledgermart.functions.text import strip
-from ledgermart.operators.reshape import stack
+from ledgermart.operators.reshape import labelled_rows, stack
 from ledgermart.operators.staging import stage
 from ledgermart.rules import DEFAULT_RULES, Rules
-from ledgermart.schema import BUSINESS_KEY, FLAG, ROW_ID
+from ledgermart.schema import FLAG, ROW_ID
 
 
 def slice_conditions(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
@@ -41,33 +43,49 @@ def has_prefix(prefix: str) -> Column:
     return F.upper("invoice").startswith(prefix)
 
 
-def row_slices(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The rows that meet each of the `slice_conditions`."""
-    return {name: raw.where(condition) for name, condition in slice_conditions(rules).items()}
-
-
-def duplicate_slices(raw: DataFrame) -> dict[str, DataFrame]:
-    """Exact and business duplicates. The first lie within the second: one large shuffle."""
-    business = stage(repeated_rows(raw, BUSINESS_KEY))
-    return {"duplicate_rows": repeated_rows(business), "business_duplicate_rows": business}
+def row_slices(raw: DataFrame, conditions: Mapping[str, Column]) -> dict[str, DataFrame]:
+    """The rows that meet each of some rare conditions, from one pass over the export."""
+    suspects = stage(raw.where(reduce(operator.or_, conditions.values())))
+    return {name: suspects.where(condition) for name, condition in conditions.items()}
 
 
 def extreme_rows(raw: DataFrame, top: int = 20) -> DataFrame:
     """The lines with the largest quantities and those with the largest prices, of either sign."""
-    shown = raw.drop("invoice_date", FLAG)
-    return stack(
-        _first_rows(shown.dropna(subset=name), "extreme_metric", name, top, F.abs(name).desc())
-        for name in ("quantity", "price")
-    )
-
-
-def previews(tables: Mapping[str, DataFrame], sizes: Mapping[str, int]) -> DataFrame:
-    """The first lines, in file order, of each table that `sizes` names."""
-    return stack(_first_rows(tables[name], "slice_name", name, top) for name, top in sizes.items())
-
-
-def _first_rows(rows: DataFrame, label: str, name: str, top: int, *order: Column) -> DataFrame:
-    """Each task keeps its best `top` rows, so only those are merged and numbered."""
-    best = rows.orderBy(*order, ROW_ID).limit(top).withColumn(label, F.lit(name))
+    quantity, price = F.col("quantity"), F.col("price")
+    by_quantity = F.when(F.col("extreme_metric") == "quantity", F.abs(quantity.cast("decimal(19)")))
+    by_price = F.when(F.col("extreme_metric") == "price", F.abs(price))
+    tests = {"quantity": quantity.isNotNull(), "price": price.isNotNull()}
+    sizes, shown = dict.fromkeys(tests, top), raw.drop("invoice_date", FLAG)
+    return _first_rows(shown, "extreme_metric", tests, sizes, by_quantity.desc(), by_price.desc())
+
+
+def previews(raw: DataFrame, sizes: Mapping[str, int], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The first lines, in file order, of the export as "raw" and of each slice in `sizes`."""
+    everything = F.lit(True)
+    # Exact copies are business duplicates too, so they are sought among those alone.
+    alike = stage(repeated_rows(raw, rules.business_key))
+    sources = [
+        (raw, {"raw": everything, **slice_conditions(rules)}),
+        (alike, {"business_duplicate_rows": everything}),
+        (repeated_rows(alike), {"duplicate_rows": everything}),
+    ]
+    return stack(_first_rows(rows, "slice_name", tests, sizes) for rows, tests in sources)
+
+
+def _first_rows(
+    rows: DataFrame,
+    label: str,
+    tests: Mapping[str, Column],
+    sizes: Mapping[str, int],
+    *order: Column,
+) -> DataFrame:
+    """The first rows that pass each test, in one scan. Each task passes on only its own best."""
+    entries = {name: [test, F.lit(sizes.get(name, 0))] for name, test in tests.items()}
     ordinal = F.row_number().over(Window.partitionBy(label).orderBy(*order, ROW_ID))
-    return best.select(label, ordinal.alias("ordinal"), *rows.columns)
+    return (
+        rows.select("*", labelled_rows(label, ["_passes", "_size"], entries))
+        .where("_passes")
+        .withColumn("ordinal", ordinal)
+        .where((F.col("ordinal") <= max(sizes.values())) & (F.col("ordinal") <= F.col("_size")))
+        .select(label, "ordinal", *rows.columns)
+    )

@@ -32,36 +32,67 @@ TABLE_TYPES = {
     "country_regions": {"country_name": "string", "region_name": "string"},
 }
 
+_EXACT = "decimal(38,18)"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return files.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one of the input tables with its declared columns."""
-    path = files.first_existing(spark, [table_path(data_dir, name)])
-    return conform(spark.read.parquet(path), TABLE_TYPES[name])
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, prefilter: Column | None = None
+) -> DataFrame:
+    """Open one of the input tables with its declared columns.
+
+    `conform` hides doubles from the scan's filters. A `prefilter` on the stored values reaches
+    the scan, and may let through more rows than are wanted.
+    """
+    stored = spark.read.parquet(files.first_existing(spark, [table_path(data_dir, name)]))
+    declared = _declared_columns(stored, TABLE_TYPES[name])
+    return (stored if prefilter is None else stored.where(prefilter)).select(*declared)
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export(spark: SparkSession, data_dir: str, prefilter: Column | None = None) -> DataFrame:
     """Open the main export of raw invoice lines."""
-    return read_table(spark, data_dir, "invoice_lines")
+    return read_table(spark, data_dir, "invoice_lines", prefilter)
+
+
+def read_identified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the lines that have a customer. Anonymous ones neither repeat nor cancel any of them."""
+    has_customer = F.col("customer_id").isNotNull()
+    return read_export(spark, data_dir, has_customer).where(has_customer)
 
 
 def conform(table: DataFrame, types: Mapping[str, str] = EXPORT_TYPES) -> DataFrame:
     """Keep exactly the declared columns, failing at once if one is missing.
 
     Only the quarantine flag is optional: without it no line is flagged. NaN and infinity
-    become null.
+    become null. Reading a number fails if its declared type would change it, as for 1.5 units.
     """
-    present = set(table.columns)
+    return table.select(*_declared_columns(table, types))
+
+
+def _declared_columns(table: DataFrame, types: Mapping[str, str]) -> list[Column]:
+    present = dict(table.dtypes)
     missing = [name for name in types if name not in present and name != FLAG]
     if missing:
         raise MissingColumnError(f"The input lacks the columns: {', '.join(missing)}")
 
     def declared(name: str, kind: str) -> Column:
-        value = (F.col(name) if name in present else F.lit(None)).cast(kind)
+        stored = F.col(name) if name in present else F.lit(None)
+        value = stored.cast(kind)
+        if _may_lose_digits(present.get(name, kind), kind):
+            given = stored.cast("string").try_cast(_EXACT)
+            complaint = F.concat(F.lit(f"Column {name} must hold {kind} values, not "), stored)
+            is_changed = given != value.cast("string").try_cast(_EXACT)
+            value = F.when(is_changed, F.raise_error(complaint)).otherwise(value)
         return (finite(value) if kind == "double" else value).alias(name)
 
-    return table.select(*(declared(name, kind) for name, kind in types.items()))
+    return [declared(name, kind) for name, kind in types.items()]
+
+
+def _may_lose_digits(stored: str, declared: str) -> bool:
+    if declared in ("int", "bigint"):
+        return stored not in (declared, "void", "tinyint", "smallint", "int")
+    return (stored, declared) == ("bigint", "double")

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.normalize import normalize
@@ -12,10 +13,10 @@ from ledgermart.marts import queries
 from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import require_known_countries
 from ledgermart.marts.customers import customer_dimension
-from ledgermart.marts.facts import LINE_FACTS
+from ledgermart.marts.facts import LINE_FACTS, SALES_FACT, line_fact
 from ledgermart.marts.products import read_categories
 from ledgermart.marts.star import Star
-from ledgermart.sources.tables import read_export, read_table
+from ledgermart.sources.tables import conform, read_export, read_table
 from tests.compare import assert_same_rows, defined_rows
 from tests.samples import data_folder, delivery, export, line
 
@@ -149,3 +150,48 @@ def test_a_strict_key_check_fails_on_new_countries_only(spark, tmp_path):
     assert_same_rows(report.collect(), [("dim_product", "NEW", 1, 1)])
     with pytest.raises(UnknownKeyError, match=r"\['Ireland', 'Peru'\]"):
         check("refused", line(country="Peru"), line(country="eire"))
+
+
+def test_a_star_names_every_country_that_its_dimension_lacks(spark):
+    names = [f"Land {number:03}" for number in range(600)]
+    lines = settle(export(spark, [line(country=name) for name in names]))
+    dimension = spark.sql("SELECT 'France' AS country_name, 'West' AS region, false AS is_uk")
+    with pytest.raises(UnknownKeyError) as refusal:
+        Star(lines, lines, dimension)
+    assert str(refusal.value).endswith(str(names))
+    named = lines.withColumn("product_name_canonical", F.lit("MUG"))
+    with pytest.raises(Exception, match="Country missing from dim_country: Land"):
+        line_fact(named, SALES_FACT, dimension).collect()
+
+
+def test_any_number_of_categories_applies(spark, tmp_path):
+    rules = [
+        {"product_category": f"Kind {rank}", "priority": rank, "keywords": [f"WORD{rank}"]}
+        for rank in range(1_001)
+    ]
+    data = data_folder(tmp_path, [line(description="WORD1000")], category_rules=rules)
+    assert queries.keyword_categories(spark, data).first().product_category == "Kind 1000"
+
+
+def test_a_vast_price_is_added_up(spark, tmp_path):
+    marts = collect_marts(spark, data_folder(tmp_path, [line(price=1e22), line(price=3e22)]))
+    assert marts["dim_category_metrics"][0].category_revenue_total == pytest.approx(8e22)
+
+
+@pytest.mark.parametrize("cells", [{"quantity": -(2**63), "price": 0.0}, {"price": 1e300}])
+def test_a_line_too_large_to_add_up_is_named(spark, cells):
+    with pytest.raises(Exception, match="source_row 2 is too large"):
+        settle(export(spark, [line(), line(**cells)])).collect()
+    assert settle(export(spark, [line(), line(**cells, rnd=True)])).count() == 1
+
+
+@pytest.mark.parametrize(
+    "column, whole, lossy", [("quantity", 2.0, 1.5), ("customer_id", 7, 2**53 + 1)]
+)
+def test_a_typed_export_is_never_rounded_to_fit(spark, column, whole, lossy):
+    def conformed(value):
+        return conform(export(spark, [line()]).withColumn(column, F.lit(value))).first()[column]
+
+    assert conformed(whole) == whole
+    with pytest.raises(Exception, match=f"Column {column} must hold .* not {lossy}"):
+        conformed(lossy)

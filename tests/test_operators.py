@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.components import connected_components
 from ledgermart.operators.cooccurrence import frequent_pairs
+from ledgermart.operators.cubes import cube_distinct_counts
 from ledgermart.operators.edits import one_edit_pairs
 from ledgermart.operators.numbering import rank_index, with_rank, with_running_offset
 from ledgermart.operators.quantiles import exact_quantiles
-from ledgermart.operators.staging import scratch_scope, stage
+from ledgermart.operators.staging import release, scratch_scope, stage
 from ledgermart.parallel import together
 from tests.compare import assert_same_rows
 
@@ -129,3 +130,25 @@ def test_a_scope_frees_what_it_staged_and_nothing_else(spark):
 def test_the_failure_of_a_concurrent_job_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_distinct_counts_of_a_cube_with_seventy_categories(spark):
+    chance, kinds = random.Random(0), [f"kind {number}" for number in range(70)]
+    rows = [(chance.randrange(40), chance.choice("ab"), chance.choice(kinds)) for _ in range(900)]
+    buyers = defaultdict(set)
+    for buyer, shop, kind in rows:
+        for grouping, cell in enumerate(product([shop, None], [kind, None])):
+            buyers[(grouping, *cell)].add(buyer)
+    sales = spark.createDataFrame(rows, ["buyer", "shop", "kind"])
+    counted = cube_distinct_counts(sales, ["shop", "kind"], kinds, "buyer", "buyers")
+    assert_same_rows(counted.collect(), [(*cell, len(seen)) for cell, seen in buyers.items()])
+
+
+def test_only_a_staged_table_can_be_released(spark):
+    staged = stage(spark.range(3))
+    stored = Path(staged.inputFiles()[0].removeprefix("file:"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(stored)))
+    assert stored.exists()
+    release(staged)
+    assert not stored.exists()

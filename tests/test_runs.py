@@ -166,6 +166,11 @@ def test_a_failed_run_leaves_no_summary_that_vouches_for_it(spark, tmp_path):
     assert json.loads((tmp_path / SUMMARY).read_text()) == {"status": "running"}
 
 
+def test_a_summary_written_alone_does_not_claim_a_finished_run(spark, worked_dir, tmp_path):
+    queries.run_summary_json(spark, worked_dir, tmp_path)
+    assert json.loads((tmp_path / SUMMARY).read_text())["status"] == "counted"
+
+
 def test_the_raw_audit_looks_at_unfiltered_rows_and_writes_only_its_layer(
     spark, worked_dir, tmp_path
 ):

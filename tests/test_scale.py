@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.catalog import all_queries
 from ledgermart.cleaning.audited import settle
-from ledgermart.operators import sizing, skew
+from ledgermart.marts import star
+from ledgermart.operators import sizing, skew, staging
 from ledgermart.operators.staging import stage
 from ledgermart.sources.tables import read_export
 from ledgermart.streaming.jobs import thin_out_copies
@@ -52,6 +53,19 @@ def test_only_a_key_that_would_swamp_a_task_is_hot(lopsided):
     assert skew.hot_keys(lopsided, ["id"]) == []
 
 
+def test_thousands_of_hot_keys_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 100_000)
+    rows = spark.range(3_000 * 3 * skew.HOT_KEY_ROWS).selectExpr("id % 3000 AS key")
+    assert len(skew.hot_keys(rows, ["key"])) == 3_000
+
+
+def test_hot_totals_too_large_to_broadcast_are_joined_in_slices(lopsided, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_HOT_TOTALS_BYTES", 0)
+    counted = skew.with_group_totals(lopsided, ["key"], {"size": F.count("*")})
+    assert "Broadcast" not in plan_of(counted, capsys)
+    assert dict(counted.groupBy("size").count().collect()) == {1: ROWS // 2, ROWS // 2: ROWS // 2}
+
+
 def test_a_hot_group_is_totalled_without_meeting_in_one_task(lopsided):
     counted = skew.with_group_totals(lopsided, ["key"], {"size": F.count("*")})
     right = counted.where(F.col("size") == F.when(F.isnull("key"), ROWS // 2).otherwise(1))
@@ -116,7 +130,8 @@ def test_the_routes_for_hot_keys_give_the_same_rows(spark, configure, monkeypatc
         return sorted(row[0] for row in rows.select(F.xxhash64(*keys)).distinct().collect())[::2]
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
-    monkeypatch.setattr(skew, "hot_keys", every_other_key)
+    for module in (skew, star):
+        monkeypatch.setattr(module, "hot_keys", every_other_key)
     assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
 
 
@@ -135,6 +150,9 @@ def test_row_by_row_queries_shuffle_nothing(spark, messy_dir, capsys, name):
     "name, pushed",
     [
         ("missing_description_rows", "IsNull(description)"),
+        ("zero_price_rows", "LessThanOrEqual(price,"),
+        ("customer_metrics", "IsNotNull(customer_id)"),
+        ("same_day_cancellations", "IsNotNull(customer_id)"),
         ("co_missingness", "IsNull(channel)"),
         ("quarantine_composition", "EqualTo(rnd,true)"),
     ],
@@ -158,11 +176,31 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_has(spark, configure, m
     setting = "spark.sql.shuffle.partitions"
     monkeypatch.setattr(sizing, "estimated_bytes", lambda _: 2**36)
     configure({setting: "5"})
-    sizing.size_shuffles_for(spark.range(1))
-    assert spark.conf.get(setting) == "5"
+    with sizing.shuffles_sized_for(spark.range(1)):
+        assert spark.conf.get(setting) == "5"
     spark.conf.unset(setting)
-    sizing.size_shuffles_for(spark.range(1))
-    assert spark.conf.get(setting) == "4096"
+    with sizing.shuffles_sized_for(spark.range(1)):
+        assert spark.conf.get(setting) == "4096"
+    assert spark.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "typed_coercion",
+        "sales_cross_filter_totals",
+        "return_to_sale_matching",
+        "products_bought_together",
+        "raw_processed_reconciliation",
+        "incomplete_month_forecast",
+    ],
+)
+def test_a_query_leaves_no_scratch_table_but_its_result(
+    spark, worked_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(staging, "_shared_root", lambda _: str(tmp_path))
+    result = QUERIES[name](spark, worked_dir)
+    assert {path.as_uri() for path in tmp_path.rglob("part-*")} == set(result.inputFiles())
 
 
 def test_a_top_ten_is_cut_down_before_it_is_shuffled(spark, messy_dir, capsys):
