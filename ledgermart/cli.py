@@ -8,33 +8,37 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ledgermart import files
 from ledgermart.catalog import all_queries
-from ledgermart.errors import InconsistentStarError, LedgerError
+from ledgermart.errors import InconsistentStarError, LedgerError, SettingError
 from ledgermart.incremental.ledger import Ledger
-from ledgermart.incremental.marts import CustomerMart, DailySummaryMart, keep_current
+from ledgermart.incremental.star import MaintainedStar
 from ledgermart.marts.consistency import consistency_report
 from ledgermart.marts.facts import LINE_FACTS
-from ledgermart.marts.products import read_categories
+from ledgermart.marts.products import ranked_categories
 from ledgermart.marts.star import MART_NAMES
-from ledgermart.operators.sizing import size_shuffles_for
 from ledgermart.plans.raw_audit import FINDINGS_TABLE, audit_export
+from ledgermart.plans.rule_impact import rule_impact
 from ledgermart.plans.star_run import StarRun
-from ledgermart.rules import DEFAULT_RULES, Rules
+from ledgermart.rulebook import RuleBook
 from ledgermart.session import build_session
 from ledgermart.sinks.bundle import open_tables
 from ledgermart.sinks.layout import Layout
 from ledgermart.sinks.parquet import write_parquet
 from ledgermart.sources.tables import read_export, read_table, table_path
-from ledgermart.sources.workbooks import SHEET_NAME, read_workbooks
+from ledgermart.sources.workbooks import SHEET_NAME
 
 log = logging.getLogger("ledgermart")
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 _LAYERS = ("raw", "interim", "processed", "qa", "audit")
+_RULE_FILES = {
+    "rules": "JSON file that overrides business rules",
+    "categories": "JSON or CSV file of category keywords",
+    "regions": "JSON or CSV file of the countries' regions",
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -67,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", required=True, help="folder of the input tables")
     rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--rules", help="JSON file that overrides business rules")
+    for name, meaning in _RULE_FILES.items():
+        rules.add_argument(f"--{name}", metavar="FILE", help=meaning)
     outputs = argparse.ArgumentParser(add_help=False)
     outputs.add_argument("--output", required=True, help="root folder of the outputs")
     for layer in _LAYERS:
@@ -84,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    run = command(_run, inputs, outputs, rules)
+    run = command(_run, outputs, rules)
+    run.add_argument("--data", help="folder of the input tables; optional with --workbooks")
     run.add_argument(
         "--workbooks",
         nargs="+",
@@ -97,6 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--by-month", action="store_true", help="partition the line facts by month")
 
     command(_audit, inputs, outputs, rules)
+    impact = command(_impact, inputs, rules)
+    for name, meaning in _RULE_FILES.items():
+        impact.add_argument(f"--new-{name}", metavar="FILE", help=f"proposed {meaning}")
     command(_check, outputs)
     command(_sql, outputs).add_argument("statement", help="Spark SQL that names marts as tables")
     merge = command(_merge, inputs, rules)
@@ -114,26 +123,36 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the audited layer, the marts, the QA tables and a summary."""
     partitions = dict.fromkeys(LINE_FACTS, "year_month") if options.by_month else {}
+    if not (options.data or options.workbooks):
+        raise SettingError("Name the input with --data or --workbooks")
+    book = _rule_book(spark, options)
     run = StarRun(
-        category_rules=read_table(spark, options.data, "category_rules"),
-        country_regions=read_table(spark, options.data, "country_regions"),
+        category_rules=book.category_rules,
+        country_regions=book.country_regions,
         layout=replace(_layout(options), partitions=partitions),
-        rules=_rules(spark, options),
+        rules=book.rules,
         csv=not options.no_csv,
     )
     if options.workbooks:
-        size_shuffles_for(read_workbooks(spark, files.first_existing(spark, options.workbooks)))
         run.from_workbooks(options.workbooks, options.sheet, options.strict)
     else:
-        run.from_lines(_export(spark, options), table_path(options.data, "invoice_lines"))
+        run.from_lines(read_export(spark, options.data), table_path(options.data, "invoice_lines"))
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Audit the untouched export."""
-    raw, rules = _export(spark, options), _rules(spark, options)
+    raw, rules = read_export(spark, options.data), _rule_book(spark, options).rules
     audit_export(raw, _layout(options), rules, csv=True)[FINDINGS_TABLE].rows.show(truncate=False)
 
 
+def _impact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the lines and revenue that proposed rule files would move. Nothing is published."""
+    current = _rule_book(spark, options)
+    proposed = current.overridden(options.new_rules, options.new_categories, options.new_regions)
+    moves = rule_impact(read_export(spark, options.data), current, proposed)
+    moves.orderBy("attribute", "old_value", "new_value").show(moves.count(), truncate=False)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the keys and totals of the published marts against each other."""
     report = consistency_report(open_tables(spark, _layout(options), "processed", MART_NAMES))
@@ -150,13 +169,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply new deliveries to the audited layer, the daily summary and the customers."""
-    ledger = Ledger(spark, options.output, _rules(spark, options))
-    regions = read_table(spark, options.data, "country_regions")
-    summary = DailySummaryMart(ledger, read_categories(spark, options.data), regions)
+    """Apply new deliveries to the audited layer and to all nine marts."""
+    book = _rule_book(spark, options)
+    ledger = Ledger(spark, options.output, book.rules)
+    star = MaintainedStar(ledger, ranked_categories(book.category_rules), book.country_regions)
     deliveries = read_table(spark, options.data, "delivered_lines")
-    marts = [summary, CustomerMart(ledger)]
-    merged = keep_current(ledger, _export(spark, options), deliveries, marts)
+    merged = star.refresh(read_export(spark, options.data), deliveries)
     log.info("Merged deliveries: %s", merged or "none")
 
 
@@ -177,17 +195,10 @@ def _list_queries() -> None:
         print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lines = read_export(spark, options.data)
-    size_shuffles_for(lines)
-    return lines
-
-
 def _layout(options: argparse.Namespace) -> Layout:
     return Layout(options.output, **{layer: getattr(options, layer) for layer in _LAYERS})
 
 
-def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
-    if not options.rules:
-        return DEFAULT_RULES
-    return Rules.from_settings(files.read_json(spark, options.rules))
+def _rule_book(spark: SparkSession, options: argparse.Namespace) -> RuleBook:
+    found = RuleBook.of(spark, options.data)
+    return found.overridden(options.rules, options.categories, options.regions)

@@ -29,9 +29,5 @@ class SheetOverflowError(LedgerError, ValueError):
     """A table that must fit one spreadsheet sheet has too many rows."""
 
 
-class DeliveryOrderError(LedgerError, ValueError):
-    """A delivery arrived after a later one had been merged."""
-
-
 class SettingError(LedgerError, ValueError):
     """A rule or a session setting is missing or unusable."""

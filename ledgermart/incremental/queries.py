@@ -1,7 +1,7 @@
 """The incremental jobs as queries over a data folder.
 
 Each stores its table for the main export, applies the deliveries and returns the stored result.
-Called again with the same `output`, it applies only the deliveries that are new.
+Called again with the same `output`, it applies only the delivered rows that are new.
 """
 
 from __future__ import annotations
@@ -18,11 +18,21 @@ from ledgermart.incremental.marts import (
     keep_current,
 )
 from ledgermart.incremental.reconciliation import delivery_fates
+from ledgermart.incremental.star import MaintainedStar
 from ledgermart.marts.products import read_categories
 from ledgermart.operators.staging import scratch_folder
 from ledgermart.sources.tables import read_export, read_table
 
 
+def star_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring all nine stored marts up to date, and report how much of each has changed."""
+    ledger = Ledger(spark, output or scratch_folder(spark))
+    regions = read_table(spark, data_dir, "country_regions")
+    star = MaintainedStar(ledger, read_categories(spark, data_dir), regions)
+    star.refresh(read_export(spark, data_dir), read_table(spark, data_dir, "delivered_lines"))
+    return star.changes()
+
+
 def audited_lines_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the deliveries into the stored audited layer."""
     ledger = Ledger(spark, output or scratch_folder(spark))

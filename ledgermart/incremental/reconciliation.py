@@ -5,27 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.incremental.ledger import Ledger
+from ledgermart.functions.dates import invoice_day
+from ledgermart.incremental.ledger import DAY, Ledger, delivered_position
+from ledgermart.operators.skew import having_keys, lookup
+from ledgermart.operators.staging import stage, stage_result
+from ledgermart.schema import RAW_COLUMNS, ROW_ID
+from ledgermart.sinks.keyed import days_in
+
+FATES = ("quarantined_rows", "repeated_rows", "merged_rows", "unaccounted_rows")
 
 
 def delivery_fates(ledger: Ledger, deliveries: DataFrame) -> DataFrame:
-    """Per merged delivery: its rows, split into retried, quarantined, repeated and merged ones.
+    """Per delivery: its rows, split into retries and the `FATES` that the store bears out.
 
-    Quarantined and merged rows are counted in the store. The rest repeat an earlier line, so a
-    jump in them points to a file that was sent twice.
+    A line is merged if it is stored, and repeated if an equal and earlier one is. One that is
+    neither, nor in quarantine, is unaccounted for: it has not been merged yet, or has been lost.
     """
-    sent = deliveries.groupBy("batch_no").agg(
-        F.count("*").alias("received_rows"), F.count_distinct("delivery_row").alias("lines")
-    )
-    stored = {"quarantined_rows": ledger.quarantine(), "merged_rows": ledger.lines()}
-    for name, rows in stored.items():
-        counts = rows.groupBy("batch_no").agg(F.count("*").alias(name))
-        sent = sent.join(counts, "batch_no", "left").fillna({name: 0})
-    return sent.select(
-        "batch_no",
-        "received_rows",
-        (F.col("received_rows") - F.col("lines")).alias("retried_rows"),
-        "quarantined_rows",
-        (F.col("lines") - F.col("quarantined_rows") - F.col("merged_rows")).alias("repeated_rows"),
-        "merged_rows",
-    )
+
+    def counted() -> DataFrame:
+        distinct = deliveries.groupBy("batch_no", "delivery_row", *RAW_COLUMNS).count()
+        sent = stage(distinct.withColumn(DAY, invoice_day()))
+        content = F.xxhash64(*RAW_COLUMNS).alias("content")
+        nearby = ledger.lines(days=days_in(sent, DAY)).select(ROW_ID, *RAW_COLUMNS, content)
+        stored = stage(having_keys(nearby, stage(sent.select(content).distinct()), ROW_ID))
+        set_aside = ledger.quarantine().select("delivery_row", F.lit(True).alias("is_set_aside"))
+        fate = (
+            F.when(F.col("is_set_aside"), "quarantined_rows")
+            .when(F.col(ROW_ID) < delivered_position(), "repeated_rows")
+            .when(F.col(ROW_ID) == delivered_position(), "merged_rows")
+            .otherwise("unaccounted_rows")
+        )
+        return (
+            lookup(sent, stored, RAW_COLUMNS, spread_by="delivery_row")
+            .join(set_aside, "delivery_row", "left")
+            .groupBy("batch_no")
+            .agg(
+                F.sum("count").alias("received_rows"),
+                (F.sum("count") - F.count("*")).alias("retried_rows"),
+                *(F.count_if(fate == name).alias(name) for name in FATES),
+            )
+        )
+
+    return stage_result(ledger.spark, counted)

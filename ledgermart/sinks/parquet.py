@@ -11,17 +11,20 @@ from ledgermart.sinks.layout import Layout
 from ledgermart.sinks.order import in_reading_order
 
 
-def write_parquet(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_parquet(
+    table: DataFrame, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Write the table, replacing an earlier one, and return it as read back.
 
-    With `partition_by`, each value of that column gets a folder that readers can skip.
+    With `partition_by`, each value of that column gets a folder that readers can skip, and its
+    files are sorted by `sort_by`.
     """
     reader = table.sparkSession.read.schema(table.schema)
     if partition_by is None:
         table.write.mode("overwrite").parquet(path)
         return reader.parquet(path)
     # Rebalancing gives few and even files per folder, and splits a value with many rows.
-    balanced = table.hint("rebalance", partition_by)
+    balanced = table.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
     balanced.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     stored = reader.parquet(path).select(*table.columns)
     # Without rows there are no files, and nobody could open the table by name.

@@ -28,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Readers that began on one of this many latest versions of a live table can still finish.
+_KEPT_VERSIONS = 32
+
 # Streams start one at a time, because each changes the session's settings while it does.
 _STARTING = Lock()
 
@@ -98,6 +101,8 @@ class UpsertSink(StreamSink):
             changes.write.format("noop").mode("overwrite").save()
         else:
             self.table.merge(batch_id, changes=changes)
+            if batch_id % _KEPT_VERSIONS == 0:
+                self.table.expire(keep=_KEPT_VERSIONS)
 
 
 @contextmanager

@@ -146,3 +146,18 @@ def test_a_version_that_was_never_committed_is_invisible(spark, tmp_path, monkey
     assert_same_rows(table.read().collect(), [("a", 3)])
     with pytest.raises(ValueError, match="not newer"):
         table.merge(1, changes=keyed_rows(spark, {"a": 4}))
+
+
+def test_expiry_removes_only_superseded_files_of_its_own(spark, tmp_path):
+    def change(table, version):
+        table.merge(version, changes=spark.sql(f"SELECT 1 AS id, {version} AS value"))
+
+    change(KeyedTable(spark, str(tmp_path), ["id"]), 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    for version in range(1, 5):
+        change(table, version)
+    left_over = table.expire(keep=2)
+    assert left_over == [f"{tmp_path}/commits/00000000.json", f"{tmp_path}/changes-00000000"]
+    assert table.versions() == [0, 3, 4]
+    assert [table.read(version).first().value for version in table.versions()] == [0, 3, 4]
+    assert not [*tmp_path.glob("*-00000001"), *tmp_path.glob("*-00000002")]
