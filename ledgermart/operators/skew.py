@@ -88,15 +88,15 @@ class Groups:
         """
         group = Window.partitionBy(*self.columns)
         rows = self.ordinary.withColumns({name: each.over(group) for name, each in totals.items()})
-        if self.hot is not None:
-            named = (total.alias(name) for name, total in totals.items())
-            sums = stage(self.hot.groupBy(*self.keys).agg(*named))
-            if estimated_bytes(sums) <= _HOT_TOTALS_BYTES:
-                totalled = join_on(self.hot, F.broadcast(sums), self.keys, "left")
-            else:
-                totalled = lookup(self.hot, sums, self.keys, spread_by=F.struct(*self.hot.columns))
-            rows = rows.unionByName(totalled)
-        return rows.drop(_GROUP)
+        if self.hot is None:
+            return rows.drop(_GROUP)
+        hot, named = self.hot.drop(_GROUP), (total.alias(name) for name, total in totals.items())
+        sums = stage(hot.groupBy(*self.keys).agg(*named))
+        if estimated_bytes(sums) <= _HOT_TOTALS_BYTES:
+            totalled = join_on(hot, F.broadcast(sums), self.keys, "left")
+        else:
+            totalled = lookup(hot, sums, self.keys, spread_by=F.struct(*hot.columns))
+        return rows.drop(_GROUP).unionByName(totalled)
 
 
 def with_group_totals(

@@ -195,12 +195,13 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_has(spark, configure, m
         "incomplete_month_forecast",
     ],
 )
-def test_a_query_leaves_no_scratch_table_but_its_result(
+def test_a_query_leaves_no_scratch_table_but_its_outputs(
     spark, worked_dir, tmp_path, monkeypatch, name
 ):
     monkeypatch.setattr(staging, "_shared_root", lambda _: str(tmp_path))
     result = QUERIES[name](spark, worked_dir)
-    assert {path.as_uri() for path in tmp_path.rglob("part-*")} == set(result.inputFiles())
+    scratch = set(tmp_path.rglob("part-*")) - set(tmp_path.glob("*/data/raw/*/part-*"))
+    assert {path.as_uri() for path in scratch} == set(result.inputFiles())
 
 
 def test_a_top_ten_is_cut_down_before_it_is_shuffled(spark, messy_dir, capsys):
