@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.errors import SettingError
-from ledgermart.llm.text import or_empty
+from ledgermart.llm.text import or_empty, total
 from ledgermart.operators.numbering import with_running_offset
 from ledgermart.operators.skew import lookup
 from ledgermart.operators.staging import release, stage, stage_result
 
 ROW_OVERHEAD_BYTES = 16
 
-# Equal texts are one point of the tree, or several if they weigh more than this share of a shard.
-_HEAVIEST_POINT = 0.02
+# Equal texts are one point of the tree. Both limits are shares of a shard: a point above the first
+# is heavy, and a group above the second is dealt into light points.
+_LIGHT = 0.02
+_LARGEST_GROUP = 0.5
+
+_POINT = 0.02
 
 _POINT = ["content", "part"]
 
@@ -51,8 +55,8 @@ def shard_documents(
 
     Give either the number of `shards` or their `target_bytes`. Dimensions are finite numbers, null
     counting as 0, and their widths are taken relative to their whole range. A null text counts as
-    empty. Equal texts share a shard; only a group heavier than a fiftieth of a shard may straddle a
-    cut. Slots follow the key, and repeated rows each take one.
+    empty. Equal texts share a shard, unless they would fill over half of it. Slots follow the key,
+    and repeated rows each take one.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise SettingError("Give either a positive number of shards or positive target bytes")
@@ -69,12 +73,12 @@ def shard_documents(
 
     def sharded() -> DataFrame:
         rows = stage(measured.withColumn("number", F.monotonically_increasing_id()))
-        total, spans = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
-        total = total or ROW_OVERHEAD_BYTES
-        count = shards or math.ceil(total / target_bytes)
-        members = stage(_in_points(rows, _HEAVIEST_POINT * total / count))
+        size, spans = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
+        size = size or ROW_OVERHEAD_BYTES
+        count = shards or math.ceil(size / target_bytes)
+        members = stage(_in_points(rows, size / count))
         points = members.groupBy(*_POINT, "position").agg(F.sum("size").alias("size"))
-        leaves = _leaves(points, count, total / count, spans)
+        leaves = _leaves(points, count, size / count, spans)
         placed = lookup(members.drop("position"), leaves, _POINT, spread_by="number")
         return _with_slots(stage(placed)).select("id", "size", "text_crc32", "shard", "slot")
 
@@ -93,9 +97,10 @@ def _widths(dimensions: int) -> Column:
     return F.array(*(F.max(axis) - F.min(axis) for axis in axes))
 
 
-def _in_points(rows: DataFrame, heaviest: float) -> DataFrame:
-    """Move equal texts to their least position, and deal a heavy group of them into parts."""
-    parts = F.ceil(F.sum("size") / heaviest)
+def _in_points(rows: DataFrame, shard_bytes: float) -> DataFrame:
+    """Move equal texts to their least position, and deal too large a group of them into parts."""
+    share = F.sum("size") / shard_bytes
+    parts = F.when(share > _LARGEST_GROUP, F.ceil(2 * share / _LIGHT)).otherwise(1)
     groups = rows.groupBy("content").agg(F.min("position").alias("position"), parts.alias("parts"))
     moved = lookup(rows.drop("position"), stage(groups), ["content"], spread_by="number")
     return moved.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts")
@@ -125,12 +130,33 @@ def _split(points: DataFrame, shard_bytes: float, spans: list[float]) -> DataFra
 
     first, end = F.col("first"), F.col("end")
     middle = F.shiftright(first + end, 1)
-    goes_left = (middle > first) & (F.col("before") + F.col("size") / 2 < middle * shard_bytes)
+    halved = _with_side(ranked.withColumn("cut", middle * shard_bytes), shard_bytes)
+    goes_left = (middle > first) & F.col("is_left")
     halves = {
         "first": F.when(goes_left, first).otherwise(middle),
         "end": F.when(goes_left, middle).otherwise(end),
     }
-    return ranked.withColumns(halves).select(*points.columns)
+    return halved.withColumns(halves).select(*points.columns)
+
+
+def _with_side(ranked: DataFrame, shard_bytes: float) -> DataFrame:
+    """Add whether each point `is_left` of its node's `cut`, given the bytes `before` it.
+
+    A heavy point goes where most of it lies, and the plane between the light ones shifts to make
+    up for that. At most a hundred heavy points are near enough to a cut to matter.
+    """
+    cut, is_heavy = F.col("cut"), F.col("size") > _LIGHT * shard_bytes
+    centre = (F.col("before") + F.col("size") / 2).alias("centre")
+    near = ranked.where(is_heavy & (F.abs(centre - cut) < shard_bytes)).groupBy("first")
+    heavy = stage(near.agg(F.collect_list(F.struct(centre, "size")).alias("heavy")))
+
+    def crossing(other: Column) -> Column:
+        is_left, is_earlier = ((other["centre"] < edge).cast("int") for edge in (cut, centre))
+        return (is_left - is_earlier) * other["size"]
+
+    shift = F.zeroifnull(F.when(~is_heavy, total(F.transform("heavy", crossing))))
+    beside = lookup(ranked, heavy, ["first"], spread_by="content")
+    return beside.withColumn("is_left", centre + shift < cut)
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def test_bytes_are_balanced_although_one_text_fills_a_third(spark, tmp_path):
     assert sorted(written.collect()) == [(row.doc_id, texts[row.doc_id], row.shard) for row in rows]
 
 
+def test_a_group_on_the_median_stays_whole_and_the_halves_stay_equal(spark):
+    rows = [(at, f"{at:04}", at) for at in range(400)]
+    rows += [(400 + at, "same", 200) for at in range(100)]
+    docs = table(spark, rows, "doc_id long, text string, x int")
+    shards = by_shard(shard_documents(docs, [F.col("x")], shards=2)).values()
+    assert [len(rows) for rows in shards] == [250, 250]
+    assert sorted(sum(row.doc_id >= 400 for row in rows) for rows in shards) == [0, 100]
+
+
 def test_repeated_rows_null_keys_and_a_text_larger_than_a_shard(spark):
     docs = documents(spark, ["a", "a", None, "x" * 500_000], ids=[1, 1, None, 2])
     shards = by_shard(shard_documents(docs, [category("lang")], shards=2))
