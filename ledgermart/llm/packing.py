@@ -25,7 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECES_PER_LOT = 2**15
 
-_REPACKINGS = 4
+_REPACKINGS = 300
+_SEQUENCES_PER_REPACKING = 24
 _SEQUENCES_PER_LOT = 2**32
 
 
@@ -111,12 +112,24 @@ def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
 
 
 def _fewest_sequences(longest_first: np.ndarray, capacity: int) -> np.ndarray:
-    """Pack in shuffled order, then pack the pieces of unfilled sequences again, longest first."""
-    current = np.empty(len(longest_first), np.int64)
-    loose = np.random.default_rng(0).permutation(len(longest_first))
-    packings = []
-    for attempt in range(1 + _REPACKINGS):
-        current[loose] = attempt * len(current) + sum_of_squares(longest_first[loose], capacity)
-        packings.append(np.unique(current, return_inverse=True)[1])
-        loose = np.flatnonzero(np.bincount(current, longest_first)[current] < capacity)
-    return min(packings, key=np.max)
+    """Pack all pieces, then pack small batches of sequences again by the same rule.
+
+    A batch favours wide gaps, but also takes full sequences, whose small pieces can fill them. A
+    repacking stands if it needs no more sequences and gathers their gaps into fewer of them.
+    """
+    chance, sequences = np.random.default_rng(0), sum_of_squares(longest_first, capacity)
+    for _ in range(_REPACKINGS):
+        loads = np.bincount(sequences, longest_first)
+        used = np.flatnonzero(loads)
+        gaps = capacity - loads[used]
+        if gaps.sum() < capacity:
+            break
+        odds = np.sqrt(gaps) + np.sqrt(gaps).mean() / 4
+        size = min(_SEQUENCES_PER_REPACKING, len(used))
+        batch = chance.choice(used, size, replace=False, p=odds / odds.sum())
+        loose = np.flatnonzero(np.isin(sequences, batch))
+        again = sum_of_squares(longest_first[loose], capacity)
+        new_loads = np.bincount(again, longest_first[loose])
+        if len(new_loads) <= size and new_loads @ new_loads >= loads[batch] @ loads[batch]:
+            sequences[loose] = batch[again]
+    return sequences

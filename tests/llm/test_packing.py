@@ -81,7 +81,7 @@ def test_repeated_rows_are_packed_tightly_and_keep_their_columns(spark):
     assert packed.columns == ["length", "number", "sequence_id", "offset"]
     places = {(row.sequence_id, row.offset) for row in packed.collect()}
     assert len(places) == len(lengths)
-    assert len({sequence for sequence, _ in places}) < 1.005 * sum(lengths) / 2048
+    assert len({sequence for sequence, _ in places}) < 1.002 * sum(lengths) / 2048
 
 
 def test_no_documents_and_unusable_lengths(spark):
