@@ -22,6 +22,7 @@ KEEP_THRESHOLD = 0.7
 
 # The shares of the character classes and of all other characters, and five statistics of words.
 FEATURE_COUNT = len(T.CHARACTER_CLASSES) + 6
+_WORD_COUNT = len(T.CHARACTER_CLASSES) + 1
 
 # No feature counts as varying less than this, so a constant one cannot make a covariance singular.
 _MIN_VARIANCE = 1e-4
@@ -86,11 +87,18 @@ class QualityModel:
     good: GaussianClass | None
 
     def probability(self, features: Column) -> Column:
-        """The chance of label 1: that label if only one was ever seen, and 1 if none was."""
+        """The chance of label 1, which is 0 for a text without words.
+
+        A model that never saw both labels gives every text the one it saw, or 1 if it saw none.
+        """
         if self.poor is None or self.good is None:
             return F.lit(float(self.poor is None))
-        log_odds = T.let(features, lambda x: self.good.log_density(x) - self.poor.log_density(x))
-        return 1 / (1 + F.exp(-log_odds))
+
+        def chance(x: Column) -> Column:
+            log_odds = self.good.log_density(x) - self.poor.log_density(x)
+            return F.when(x[_WORD_COUNT] > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+
+        return T.let(features, chance)
 
 
 def document_features(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

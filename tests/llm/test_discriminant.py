@@ -37,6 +37,7 @@ def test_scores_equal_the_density_ratio_of_shrunk_gaussians(features):
         distance = np.einsum("ij,ij->i", offsets @ np.linalg.inv(shrunk), offsets)
         densities.append(np.log(len(rows)) - (np.linalg.slogdet(shrunk)[1] + distance) / 2)
     expected = np.exp(densities[1] - np.logaddexp(*densities))
+    expected[[50 + at for at, text in enumerate(ODD_TEXTS) if not (text or "").strip()]] = 0
 
     scored = sorted(discriminant.classify_quality(features, model).collect())
     assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5, abs=1e-300)
