@@ -234,6 +234,7 @@ def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round up the rows that come first in Pareto order, until their source's words are made up.
 
     In that order (Rosén, 1997) a row's chance of being rounded up is about its rate's fraction.
+    What is missing once the next row no longer fits is made up by the row nearest to it in size.
     """
     size, whole = F.col("size"), F.floor("rate")
     fraction = F.col("rate") - whole
@@ -244,6 +245,19 @@ def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
     queued = stage(with_running_offset(rated.withColumn("turn", turn), order, offered, "before"))
     missing = F.first("target") - F.sum(whole * size)
     limits = stage(queued.groupBy("source").agg((F.min("before") + missing).alias("limit")))
-    rounds_up = (fraction > 0) & (F.col("before") + size / 2 < F.col("limit"))
+    limited = lookup(queued, limits, ["source"], spread_by="id")
+
+    before, gap = F.col("before"), F.col("gap")
+    fits = before + size <= F.col("limit")
+    waiting = limited.where((offered > 0) & ~fits)
+    gaps = stage(waiting.groupBy("source").agg(F.max(F.col("limit") - before).alias("gap")))
+    closers = stage(
+        lookup(waiting, gaps, ["source"], spread_by="id", probe=queued)
+        .where(size < 2 * gap)
+        .groupBy("source")
+        .agg(F.min(F.struct(F.abs(size - gap), before))["before"].alias("closer"))
+    )
+    rounds_up = (fraction > 0) & (fits | before.eqNullSafe(F.col("closer")))
     copies = F.when(size > 0, whole + rounds_up.cast("int")).otherwise(0).cast("int")
-    return lookup(queued, limits, ["source"], spread_by="id").withColumn("copies", copies)
+    decided = lookup(limited, closers, ["source"], spread_by="id", probe=queued)
+    return decided.withColumn("copies", copies)

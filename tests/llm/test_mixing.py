@@ -58,7 +58,7 @@ def test_rates_equal_iterative_scaling_and_copies_meet_the_targets(spark):
 
     assert ((plan["copies"] - plan["rate"]).abs() < 1).all()
     taken = (size * plan["copies"]).groupby(source).transform("sum")
-    assert ((taken - plan["target"]).abs() <= 20).all()
+    assert ((taken - plan["target"]).abs() <= 2).all()
     again = mixing.plan_mix(measured.repartition(5), targets)
     assert [row.copies for row in sorted(again.collect())] == plan["copies"].tolist()
 
