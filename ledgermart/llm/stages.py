@@ -1,7 +1,12 @@
 """The steps from a raw corpus to packed training sequences, with their production settings.
 
 Each takes the session, the documents that the step before kept, and the data folder. All but
-packing return documents with the columns that they were given.
+packing return documents with the columns that they were given, whatever those are called.
+
+In every step a null text counts as empty, a long text is read whole, and no rows give no rows. Both
+filters drop empty texts and judge repeated rows alike. Deduplication keeps the smallest id of a
+group, once. In the mix a null source is a source, and a text without words gets no copy. Packing
+gives every row, repeated or empty, its own pieces.
 """
 
 from __future__ import annotations
