@@ -7,15 +7,14 @@ folder again resumes it, with its state.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermart import files
-from ledgermart.session import is_local
+from ledgermart.session import is_local, overriding
 from ledgermart.sinks.keyed import DELETED, KeyedTable
 from ledgermart.sinks.parquet import read_parts
 
@@ -47,7 +46,7 @@ class StreamSink(ABC):
         """Start the stream. It looks for input `every` interval, or stops once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self.progress_path).trigger(**trigger)
-        with _STARTING, _state_defaults(self.spark):
+        with _STARTING, overriding(self.spark, _state_defaults(self.spark)):
             return writer.start()
 
     def drain(self) -> DataFrame:
@@ -105,18 +104,10 @@ class UpsertSink(StreamSink):
                 self.table.expire(keep=_KEPT_VERSIONS)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """A stream copies the session's settings as it starts. Those the user has set are kept."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never merged, and one machine gains nothing from 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
