@@ -8,6 +8,7 @@ from ledgermart.cleaning.audited import settle
 from ledgermart.cli import main
 from ledgermart.default_tables import default_category_rules
 from ledgermart.errors import SettingError
+from ledgermart.plans.queries import workbook_only_run
 from ledgermart.plans.rule_impact import rule_impact
 from ledgermart.quality import flags
 from ledgermart.rulebook import RuleBook
@@ -29,6 +30,13 @@ def test_default_keywords_come_with_their_plurals():
     assert {"TOYS", "TEDDIES", "BOXES", "GLASSES", "KNIVES", "SCARVES", "SNOWMEN"} < set(keywords)
 
 
+def test_a_bare_folder_of_workbooks_is_published_by_the_default_tables(spark, tmp_path):
+    lines = [line(description="RED BOXES", country="Norway"), line(stock_code="9", description="X")]
+    (tmp_path / "week.xlsx").write_bytes(workbook_of(lines))
+    summary = workbook_only_run(spark, str(tmp_path))["product_category", "region"]
+    assert sorted(summary.collect()) == [("Other", "UK"), ("Storage & Organization", "Scandinavia")]
+
+
 def test_a_run_needs_only_workbooks_and_takes_another_business_key(spark, tmp_path):
     lines = [line(country="EIRE"), line(country="EIRE"), line(country="EIRE", quantity=4)]
     (tmp_path / "inbox").mkdir()
