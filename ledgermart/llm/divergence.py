@@ -109,12 +109,11 @@ def _nearest_profile(text: Column, rules: QualityRules) -> Column:
     vocabulary = sorted({term for each in rules.profiles.values() for term in each.term_shares})
 
     def observe(terms: Column) -> Column:
-        # Each term stands between its own two spaces, so a plain substring search counts it.
-        common = F.array_join(F.filter(terms, lambda term: term.isin(vocabulary)), "  ")
+        common = F.filter(terms, lambda term: term.isin(vocabulary))
         return F.struct(
             T.character_class_counts(text).alias("classes"),
             F.length(text).alias("characters"),
-            F.concat(F.lit(" "), common, F.lit(" ")).alias("common"),
+            T.occurrences(common).alias("common"),
             F.size(terms).alias("terms"),
         )
 
@@ -130,10 +129,6 @@ def _fit(seen: Column, language: str, profile: LanguageProfile, rules: QualityRu
     common, characters, terms = seen["common"], seen["characters"], seen["terms"]
     shares = [*profile.term_shares.values(), max(0.0, 1 - sum(profile.term_shares.values()))]
 
-    def occurrences(spaced: Column) -> Column:
-        removed = F.octet_length(common) - F.octet_length(F.replace(common, spaced))
-        return removed / F.octet_length(spaced)
-
     def compare(counts: Column) -> Column:
         rest = terms - T.total(counts)
         return F.array(
@@ -158,7 +153,8 @@ def _fit(seen: Column, language: str, profile: LanguageProfile, rules: QualityRu
             F.lit(language).alias("language"),
         )
 
-    counts = F.transform(F.lit([f" {term} " for term in profile.term_shares]), occurrences)
+    listed = F.lit(list(profile.term_shares))
+    counts = F.transform(listed, lambda term: F.coalesce(common[term], F.lit(0)))
     return T.let(T.let(counts, compare), judge)
 
 

@@ -15,7 +15,7 @@ REPEAT_WINDOW = 5
 
 # Tried in this order, commonest first. What none of them matches is a last class, "other".
 CHARACTER_CLASSES = {
-    "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "lower": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "space": r"[\s\p{Z}]",
     "punctuation": r"""[.,;:!?'"¡¿…、。，\p{Pd}\p{Pi}\p{Pf}()]""",
     "upper": r"[\p{Lu}\p{Lt}]",
@@ -74,6 +74,7 @@ def character_class_counts(text: Column) -> Column:
     """The number of characters in each of `CHARACTER_CLASSES`, then of all others.
 
     Each class is removed before the next is looked for, so only the first reads the whole text.
+    Plain spaces go even earlier, which joins the words into few and long runs.
     """
 
     def counts(rest: Column, patterns: list[str]) -> Column:
@@ -86,7 +87,15 @@ def character_class_counts(text: Column) -> Column:
             ),
         )
 
-    return counts(text, list(CHARACTER_CLASSES.values()))
+    def with_spaces(unspaced: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(unspaced)
+        place = list(CHARACTER_CLASSES).index("space")
+        return F.transform(
+            counts(unspaced, list(CHARACTER_CLASSES.values())),
+            lambda count, at: count + F.when(at == place, spaces).otherwise(0),
+        )
+
+    return let(F.replace(text, F.lit(" ")), with_spaces)
 
 
 def duplicate_line_count(text: Column) -> Column:
@@ -95,15 +104,35 @@ def duplicate_line_count(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def occurrences(values: Column) -> Column:
+    """A map from each distinct value of an array to how often it occurs."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def from_ends(ends: Column) -> Column:
+            counts = F.transform(
+                ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
+            )
+            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), counts)
+
+        def ends_run(at: Column) -> Column:
+            return ~ordered[at].eqNullSafe(F.get(ordered, at + 1))
+
+        return let(F.filter(indices(F.size(ordered)), ends_run), from_ends)
+
+    return let(F.sort_array(values), of_sorted)
+
+
 def repeated_word_count(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """How many words lie in a window that occurs twice or more. Bind `words` with `let`."""
+    """How many words lie in a window that occurs twice or more. Bind `words` with `let`.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (entry["words"] == before) | (entry["words"] == after)
+    Most texts repeat no window's hash. In the others, sorting plain numbers, each a hash above its
+    start, singles out the suspects, and only those are compared word for word.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**32 - 1).cast("int")
+        run = F.array_join(F.slice(words, start + 1, window), " ")
+        return F.struct(run.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def own_words(start: Column, at: Column) -> Column:
@@ -111,12 +140,26 @@ def repeated_word_count(words: Column, window: int = REPEAT_WINDOW) -> Column:
 
         return total(F.transform(starts, own_words))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda run, at: F.struct(run.alias("words"), at.alias("start"))
-        )
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-            let(let(F.sort_array(placed), repeated_starts), covered)
-        )
+    def count(hashes: Column) -> Column:
+        numbers = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = _having_twins(numbers, lambda number: F.shiftright(number, 32))
+        repeats = _having_twins(F.transform(suspects, spelled), lambda entry: entry["words"])
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
+
+    starts = indices(F.size(words) - window + 1)
+    hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, window)))
+    return let(hashed, count).cast("long")
+
+
+def _having_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose leading part, by which they sort, another value has too."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+            return leading_part(value).isin(before, after)
+
+        return F.filter(ordered, has_twin)
 
-    return let(shingles(words, window), count).cast("long")
+    return let(F.sort_array(values), of_sorted)
