@@ -1,9 +1,10 @@
 """Finds licences by the Dice coefficient between word bigrams of a passage and of a template.
 
-A notice is tiny beside the document that carries it, so each line, each paragraph and the whole
-text are compared in turn. For sets A and B, Dice is 2|A ∩ B| / (|A| + |B|), which cannot exceed
-2 min(|A|, |B|) / (|A| + |B|): templates of the wrong size are pruned without being compared. The
-scan is one column expression, with no shuffle and no Python on the executors.
+A notice is tiny beside the document that carries it, so each sentence, line and paragraph, and the
+whole text, are compared in turn. For sets A and B, Dice is 2|A ∩ B| / (|A| + |B|), and two bounds
+prune templates without losing a match. Only those of which the whole text holds enough bigrams are
+candidates at all, which spares most documents the rest. A passage is then compared only with the
+candidates of a fitting size. The scan is one column expression, with no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _TEMPLATES_TYPE = "array<struct<licence: string, bigrams: array<string>>>"
 
 # A line without letters or digits, such as a bare comment mark, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_BREAK = r"\n|(?<=[.!?|])\s+"
 
 
 def scan_licences(
@@ -66,47 +68,62 @@ def licence_matches(
     ]
     catalogue = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES_TYPE)
     vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
+    whole = T.or_empty(text)
+
+    def candidates_for(held: Column) -> Column:
+        def is_within_reach(template: Column) -> Column:
+            # The best conceivable passage has the shared bigrams and no others.
+            shared = F.size(F.array_intersect(template["bigrams"], held))
+            return T.let(shared, lambda n: _dice(n, n, F.size(template["bigrams"])) >= min_dice)
+
+        return F.filter(catalogue, is_within_reach)
+
+    def matches_among(candidates: Column) -> Column:
+        parts = (F.split(whole, border) for border in (_SENTENCE_BREAK, "\n", _PARAGRAPH_BREAK))
+        passages = F.array_distinct(F.concat(*parts, F.array(whole)))
+        compared = F.transform(
+            F.when(F.size(candidates) > 0, passages).otherwise(F.array()),
+            lambda passage: _nearest(passage, candidates, min_dice),
+        )
+        close = F.sort_array(F.filter(compared, lambda found: -found["dice"] >= min_dice))
+        return F.transform(close, lambda found: found.withField("dice", -found["dice"]))
 
-    def dice(shared: Column, size: Column, other_size: Column) -> Column:
-        return F.try_divide(2 * shared, size + other_size)
+    known = F.filter(_bigrams(whole), lambda bigram: bigram.isin(vocabulary))
+    return T.let(T.let(F.array_distinct(known), candidates_for), matches_among)
 
-    def nearest(passage: Column, size: Column, known: Column) -> Column:
-        """`known` holds the passage's bigrams that any template has; only they can be shared."""
+
+def _nearest(passage: Column, candidates: Column, min_dice: float) -> Column:
+    """The passage's best match, with its `dice` negated so that the best sorts first."""
+
+    def among(bigrams: Column) -> Column:
+        size = F.size(bigrams)
 
         def has_fitting_size(template: Column) -> Column:
             wanted = F.size(template["bigrams"])
-            return dice(F.least(F.size(known), wanted), size, wanted) >= min_dice
+            return _dice(F.least(size, wanted), size, wanted) >= min_dice
 
         def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(known, template["bigrams"]))
-            negated = -dice(shared, size, F.size(template["bigrams"]))
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            negated = -_dice(shared, size, F.size(template["bigrams"]))
             licence = template["licence"].alias("licence")
             return F.struct(negated.alias("dice"), licence, passage.alias("passage"))
 
-        best = F.array_min(F.transform(F.filter(catalogue, has_fitting_size), compared))
-        return F.when(dice(F.size(known), size, F.size(known)) >= min_dice, best)
+        return F.array_min(F.transform(F.filter(candidates, has_fitting_size), compared))
 
-    def match(passage: Column) -> Column:
-        def of_bigrams(bigrams: Column) -> Column:
-            known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-            return T.let(known, lambda bound: nearest(passage, F.size(bigrams), bound))
+    return T.let(F.array_distinct(_bigrams(passage)), among)
 
-        return T.let(_bigrams(passage), of_bigrams)
 
-    whole = T.or_empty(text)
-    passages = F.concat(F.split(whole, "\n"), F.split(whole, _PARAGRAPH_BREAK), F.array(whole))
-    compared_passages = F.transform(F.array_distinct(passages), match)
-    close = F.sort_array(F.filter(compared_passages, lambda found: -found["dice"] >= min_dice))
-    return F.transform(close, lambda found: found.withField("dice", -found["dice"]))
+def _dice(shared: Column, size: Column, other_size: Column) -> Column:
+    return F.try_divide(2 * shared, size + other_size)
 
 
 def _bigrams(passage: Column) -> Column:
     spelled = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
     words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return T.let(words, lambda bound: F.array_distinct(T.shingles(bound, 2)))
+    return T.let(words, lambda bound: T.shingles(bound, 2))
 
 
 def _template_bigrams(wording: str) -> list[str]:
-    """What `_bigrams` gives for a wording."""
+    """The distinct `_bigrams` of a wording."""
     words = re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))
     return sorted({" ".join(pair) for pair in pairwise(words)})

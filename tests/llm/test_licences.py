@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 from textwrap import fill
 
 from ledgermart.llm.licence_texts import standard_templates
@@ -29,11 +29,13 @@ def test_the_best_match_equals_comparing_every_template(spark):
     ]
     known = [(licence, bigrams(wording)) for licence, wording in templates]
 
-    def best(found):
-        dice, licence = min((-2 * len(found & b) / (len(found) + len(b)), n) for n, b in known)
+    def best(text):
+        passages = map(bigrams, [text, *re.split(r"(?<=[.!?]) ", text)])
+        pairs = product(passages, known)
+        dice, licence = min((-2 * len(a & b) / (len(a) + len(b)), name) for a, (name, b) in pairs)
         return (licence, -dice) if -dice >= 0.8 else (None, None)
 
-    expected = [best(bigrams(text)) for text in texts]
+    expected = list(map(best, texts))
     assert [(row.licence, row.dice) for row in scan(spark, texts)] == expected
     assert expected[::3] == [(licence, 1.0) for licence, _ in templates]
     assert (None, None) in expected
@@ -46,7 +48,7 @@ def test_notices_and_wrapped_headers_within_long_texts(spark):
     buried, commented, mention = scan(
         spark,
         [
-            f"{prose(30_000, 0)}\n{notice}\nAll rights reserved, 2024\n{prose(50, 1)}",
+            f"{prose(30_000, 0)}\n{notice}\n(c) Some Firm. All rights reserved, 2024\nEnd.",
             f"# {prose(40, 2)}\n#\n{header}\n\n{prose(300, 3)}",
             "The MIT License is shorter than the Apache License, a lawyer said.",
         ],
