@@ -27,8 +27,6 @@ ROW_OVERHEAD_BYTES = 16
 _LIGHT = 0.02
 _LARGEST_GROUP = 0.5
 
-_POINT = 0.02
-
 _POINT = ["content", "part"]
 
 
