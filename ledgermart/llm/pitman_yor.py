@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.errors import SettingError
 from ledgermart.llm.bigram_tiles import Tile, bigram_parcels, count_tiles, group_sums, grouped
+from ledgermart.llm.identity import identified
 from ledgermart.llm.parcels import PARCEL_FIELDS, chunks, pack, send, unpack
 from ledgermart.llm.seating import draw_strength, draw_tables, scrambled
 from ledgermart.llm.text import or_empty
@@ -39,7 +40,6 @@ from ledgermart.operators.staging import release, stage, stage_result
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NULL_KEY = -(2**63)
 _BYTES_PER_TOKEN = 6
 _NO_REPLY = -1
 _SHARD_FIELDS = f"{PARCEL_FIELDS}, number long, value long, words long"
@@ -111,27 +111,28 @@ def score_documents(
     """Learn from the rows where `learn_from` is true, and score all rows.
 
     Tokens are the words, lower-cased in A to Z, and one end mark; a null text is just that mark.
-    Per integer key: `n_tokens`, `n_known` of them, `train_tokens`, the log10 probabilities
-    `base_score` (add-one unigrams) and `score`, and `perplexity`. Rows that share a key, null
-    included, are added up. With nothing to learn from, every token has probability 1. Results do
-    not depend on partitioning or on the size of tiles.
+    Per input row, also where keys repeat or are null: its key, `n_tokens`, `n_known` of them,
+    `train_tokens`, the log10 probabilities `base_score` (add-one unigrams) and `score`, and
+    `perplexity`. With nothing to learn from, every token has probability 1. Results do not depend
+    on partitioning or on the size of tiles.
     """
     extents = (sampler.parent_strength, sampler.chains, sampler.sweeps, sampler.tokens_per_tile)
     if not 0 < sampler.discount < 1 or min(extents) <= 0:
         raise SettingError("The discount must lie in (0, 1) and the other settings above 0")
 
-    def labelled(label: Column) -> DataFrame:
-        return docs.select(label.cast("long").alias("label"), or_empty(text).alias("text"))
+    whole = or_empty(text).alias("text")
+    is_counted = learn_from.eqNullSafe(True).cast("long").alias("label")
 
     def scored() -> DataFrame:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 1
         side = math.ceil(math.sqrt(size / _BYTES_PER_TOKEN / sampler.tokens_per_tile))
-        tiles = stage(count_tiles(labelled(learn_from.eqNullSafe(True)), side))
+        tiles = stage(count_tiles(docs.select(is_counted, whole), side))
         model, totals = _sample(tiles, side**2, sampler)
-        texts = labelled(F.coalesce(key, F.lit(_NULL_KEY)))
+        rows = identified(docs.select(key, whole), key).withColumnRenamed("id", "label")
+        sums = _score(rows.select("label", "row.text"), side, model, totals)
         score = -F.col("loss") * _LOG_UNIT
-        return _score(texts, side, model, totals).select(
-            F.nullif("label", F.lit(_NULL_KEY)).alias(key),
+        return sums.join(rows.select("label", F.col("row")[key].alias("key")), "label").select(
+            F.col("key").alias(key),
             "n_tokens",
             "n_known",
             F.lit(totals.tokens).cast("long").alias("train_tokens"),

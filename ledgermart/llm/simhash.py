@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from ledgermart.errors import SettingError
 from ledgermart.llm import golay
 from ledgermart.llm import text as T
+from ledgermart.llm.identity import identified
 from ledgermart.operators.components import connected_components
 from ledgermart.operators.skew import lookup
 from ledgermart.operators.staging import stage, stage_result
@@ -96,15 +97,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest key of each group, with all its columns.
 
-    A key names one document: of several rows with the same key, null included, one stays.
+    Exactly one row of each group stays, also where keys repeat or are null. A null key counts as
+    the largest, and a hash of the row decides between equal keys.
     """
+    rows = identified(docs, key)
+    texts = rows.select("id", F.col("row")[text].alias("text"))
     groups = near_duplicate_groups(
-        docs, shingle_words=shingle_words, max_distance=max_distance, key=key, text=text
+        texts, shingle_words=shingle_words, max_distance=max_distance, key="id"
     )
-    firsts = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select("component_id")
-    kept = docs.join(firsts, docs[key].eqNullSafe(firsts["component_id"]), "left_semi")
-    repeated = firsts.groupBy("component_id").count().where(F.col("count") > 1)
-    return kept if repeated.isEmpty() else kept.dropDuplicates([key])
+    firsts = groups.where(F.col("id") == F.col("component_id")).select("id")
+    return rows.join(firsts, "id", "left_semi").select("row.*")
 
 
 def fingerprint_links(

@@ -6,7 +6,8 @@ packing return documents with the columns that they were given, whatever those a
 In every step a null text counts as empty, a long text is read whole, and no rows give no rows. Both
 filters drop empty texts and judge repeated rows alike. Deduplication keeps the smallest id of a
 group, once. In the mix a null source is a source, and a text without words gets no copy. Packing
-gives every row, repeated or empty, its own pieces.
+gives every row, repeated or empty, its own pieces. Rows that share an id, or have none, are still
+separate documents.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgermart.llm import discriminant, mixing
 from ledgermart.llm.corpus import read_documents, training_labels
 from ledgermart.llm.divergence import passing_quality_rules
+from ledgermart.llm.identity import identified
 from ledgermart.llm.languages import PROSE_PROFILES
 from ledgermart.llm.packing import pack_pieces
 from ledgermart.llm.simhash import drop_near_duplicates
@@ -49,7 +51,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share. Copies keep their `doc_id`."""
-    return mixing.apply_mix(docs, source_mix_plan(docs))
+    rows = identified(docs)
+    renumbered = rows.select(F.col("id").alias("doc_id"), "row.text", "row.lang", "row.source")
+    return mixing.apply_mix(rows, source_mix_plan(renumbered), key="id").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

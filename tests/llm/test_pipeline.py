@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from ledgermart.llm import stages
 from ledgermart.operators.staging import stage
 from tests.llm.samples import ODD_TEXTS, documents, junk, prose, table, with_clashing_columns, words
 
@@ -43,6 +44,15 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in kept["packing"] if row.piece == 0) == ids("source_mix")
 
 
+def test_the_mix_meets_its_targets_where_keys_repeat_or_are_null(spark):
+    texts = [prose(20, seed) for seed in range(140)]
+    docs = with_clashing_columns(documents(spark, texts, ids=[None] * 70 + [5] * 70))
+    mixed = stages.mix_sources(spark, docs, "")
+    assert mixed.dtypes == docs.dtypes
+    taken = Counter(row.source for row in mixed.collect())
+    assert taken == {"books": 20, "news": 40, "web": 60, None: 20}
+
+
 def test_a_corpus_of_which_nothing_is_kept_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [None, ""]))
     assert packed.count() == 0 and {"sequence_id", "offset", "ids"} < set(packed.columns)

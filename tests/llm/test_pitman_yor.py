@@ -145,9 +145,10 @@ def test_the_size_of_tiles_changes_no_score(spark, scores):
 
 
 def test_repeated_and_null_keys_with_nothing_to_learn_from(spark):
-    docs = documents(spark, ["a b", "a b", None], ids=[1, 1, None])
+    docs = documents(spark, ["a b", "a b", "c", None, "d e f"], ids=[1, 1, 1, None, None])
     rows = score_documents(docs, F.lit(None).cast("boolean"), QUICK).collect()
-    assert set(rows) == {(1, 6, 0, 0, 0.0, 0.0, 1.0), (None, 1, 0, 0, 0.0, 0.0, 1.0)}
+    lengths = [(1, 3), (1, 3), (1, 2), (None, 1), (None, 4)]
+    assert Counter(rows) == Counter((*each, 0, 0, 0.0, 0.0, 1.0) for each in lengths)
 
 
 def test_no_documents_and_an_unusable_discount(spark):

@@ -1,6 +1,7 @@
 """Fingerprints, Golay keys and near-duplicate groups against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -96,6 +97,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [4, 5, 6, None]
 
 
+def test_rows_are_told_apart_by_their_texts_where_keys_repeat_or_are_null(spark):
+    rows = [(4, 1), (4, 2), (1, 2), (None, 3), (None, 4), (None, 1), (7, 5), (7, 6)]
+    docs = documents(spark, [prose(50, seed) for _, seed in rows], ids=[key for key, _ in rows])
+    kept = simhash.drop_near_duplicates(docs).select("doc_id", "text").collect()
+    expected = [(4, 1), (1, 2), (None, 3), (None, 4), (7, 5), (7, 6)]
+    assert Counter(kept) == Counter((key, prose(50, seed)) for key, seed in expected)
+
+
 def test_no_documents_and_too_great_a_distance(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
     with pytest.raises(SettingError):
