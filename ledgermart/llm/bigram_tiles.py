@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ledgermart.llm.batches import text_blocks
-from ledgermart.llm.parcels import PARCEL_FIELDS, chunks, pack, send, unpack
+from ledgermart.llm.parcels import PARCEL_FIELDS, Route, chunks, pack, unpack
 from ledgermart.llm.seating import scrambled
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,12 +70,15 @@ class Tile:
         return np.stack([*(self.vocabulary[side] for side in self.indices()), self.counts])
 
 
-def bigram_parcels(texts: DataFrame, side: int, slices: Mapping[int, int]) -> DataFrame:
+def bigram_parcels(
+    texts: DataFrame, side: int, slices: Mapping[int, int], max_fan_out: int
+) -> DataFrame:
     """Parcels of (context, word, label, times) for rows with a `text` and an integer `label`.
 
     The target is the tile. One named in `slices` has its bigrams dealt by label over that many
     targets, a whole grid apart.
     """
+    route = Route(side**2, max_fan_out, hashes=2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         widths = np.ones(side**2, np.int32)
@@ -85,12 +88,12 @@ def bigram_parcels(texts: DataFrame, side: int, slices: Mapping[int, int]) -> Da
             targets = found[0] % side * side + found[1] % side
             crowded = np.flatnonzero(widths[targets] > 1)
             targets[crowded] += scrambled(found[2, crowded]) % widths[targets[crowded]] * side**2
-            yield send(targets, found, hashes=2)
+            yield route.send(targets, found)
 
-    return texts.mapInArrow(deal, PARCEL_FIELDS)
+    return route.delivered(texts.mapInArrow(deal, PARCEL_FIELDS))
 
 
-def count_tiles(texts: DataFrame, side: int) -> DataFrame:
+def count_tiles(texts: DataFrame, side: int, max_fan_out: int) -> DataFrame:
     """Count the bigrams of the texts labelled 1. Those labelled 0 only add their words.
 
     A row holds a tile's `tokens` of both kinds, its sorted `vocabulary` and its `bigrams`, and the
@@ -112,7 +115,8 @@ def count_tiles(texts: DataFrame, side: int) -> DataFrame:
         names = [field.split()[0] for field in _TILE_FIELDS.split(",")]
         yield pa.record_batch([[value] for value in row], names)
 
-    return bigram_parcels(texts, side, {}).groupBy("target").applyInArrow(merge, _TILE_FIELDS)
+    by_tile = bigram_parcels(texts, side, {}, max_fan_out).groupBy("target")
+    return by_tile.applyInArrow(merge, _TILE_FIELDS)
 
 
 def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,24 +6,69 @@ That takes a third of the bytes, and a fraction of the time, of one Spark row pe
 
 from __future__ import annotations
 
+import math
 import struct
 import sys
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
 
 from ledgermart.llm.batches import runs
+from ledgermart.llm.seating import scrambled
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARCEL_FIELDS = "target long, content binary"
 
+# With more destinations, parcels get so small that a second shuffle costs less than packing them.
+MAX_FAN_OUT = 2**12
+
 _HEADER = "<iii"
 _RECORDS_PER_CHUNK = 2**19
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records from every task to every one of many `destinations`.
+
+    Beyond `max_fan_out` destinations, records change parcels at a relay, so that no task sends to
+    many more than the square root of their number. The same records arrive either way.
+    """
+
+    destinations: int
+    max_fan_out: int = MAX_FAN_OUT
+    hashes: int = 0
+
+    @property
+    def is_direct(self) -> bool:
+        """Whether parcels go straight to their targets."""
+        return self.destinations <= self.max_fan_out
+
+    def send(self, targets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Within a task: the parcels for the first leg."""
+        if self.is_direct:
+            return send(targets, records, self.hashes)
+        width = math.isqrt(self.destinations)
+        # The relay follows from the partition and the target alone, so a retried task picks it too.
+        relays = TaskContext.get().partitionId() % width * width + scrambled(targets) % width
+        return send(relays, np.vstack([records, targets]), self.hashes)
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """What the tasks sent, as parcels for the final targets."""
+
+        def forward(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in chunks(content for batch in parcels for content in batch["content"]):
+                yield send(records[-1], records[:-1], self.hashes)
+
+        if self.is_direct:
+            return sent
+        return sent.groupBy("target").applyInArrow(forward, PARCEL_FIELDS)
+
+
 def pack(rows: Iterable[np.ndarray], hashes: int = 0) -> bytes:
     """A matrix as bytes. All but its first `hashes` rows should hold small numbers.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgermart.errors import SettingError
 from ledgermart.llm.bigram_tiles import Tile, bigram_parcels, count_tiles, group_sums, grouped
 from ledgermart.llm.identity import identified
-from ledgermart.llm.parcels import PARCEL_FIELDS, chunks, pack, send, unpack
+from ledgermart.llm.parcels import MAX_FAN_OUT, PARCEL_FIELDS, Route, chunks, pack, send, unpack
 from ledgermart.llm.seating import draw_strength, draw_tables, scrambled
 from ledgermart.llm.text import or_empty
 from ledgermart.operators.reshape import stack
@@ -51,7 +51,7 @@ _LOG_UNIT = 2.0**-30
 
 @dataclass(frozen=True)
 class Sampler:
-    """The model's fixed parameters and the extent of the sampling."""
+    """The model's fixed parameters, the extent of the sampling, and how its work is spread."""
 
     discount: float = 0.8
     parent_strength: float = 1.0
@@ -59,6 +59,7 @@ class Sampler:
     sweeps: int = 5
     seed: int = 0
     tokens_per_tile: int = 2**21
+    max_fan_out: int = MAX_FAN_OUT
 
     def keys(self, sweep: int, dishes: np.ndarray) -> np.ndarray:
         """The source of chance for each chain and dish in a sweep."""
@@ -114,7 +115,7 @@ def score_documents(
     Per input row, also where keys repeat or are null: its key, `n_tokens`, `n_known` of them,
     `train_tokens`, the log10 probabilities `base_score` (add-one unigrams) and `score`, and
     `perplexity`. With nothing to learn from, every token has probability 1. Results do not depend
-    on partitioning or on the size of tiles.
+    on partitioning, on the size of tiles or on the route to them.
     """
     extents = (sampler.parent_strength, sampler.chains, sampler.sweeps, sampler.tokens_per_tile)
     if not 0 < sampler.discount < 1 or min(extents) <= 0:
@@ -126,7 +127,7 @@ def score_documents(
     def scored() -> DataFrame:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 1
         side = math.ceil(math.sqrt(size / _BYTES_PER_TOKEN / sampler.tokens_per_tile))
-        tiles = stage(count_tiles(docs.select(is_counted, whole), side))
+        tiles = stage(count_tiles(docs.select(is_counted, whole), side, sampler.max_fan_out))
         model, totals = _sample(tiles, side**2, sampler)
         rows = identified(docs.select(key, whole), key).withColumnRenamed("id", "label")
         sums = _score(rows.select("label", "row.text"), side, model, totals)
@@ -290,18 +291,20 @@ def _score(texts: DataFrame, side: int, model: DataFrame, totals: _Totals) -> Da
     width = F.coalesce(F.try_element_at(widths, F.col("tile").cast("string")), F.lit(1))
     targets = F.sequence("tile", width * side**2 - 1, F.lit(side**2))
     copies = model.withColumn("copy", F.explode(targets))
+    to_texts = Route(side**2, totals.sampler.max_fan_out)
 
     def in_tile(parcels: pa.Table, parts: pa.Table) -> pa.Table:
         sums = _tile_sums(parcels["content"], parts, totals)
-        return pa.table(send(scrambled(sums[0]) % side**2, sums))
+        return pa.table(to_texts.send(scrambled(sums[0]) % side**2, sums))
 
     def of_texts(parcels: pa.Table) -> pa.Table:
         sums, _ = _summed(np.hstack([_summed(chunk)[0] for chunk in chunks(parcels["content"])]))
         return pa.table(dict(zip(_SUMS, sums)))
 
-    asked = bigram_parcels(texts, side, slices).groupBy("target").cogroup(copies.groupBy("copy"))
-    answered = asked.applyInArrow(in_tile, PARCEL_FIELDS).groupBy("target")
-    return answered.applyInArrow(of_texts, ", ".join(f"{name} long" for name in _SUMS))
+    asked = bigram_parcels(texts, side, slices, totals.sampler.max_fan_out).groupBy("target")
+    answers = asked.cogroup(copies.groupBy("copy")).applyInArrow(in_tile, PARCEL_FIELDS)
+    by_text = to_texts.delivered(answers).groupBy("target")
+    return by_text.applyInArrow(of_texts, ", ".join(f"{name} long" for name in _SUMS))
 
 
 def _tile_sums(parcels: pa.ChunkedArray, model: pa.Table, totals: _Totals) -> np.ndarray:

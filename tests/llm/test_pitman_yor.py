@@ -144,6 +144,11 @@ def test_the_size_of_tiles_changes_no_score(spark, scores):
     assert np.array(tiled) == pytest.approx(np.array(scores))
 
 
+def test_relaying_the_parcels_changes_no_score(spark, scores):
+    relayed = scores_of(spark, replace(SAMPLER, tokens_per_tile=900, max_fan_out=4))
+    assert np.array(relayed) == pytest.approx(np.array(scores))
+
+
 def test_repeated_and_null_keys_with_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", "a b", "c", None, "d e f"], ids=[1, 1, 1, None, None])
     rows = score_documents(docs, F.lit(None).cast("boolean"), QUICK).collect()
