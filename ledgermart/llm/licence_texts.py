@@ -42,6 +42,21 @@ _GNU_GRANT = (
     "the GNU {name} as published by the Free Software Foundation, either version {version} of the "
     "License, or (at your option) any later version."
 )
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. {third_clause}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND "
+    'CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, '
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+_BSD_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission. "
+)
 _PARAGRAPHS = {
     "AGPL-3.0": (_GNU_GRANT.format(name="Affero General Public License", version=3),),
     "Apache-2.0": (
@@ -52,6 +67,8 @@ _PARAGRAPHS = {
         "KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License.",
     ),
+    "BSD-2-Clause": (_BSD_TERMS.format(third_clause=""),),
+    "BSD-3-Clause": (_BSD_TERMS.format(third_clause=_BSD_THIRD_CLAUSE),),
     "GPL-2.0": (_GNU_GRANT.format(name="General Public License", version=2),),
     "GPL-3.0": (_GNU_GRANT.format(name="General Public License", version=3),),
     "ISC": (

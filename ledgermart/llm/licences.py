@@ -1,10 +1,13 @@
 """Finds licences by the Dice coefficient between word bigrams of a passage and of a template.
 
 A notice is tiny beside the document that carries it, so each sentence, line and paragraph, and the
-whole text, are compared in turn. For sets A and B, Dice is 2|A ∩ B| / (|A| + |B|), and two bounds
-prune templates without losing a match. Only those of which the whole text holds enough bigrams are
-candidates at all, which spares most documents the rest. A passage is then compared only with the
-candidates of a fitting size. The scan is one column expression, with no shuffle and no Python.
+whole text, are compared in turn. A long wording may span any of those borders, so it is also laid
+over the text wherever its first two or its last two words occur.
+
+For sets A and B, Dice is 2|A ∩ B| / (|A| + |B|), and size bounds prune templates without losing a
+match. Only those of which the whole text holds enough bigrams are candidates at all, which spares
+most documents the rest. A passage is then compared only with the candidates of a fitting size. The
+scan is one column expression, with no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import re
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.errors import SettingError
@@ -23,7 +26,16 @@ from ledgermart.llm.licence_texts import standard_templates
 
 MIN_DICE = 0.8
 
-_TEMPLATES_TYPE = "array<struct<licence: string, bigrams: array<string>>>"
+# A shorter wording must stand apart from its surroundings, or a mere mention would count.
+LONG_WORDING = 20
+
+# The templates travel with the query plan, so their total length is bounded.
+MAX_TEMPLATE_BYTES = 2**20
+
+_TEMPLATES_TYPE = (
+    "array<struct<licence: string, bigrams: array<string>, words: int, "
+    "opening: array<string>, closing: array<string>>>"
+)
 
 # A line without letters or digits, such as a bare comment mark, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
@@ -50,6 +62,14 @@ def scan_licences(
     return found.select(key, *best, every.alias("licences"))
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """A template from each UTF-8 file in a folder: `GPL-3.0.txt` holds a wording of GPL-3.0."""
+    found = spark.read.format("binaryFile").load(folder)
+    _require_bounded(found.agg(F.sum("length")).first()[0] or 0)
+    licence = F.regexp_extract("path", r"([^/]+?)(\.txt)?$", 1)
+    return sorted(map(tuple, found.select(licence, F.col("content").cast("string")).collect()))
+
+
 def licence_matches(
     text: Column | str,
     templates: Sequence[tuple[str, str]] | None = None,
@@ -58,14 +78,14 @@ def licence_matches(
     """The nearest `licence` and its `dice` for each `passage` that reaches `min_dice`, best first.
 
     Case, punctuation, line breaks and the spelling "licence" make no difference. Ties go to the
-    alphabetically first licence.
+    alphabetically first licence. A passage found by laying a wording over the text is given as its
+    normalised words.
     """
     if not 0 < min_dice <= 1:
         raise SettingError("min_dice must lie in (0, 1]")
-    entries = [
-        {"licence": licence, "bigrams": _template_bigrams(wording)}
-        for licence, wording in (standard_templates() if templates is None else templates)
-    ]
+    templates = standard_templates() if templates is None else templates
+    _require_bounded(sum(len(wording.encode()) for _, wording in templates))
+    entries = [_catalogue_entry(licence, wording) for licence, wording in templates]
     catalogue = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES_TYPE)
     vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
     whole = T.or_empty(text)
@@ -73,14 +93,18 @@ def licence_matches(
     def candidates_for(held: Column) -> Column:
         def is_within_reach(template: Column) -> Column:
             # The best conceivable passage has the shared bigrams and no others.
+            def suffice(shared: Column) -> Column:
+                return _dice(shared, shared, F.size(template["bigrams"])) >= min_dice
+
             shared = F.size(F.array_intersect(template["bigrams"], held))
-            return T.let(shared, lambda n: _dice(n, n, F.size(template["bigrams"])) >= min_dice)
+            return suffice(F.size(held)) & T.let(shared, suffice)
 
         return F.filter(catalogue, is_within_reach)
 
     def matches_among(candidates: Column) -> Column:
         parts = (F.split(whole, border) for border in (_SENTENCE_BREAK, "\n", _PARAGRAPH_BREAK))
-        passages = F.array_distinct(F.concat(*parts, F.array(whole)))
+        overlays = T.let(_words(whole), lambda words: _overlays(words, candidates, min_dice))
+        passages = F.array_distinct(F.concat(*parts, F.array(whole), overlays))
         compared = F.transform(
             F.when(F.size(candidates) > 0, passages).otherwise(F.array()),
             lambda passage: _nearest(passage, candidates, min_dice),
@@ -92,6 +116,32 @@ def licence_matches(
     return T.let(T.let(F.array_distinct(known), candidates_for), matches_among)
 
 
+def _overlays(words: Column, candidates: Column, min_dice: float) -> Column:
+    """The runs of words that match a long candidate, have its length, and open or close like it."""
+
+    def under(template: Column) -> Column:
+        length, wanted = template["words"], template["bigrams"]
+
+        def run(start: Column) -> Column:
+            return F.slice(words, start + 1, length)
+
+        def is_close(bigrams: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, wanted))
+            return _dice(shared, F.size(bigrams), F.size(wanted)) >= min_dice
+
+        def matches(start: Column) -> Column:
+            opens = F.slice(words, start + 1, 2) == template["opening"]
+            closes = F.slice(words, start + length - 1, 2) == template["closing"]
+            bigrams = T.let(run(start), lambda bound: F.array_distinct(T.shingles(bound, 2)))
+            return (opens | closes) & T.let(bigrams, is_close)
+
+        starts = F.filter(T.indices(F.size(words) - length + 1), matches)
+        return F.transform(starts, lambda start: F.array_join(run(start), " "))
+
+    long = F.filter(candidates, lambda template: template["words"] >= LONG_WORDING)
+    return F.flatten(F.transform(long, under))
+
+
 def _nearest(passage: Column, candidates: Column, min_dice: float) -> Column:
     """The passage's best match, with its `dice` negated so that the best sorts first."""
 
@@ -117,13 +167,27 @@ def _dice(shared: Column, size: Column, other_size: Column) -> Column:
     return F.try_divide(2 * shared, size + other_size)
 
 
-def _bigrams(passage: Column) -> Column:
+def _words(passage: Column) -> Column:
     spelled = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return T.let(words, lambda bound: T.shingles(bound, 2))
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _bigrams(passage: Column) -> Column:
+    return T.let(_words(passage), lambda words: T.shingles(words, 2))
 
 
-def _template_bigrams(wording: str) -> list[str]:
-    """The distinct `_bigrams` of a wording."""
+def _catalogue_entry(licence: str, wording: str) -> dict[str, object]:
+    """A wording, normalised as by `_words`, with the fields of `_TEMPLATES_TYPE`."""
     words = re.findall(r"[^\W_]+", wording.lower().replace("licenc", "licens"))
-    return sorted({" ".join(pair) for pair in pairwise(words)})
+    return {
+        "licence": licence,
+        "bigrams": sorted({" ".join(pair) for pair in pairwise(words)}),
+        "words": len(words),
+        "opening": words[:2],
+        "closing": words[-2:],
+    }
+
+
+def _require_bounded(template_bytes: int) -> None:
+    if template_bytes > MAX_TEMPLATE_BYTES:
+        raise SettingError(f"One scan takes at most {MAX_TEMPLATE_BYTES} bytes of templates")

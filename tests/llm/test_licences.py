@@ -5,8 +5,11 @@ import re
 from itertools import pairwise, product
 from textwrap import fill
 
+import pytest
+
+from ledgermart.errors import SettingError
 from ledgermart.llm.licence_texts import standard_templates
-from ledgermart.llm.licences import scan_licences
+from ledgermart.llm.licences import LONG_WORDING, MAX_TEMPLATE_BYTES, read_templates, scan_licences
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -15,8 +18,23 @@ def scan(spark, texts, *settings, **options):
     return sorted(scan_licences(docs, *settings, **options).collect())
 
 
+def terms(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
 def bigrams(text):
-    return set(pairwise(re.findall("[a-z0-9]+", text.lower())))
+    return set(pairwise(terms(text)))
+
+
+def dice_of(a, b):
+    return 2 * len(a & b) / (len(a) + len(b))
+
+
+def overlays(text, wording):
+    found, wanted = terms(text), terms(wording)
+    runs = (found[at : at + len(wanted)] for at in range(len(found) - len(wanted) + 1))
+    anchored = (" ".join(run) for run in runs if run[:2] == wanted[:2] or run[-2:] == wanted[-2:])
+    return [run for run in anchored if dice_of(bigrams(run), bigrams(wording)) >= 0.8]
 
 
 def test_the_best_match_equals_comparing_every_template(spark):
@@ -28,11 +46,12 @@ def test_the_best_match_equals_comparing_every_template(spark):
         for loss, tail in ((0, ""), (0.1, ""), (0, " and so on"))
     ]
     known = [(licence, bigrams(wording)) for licence, wording in templates]
+    long = [wording for _, wording in templates if len(terms(wording)) >= LONG_WORDING]
 
     def best(text):
-        passages = map(bigrams, [text, *re.split(r"(?<=[.!?]) ", text)])
-        pairs = product(passages, known)
-        dice, licence = min((-2 * len(a & b) / (len(a) + len(b)), name) for a, (name, b) in pairs)
+        runs = [run for wording in long for run in overlays(text, wording)]
+        passages = map(bigrams, [text, *re.split(r"(?<=[.!?]) ", text), *runs])
+        dice, licence = min((-dice_of(a, b), name) for a, (name, b) in product(passages, known))
         return (licence, -dice) if -dice >= 0.8 else (None, None)
 
     expected = list(map(best, texts))
@@ -58,6 +77,12 @@ def test_notices_and_wrapped_headers_within_long_texts(spark):
     assert mention.licence is None
 
 
+def test_a_wording_is_found_without_any_border_around_it(spark):
+    long = [(name, text) for name, text in standard_templates() if len(terms(text)) >= LONG_WORDING]
+    texts = [fill(f"{prose(400, 1)[:-1]} {text[:-1]} {prose(400, 2)}", 50) for _, text in long]
+    assert [row.licences for row in scan(spark, texts)] == [[name] for name, _ in long]
+
+
 def test_odd_texts_match_nothing(spark):
     assert [row[1:] for row in scan(spark, ODD_TEXTS)] == [(None, None, None, [])] * len(ODD_TEXTS)
     assert scan(spark, []) == []
@@ -68,3 +93,23 @@ def test_own_templates_ties_and_repeated_rows(spark):
     templates = [("Z", "free for all uses"), ("A", "free for all people"), ("empty", "")]
     rows = scan(spark, ["Free for all."] * 2, templates)
     assert [(row.licence, row.dice) for row in rows] == [("A", 0.8)] * 2
+
+
+def test_a_whole_licence_from_a_folder_is_found_within_a_text_despite_edits(spark, tmp_path):
+    # Both licences are made up for the test.
+    paragraphs = [prose(100, seed) for seed in range(40)]
+    (tmp_path / "Long-1.0.txt").write_text("\n\n".join(paragraphs[:30]))
+    (tmp_path / "Other-2.0").write_text("\n\n".join(paragraphs[20:]))
+    templates = read_templates(spark, str(tmp_path))
+    assert [licence for licence, _ in templates] == ["Long-1.0", "Other-2.0"]
+
+    body = [*paragraphs[1:12], prose(30, 97), *paragraphs[12:30]]
+    edited = [prose(3_000, 98), *body, prose(900, 99)]
+    found, half = scan(spark, ["\n\n".join(edited), "\n\n".join(paragraphs[:15])], templates)
+    assert found.licences == ["Long-1.0"] and 0.9 < found.dice < 1
+    assert half.licences == []
+
+
+def test_templates_beyond_the_size_bound_are_refused(spark):
+    with pytest.raises(SettingError):
+        scan(spark, [], [("huge", "a" * (MAX_TEMPLATE_BYTES + 1))])
