@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
-from ledgermart.operators import sieve
+from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
 from tests.samples import export, line
 
@@ -63,3 +63,10 @@ def test_a_full_sieve_still_misses_no_key(spark, monkeypatch):
     candidates, others = sieve.sift(rows, hashed, spark.range(100).select(hashed))
     assert others.where("id < 100").isEmpty()
     assert candidates.count() + others.count() == ROWS
+
+
+def test_rows_without_a_wanted_key_are_not_shuffled(spark, run):
+    rows = spark.range(ROWS).selectExpr("id", "nullif(id, 0) AS key")
+    found, shuffled = run(skew.having_keys(rows, rows.where("id < 50").select("key"), "id"))
+    assert sorted(row.id for row in found) == list(range(50))
+    assert shuffled < ROWS / 5
