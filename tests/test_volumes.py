@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermart.cleaning.audited import settle
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
 from ledgermart.operators import sieve, skew
@@ -70,3 +71,9 @@ def test_rows_without_a_wanted_key_are_not_shuffled(spark, run):
     found, shuffled = run(skew.having_keys(rows, rows.where("id < 50").select("key"), "id"))
     assert sorted(row.id for row in found) == list(range(50))
     assert shuffled < ROWS / 5
+
+
+def test_the_lines_of_an_invoice_are_settled_side_by_side(lines, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    places = settle(lines).select("invoice", F.spark_partition_id()).collect()
+    assert len(set(places)) == ROWS // 10
