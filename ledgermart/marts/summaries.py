@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
@@ -15,7 +16,7 @@ from ledgermart.functions.money import cents_total, to_cents
 from ledgermart.marts.countries import COUNTRY, with_region
 from ledgermart.marts.facts import booked_micros
 from ledgermart.marts.products import CATEGORY, Category, categorize, with_category
-from ledgermart.operators.skew import join_on
+from ledgermart.operators.skew import Groups, hot_keys, join_on
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import CANCELLED, RETURN, ROW_ID, SALE
 
@@ -46,25 +47,31 @@ def daily_summary(settled: DataFrame, products: DataFrame, countries: DataFrame)
     counted = is_type(SALE, RETURN, "shipping", "discount") | (
         is_type(CANCELLED) & (to_cents(F.col("line_amount")) > 0)
     )
+    cell = dict(zip(DAILY_KEY, (invoice_day(), F.col("country_norm"), F.col("channel_norm"))))
+    lines = with_category(settled.where(counted), products).withColumns(cell)
+    cells = Groups.of(lines, list(cell), hot_keys(settled, list(cell.values())))
+    measures = partial(_daily_measures, key=[*cells.columns, CATEGORY])
+    # Two distinct counts shuffle each line twice, so they are kept for cells too large for a task.
+    summary = cells.transform(
+        partial(measures, distinct=lambda name: F.size(F.collect_set(name)).cast("bigint")),
+        if_hot=partial(measures, distinct=F.count_distinct),
+    )
+    dated = summary.rows().withColumn("year_month", year_month(F.col("invoice_date")))
+    return with_region(dated, countries, spread_by="invoice_date")
+
+
+def _daily_measures(
+    lines: DataFrame, key: Sequence[str], distinct: Callable[[str], Column]
+) -> DataFrame:
     # Grouping by type first needs two distinct counts instead of four.
-    per_type = (
-        with_category(settled.where(counted), products)
-        .groupBy(
-            invoice_day().alias("invoice_date"),
-            F.col("country_norm").alias(COUNTRY),
-            F.col("channel_norm").alias("channel"),
-            CATEGORY,
-            "line_type",
-        )
-        .agg(
-            F.sum(booked_micros()).alias("amount"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("invoice").alias("orders"),
-            F.count_distinct("customer_id_norm").alias("customers"),
-        )
+    per_type = lines.groupBy(*key, "line_type").agg(
+        F.sum(booked_micros()).alias("amount"),
+        F.sum("quantity").alias("units"),
+        distinct("invoice").alias("orders"),
+        distinct("customer_id_norm").alias("customers"),
     )
     amount = F.col("amount")
-    summary = per_type.groupBy(*DAILY_KEY).agg(
+    return per_type.groupBy(*key).agg(
         cents_total(amount, is_type(SALE)).alias("sales_amount"),
         total("orders", is_type(SALE)).alias("sales_orders"),
         total("customers", is_type(SALE)).alias("sales_customers"),
@@ -76,8 +83,6 @@ def daily_summary(settled: DataFrame, products: DataFrame, countries: DataFrame)
         cents_total(amount, is_type(CANCELLED)).alias("cancelled_sales_amount"),
         total("orders", is_type(CANCELLED)).alias("cancelled_sales_orders"),
     )
-    dated = summary.withColumn("year_month", year_month(F.col("invoice_date")))
-    return with_region(dated, countries, spread_by="invoice_date")
 
 
 def with_trade(settled: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.audited import settle
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
+from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
+from ledgermart.rulebook import RuleBook
 from tests.samples import export, line
 
 ROWS = 4_000
@@ -73,6 +75,15 @@ def test_rows_without_a_wanted_key_are_not_shuffled(spark, run):
     assert shuffled < ROWS / 5
 
 
+def test_the_daily_summary_shuffles_each_line_once(spark, lines, configure, run):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    row = F.col("source_row")
+    apart = lines.withColumns({"invoice": row.cast("string"), "customer_id": row.cast("double")})
+    star = Star.from_raw(apart, RuleBook.of(spark).country_regions)
+    (day,), shuffled = run(star.mart("fact_daily_summary"))
+    assert day.sales_orders == day.sales_customers == shuffled == ROWS + 10
+
+
 def test_the_lines_of_an_invoice_are_settled_side_by_side(lines, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     places = settle(lines).select("invoice", F.spark_partition_id()).collect()
