@@ -10,6 +10,7 @@ from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
 from ledgermart.rulebook import RuleBook
+from ledgermart.sinks.keyed import KeyedTable
 from tests.samples import export, line
 
 ROWS = 4_000
@@ -75,6 +76,13 @@ def test_rows_without_a_wanted_key_are_not_shuffled(spark, run):
     assert shuffled < ROWS / 5
 
 
+def test_a_bulk_load_is_written_by_the_tasks_that_hold_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["day", "id"], day="day")
+    rows = spark.range(ROWS, numPartitions=3).selectExpr("DATE '2024-01-15' AS day", "id")
+    table.merge(0, inserts=rows, rebalance=False)
+    assert (len(table.read().inputFiles()), table.read().count()) == (3, ROWS)
+
+
 def test_the_daily_summary_shuffles_each_line_once(spark, lines, configure, run):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     row = F.col("source_row")
