@@ -1,5 +1,7 @@
 """Few rows are shuffled, sorted or held by a task, and the results are exact all the same."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,15 @@ def test_rows_without_a_wanted_key_are_not_shuffled(spark, run):
     assert shuffled < ROWS / 5
 
 
+def test_reading_a_keyed_table_leaves_unchanged_rows_in_place(spark, tmp_path, run):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.merge(0, inserts=spark.range(ROWS).selectExpr("nullif(id, 0) AS id", "0 AS value"))
+    table.merge(1, changes=spark.range(50).selectExpr("nullif(id, 0) AS id", "1 AS value"))
+    rows, shuffled = run(table.read())
+    assert Counter(row.value for row in rows) == {0: ROWS - 50, 1: 50}
+    assert shuffled < ROWS / 5
+
+
 def test_a_bulk_load_is_written_by_the_tasks_that_hold_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["day", "id"], day="day")
     rows = spark.range(ROWS, numPartitions=3).selectExpr("DATE '2024-01-15' AS day", "id")
