@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_type
-from ledgermart.cleaning.names import CODE, NAME, with_product_names
+from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
+from ledgermart.cleaning.normalize import line_amount
 from ledgermart.functions.dates import invoice_day, year_month
 from ledgermart.functions.money import from_micros, micros, to_cents
 from ledgermart.marts.countries import COUNTRY, with_region
-from ledgermart.operators.skew import with_group_totals
+from ledgermart.operators.sieve import sift
+from ledgermart.operators.sizing import fits_broadcast
+from ledgermart.operators.skew import Groups, with_group_totals
+from ledgermart.operators.staging import stage
 from ledgermart.schema import RETURN, ROW_ID, SALE, TRADE_TYPES
 
 SALES_FACT = "fact_sales_lines"
@@ -20,6 +25,8 @@ RETURNS_FACT = "fact_return_lines"
 SERVICE_FACT = "fact_service_lines"
 LINE_FACTS = (SALES_FACT, RETURNS_FACT, SERVICE_FACT)
 
+SUBTOTALS = ("subtotal", "subtotal_lines")
+
 
 def belongs_to(fact: str) -> Column:
     """Whether a settled line goes into the named fact."""
@@ -35,6 +42,22 @@ def booked_micros() -> Column:
     return micros(to_cents(F.col("line_amount")))
 
 
+def with_subtotals(groups: Groups) -> Groups:
+    """A step for `settle`: add the `SUBTOTALS` of the lines of one invoice and fact that meet there.
+
+    For most invoices these are the totals, which spares their lines a second shuffle. Hot lines
+    do not meet, so their subtotals cover no line.
+    """
+    part = Window.partitionBy(*replace(groups, keys=["invoice", "_fact"]).columns)
+    fact = F.when(is_type(*TRADE_TYPES), F.col("line_type"))
+    amount = to_cents(from_micros(F.sum(micros(to_cents(line_amount()))).over(part)))
+    met = dict(zip(SUBTOTALS, (amount, F.count("*").over(part))))
+    return groups.transform(
+        lambda lines: lines.withColumn("_fact", fact).withColumns(met).drop("_fact"),
+        if_hot=lambda lines: lines.withColumns(dict.fromkeys(SUBTOTALS, F.lit(0))),
+    )
+
+
 def line_fact(
     lines: DataFrame,
     fact: str,
@@ -51,10 +74,8 @@ def line_fact(
     the hot keys of their invoices, if known. `carrying` names further columns to keep.
     """
     own = lines.where(belongs_to(fact))
-    totals = {"invoice_micros": F.sum(booked_micros()), "invoice_item_count": F.count("*")}
-    totalled = with_group_totals(own, ["invoice"], totals, hot)
-    if products is not None:
-        totalled = with_product_names(totalled, products, probe=own)
+    named = own if products is None else name_stored_lines(own, products)
+    totalled = _with_invoice_totals(named, own, hot)
     located = with_region(totalled.withColumnRenamed("country_norm", COUNTRY), countries, ROW_ID)
     return located.select(
         F.col("invoice").alias("invoice_id"),
@@ -74,7 +95,26 @@ def line_fact(
         year_month(invoice_day()).alias("year_month"),
         "is_uk",
         "region",
-        to_cents(from_micros(F.col("invoice_micros"))).alias("invoice_total"),
+        "invoice_total",
         "invoice_item_count",
         *carrying,
     )
+
+
+def _with_invoice_totals(
+    lines: DataFrame, stored: DataFrame, hot: Sequence[int] | None
+) -> DataFrame:
+    """Total the lines of one fact by invoice, unless `stored` subtotals cover the whole invoice."""
+
+    def totalled(rows: DataFrame) -> DataFrame:
+        totals = {"invoice_total": F.sum(booked_micros()), "invoice_item_count": F.count("*")}
+        summed = with_group_totals(rows, ["invoice"], totals, hot)
+        return summed.withColumn("invoice_total", to_cents(from_micros(F.col("invoice_total"))))
+
+    if not set(SUBTOTALS) <= set(lines.columns) or fits_broadcast(stored):
+        return totalled(lines)
+    amount, covered, invoice = *map(F.col, SUBTOTALS), F.xxhash64("invoice").alias("hash")
+    invoices = stored.groupBy("invoice").agg((F.min(covered) < F.count("*")).alias("is_split"))
+    split, whole = sift(lines, invoice, stage(invoices.where("is_split").select(invoice)))
+    known = whole.withColumns({"invoice_total": amount, "invoice_item_count": covered})
+    return known.unionByName(totalled(split))

@@ -15,9 +15,10 @@ from ledgermart.functions.dates import invoice_day
 from ledgermart.marts.calendar import date_dimension
 from ledgermart.marts.countries import country_dimension, require_known_countries
 from ledgermart.marts.customers import customer_dimension
-from ledgermart.marts.facts import LINE_FACTS, line_fact
+from ledgermart.marts.facts import LINE_FACTS, SUBTOTALS, line_fact, with_subtotals
 from ledgermart.marts.products import Category, product_dimension
 from ledgermart.marts.summaries import category_metrics, daily_summary, trade_of
+from ledgermart.operators.sizing import sortable_tasks
 from ledgermart.operators.skew import hot_keys
 from ledgermart.operators.staging import stage
 from ledgermart.parallel import for_each, together
@@ -81,7 +82,10 @@ class Star:
         rules: Rules = DEFAULT_RULES,
     ) -> Star:
         """Settle an export, storing only the columns that the marts read."""
-        lines = with_clean_description(stage(settle(raw, rules).select(*MART_INPUTS)), rules)
+        with sortable_tasks(raw.sparkSession):
+            settled = settle(raw, rules, also=with_subtotals)
+            stored = stage(settled.select(*MART_INPUTS, *SUBTOTALS), compact=True)
+        lines = with_clean_description(stored, rules)
         profiles = product_profiles(lines, rules)
         return cls.from_lines(lines, profiles, country_regions, categories, rules)
 

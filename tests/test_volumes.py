@@ -1,6 +1,7 @@
 """Few rows are shuffled, sorted or held by a task, and the results are exact all the same."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.audited import settle
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
+from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
@@ -107,3 +109,14 @@ def test_the_lines_of_an_invoice_are_settled_side_by_side(lines, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     places = settle(lines).select("invoice", F.spark_partition_id()).collect()
     assert len(set(places)) == ROWS // 10
+
+
+def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, run):
+    late = line(source_row=-1, invoice="0", quantity=5, invoice_date=datetime(2024, 3, 1))
+    raw = lines.unionByName(export(spark, [late]))
+    star = Star.from_raw(raw, RuleBook.of(spark).country_regions)
+    located = Star(star.lines, star.products, F.broadcast(star.countries))
+    rows, shuffled = run(located.mart(SALES_FACT))
+    totals = Counter((row.invoice_id, row.invoice_total, row.invoice_item_count) for row in rows)
+    assert (totals["0", 150.0, 11], totals["1", 387.5, 10], len(rows)) == (11, 10, ROWS + 1)
+    assert shuffled < ROWS / 5
