@@ -15,6 +15,7 @@ from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
 from ledgermart.rulebook import RuleBook
 from ledgermart.sinks.keyed import KeyedTable
+from ledgermart.sinks.parquet import write_parquet
 from tests.samples import export, line
 
 ROWS = 4_000
@@ -111,6 +112,16 @@ def test_the_lines_of_an_invoice_are_settled_side_by_side(lines, configure):
     assert len(set(places)) == ROWS // 10
 
 
+def test_tables_are_written_compactly_unless_the_user_chose_a_codec(spark, tmp_path, configure):
+    def codecs(name):
+        stored = write_parquet(spark.range(3), str(tmp_path / name))
+        return {path.split(".")[-2] for path in stored.inputFiles()}
+
+    assert codecs("default") == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs("chosen") == {"snappy"}
+
+
 def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, run):
     late = line(source_row=-1, invoice="0", quantity=5, invoice_date=datetime(2024, 3, 1))
     raw = lines.unionByName(export(spark, [late]))
