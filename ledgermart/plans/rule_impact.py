@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.classify import is_type
 from ledgermart.cleaning.names import PROFILE_INPUTS, product_names
-from ledgermart.functions.money import cents_total
+from ledgermart.functions.money import cents_total, micros, to_cents
 from ledgermart.marts.countries import COUNTRY, country_dimension, with_region
-from ledgermart.marts.facts import booked_micros
 from ledgermart.marts.products import CATEGORY, categorize, ranked_categories, with_category
 from ledgermart.operators.reshape import labelled_rows
 from ledgermart.operators.staging import stage, stage_result
@@ -33,16 +32,19 @@ def rule_impact(raw: DataFrame, current: RuleBook, proposed: RuleBook) -> DataFr
             lambda: _outcomes(raw, current, "old"),
             lambda: _outcomes(raw, proposed, "new"),
         )
-        pairs = {name: [F.col(f"old.{name}"), F.col(f"new.{name}")] for name in ATTRIBUTES}
+        pairs = {
+            name: [F.col(f"{side}_{name}").cast("string") for side in ("old", "new")]
+            for name in ATTRIBUTES
+        }
         return (
             old.join(new, ROW_ID)
-            .select("old", "new", labelled_rows("attribute", ["old_value", "new_value"], pairs))
+            .select("*", labelled_rows("attribute", ["old_value", "new_value"], pairs))
             .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
             .groupBy("attribute", "old_value", "new_value")
             .agg(
                 F.count("*").alias("line_count"),
-                cents_total(F.col("old.sold")).alias("old_sales_amount"),
-                cents_total(F.col("new.sold")).alias("new_sales_amount"),
+                cents_total(micros(F.col("old_sold"))).alias("old_sales_amount"),
+                cents_total(micros(F.col("new_sold"))).alias("new_sales_amount"),
             )
         )
 
@@ -50,13 +52,13 @@ def rule_impact(raw: DataFrame, current: RuleBook, proposed: RuleBook) -> DataFr
 
 
 def _outcomes(raw: DataFrame, book: RuleBook, side: str) -> DataFrame:
-    """Each audited line's id, and a struct of its `ATTRIBUTES` and what it `sold`."""
+    """Each audited line's id, and its `ATTRIBUTES` and what it `sold`, named after the side."""
     needed = (ROW_ID, *PROFILE_INPUTS, "line_amount", "country_norm", "is_business_duplicate")
-    lines, rules = stage(settle(raw, book.rules).select(*needed)), book.rules
+    lines, rules = stage(settle(raw, book.rules).select(*needed), compact=True), book.rules
     categories = ranked_categories(book.category_rules)
     products = stage(categorize(product_names(lines, rules), categories, rules))
     countries = stage(country_dimension(lines, book.country_regions, rules))
     located = with_region(lines.withColumn(COUNTRY, F.col("country_norm")), countries, ROW_ID)
-    texts = (F.col(name).cast("string").alias(name) for name in ATTRIBUTES)
-    outcome = F.struct(*texts, F.when(is_type(SALE), booked_micros()).alias("sold"))
-    return with_category(located, products).select(ROW_ID, outcome.alias(side))
+    values = (F.col(name).alias(f"{side}_{name}") for name in ATTRIBUTES)
+    sold = F.when(is_type(SALE), to_cents(F.col("line_amount"))).alias(f"{side}_sold")
+    return with_category(located, products).select(ROW_ID, sold, *values)

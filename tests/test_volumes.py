@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermart.cleaning import duplicates
 from ledgermart.cleaning.audited import settle
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
@@ -122,6 +123,13 @@ def test_tables_are_written_compactly_unless_the_user_chose_a_codec(spark, tmp_p
     assert codecs("chosen") == {"snappy"}
 
 
+def test_another_business_key_shuffles_only_possible_repeats(lines, run):
+    rows, shuffled = run(duplicates.with_business_flag(lines, ["quantity"]))
+    later = sorted(row.source_row for row in rows if row.is_business_duplicate)
+    assert (len(rows), later) == (ROWS + 10, list(range(ROWS, ROWS + 10)))
+    assert shuffled < ROWS / 5
+
+
 def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, run):
     late = line(source_row=-1, invoice="0", quantity=5, invoice_date=datetime(2024, 3, 1))
     raw = lines.unionByName(export(spark, [late]))
