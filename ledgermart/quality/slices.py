@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import is_service_code
-from ledgermart.cleaning.duplicates import repeated_rows
+from ledgermart.cleaning.duplicates import repeated_rows, sift_repeats
+from ledgermart.functions.counting import holds
 from ledgermart.functions.text import strip
 from ledgermart.operators.reshape import labelled_rows, stack
 from ledgermart.operators.staging import stage
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import FLAG, ROW_ID
 
+# With this many buckets per wanted row, few of a slice's first rows share one.
+_BUCKETS_PER_ROW = 16
+
 
 def slice_conditions(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """The slices that a row falls into by itself.
@@ -62,14 +66,36 @@ def extreme_rows(raw: DataFrame, top: int = 20) -> DataFrame:
 def previews(raw: DataFrame, sizes: Mapping[str, int], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first lines, in file order, of the export as "raw" and of each slice in `sizes`."""
     everything = F.lit(True)
+    candidates = stage(sift_repeats(raw, rules.business_key).candidates, compact=True)
     # Exact copies are business duplicates too, so they are sought among those alone.
-    alike = stage(repeated_rows(raw, rules.business_key))
+    alike = stage(repeated_rows(candidates, rules.business_key))
     sources = [
         (raw, {"raw": everything, **slice_conditions(rules)}),
         (alike, {"business_duplicate_rows": everything}),
-        (repeated_rows(alike), {"duplicate_rows": everything}),
+        (stage(repeated_rows(alike)), {"duplicate_rows": everything}),
     ]
-    return stack(_first_rows(rows, "slice_name", tests, sizes) for rows, tests in sources)
+    return stack(
+        _first_rows(rows, "slice_name", _only_early(rows, tests, max(sizes.values())), sizes)
+        for rows, tests in sources
+    )
+
+
+def _only_early(rows: DataFrame, tests: Mapping[str, Column], wanted: int) -> dict[str, Column]:
+    """The tests, narrowed to a few rows that surely include the first `wanted` that pass each.
+
+    Rows are hashed into buckets. If that many buckets have a passing row up to some id, no later
+    row can be among the first, and so none has to be sorted.
+    """
+    row = F.col(ROW_ID)
+    bucket = F.pmod(F.xxhash64(row), F.lit(_BUCKETS_PER_ROW * max(wanted, 1)))
+    earliest = (F.min(F.when(test, row)).alias(name) for name, test in tests.items())
+    buckets = rows.groupBy(bucket).agg(*earliest).collect()
+
+    def narrowed(name: str, test: Column) -> Column:
+        ids = sorted(found[name] for found in buckets if found[name] is not None)
+        return test & ~holds(row > ids[wanted]) if len(ids) > wanted else test
+
+    return {name: narrowed(name, test) for name, test in tests.items()}
 
 
 def _first_rows(
@@ -79,7 +105,7 @@ def _first_rows(
     sizes: Mapping[str, int],
     *order: Column,
 ) -> DataFrame:
-    """The first rows that pass each test, in one scan. Each task passes on only its own best."""
+    """The first rows that pass each test, in one scan. It sorts all that pass, so few should."""
     entries = {name: [test, F.lit(sizes.get(name, 0))] for name, test in tests.items()}
     ordinal = F.row_number().over(Window.partitionBy(label).orderBy(*order, ROW_ID))
     return (

@@ -14,6 +14,7 @@ from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
+from ledgermart.quality import slices
 from ledgermart.rulebook import RuleBook
 from ledgermart.sinks.keyed import KeyedTable
 from ledgermart.sinks.parquet import write_parquet
@@ -130,6 +131,20 @@ def test_another_business_key_shuffles_only_possible_repeats(lines, run):
     assert shuffled < ROWS / 5
 
 
+def test_previews_sort_only_a_few_early_rows(lines, monkeypatch):
+    first_rows, sorted_rows = slices._first_rows, []
+
+    def counting(rows, label, tests, sizes):
+        sorted_rows.extend(rows.select(*map(F.count_if, tests.values())).first())
+        return first_rows(rows, label, tests, sizes)
+
+    monkeypatch.setattr(slices, "_first_rows", counting)
+    shown = slices.previews(lines, {"raw": 3, "duplicate_rows": 12}).collect()
+    expected = [0, 1, 2, *range(10), ROWS, ROWS + 1]
+    assert Counter(row.source_row for row in shown) == Counter(expected)
+    assert max(sorted_rows) < 50
+
+
 def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, run):
     late = line(source_row=-1, invoice="0", quantity=5, invoice_date=datetime(2024, 3, 1))
     raw = lines.unionByName(export(spark, [late]))
