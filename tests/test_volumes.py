@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.cleaning import duplicates
 from ledgermart.cleaning.audited import settle
+from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
 from ledgermart.marts.facts import SALES_FACT
@@ -145,6 +146,15 @@ def test_previews_sort_only_a_few_early_rows(lines, monkeypatch):
     assert max(sorted_rows) < 50
 
 
+def test_lines_that_bear_their_name_are_not_shuffled_for_it(spark, run):
+    typed = "CASE id WHEN 0 THEN 'mog' WHEN 1 THEN NULL ELSE ' red  mug' END AS description"
+    rows = spark.range(ROWS).selectExpr("id AS source_row", f"IF(id = 2, NULL, 'A') {CODE}", typed)
+    products = spark.sql(f"SELECT 'A' AS {CODE}, 'RED MUG' AS {NAME}")
+    named, shuffled = run(name_stored_lines(rows, products))
+    assert Counter(row[NAME] for row in named) == {"RED MUG": ROWS - 1, "UNKNOWN PRODUCT": 1}
+    assert shuffled < ROWS / 5
+
+
 def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, run):
     late = line(source_row=-1, invoice="0", quantity=5, invoice_date=datetime(2024, 3, 1))
     raw = lines.unionByName(export(spark, [late]))
