@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.cleaning.classify import classify, is_type
+from ledgermart.cleaning.duplicates import sift_repeats
 from ledgermart.cleaning.normalize import line_amount, with_clean_code
 from ledgermart.cleaning.quarantine import quarantined
 from ledgermart.functions.counting import holds, total
 from ledgermart.functions.dates import invoice_day, year_month
 from ledgermart.functions.money import from_micros, micros, to_places
 from ledgermart.operators.reshape import labelled_rows
-from ledgermart.operators.skew import hot_keys, with_group_totals
+from ledgermart.operators.skew import Groups, hot_keys, with_group_totals
 from ledgermart.quality.slices import slice_conditions
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import BUSINESS_KEY, FLAG
@@ -23,14 +24,12 @@ MARGIN = "All"
 def census(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows and money per combination of flag, line type and slices: a few hundred rows.
 
-    The reports below all read this table. Copies are counted by aggregation, so each distinct
-    line is classified once and no group of copies gathers in one task.
+    The reports below all read this table. Only lines that may have a copy are grouped. Each
+    distinct line is classified once, and no large group of copies gathers in one task.
     """
     states = {"flagged": True, "unflagged": False, "unmarked": None}
-    distinct = raw.groupBy(*BUSINESS_KEY).agg(
-        F.count("*").alias("copies"),
-        *(F.count_if(F.col(FLAG).eqNullSafe(value)).alias(name) for name, value in states.items()),
-    )
+    tests = {name: F.col(FLAG).eqNullSafe(value) for name, value in states.items()}
+    distinct = _counted_copies(raw, {"copies": F.lit(True), **tests})
     conditions = {
         **slice_conditions(rules),
         "negative_price": F.col("price") < 0,
@@ -160,3 +159,13 @@ def vanishing_codes(raw: DataFrame) -> DataFrame:
         .drop("rows")
     )
     return codes.withColumn("code_count", codes.select(F.count("*")).scalar())
+
+
+def _counted_copies(raw: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """Each distinct `BUSINESS_KEY`, with the number of its lines that pass each test."""
+    candidates, singles = sift_repeats(raw, BUSINESS_KEY)
+    groups = Groups.of(candidates, BUSINESS_KEY, hot_keys(raw, BUSINESS_KEY))
+    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
+    ones = [test.cast("bigint").alias(name) for name, test in tests.items()]
+    counted = groups.transform(lambda lines: lines.groupBy(*groups.columns).agg(*counts))
+    return counted.rows().unionByName(singles.select(*BUSINESS_KEY, *ones))

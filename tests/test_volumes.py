@@ -15,7 +15,7 @@ from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
 from ledgermart.operators.staging import stage
-from ledgermart.quality import slices
+from ledgermart.quality import flags, slices
 from ledgermart.rulebook import RuleBook
 from ledgermart.sinks.keyed import KeyedTable
 from ledgermart.sinks.parquet import write_parquet
@@ -155,6 +155,19 @@ def test_lines_that_bear_their_name_are_not_shuffled_for_it(spark, run):
     assert shuffled < ROWS / 5
 
 
+def test_the_census_groups_only_possible_repeats(lines, run):
+    counted, shuffled = run(flags.census(lines))
+    assert {row.duplicate_rows: row.rows for row in counted} == {True: 20, False: ROWS - 10}
+    assert shuffled < ROWS / 5
+
+
+def test_more_lines_are_searched_for_repeats_by_more_tasks(lines, monkeypatch):
+    monkeypatch.setattr(skew, "_HASHES_PER_TASK", 100)
+    repeated = skew.repeated_hashes(lines, ["quantity"])
+    assert repeated.rdd.getNumPartitions() > ROWS / 100
+    assert repeated.count() == 10
+
+
 def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, run):
     late = line(source_row=-1, invoice="0", quantity=5, invoice_date=datetime(2024, 3, 1))
     raw = lines.unionByName(export(spark, [late]))
