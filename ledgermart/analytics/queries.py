@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics import customers, prices, products, returns, revenue, rollups
 from ledgermart.cleaning.audited import settle
-from ledgermart.cleaning.duplicates import first_copies
+from ledgermart.cleaning.duplicates import distinct_lines
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_dimension, country_spellings
 from ledgermart.marts.products import read_categories
@@ -101,4 +101,4 @@ def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptions one typing error apart, which cleaning leaves as separate variants."""
-    return products.near_descriptions(first_copies(kept(read_export(spark, data_dir))))
+    return products.near_descriptions(distinct_lines(kept(read_export(spark, data_dir))))

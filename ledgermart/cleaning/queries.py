@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.audited import RECORD_ID, audit, record_index, settle, with_record_ids
 from ledgermart.cleaning.cancellations import cancelled_lines
 from ledgermart.cleaning.classify import RULE_FLAGS, classify, with_rule_flags
-from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, first_copies, with_duplicate_flags
+from ledgermart.cleaning.duplicates import DUPLICATE_FLAGS, distinct_lines, with_duplicate_flags
 from ledgermart.cleaning.names import CODE, NAME, outvoted_descriptions, product_profiles
 from ledgermart.cleaning.normalize import NORMALIZED_COLUMNS, normalize, with_clean_code
 from ledgermart.cleaning.quarantine import kept, quarantined
@@ -51,7 +51,7 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each unquarantined line, with its record number."""
     raw = read_export(spark, data_dir)
-    survivors = with_record_ids(first_copies(kept(raw)), record_index(raw))
+    survivors = with_record_ids(distinct_lines(kept(raw)), record_index(raw))
     return survivors.select(ROW_ID, RECORD_ID, *RAW_COLUMNS)
 
 

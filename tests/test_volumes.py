@@ -177,3 +177,9 @@ def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, r
     totals = Counter((row.invoice_id, row.invoice_total, row.invoice_item_count) for row in rows)
     assert (totals["0", 150.0, 11], totals["1", 387.5, 10], len(rows)) == (11, 10, ROWS + 1)
     assert shuffled < ROWS / 5
+
+
+def test_only_possible_copies_are_grouped_to_be_dropped(lines, run):
+    rows, shuffled = run(duplicates.distinct_lines(lines))
+    assert sorted(row.source_row for row in rows) == list(range(ROWS))
+    assert shuffled < ROWS / 5
