@@ -55,12 +55,15 @@ def row_slices(raw: DataFrame, conditions: Mapping[str, Column]) -> dict[str, Da
 
 def extreme_rows(raw: DataFrame, top: int = 20) -> DataFrame:
     """The lines with the largest quantities and those with the largest prices, of either sign."""
-    quantity, price = F.col("quantity"), F.col("price")
-    by_quantity = F.when(F.col("extreme_metric") == "quantity", F.abs(quantity.cast("decimal(19)")))
-    by_price = F.when(F.col("extreme_metric") == "price", F.abs(price))
-    tests = {"quantity": quantity.isNotNull(), "price": price.isNotNull()}
-    sizes, shown = dict.fromkeys(tests, top), raw.drop("invoice_date", FLAG)
-    return _first_rows(shown, "extreme_metric", tests, sizes, by_quantity.desc(), by_price.desc())
+    shown = raw.drop("invoice_date", FLAG)
+    sizes = {"quantity": F.abs(F.col("quantity").cast("decimal(19)")), "price": F.abs("price")}
+
+    def largest(name: str, size: Column) -> DataFrame:
+        # For a sort with a limit, each task holds only its best rows so far.
+        best = shown.where(F.col(name).isNotNull()).orderBy(size.desc(), ROW_ID).limit(top)
+        return _first_rows(best, "extreme_metric", {name: F.lit(True)}, {name: top}, size.desc())
+
+    return stack(largest(name, size) for name, size in sizes.items())
 
 
 def previews(raw: DataFrame, sizes: Mapping[str, int], rules: Rules = DEFAULT_RULES) -> DataFrame:

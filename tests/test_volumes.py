@@ -183,3 +183,13 @@ def test_only_possible_copies_are_grouped_to_be_dropped(lines, run):
     rows, shuffled = run(duplicates.distinct_lines(lines))
     assert sorted(row.source_row for row in rows) == list(range(ROWS))
     assert shuffled < ROWS / 5
+
+
+def test_the_memory_for_extreme_rows_does_not_grow_with_the_export(spark, lines, run):
+    def peak(copies):
+        more = lines.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        rows, memory = run(slices.extreme_rows(more.drop("copy"), 3), "peakMemory")
+        assert max(row.quantity for row in rows) == ROWS
+        return memory
+
+    assert peak(20) == peak(1)
