@@ -6,11 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermart.catalog import all_queries
 from ledgermart.cleaning import duplicates
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
+from ledgermart.marts import summaries
 from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
@@ -19,6 +21,7 @@ from ledgermart.quality import flags, slices
 from ledgermart.rulebook import RuleBook
 from ledgermart.sinks.keyed import KeyedTable
 from ledgermart.sinks.parquet import write_parquet
+from tests.compare import assert_matches_definition
 from tests.samples import export, line
 
 ROWS = 4_000
@@ -193,3 +196,13 @@ def test_the_memory_for_extreme_rows_does_not_grow_with_the_export(spark, lines,
         return memory
 
     assert peak(20) == peak(1)
+
+
+@pytest.mark.parametrize("name", ["raw_audit_run", "drop_exact_duplicates", "fact_daily_summary"])
+def test_sifted_and_hot_lines_give_the_same_rows(spark, monkeypatch, messy_dir, name):
+    def every_other_key(rows, keys):
+        return sorted(row[0] for row in rows.select(F.xxhash64(*keys)).distinct().collect())[::2]
+
+    for module in (skew, duplicates, flags, summaries):
+        monkeypatch.setattr(module, "hot_keys", every_other_key)
+    assert_matches_definition(all_queries()[name](spark, messy_dir), name, messy_dir)
