@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.catalog import all_queries
-from ledgermart.cleaning import duplicates
+from ledgermart.cleaning import audited, duplicates
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
 from ledgermart.incremental.ledger import Ledger
@@ -16,9 +16,11 @@ from ledgermart.marts import summaries
 from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
+from ledgermart.operators.reshape import stack
 from ledgermart.operators.staging import stage
 from ledgermart.quality import flags, slices
 from ledgermart.rulebook import RuleBook
+from ledgermart.rules import Rules
 from ledgermart.sinks.keyed import KeyedTable
 from ledgermart.sinks.parquet import write_parquet
 from tests.compare import assert_matches_definition
@@ -62,6 +64,43 @@ def run(configure):
     return measured
 
 
+@pytest.fixture
+def settled_by_shuffle(monkeypatch):
+    """The number of lines in each call of `settle`."""
+    counts = []
+
+    def counting(raw, *arguments):
+        counts.append(raw.count())
+        return settle(raw, *arguments)
+
+    monkeypatch.setattr(audited, "settle", counting)
+    return counts
+
+
+def test_lines_alone_in_their_match_group_are_settled_in_place(spark, lines, settled_by_shuffle):
+    undone = line(source_row=-1, invoice="C1", quantity=-12)
+    raw = lines.unionByName(export(spark, [undone]))
+    stored = audited.stage_settled(raw).select(*audited.SETTLED_COLUMNS).collect()
+    assert sorted(stored) == sorted(settle(raw).select(*audited.SETTLED_COLUMNS).collect())
+    assert Counter(row.line_type for row in stored) == {"sale": ROWS - 1, "cancelled_sale": 2}
+    assert 0 < sum(settled_by_shuffle) < ROWS / 5
+
+
+def test_only_files_whose_ids_interleave_are_shuffled_to_be_numbered(lines, run):
+    parts = ["source_row >= 100", *(f"source_row < 100 AND source_row % 2 = {n}" for n in (0, 1))]
+    flagged = lines.withColumn("rnd", F.col("source_row") % 8 == 0)
+    rows, shuffled = run(audited.audit(stack(stage(flagged.where(part)) for part in parts)).lines)
+    expected = enumerate((row for row in range(ROWS) if row % 8), start=1)
+    assert sorted((row.raw_record_id, row.source_row) for row in rows) == list(expected)
+    assert shuffled < ROWS / 5
+
+
+def test_another_business_key_reaches_the_lines_settled_in_place(lines):
+    stored = audited.stage_settled(lines, Rules(business_key=("invoice",)))
+    firsts = stored.where(~F.col("is_business_duplicate")).collect()
+    assert sorted(row.source_row for row in firsts) == list(range(0, ROWS, 10))
+
+
 def test_only_the_rewritten_rows_of_a_mart_are_compared(spark, tmp_path):
     def derive(version):
         return spark.range(version, ROWS).selectExpr("id", f"IF(id = 7, {version}, 0) AS value")
