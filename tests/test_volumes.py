@@ -135,6 +135,17 @@ def test_reading_a_keyed_table_leaves_unchanged_rows_in_place(spark, tmp_path, r
     assert shuffled < ROWS / 5
 
 
+def test_delivered_lines_are_not_joined_to_be_inserted(spark, lines, tmp_path, monkeypatch, run):
+    ledger, found = Ledger(spark, tmp_path), []
+    ledger.start(export(spark, [line(invoice="0", customer_id=0.0, quantity=1)]))
+    monkeypatch.setattr(KeyedTable, "merge", lambda *_, inserts, **__: found.extend(run(inserts)))
+    arrival = {"batch_no": F.lit(1), "received_at": F.col("invoice_date")}
+    ledger.merge(lines.withColumnRenamed("source_row", "delivery_row").withColumns(arrival))
+    rows, shuffled = found
+    assert sorted(row.row_id for row in rows) == list(range(1, ROWS))
+    assert shuffled < ROWS / 5
+
+
 def test_a_bulk_load_is_written_by_the_tasks_that_hold_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["day", "id"], day="day")
     rows = spark.range(ROWS, numPartitions=3).selectExpr("DATE '2024-01-15' AS day", "id")
