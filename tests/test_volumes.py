@@ -168,6 +168,12 @@ def test_the_lines_of_an_invoice_are_settled_side_by_side(lines, configure):
     assert len(set(places)) == ROWS // 10
 
 
+def test_a_star_settles_most_lines_in_place(spark, lines, settled_by_shuffle):
+    star = Star.from_raw(lines, RuleBook.of(spark).country_regions)
+    assert star.lines.count() == ROWS
+    assert 0 < sum(settled_by_shuffle) < ROWS / 5
+
+
 def test_tables_are_written_compactly_unless_the_user_chose_a_codec(spark, tmp_path, configure):
     def codecs(name):
         stored = write_parquet(spark.range(3), str(tmp_path / name))
