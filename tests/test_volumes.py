@@ -162,6 +162,17 @@ def test_the_daily_summary_shuffles_each_line_once(spark, lines, configure, run)
     assert day.sales_orders == day.sales_customers == shuffled == ROWS + 10
 
 
+def test_lines_of_popular_products_are_not_shuffled_for_their_category(spark, monkeypatch, run):
+    monkeypatch.setattr(skew, "_POPULAR_ROWS", 5, raising=False)
+    rows = spark.range(ROWS).selectExpr("id AS source_row", f"nullif(least(id, 50), 1) AS {CODE}")
+    products = rows.where("source_row > 0").groupBy(CODE).count().toDF(CODE, "source_row_count")
+    products = stage(products.selectExpr("*", f"concat_ws('', 'C', {CODE}) AS product_category"))
+    found, shuffled = run(summaries.with_category(rows, products))
+    rare = dict.fromkeys(["Other", "C", *(f"C{code}" for code in range(2, 50))], 1)
+    assert Counter(row.product_category for row in found) == {**rare, "C50": ROWS - 50}
+    assert shuffled < ROWS / 5
+
+
 def test_the_lines_of_an_invoice_are_settled_side_by_side(lines, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     places = settle(lines).select("invoice", F.spark_partition_id()).collect()
