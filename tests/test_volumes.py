@@ -249,6 +249,18 @@ def test_only_split_invoices_are_shuffled_again_for_their_totals(spark, lines, r
     assert shuffled < ROWS / 5
 
 
+def test_subtotals_of_as_many_but_other_lines_are_not_taken_for_totals(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    sold = [line(quantity=quantity) for quantity in (1, 2, 3, 4)]
+    undone = [line(invoice="C1", quantity=quantity) for quantity in (-2, -4)]
+    raw = stage(export(spark, [*sold, *undone]).coalesce(1))
+    star = Star.from_raw(raw, RuleBook.of(spark).country_regions)
+    subtotals = star.lines.where("line_type = 'sale'").select("subtotal", "subtotal_lines")
+    assert sorted(subtotals.collect()) == [(7.5, 2), (17.5, 2)]
+    totals = star.mart(SALES_FACT).select("invoice_total", "invoice_item_count")
+    assert totals.collect() == [(10.0, 2)] * 2
+
+
 def test_only_possible_copies_are_grouped_to_be_dropped(lines, run):
     rows, shuffled = run(duplicates.distinct_lines(lines))
     assert sorted(row.source_row for row in rows) == list(range(ROWS))
