@@ -121,12 +121,19 @@ def profiles_of_activity(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 def _facets(activity: DataFrame) -> DataFrame:
     """Each customer's totals per invoice, per channel and per country, in one table.
 
-    The two attributes that a row is not about are null. Every step pre-aggregates, so a very
-    large customer overloads no task.
+    The two attributes that a row is not about are null. Invoices are many and only counted, so they
+    carry no total but `sale_lines`. Every step pre-aggregates, so a very large customer overloads
+    no task.
     """
-    sets = [("customer_id_norm", facet) for facet in _FACETS]
-    return activity.groupingSets(sets, "customer_id_norm", *_FACETS).agg(
-        *(combine(name).alias(name) for name, (combine, _) in _measures().items())
+    facet, measures = F.col("_facet"), _measures()
+    attributes = {name: F.when(facet == name, F.col(name)) for name in _FACETS}
+    spared = (name for name in measures if name != "sale_lines")
+    totals = {name: F.when(facet != "invoice", F.col(name)) for name in spared}
+    return (
+        activity.withColumn("_facet", F.explode(F.lit(list(_FACETS))))
+        .withColumns({**attributes, **totals})
+        .groupBy("customer_id_norm", facet, *_FACETS)
+        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
     )
 
 

@@ -12,7 +12,7 @@ from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
 from ledgermart.incremental.ledger import Ledger
 from ledgermart.incremental.marts import DerivedMart
-from ledgermart.marts import summaries
+from ledgermart.marts import customers, summaries
 from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
 from ledgermart.operators import sieve, skew
@@ -202,6 +202,14 @@ def test_another_business_key_shuffles_only_possible_repeats(lines, run):
     assert shuffled < ROWS / 5
 
 
+def test_invoices_are_counted_for_customers_without_their_totals(lines):
+    activity = customers.invoice_activity(settle(lines))
+    invoices = customers._facets(activity).where("invoice IS NOT NULL").collect()
+    assert [(row.sale_lines, row.revenue) for row in invoices] == [(10, None)] * (ROWS // 10)
+    first = customers.profiles_of_activity(activity).where("customer_id = '0'").first()
+    assert (first.order_count, first.total_revenue, first.total_quantity) == (1, 137.5, 55)
+
+
 def test_previews_sort_only_a_few_early_rows(lines, monkeypatch):
     first_rows, sorted_rows = slices._first_rows, []
 
