@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgermart.session import compact_codec
+from ledgermart.session import LARGE_DICTIONARIES, compact_codec
 from ledgermart.sinks.layout import Layout
 from ledgermart.sinks.order import in_reading_order
 
@@ -26,14 +26,14 @@ def write_parquet(
     writes a file into each folder for which it has rows.
     """
     reader = table.sparkSession.read.schema(table.schema)
-    codec = compact_codec(table.sparkSession)
+    options = {**LARGE_DICTIONARIES, "compression": compact_codec(table.sparkSession)}
     if partition_by is None:
-        table.write.mode("overwrite").parquet(path, compression=codec)
+        table.write.mode("overwrite").options(**options).parquet(path)
         return reader.parquet(path)
     # Rebalancing gives few and even files per folder, and splits a value with many rows.
     balanced = table.hint("rebalance", partition_by) if rebalance else table
     ordered = balanced.sortWithinPartitions(partition_by, *sort_by)
-    ordered.write.mode("overwrite").partitionBy(partition_by).parquet(path, compression=codec)
+    ordered.write.mode("overwrite").options(**options).partitionBy(partition_by).parquet(path)
     stored = reader.parquet(path).select(*table.columns)
     # Without rows there are no files, and nobody could open the table by name.
     return stored if stored.inputFiles() else write_parquet(table.limit(0), path)

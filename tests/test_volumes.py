@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,13 @@ def test_tables_are_written_compactly_unless_the_user_chose_a_codec(spark, tmp_p
     assert codecs("chosen") == {"snappy"}
 
 
+def test_many_repeated_texts_are_stored_once(spark, tmp_path):
+    texts = spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id DIV 2 % 20000), 512)")
+    for stored in (write_parquet(texts, str(tmp_path)), stage(texts, compact=True)):
+        (path,) = stored.inputFiles()
+        assert pq.read_metadata(path).row_group(0).total_byte_size < 2 * 20_000 * 128
+
+
 def test_another_business_key_shuffles_only_possible_repeats(lines, run):
     rows, shuffled = run(duplicates.with_business_flag(lines, ["quantity"]))
     later = sorted(row.source_row for row in rows if row.is_business_duplicate)
