@@ -241,6 +241,13 @@ def test_lines_that_bear_their_name_are_not_shuffled_for_it(spark, run):
     assert shuffled < ROWS / 5
 
 
+def test_the_facts_do_not_gather_the_spellings_again(spark, lines, monkeypatch):
+    typed = F.when(F.col("source_row") == 50, "mog").otherwise(F.col("description"))
+    star = Star.from_raw(lines.withColumn("description", typed), RuleBook.of(spark).country_regions)
+    monkeypatch.delattr("ledgermart.cleaning.names.stage")
+    assert star.mart(SALES_FACT).groupBy(NAME).count().collect() == [("RED MUG", ROWS)]
+
+
 def test_the_census_groups_only_possible_repeats(lines, run):
     counted, shuffled = run(flags.census(lines))
     assert {row.duplicate_rows: row.rows for row in counted} == {True: 20, False: ROWS - 10}
