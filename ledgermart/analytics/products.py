@@ -18,6 +18,9 @@ from ledgermart.operators.staging import stage
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import SALE, TRADE_TYPES
 
+# What `bought_together` reads from settled lines.
+BASKET_INPUTS = ("invoice", CODE, "line_type")
+
 
 def best_sellers(trade: DataFrame, top: int = 10) -> DataFrame:
     """Of `traded_products`, those of each category with the highest revenue net of returns."""
@@ -50,7 +53,8 @@ def bought_together(settled: DataFrame, min_baskets: int = 5) -> DataFrame:
     contents = stage(
         settled.where(is_type(SALE) & F.col("invoice").isNotNull())
         .select(F.col("invoice").alias("basket"), F.col(CODE).alias("item"))
-        .distinct()
+        .distinct(),
+        compact=True,
     )
     all_baskets = contents.select(F.count_distinct("basket").cast("double")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")

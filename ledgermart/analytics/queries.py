@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics import customers, prices, products, returns, revenue, rollups
-from ledgermart.cleaning.audited import settle
+from ledgermart.cleaning.audited import settle, stage_outcomes
 from ledgermart.cleaning.duplicates import distinct_lines
 from ledgermart.cleaning.quarantine import kept
 from ledgermart.marts.countries import country_dimension, country_spellings
@@ -89,7 +89,8 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five sales invoices."""
-    return products.bought_together(settle(read_export(spark, data_dir)))
+    settled = stage_outcomes(read_export(spark, data_dir), products.BASKET_INPUTS)
+    return products.bought_together(settled)
 
 
 @frees_scratch

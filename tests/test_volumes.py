@@ -112,6 +112,14 @@ def test_only_the_rewritten_rows_of_a_mart_are_compared(spark, tmp_path):
     assert (before, after) == ([(0, 0), (7, 0)], [(7, 1)])
 
 
+def test_baskets_are_filled_from_lines_settled_in_place(spark, lines, tmp_path, settled_by_shuffle):
+    coded = lines.withColumn("stock_code", (F.col("source_row") % 10).cast("string"))
+    coded.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    pairs = all_queries()["products_bought_together"](spark, str(tmp_path)).collect()
+    assert [row.pair_baskets for row in pairs] == [ROWS // 10] * 45
+    assert 0 < sum(settled_by_shuffle) < ROWS / 5
+
+
 def test_a_full_sieve_still_misses_no_key(spark, monkeypatch):
     monkeypatch.setattr(sieve, "_MAX_WORDS", 4)
     rows, hashed = spark.range(ROWS), F.xxhash64("id")
