@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgermart.marts.countries import country_spellings
-from ledgermart.operators.sizing import shuffles_sized_for
+from ledgermart.operators.sizing import hashable_tasks, shuffles_sized_for
 from ledgermart.operators.staging import scratch_scope, stage
 from ledgermart.parallel import together
 from ledgermart.quality import flags, profiles
@@ -57,6 +57,6 @@ def audit_export(
         return publish_bundle(spark, reports, layout, "audit", csv)
 
     publish_others = partial(publish_bundle, spark, direct, layout, "audit", csv)
-    with scratch_scope(spark), shuffles_sized_for(raw):
+    with scratch_scope(spark), shuffles_sized_for(raw), hashable_tasks(raw):
         parts = together(spark, publish_from_census, publish_from_digest, publish_others)
     return {name: table for part in parts for name, table in part.items()}

@@ -12,6 +12,7 @@ from ledgermart.functions.money import to_places
 from ledgermart.functions.sketches import distinct_sketch
 from ledgermart.functions.text import has_outer_space, has_repeated_space, squeeze_upper
 from ledgermart.operators.reshape import labelled_rows
+from ledgermart.operators.skew import distinct_values
 from ledgermart.quality.slices import has_prefix
 from ledgermart.rules import DEFAULT_RULES, Rules
 from ledgermart.schema import RAW_COLUMNS
@@ -25,20 +26,26 @@ _SKETCH_ACCURACY = 5_000
 def profile(raw: DataFrame) -> DataFrame:
     """Size, exact numbers of distinct keys and the time range, as text."""
     time_of_day = F.col("invoice_date") - invoice_day().cast("timestamp_ntz")
-    # The lines of an invoice agree on these columns, which shrinks the distinct counts' input.
-    invoices = raw.groupBy("invoice", "customer_id", "country", "invoice_date").count()
+    # Most lines of a customer agree on these columns, which shrinks the distinct counts' input.
+    customers = raw.groupBy("customer_id", "country", time_of_day.alias("time_of_day")).agg(
+        F.count("*").alias("count"),
+        F.min("invoice_date").alias("earliest"),
+        F.max("invoice_date").alias("latest"),
+    )
+    invoices = distinct_values(raw, "invoice").select(F.count("invoice"))
     metrics = {
         "row_count": F.coalesce(F.sum("count"), F.lit(0)),
         "column_count": F.lit(len(RAW_COLUMNS)),
-        "invoice_unique": F.count_distinct("invoice"),
+        "invoice_unique": invoices.scalar(),
         "customer_unique_non_null": F.count_distinct("customer_id"),
         "country_unique": F.count_distinct("country"),
-        "date_min": seconds_text(F.min("invoice_date")),
-        "date_max": seconds_text(F.max("invoice_date")),
-        "invoice_time_unique": F.count_distinct(time_of_day),
+        "date_min": seconds_text(F.min("earliest")),
+        "date_max": seconds_text(F.max("latest")),
+        "invoice_time_unique": F.count_distinct("time_of_day"),
     }
-    texts = {name: [value.cast("string")] for name, value in metrics.items()}
-    return invoices.select(labelled_rows("metric", ["value"], texts))
+    texts = customers.agg(*(value.cast("string").alias(name) for name, value in metrics.items()))
+    entries = {name: [F.col(name)] for name in metrics}
+    return texts.select(labelled_rows("metric", ["value"], entries))
 
 
 def approximate_profile(raw: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from ledgermart.incremental.marts import DerivedMart
 from ledgermart.marts import customers, summaries
 from ledgermart.marts.facts import SALES_FACT
 from ledgermart.marts.star import Star
-from ledgermart.operators import sieve, skew
+from ledgermart.operators import sieve, sizing, skew
 from ledgermart.operators.reshape import stack
 from ledgermart.operators.staging import stage
-from ledgermart.quality import flags, slices
+from ledgermart.quality import flags, profiles, slices
 from ledgermart.rulebook import RuleBook
 from ledgermart.rules import Rules
 from ledgermart.sinks.keyed import KeyedTable
@@ -298,6 +298,19 @@ def test_only_possible_copies_are_grouped_to_be_dropped(lines, run):
     assert shuffled < ROWS / 5
 
 
+def test_more_invoices_are_counted_by_more_tasks(lines, monkeypatch):
+    monkeypatch.setattr(skew, "_HASHES_PER_TASK", 100)
+    assert skew.distinct_values(lines, "invoice").rdd.getNumPartitions() > ROWS / 100
+    assert dict(profiles.profile(lines).collect())["invoice_unique"] == str(ROWS // 10)
+
+
+def test_a_larger_export_is_aggregated_in_more_partitions(lines, monkeypatch):
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda _: 2**33)
+    with sizing.hashable_tasks(lines):
+        assert sizing.shuffle_partitions(lines) == 1024
+    assert sizing.shuffle_partitions(lines) == 8
+
+
 def test_the_memory_for_extreme_rows_does_not_grow_with_the_export(spark, lines, run):
     def peak(copies):
         more = lines.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
