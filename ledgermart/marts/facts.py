@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ledgermart.cleaning.classify import is_type
 from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
 from ledgermart.cleaning.normalize import line_amount
+from ledgermart.functions.counting import holds
 from ledgermart.functions.dates import invoice_day, year_month
 from ledgermart.functions.money import cents_total, from_micros, micros, to_cents
 from ledgermart.marts.countries import COUNTRY, with_region
 from ledgermart.operators.batch_totals import with_batch_totals
-from ledgermart.operators.sieve import sift
 from ledgermart.operators.sizing import fits_broadcast
-from ledgermart.operators.skew import Step, with_group_totals
+from ledgermart.operators.skew import Step, lookup_exceptions, with_group_totals
 from ledgermart.operators.staging import stage
 from ledgermart.schema import RAW_COLUMNS, RETURN, ROW_ID, SALE, TRADE_TYPES
 
@@ -101,22 +101,34 @@ def line_fact(
     )
 
 
+def by_product(fact: DataFrame) -> DataFrame:
+    """A line fact with each task's rows sorted by product, which takes no shuffle.
+
+    Product texts are most of a row. Side by side they compress well in a column store that loads
+    them, also when they are too many for its dictionaries.
+    """
+    return fact.sortWithinPartitions(NAME, CODE, "description_norm", "unit_price", "quantity")
+
+
 def _with_invoice_totals(stored: DataFrame, named: Step, hot: Sequence[int] | None) -> DataFrame:
     """Name the lines of one fact and total them by invoice, unless their subtotals prove right."""
-
-    def totalled(rows: DataFrame) -> DataFrame:
+    if not set(SUBTOTALS) <= set(stored.columns) or fits_broadcast(stored):
         totals = {"invoice_total": F.sum(booked_micros()), "invoice_item_count": F.count("*")}
-        summed = with_group_totals(rows, ["invoice"], totals, hot)
+        summed = with_group_totals(named(stored), ["invoice"], totals, hot)
         return summed.withColumn("invoice_total", to_cents(from_micros(F.col("invoice_total"))))
 
-    if not set(SUBTOTALS) <= set(stored.columns) or fits_broadcast(stored):
-        return totalled(named(stored))
-    amount, covered, invoice = *map(F.col, SUBTOTALS), F.xxhash64("invoice").alias("hash")
-    is_whole = _all_equal(amount, cents_total(booked_micros())) & _all_equal(covered, F.count("*"))
-    invoices = stored.groupBy("invoice").agg((~is_whole).alias("is_split"))
-    split, whole = sift(stored, invoice, stage(invoices.where("is_split").select(invoice)))
-    known = named(whole).withColumns({"invoice_total": amount, "invoice_item_count": covered})
-    return known.unionByName(totalled(named(split)))
+    amount, covered = map(F.col, SUBTOTALS)
+    total, count = cents_total(booked_micros()), F.count("*")
+    invoices = stored.groupBy("invoice").agg(
+        total.alias("invoice_total"),
+        count.alias("invoice_item_count"),
+        count.alias("lines"),
+        holds(_all_equal(amount, total) & _all_equal(covered, count)).alias("is_whole"),
+    )
+    split = stage(invoices.where(~F.col("is_whole")).drop("is_whole"), compact=True)
+    found = lookup_exceptions(named(stored), split, ["invoice"], uses="lines", spread_by=ROW_ID)
+    subtotals = {"invoice_total": amount, "invoice_item_count": covered}
+    return found.withColumns({name: F.coalesce(name, own) for name, own in subtotals.items()})
 
 
 def _all_equal(value: Column, aggregate: Column) -> Column:

@@ -1,5 +1,6 @@
 """Few rows are shuffled, sorted or held by a task, and the results are exact all the same."""
 
+import csv
 from collections import Counter
 from datetime import datetime
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.catalog import all_queries
-from ledgermart.cleaning import audited, duplicates
+from ledgermart.cleaning import audited, duplicates, names
 from ledgermart.cleaning.audited import settle
 from ledgermart.cleaning.names import CODE, NAME, name_stored_lines
 from ledgermart.incremental.ledger import Ledger
@@ -24,7 +25,7 @@ from ledgermart.rulebook import RuleBook
 from ledgermart.rules import Rules
 from ledgermart.sinks.keyed import KeyedTable
 from ledgermart.sinks.parquet import write_parquet
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, assert_same_rows
 from tests.samples import export, line
 
 ROWS = 4_000
@@ -292,6 +293,72 @@ def test_subtotals_of_as_many_but_other_lines_are_not_taken_for_totals(spark, co
     assert totals.collect() == [(10.0, 2)] * 2
 
 
+def test_misnamed_lines_and_split_invoices_are_put_right_in_place(spark, lines, run):
+    row = F.col("source_row")
+    typed = F.when(row % 10 == 0, "mog").otherwise(F.col("description"))
+    raw = stack(stage(lines.withColumn("description", typed).where(row % 2 == n)) for n in (0, 1))
+    star = Star.from_raw(raw, RuleBook.of(spark).country_regions)
+    located = Star(star.lines, star.products, F.broadcast(star.countries))
+    rows, shuffled = run(located.mart(SALES_FACT))
+    found = Counter((each[NAME], each.invoice_total, each.invoice_item_count) for each in rows)
+    assert found == {("RED MUG", 137.5 + 250 * invoice, 10): 10 for invoice in range(ROWS // 10)}
+    assert shuffled == 0
+
+
+@pytest.mark.parametrize(("sent_rows", "width"), [(5, 1), (50, 200)])
+def test_exceptions_too_many_or_too_wide_to_broadcast_are_joined(
+    spark, monkeypatch, run, sent_rows, width
+):
+    monkeypatch.setattr(skew, "_POPULAR_ROWS", sent_rows)
+    rows = spark.range(ROWS).selectExpr("id", "nullif(id, 0) AS key")
+    text = f"repeat(string(id), {width}) AS text"
+    table = stage(rows.where("id < 50").selectExpr("key", "id AS uses", text))
+    found, shuffled = run(skew.lookup_exceptions(rows, table, ["key"], uses="uses", spread_by="id"))
+    expected = [(n, n or None, str(n) * width if n < 50 else None) for n in range(ROWS)]
+    assert_same_rows(found, expected)
+    assert 0 < shuffled < ROWS / 5
+
+
+def test_repeats_are_sought_with_few_bytes_a_row(spark, run):
+    rows = spark.range(400_000, numPartitions=2).selectExpr("id % 399990 AS key")
+    found, size = run(skew.repeated_hashes(rows, ["key"]), "shuffleBytesWritten")
+    assert len(found) == 10
+    assert size < 5 * 400_000
+
+
+def test_a_wide_range_of_spellings_is_tallied_with_few_bytes(spark, monkeypatch, run):
+    tallies = []
+
+    def noting(rows, **options):
+        tallies.append(rows)
+        return stage(rows, **options)
+
+    settled = spark.range(80_000, numPartitions=2).selectExpr(
+        f"string(id % 40000) AS {CODE}",
+        "concat('MUG NO ', id % 40000) AS description",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id % 7)) AS invoice_date",
+        "IF(id % 3 = 0, 'test', 'sale') AS line_type",
+    )
+    monkeypatch.setattr(names, "stage", noting)
+    names.stage_election(settled)
+    found, size = run(tallies[0], "shuffleBytesWritten")
+    expected, plain_size = run(names.tally(names.ballots(settled)), "shuffleBytesWritten")
+    assert sorted(found) == sorted(expected)
+    assert size < plain_size / 2
+
+
+def test_exported_files_hold_all_records_sorted_by_product(spark, monkeypatch, messy_dir, tmp_path):
+    monkeypatch.setattr(skew, "_POPULAR_ROWS", 3)
+    records = all_queries()["bi_csv_export"](spark, messy_dir, str(tmp_path))
+    assert_matches_definition(records, "bi_csv_export", messy_dir)
+    paths = list(tmp_path.glob("data/processed/*/*.csv"))
+    assert len({path.parent for path in paths}) == 3
+    for path in paths:
+        with path.open(encoding="utf-8-sig", newline="") as file:
+            products = [record[NAME] for record in csv.DictReader(file)]
+        assert products == sorted(products)
+
+
 def test_only_possible_copies_are_grouped_to_be_dropped(lines, run):
     rows, shuffled = run(duplicates.distinct_lines(lines))
     assert sorted(row.source_row for row in rows) == list(range(ROWS))
